@@ -25,12 +25,12 @@ from twinledger.sources.schemas import BOOKS
 class Run:
     """One pass over the bank. Dates are worked out once and enter every later plan as literals."""
 
-    def __init__(
-        self, spark: SparkSession, location: str, settings: Settings = DEFAULTS, segmentation_only: bool = False
-    ):
+    segmentation_only = False
+
+    def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS):
         self.spark = spark
         self.settings = settings
-        self.bank = Bank(spark, location, settings.layout, segmentation_only)
+        self.bank = Bank(spark, location, settings.layout, self.segmentation_only)
 
     @cached_property
     def as_of(self) -> date | None:
@@ -90,3 +90,9 @@ class Run:
     def _open(self, books: Sequence[str], *masters: str) -> None:
         """List the tables of a step together rather than one after another."""
         self.bank.tables(*masters, *(f"{book}_accounts" for book in books), "deposit_balances", "loan_balances")
+
+
+class SegmentationRun(Run):
+    """A run that does not require the columns which only reports and feeds use."""
+
+    segmentation_only = True
