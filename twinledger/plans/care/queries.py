@@ -101,3 +101,7 @@ def care_report(
             "activation_workload": care.activation_workload(backlog, managers),
         }
         return publish_all(spark, output_folder(spark, output, "care"), page)["call_list"]
+
+
+def _maturing(run: Run) -> DataFrame:
+    return care.maturing(run.bank.register(), run.as_of, run.settings.care.maturity_horizon_days)
