@@ -18,11 +18,6 @@ def date_array(dates: Dates) -> Column:
     return F.expr(f"CAST(array({', '.join(map(_sql, dates))}) AS ARRAY<DATE>)")
 
 
-def each_date(dates: Dates) -> Column:
-    """Repeats a row for every date. A single date stays a constant that the optimizer folds."""
-    return date_literal(dates[0]) if len(dates) == 1 else F.explode(date_array(dates))
-
-
 def taken_on(dates: Dates) -> Column:
     """Selects snapshots by literals, so that the scan skips other dates' folders and row groups."""
     return F.expr(f"snapshot_date IN ({', '.join(map(_sql, dates or [None]))})")
@@ -46,6 +41,11 @@ def is_active(as_of: date | None) -> Column:
     return F.expr(f"close_date IS NULL OR coalesce(close_date > {_sql(as_of)}, false)")
 
 
+def closed_within(days: int, as_of: date | None) -> Column:
+    """Whether an account row was closed in the `days` days that end with `as_of`."""
+    return F.expr(f"close_date > date_sub({_sql(as_of)}, {days}) AND close_date <= {_sql(as_of)}")
+
+
 def load_delay() -> Column:
     """Days from the day that a balance row describes to the day that it was loaded."""
     return F.expr("datediff(CAST(loaded_at AS DATE), snapshot_date)")

@@ -109,7 +109,7 @@ def life_cycle_segment(limits: Thresholds) -> Column:
     tenure = F.col("relationship_tenure_days")
     quarter, year = averages("relationship")
     without_trend = {
-        Stage.CLOSED: F.col("num_active_accounts") == 0,
+        Stage.CLOSED: F.col("has_active_account") == 0,
         Stage.NEW: tenure <= limits.new_days,
         Stage.FORMING: tenure <= limits.forming_days,
         Stage.DORMANT: year == 0,
@@ -180,7 +180,7 @@ def eligibility(limits: Thresholds) -> dict[Segment, Column]:
     stage, depth, mix = F.col("life_cycle_segment"), F.col("product_segment"), F.col("relationship_segment")
     deposits, loans = F.col(DEPOSITS), F.col(LOANS)
 
-    active = F.col("num_active_accounts") > 0
+    active = F.col("has_active_account") == 1
     borrows, debt_free = loans > 0, loans == 0
     bad_debt = F.col("worst_debt_group") >= limits.bad_debt_group
     uncovered = risky & (F.col("has_collateral_loan") == 0)
@@ -193,7 +193,7 @@ def eligibility(limits: Thresholds) -> dict[Segment, Column]:
     surging = reduce(or_, (trend > limits.high_potential_trend for trend in trends.values()))
     # A closed account alone is no alarm: balances must be slipping as well.
     slipping = trends["relationship"] < limits.retention_trend
-    leaving = stage.isin(Stage.SHRINKING, Stage.DECLINING) | ((F.col("num_closed_accounts_90d") > 0) & slipping)
+    leaving = stage.isin(Stage.SHRINKING, Stage.DECLINING) | ((F.col("has_recent_closure") == 1) & slipping)
 
     return {
         Segment.PROVISION: borrows & (bad_debt | (uncovered & valuable)),

@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinledger.functions.features import SUMS
 from twinledger.functions.money import ratio
 from twinledger.functions.rules import first_match
 from twinledger.functions.scaling import ramps, signed_log
 from twinledger.models.backtest import HORIZON
-from twinledger.operators.features import SUMS
+from twinledger.operators.features import Books, customer_features
 from twinledger.operators.history import timeline
 from twinledger.operators.joins import lookup
 from twinledger.settings import Thresholds
@@ -22,18 +23,22 @@ DEPOSITOR_FEATURES = (*SUMS[DEPOSIT], "num_deposit_accounts")
 RATIO_KNOTS = (0.0, 0.5, 0.75, 0.9, 1.0, 1.1, 2.0)
 
 
-def bad_debt_periods(loan_register: DataFrame, loan_ledger: DataFrame, closings: Sequence[date], bad_group: int) -> DataFrame:
+def bad_debt_periods(loans: Books, closings: Sequence[date], bad_group: int) -> DataFrame:
     """The customers with a bad loan on any snapshot since the previous closing date, for each `as_of_date`."""
     day = F.col("snapshot_date")
     next_closing = first_match({closing: day <= closing for closing in closings}, None)
-    bad_rows = loan_ledger.where((F.col("debt_group") >= bad_group) & (day <= closings[-1]))
+    bad_rows = loans.ledger.where((F.col("debt_group") >= bad_group) & (day <= closings[-1]))
     bad_accounts = bad_rows.select(*ACCOUNT, next_closing.alias("as_of_date")).distinct()
-    return lookup(loan_register, bad_accounts, ACCOUNT).select("customer_id", "as_of_date").distinct()
+    return lookup(loans.register, bad_accounts, ACCOUNT).select("customer_id", "as_of_date").distinct()
 
 
-def bad_debt_examples(borrowers: DataFrame, bad_periods: DataFrame, customers: DataFrame, limits: Thresholds) -> DataFrame:
+def bad_debt_examples(customers: DataFrame, loans: Books, closings: Sequence[date], limits: Thresholds) -> DataFrame:
     """Sound borrowers on each date, and whether a loan of theirs turned bad within the horizon."""
-    history = borrowers.join(bad_periods.withColumn("bad", F.lit(True)), ["customer_id", "as_of_date"], "left")
+    borrowers = customers.join(loans.register.select("customer_id").distinct(), "customer_id", "left_semi")
+    bad_periods = bad_debt_periods(loans, closings, limits.bad_debt_group).withColumn("bad", F.lit(True))
+    history = customer_features(borrowers, loans, closings, limits, BORROWER_FEATURES)
+    history = history.join(bad_periods, ["customer_id", "as_of_date"], "left")
+
     past = timeline().rowsBetween(Window.unboundedPreceding, 0)
     worst, was_bad = F.col("worst_debt_group"), F.col("bad").isNotNull()
     balance, quarter, year = SUMS[LOAN]
@@ -52,10 +57,10 @@ def bad_debt_examples(borrowers: DataFrame, bad_periods: DataFrame, customers: D
     }
     sound = (F.col("num_loan_accounts") > 0) & (worst < limits.bad_debt_group)
     turned_bad = F.max(was_bad).over(timeline().rowsBetween(1, HORIZON))
-    return _examples(history.join(customers, "customer_id"), sound, turned_bad, features)
+    return _examples(history, sound, turned_bad, features)
 
 
-def attrition_examples(depositors: DataFrame, customers: DataFrame) -> DataFrame:
+def attrition_examples(customers: DataFrame, book: Books, closings: Sequence[date], limits: Thresholds) -> DataFrame:
     """Customers with deposits on each date, and whether less than half was left at the horizon."""
     balance, quarter, year = SUMS[DEPOSIT]
     deposits = F.col(balance)
@@ -66,7 +71,8 @@ def attrition_examples(depositors: DataFrame, customers: DataFrame) -> DataFrame
     }
     sizes = {"size": signed_log(balance), "accounts": signed_log("num_deposit_accounts")}
     withdrew = F.lead(deposits, HORIZON).over(timeline()) * 2 < deposits
-    examples = _examples(depositors.join(customers, "customer_id", "left_semi"), deposits > 0, withdrew, sizes | ratios)
+    history = customer_features(customers, book, closings, limits, DEPOSITOR_FEATURES)
+    examples = _examples(history, deposits > 0, withdrew, sizes | ratios)
     for name in ratios:
         examples = examples.withColumns(ramps(name, F.col(name), RATIO_KNOTS)).drop(name)
     return examples

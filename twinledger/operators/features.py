@@ -1,44 +1,38 @@
-"""Per-customer features of both books, on one date or many, from one join and one aggregation.
+"""Per-customer features of both books, from one join of accounts to balances and one aggregation.
 
-Both sides are reduced before they meet: the ledger to one row per account and date, the register
-to one row per account and holder. So a pooled account's lines and a register's repeated rows are
-combined where they are read, and counting distinct accounts becomes counting rows. The only
-values ever gathered for a key are distinct product codes and distinct closing days.
+The ledger is totalled per account before it meets the register, so a pooled account's lines are
+combined where they are read, and so are a large customer's accounts afterwards. Only the steps
+that the requested features need are planned.
 """
 
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Collection, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.dates import Dates, each_date, start_date, taken_on
+from twinledger.functions.dates import Dates, date_array, date_literal, start_date, taken_on
+from twinledger.functions.features import (
+    ACCOUNT_COUNTS,
+    FROM_PRODUCT_CODES,
+    FROM_REGISTER,
+    closure_flags,
+    register_features,
+    snapshot_features,
+)
 from twinledger.functions.money import total
 from twinledger.operators.joins import lookup
 from twinledger.settings import Thresholds
-from twinledger.sources.schemas import ACCOUNT, AMOUNTS, BOOKS, DEPOSIT, LOAN
-
-# Each book's customer totals, in the order of the ledger amounts that they sum.
-SUMS = {
-    book: (f"current_{book}_balance", f"avg_{book}_balance_90d", f"avg_{book}_balance_365d") for book in BOOKS
-}
-BALANCES = (*SUMS[DEPOSIT], *SUMS[LOAN])
-BREADTH = ("num_products", "num_product_group")
-TENURE = ("first_relationship_date", "relationship_tenure_days")
-ACTIVITY = ("num_active_accounts", "num_closed_accounts_90d")
-ALL_FEATURES = (
-    *BALANCES,
-    "num_deposit_accounts",
-    "num_loan_accounts",
-    "worst_debt_group",
-    "have_borrowed",
-    *BREADTH,
-    *TENURE,
-    *ACTIVITY,
-    "has_collateral_loan",
-)
-_FROM_REGISTER_ALONE = {*TENURE, *ACTIVITY}
-_FROM_PRODUCT_CODES = {*BREADTH, "has_collateral_loan"}
+from twinledger.sources.schemas import ACCOUNT, AMOUNTS
+
+
+class Books(NamedTuple):
+    """Accounts and their balances. `products` is needed only to count product groups."""
+
+    register: DataFrame
+    ledger: DataFrame
+    products: DataFrame | None = None
 
 
 def account_balances(ledger: DataFrame, dates: Dates | None = None) -> DataFrame:
@@ -50,88 +44,81 @@ def account_balances(ledger: DataFrame, dates: Dates | None = None) -> DataFrame
     )
 
 
-def reported_accounts(register: DataFrame, balances: DataFrame) -> DataFrame:
-    """The register rows of accounts that have balances, whatever the amounts and closing dates."""
-    return lookup(register, balances, ACCOUNT, "left_semi")
-
-
-def holder_accounts(register: DataFrame) -> DataFrame:
-    """One row per account and holder. `copies` counts its register rows, each of which adds to sums."""
-    return register.groupBy("customer_id", *ACCOUNT).agg(
-        F.min(start_date()).alias("start_date"),
+def of_accounts(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The register or ledger rows whose account also occurs in `others`."""
+    return lookup(rows, others.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
+
+
+def holder_features(books: Books, as_of: date | None, limits: Thresholds, names: Sequence[str]) -> DataFrame:
+    """The named features of every `customer_id` in the register, known or not."""
+    rows = _account_rows(books.register, [as_of], limits, names)
+    if not FROM_REGISTER.issuperset(names):
+        rows = _with_snapshots(rows, books, [as_of], names, "left")
+    return rows.groupBy("customer_id").agg(*_named(snapshot_features(limits) | register_features(0, as_of), names))
+
+
+def customer_features(customers: DataFrame, books: Books, dates: Dates, limits: Thresholds, names: Sequence[str]) -> DataFrame:
+    """Every customer on every `as_of_date` with the named features; without accounts, these are 0."""
+    if not dates:
+        return customer_features(customers.limit(0), books, [None], limits, names)
+    if len(dates) == 1:
+        features = holder_features(books, dates[0], limits, names)
+        joined = customers.join(features, "customer_id", "left").withColumn("as_of_date", date_literal(dates[0]))
+    else:
+        joined = _over_dates(customers, books, dates, limits, names)
+    filled = (name if name == "first_relationship_date" else f"coalesce({name}, 0) AS {name}" for name in names)
+    return joined.selectExpr("as_of_date", *customers.columns, *filled)
+
+
+def _over_dates(customers: DataFrame, books: Books, dates: Dates, limits: Thresholds, names: Sequence[str]) -> DataFrame:
+    """Features for many dates at once. The register is not repeated per date: only customers are."""
+    rows = _account_rows(books.register, dates, limits, names)
+    needed = dict.fromkeys(names)
+    if "worst_debt_group" in needed:
+        needed |= dict.fromkeys(["num_loan_accounts", "num_historical_loan_accounts"])
+
+    each_date = F.posexplode(date_array(dates)).alias("position", "as_of_date")
+    if from_register := [name for name in needed if name in FROM_REGISTER]:
+        by_date = F.array(*(F.struct(*_named(register_features(*dated), from_register)) for dated in enumerate(dates)))
+        lifetimes = rows.groupBy("customer_id").agg(by_date.alias("by_date"))
+        dated = customers.join(lifetimes, "customer_id", "left").select("*", each_date)
+        dated = dated.selectExpr(*customers.columns, "as_of_date", *(f"by_date[position].{x} AS {x}" for x in from_register))
+    else:
+        dated = customers.select("*", each_date)
+
+    if from_snapshots := [name for name in needed if name not in FROM_REGISTER]:
+        reported = _with_snapshots(rows, books, dates, names, "inner")
+        per_date = reported.groupBy("customer_id", F.col("snapshot_date").alias("as_of_date"))
+        dated = dated.join(per_date.agg(*_named(snapshot_features(limits), from_snapshots)), ["customer_id", "as_of_date"], "left")
+    if "worst_debt_group" in needed:
+        # The inner join has left out unreported loans, which count as group 0.
+        unreported = F.expr("if(num_loan_accounts < num_historical_loan_accounts, 0, NULL)")
+        dated = dated.withColumn("worst_debt_group", F.greatest("worst_debt_group", unreported))
+    return dated
+
+
+def _account_rows(register: DataFrame, dates: Dates, limits: Thresholds, names: Collection[str]) -> DataFrame:
+    """The register as the features read it. To count accounts, it is merged to a row per account and holder."""
+    flags = closure_flags(dates, limits)
+    rows = register.withColumns({"start_date": start_date(), "copies": F.expr("1L"), **flags})
+    if ACCOUNT_COUNTS.isdisjoint(names):
+        return rows
+    return rows.groupBy("customer_id", *ACCOUNT).agg(
+        F.expr("min(start_date) AS start_date"),
         F.expr("count(*) AS copies"),
-        F.expr("bool_or(close_date IS NULL) AS open_ended"),
-        F.expr("collect_set(close_date) AS close_dates"),
         F.expr("collect_set(product_code) AS product_codes"),
+        *(F.expr(f"bool_or({flag}) AS {flag}") for flag in flags),
     )
 
 
-def customer_features(
-    register: DataFrame,
-    balances: DataFrame,
-    products: DataFrame | None,
-    dates: Dates,
-    limits: Thresholds,
-    names: Sequence[str] = ALL_FEATURES,
-) -> DataFrame:
-    """The named features for every `customer_id` in the register and, given several dates, `as_of_date`.
-
-    Only the joins that these features need are made; `products` is needed for product groups alone.
-    """
-    positions = holder_accounts(register).withColumn("as_of_date", each_date(dates))
-    if not _FROM_REGISTER_ALONE.issuperset(names):
-        dated = balances.withColumnRenamed("snapshot_date", "as_of_date")
-        positions = lookup(positions, dated, [*ACCOUNT, "as_of_date"], "left")
-    if _FROM_PRODUCT_CODES.intersection(names):
-        # An account filed under several products gets a row for each, but is counted on the first.
-        positions = positions.selectExpr("*", "posexplode_outer(product_codes) AS (nth, product_code)")
-        positions = positions.withColumn("copies", F.expr("if(nth > 0, 0, copies)"))
-    if "num_product_group" in names:
-        positions = positions.join(products, "product_code", "left")
-    aggregates = _aggregates(limits)
-    return positions.groupBy(_grain(dates)).agg(*(aggregates[name] for name in names))
-
-
-@cache
-def _aggregates(limits: Thresholds) -> dict[str, Column]:
-    as_of, copies = F.col("as_of_date"), F.col("copies")
-    counted = copies > 0
-    reported = F.col("debt_group").isNotNull()
-    in_book = {book: F.col("book") == book for book in BOOKS}
-    current_loan = in_book[LOAN] & reported
-    secured = current_loan & ~F.col("product_code").isin(*limits.unsecured_products)
-    active = F.col("open_ended") | (F.array_max("close_dates") > as_of)
-    just_closed = F.exists("close_dates", lambda day: F.datediff(as_of, day).between(0, limits.recent_closure_days - 1))
-
-    def distinct_reported(column: str) -> Column:
-        return F.size(F.collect_set(F.when(reported, F.col(column)))).cast("bigint")
-
-    aggregates = {
-        "num_historical_loan_accounts": F.count_if(counted & in_book[LOAN]),
-        "worst_debt_group": F.zeroifnull(F.max(F.when(in_book[LOAN], F.zeroifnull("debt_group")))),
-        "have_borrowed": F.max(current_loan.cast("int")),
-        "has_collateral_loan": F.max(F.when(secured & F.col("product_code").isNotNull(), 1).otherwise(0)),
-        "num_products": distinct_reported("product_code"),
-        "num_product_group": distinct_reported("product_group"),
-        "first_relationship_date": F.min("start_date"),
-        "relationship_tenure_days": F.max(F.datediff(as_of, "start_date")),
-        "num_active_accounts": F.count_if(counted & active),
-        "num_closed_accounts_90d": F.count_if(counted & just_closed),
-    }
-    for book in BOOKS:
-        aggregates[f"num_{book}_accounts"] = F.count_if(counted & in_book[book] & reported)
-        for name, amount in zip(SUMS[book], AMOUNTS, strict=True):
-            aggregates[name] = total(F.col(amount) * copies, in_book[book])
-    return {name: aggregate.alias(name) for name, aggregate in aggregates.items()}
-
-
-def attach_features(customers: DataFrame, features: DataFrame, dates: Dates) -> DataFrame:
-    """Every customer on every date, with zeros for the features of those who have no accounts."""
-    joined = customers.withColumn("as_of_date", each_date(dates)).join(features, _grain(dates), "left")
-    zero_filled = [name for name, kind in features.dtypes if name != "customer_id" and kind != "date"]
-    return joined.withColumns({name: F.expr(f"coalesce({name}, 0)") for name in zero_filled})
-
-
-def _grain(dates: Dates) -> list[str]:
-    """A lone date is left out of the keys, so that the join reuses the aggregation's partitioning."""
-    return ["customer_id"] if len(dates) == 1 else ["customer_id", "as_of_date"]
+def _with_snapshots(rows: DataFrame, books: Books, dates: Dates, names: Collection[str], how: str) -> DataFrame:
+    rows = lookup(rows, account_balances(books.ledger, dates), ACCOUNT, how)
+    if "product_codes" in rows.columns and not FROM_PRODUCT_CODES.isdisjoint(names):
+        # A merged account gets a row for each product that it was filed under, but counts on the first only.
+        rows = rows.selectExpr("*", "posexplode_outer(product_codes) AS (nth, product_code)")
+        rows = rows.withColumn("copies", F.expr("if(nth > 0, 0, copies)"))
+    return rows.join(books.products, "product_code", "left") if "num_product_group" in names else rows
+
+
+def _named(features: dict[str, Column], names: Sequence[str]) -> list[Column]:
+    return [features[name].alias(name) for name in names]

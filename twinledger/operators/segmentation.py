@@ -1,19 +1,18 @@
 """From features to segments."""
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.functions import rules
-from twinledger.functions.dates import Dates, taken_on
+from twinledger.functions.dates import Dates
+from twinledger.functions.features import PUBLISHED, RULE_INPUTS
 from twinledger.functions.money import total
 from twinledger.functions.rules import LABEL, PRIORITY, VALUE
-from twinledger.operators.features import account_balances, attach_features, customer_features
-from twinledger.operators.joins import lookup
+from twinledger.operators.features import Books, customer_features, of_accounts
 from twinledger.settings import Thresholds
-from twinledger.sources.schemas import ACCOUNT
+from twinledger.sources.schemas import SEGMENTS
 from twinledger.sources.scratch import Scratch
 
 
@@ -35,36 +34,30 @@ def classify(base: DataFrame, limits: Thresholds) -> DataFrame:
 
 
 def segment_customers(
-    customers: DataFrame, products: DataFrame, register: DataFrame, ledger: DataFrame, dates: Dates, limits: Thresholds
+    customers: DataFrame, books: Books, dates: Dates, limits: Thresholds, names: Sequence[str] = ()
 ) -> DataFrame:
-    """Every customer, classified on every date, in no order."""
-    features = customer_features(register, account_balances(ledger, dates), products, dates, limits)
-    return classify(attach_features(customers, features, dates), limits)
-
-
-def segment_some(
-    chosen: DataFrame,
-    products: DataFrame,
-    register: DataFrame,
-    ledger: DataFrame,
-    as_of: date | None,
-    limits: Thresholds,
-    scratch: Scratch,
-) -> DataFrame:
-    """`segment_customers` for a staged selection of customers, working on their accounts alone.
+    """Every customer, classified on every date, with the features that the rules read and the named ones."""
+    return classify(customer_features(customers, books, dates, limits, list(dict.fromkeys([*RULE_INPUTS, *names]))), limits)
+
+
+def published_rows(customers: DataFrame, books: Books, dates: Dates, limits: Thresholds) -> DataFrame:
+    """The segments with exactly the published columns."""
+    return segment_customers(customers, books, dates, limits, PUBLISHED).selectExpr(*SEGMENTS)
+
+
+def books_of(chosen: DataFrame, books: Books, scratch: Scratch) -> Books:
+    """The part of the books that belongs to a staged selection of customers.
 
     Their accounts are staged too. The planner then knows both sizes and, while they are small,
     filters the register and the ledger as it scans them instead of shuffling either.
     """
-    accounts = scratch.stage(register.join(chosen, "customer_id", "left_semi"))
-    rows = lookup(ledger.where(taken_on([as_of])), accounts.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
-    return segment_customers(chosen, products, accounts, rows, [as_of], limits)
+    accounts = scratch.stage(books.register.join(chosen, "customer_id", "left_semi"))
+    return books._replace(register=accounts, ledger=of_accounts(books.ledger, accounts))
 
 
 def holders_of(rows: DataFrame, register: DataFrame, customers: DataFrame) -> DataFrame:
     """The customers who hold an account that one of the ledger rows belongs to."""
-    accounts = lookup(register, rows.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
-    return customers.join(accounts.select("customer_id").distinct(), "customer_id", "left_semi")
+    return customers.join(of_accounts(register, rows).select("customer_id").distinct(), "customer_id", "left_semi")
 
 
 def in_action_order(segments: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twinledger.functions.features import BALANCES
 from twinledger.functions.rules import PRIORITY
 from twinledger.operators import care
 from twinledger.operators.baskets import basket_counts, bundles, customer_baskets, overlap_matrix, white_space
-from twinledger.operators.features import BALANCES
 from twinledger.plans.run import Run
 from twinledger.session import concurrently
 from twinledger.settings import DEFAULTS, Settings
@@ -60,20 +60,19 @@ def retention_watchlist(spark: SparkSession, location: str, settings: Settings =
 
 def activation_score(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Passive and dormant customers, scored from 0 to 100 by open accounts, tenure and risk."""
-    backlog = care.activation_backlog(Run(spark, location, settings).segments(), settings.care)
-    return backlog.select("customer_id", "activation_score")
+    return _backlog(Run(spark, location, settings)).select("customer_id", "activation_score")
 
 
 def activation_score_box(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Exact box-and-whisker statistics of the activation scores in each department."""
     run = Run(spark, location, settings)
-    return care.activation_boxes(care.activation_backlog(run.segments(), settings.care), run.bank["managers"])
+    return care.activation_boxes(_backlog(run), run.bank["managers"])
 
 
 def activation_workload(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How the customers to activate, and their accounts, spread over departments."""
     run = Run(spark, location, settings)
-    return care.activation_workload(care.activation_backlog(run.segments(), settings.care), run.bank["managers"])
+    return care.activation_workload(_backlog(run), run.bank["managers"])
 
 
 def care_report(
@@ -85,7 +84,8 @@ def care_report(
     """
     run, policy = Run(spark, location, settings), settings.care
     with Scratch(spark) as scratch:
-        segments, baskets = concurrently(spark, scratch.stage, [run.segments(), customer_baskets(run.reported())])
+        shared = [run.segments("num_active_accounts"), customer_baskets(run.reported())]
+        segments, baskets = concurrently(spark, scratch.stage, shared)
         managers, maturing = run.bank["managers"], _maturing(run)
         worklist, backlog = care.with_actions(segments, policy), care.activation_backlog(segments, policy)
         matrix = scratch.stage(overlap_matrix(basket_counts(baskets)))
@@ -103,5 +103,9 @@ def care_report(
         return publish_all(spark, output_folder(spark, output, "care"), page)["call_list"]
 
 
+def _backlog(run: Run) -> DataFrame:
+    return care.activation_backlog(run.segments("num_active_accounts"), run.settings.care)
+
+
 def _maturing(run: Run) -> DataFrame:
     return care.maturing(run.bank.register(), run.as_of, run.settings.care.maturity_horizon_days)

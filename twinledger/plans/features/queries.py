@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions import rules
 from twinledger.functions.dates import start_date
-from twinledger.operators.features import ACTIVITY, BREADTH, SUMS, TENURE
+from twinledger.functions.features import ACTIVITY, BREADTH, PUBLISHED, SUMS, TENURE
 from twinledger.plans.run import SegmentationRun
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.schemas import DEPOSIT, LOAN
@@ -82,7 +82,7 @@ def account_activity(spark: SparkSession, location: str, settings: Settings = DE
 
 def customer_base(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every customer of the master with all their features; zeros for those without accounts."""
-    return SegmentationRun(spark, location, settings).base().drop("as_of_date")
+    return SegmentationRun(spark, location, settings).base(PUBLISHED).drop("as_of_date")
 
 
 def relationship_ratios(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,9 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinledger.functions.features import SUMS
 from twinledger.functions.rules import LOANS
 from twinledger.operators import history
-from twinledger.operators.features import SUMS
 from twinledger.plans.run import SegmentationRun
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.schemas import DEPOSIT
@@ -30,7 +30,7 @@ def segment_migration(spark: SparkSession, location: str, settings: Settings = D
     """How customers and their value moved between segments since the last common date at least `days` back."""
     run = SegmentationRun(spark, location, settings)
     earlier = [day for day in run.common_dates if (run.as_of - day).days >= max(days, 1)]
-    return history.migration(run.segments([earlier[-1], run.as_of] if earlier else []))
+    return history.migration(run.segments(dates=[earlier[-1], run.as_of] if earlier else []))
 
 
 def segment_mix_projection(
@@ -38,7 +38,7 @@ def segment_mix_projection(
 ) -> DataFrame:
     """The expected customers per segment in the coming months, from their moves between closing dates."""
     run = SegmentationRun(spark, location, settings)
-    return history.mix_projection(staged(history.transition_counts(run.segments(run.closing_dates))), months)
+    return history.mix_projection(staged(history.transition_counts(run.segments(dates=run.closing_dates))), months)
 
 
 def history_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -60,9 +60,9 @@ def segment_history_merge(
     merged = [date.fromisoformat(day) for day in table.stamp.get("dates", ())]
     if not merged or merged != closings[: len(merged)]:
         merged = closings[:-1]
-        table.commit(history.spells(run.segments(merged)), table.partitions, dates=_stamp(merged))
+        table.commit(history.spells(run.segments(dates=merged)), table.partitions, dates=_stamp(merged))
     if pending := closings[len(merged) :]:
-        table.commit(history.extend_spells(table.read([OPEN]), run.segments(pending)), [OPEN], dates=_stamp(closings))
+        table.commit(history.extend_spells(table.read([OPEN]), run.segments(dates=pending)), [OPEN], dates=_stamp(closings))
     return table.read()
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions import rules
+from twinledger.functions.features import BREADTH
 from twinledger.functions.rules import DEPOSITS, LOANS
 from twinledger.operators import portfolio
-from twinledger.operators.features import BREADTH
 from twinledger.operators.movements import account_steps, flow_bridge
 from twinledger.operators.summaries import customer_mix
 from twinledger.plans.run import Run
@@ -38,7 +38,7 @@ def product_mix(spark: SparkSession, location: str, settings: Settings = DEFAULT
 
 def activity_mix(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How customers spread over life-cycle stages and over recorded statuses."""
-    base = Run(spark, location, settings).valued("num_active_accounts", "relationship_tenure_days")
+    base = Run(spark, location, settings).valued("has_active_account", "relationship_tenure_days")
     return portfolio.activity_mix(base.withColumn("life_cycle_segment", rules.life_cycle_segment(settings.thresholds)))
 
 

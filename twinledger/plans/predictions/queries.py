@@ -69,12 +69,10 @@ def _backtest(run: Run, build: Callable[[Run], DataFrame], name: str, outcome: s
 
 
 def _borrower_examples(run: Run) -> DataFrame:
-    bank, closings, limits = run.bank, run.closing_dates, run.settings.thresholds
-    borrowers = run.features(examples.BORROWER_FEATURES, [LOAN], closings)
-    periods = examples.bad_debt_periods(bank.register([LOAN]), bank.ledger([LOAN]), closings, limits.bad_debt_group)
-    return examples.bad_debt_examples(borrowers, periods, bank["customers"], limits)
+    loans = run.books(examples.BORROWER_FEATURES, [LOAN], "customers")
+    return examples.bad_debt_examples(run.bank["customers"], loans, run.closing_dates, run.settings.thresholds)
 
 
 def _depositor_examples(run: Run) -> DataFrame:
-    depositors = run.features(examples.DEPOSITOR_FEATURES, [DEPOSIT], run.closing_dates)
-    return examples.attrition_examples(depositors, run.bank["customers"])
+    deposits = run.books(examples.DEPOSITOR_FEATURES, [DEPOSIT], "customers")
+    return examples.attrition_examples(run.bank["customers"], deposits, run.closing_dates, run.settings.thresholds)

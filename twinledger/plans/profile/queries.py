@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.rules import DEPOSITS, LABEL, LOANS, VALUE
 from twinledger.operators import profile
-from twinledger.operators.segmentation import segment_some
+from twinledger.operators.segmentation import books_of, segment_customers
 from twinledger.plans.run import Run
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.published import publish_all
-from twinledger.sources.schemas import SEGMENTATION_TABLES
 from twinledger.sources.scratch import Scratch, output_folder, staged
 
 # The search run when no terms are given: an id, a literal percent sign and an accented name.
@@ -26,12 +25,9 @@ def customer_search(
     Every name is searched in full; only the customers found are segmented.
     """
     run = Run(spark, location, settings)
-    customers, products, *_ = run.bank.tables(*SEGMENTATION_TABLES)
     scratch = Scratch(spark)
-    found = scratch.stage(profile.search(customers, terms))
-    segments = segment_some(
-        found, products, run.bank.register(), run.bank.ledger(), run.as_of, settings.thresholds, scratch
-    )
+    found = scratch.stage(profile.search(run.bank["customers"], terms))
+    segments = segment_customers(found, books_of(found, run.books(), scratch), [run.as_of], settings.thresholds)
     term = F.explode(profile.matching_terms(terms)).alias("term")
     return segments.select(term, "customer_id", "customer_name", VALUE, LABEL)
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinledger.functions.dates import taken_on
 from twinledger.functions.rules import DEPOSITS, LOANS, is_at_risk
 from twinledger.operators import risk
 from twinledger.operators.features import account_balances
@@ -60,16 +59,15 @@ def npl_provision_forecast(
 ) -> DataFrame:
     """Exposure, bad debt and provision in the coming months, if loans keep rolling as they have up to the as-of date."""
     run = Run(spark, location, settings)
-    loans = run.bank.ledger([LOAN])
-    steps = account_steps(loans, [day for day in run.month_ends(LOAN) if day <= run.as_of])
-    today = loans.where(taken_on([run.as_of]))
+    steps = account_steps(run.bank.ledger([LOAN]), [day for day in run.month_ends(LOAN) if day <= run.as_of])
+    today = run.snapshot([LOAN])
     return risk.provision_forecast(today, steps, months, settings.thresholds.bad_debt_group, settings.provision_rates)
 
 
 def loan_vintage_npl(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much of each quarter's new loans has turned bad by each month end."""
     run = Run(spark, location, settings)
-    balances = run.balances([LOAN], run.month_ends(LOAN))
+    balances = account_balances(run.bank.ledger([LOAN]), run.month_ends(LOAN))
     return risk.vintage_npl(run.bank.register([LOAN]), balances, settings.thresholds.bad_debt_group)
 
 
@@ -114,5 +112,5 @@ def _debt_group_trend(run: Run) -> DataFrame:
 
 
 def _npl_provision(run: Run) -> DataFrame:
-    today = run.bank.ledger([LOAN]).where(taken_on([run.as_of]))
-    return risk.npl_provision(today, run.settings.thresholds.bad_debt_group, run.settings.provision_rates)
+    settings = run.settings
+    return risk.npl_provision(run.snapshot([LOAN]), settings.thresholds.bad_debt_group, settings.provision_rates)

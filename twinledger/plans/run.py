@@ -6,24 +6,21 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinledger.functions.dates import Dates
+from twinledger.functions.dates import Dates, taken_on
+from twinledger.functions.features import BALANCES, RULE_INPUTS
 from twinledger.operators import calendar
-from twinledger.operators.features import (
-    ALL_FEATURES,
-    BALANCES,
-    account_balances,
-    attach_features,
-    customer_features,
-    reported_accounts,
-)
-from twinledger.operators.segmentation import classify, with_ratios
+from twinledger.operators.features import Books, account_balances, customer_features, holder_features, of_accounts
+from twinledger.operators.segmentation import published_rows, segment_customers, with_ratios
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.bank import Bank
 from twinledger.sources.schemas import BOOKS
 
 
 class Run:
-    """One pass over the bank. Dates are worked out once and enter every later plan as literals."""
+    """One pass over the bank. Dates are worked out once and enter every later plan as literals.
+
+    Wherever `dates` may be given, it defaults to the as-of date.
+    """
 
     segmentation_only = False
 
@@ -51,46 +48,50 @@ class Run:
         """Each month's last snapshot of one book."""
         return calendar.month_ends(calendar.common_dates([self.bank[f"{book}_balances"]]))
 
-    def balances(self, books: Sequence[str] = BOOKS, dates: Dates | None = None) -> DataFrame:
-        """Account totals. Here and below, `dates` defaults to the as-of date."""
-        return account_balances(self.bank.ledger(books), self._or_as_of(dates))
+    def snapshot(self, books: Sequence[str] = BOOKS) -> DataFrame:
+        """The ledger rows of the as-of date."""
+        return self.bank.ledger(books).where(taken_on([self.as_of]))
+
+    def balances(self, books: Sequence[str] = BOOKS) -> DataFrame:
+        """The account totals of the as-of date."""
+        return account_balances(self.snapshot(books))
 
     def reported(self, books: Sequence[str] = BOOKS) -> DataFrame:
-        """The register rows of the accounts reported on the as-of date."""
-        self._open(books)
-        return reported_accounts(self.bank.register(books), self.balances(books))
+        """The register rows of the accounts reported on the as-of date, whatever their amounts."""
+        return of_accounts(self.books((), books).register, self.snapshot(books))
+
+    def books(self, names: Sequence[str] = RULE_INPUTS, books: Sequence[str] = BOOKS, *also: str) -> Books:
+        """What the named features are computed from. It is opened side by side with the tables in `also`."""
+        products = ["products"] if "num_product_group" in names else []
+        self.bank.tables(*also, *products, *(f"{book}_accounts" for book in books), "deposit_balances", "loan_balances")
+        return Books(self.bank.register(books), self.bank.ledger(books), *self.bank.tables(*products))
 
-    def features(self, names: Sequence[str], books: Sequence[str] = BOOKS, dates: Dates | None = None) -> DataFrame:
+    def features(self, names: Sequence[str], books: Sequence[str] = BOOKS) -> DataFrame:
         """The named features of everyone in the registers, whether or not the master knows them."""
-        self._open(books)
-        dates = self._or_as_of(dates)
-        products = self.bank["products"] if "num_product_group" in names else None
-        register, balances = self.bank.register(books), self.balances(books, dates)
-        return customer_features(register, balances, products, dates, self.settings.thresholds, names)
-
-    def base(
-        self, names: Sequence[str] = ALL_FEATURES, books: Sequence[str] = BOOKS, dates: Dates | None = None
-    ) -> DataFrame:
+        return holder_features(self.books(names, books), self.as_of, self.settings.thresholds, names)
+
+    def base(self, names: Sequence[str], books: Sequence[str] = BOOKS, dates: Dates | None = None) -> DataFrame:
         """The customer master with the named features."""
-        self._open(books, "customers", *(["products"] if "num_product_group" in names else []))
-        dates = self._or_as_of(dates)
-        return attach_features(self.bank["customers"], self.features(names, books, dates), dates)
+        inputs = self.books(names, books, "customers")
+        return customer_features(self.bank["customers"], inputs, self._or_as_of(dates), self.settings.thresholds, names)
 
     def valued(self, *names: str) -> DataFrame:
         """The customer master with its balances, their ratios, and any further features."""
         return with_ratios(self.base([*BALANCES, *names]))
 
-    def segments(self, dates: Dates | None = None) -> DataFrame:
-        """The customer master with every feature, ratio and segment."""
-        return classify(self.base(dates=dates), self.settings.thresholds)
+    def segments(self, *names: str, dates: Dates | None = None) -> DataFrame:
+        """The classified customer master, with the features that the rules read and any further ones."""
+        inputs = self.books(RULE_INPUTS, BOOKS, "customers")
+        return segment_customers(self.bank["customers"], inputs, self._or_as_of(dates), self.settings.thresholds, names)
+
+    def published(self, dates: Dates | None = None) -> DataFrame:
+        """The segments with exactly the published columns."""
+        inputs = self.books(RULE_INPUTS, BOOKS, "customers")
+        return published_rows(self.bank["customers"], inputs, self._or_as_of(dates), self.settings.thresholds)
 
     def _or_as_of(self, dates: Dates | None) -> Dates:
         return [self.as_of] if dates is None else dates
 
-    def _open(self, books: Sequence[str], *masters: str) -> None:
-        """List the tables of a step together rather than one after another."""
-        self.bank.tables(*masters, *(f"{book}_accounts" for book in books), "deposit_balances", "loan_balances")
-
 
 class SegmentationRun(Run):
     """A run that does not require the columns which only reports and feeds use."""

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from twinledger.functions.dates import load_delay, taken_on
 from twinledger.functions.rules import LABEL, PRIORITY, VALUE
 from twinledger.operators.portfolio import book_sums
-from twinledger.operators.segmentation import holders_of, segment_customers, segment_some
+from twinledger.operators.segmentation import books_of, holders_of, published_rows
 from twinledger.plans.run import Run, SegmentationRun
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.published import DatedTable
-from twinledger.sources.schemas import SEGMENTATION_TABLES, SEGMENTS
+from twinledger.sources.schemas import SEGMENTS
 from twinledger.sources.scratch import Scratch, output_folder, staged
 
 
@@ -61,7 +61,7 @@ def segment_backfill(
     run = SegmentationRun(spark, location, settings)
     table = segment_table(spark, output_folder(spark, output, "segments"))
     for dates in batched([day for day in run.closing_dates if not table.is_complete(day)], dates_per_pass):
-        table.write(run.segments(dates), dates)
+        table.write(run.published(dates), dates)
     stored = table.read(run.closing_dates)
     return stored.groupBy("as_of_date", PRIORITY).agg(F.expr("count(*) AS customers"), *book_sums())
 
@@ -71,16 +71,13 @@ def refresh_holders(run: Run, table: DatedTable, arrivals: DataFrame) -> DataFra
 
     They are recomputed from all their rows in the run's ledger, so a second refresh changes nothing.
     """
-    bank, dates = run.bank, [run.as_of]
+    books, dates = run.books(), [run.as_of]
     if not table.is_complete(run.as_of):
         raise LookupError(f"no segments are published for {run.as_of}")
-    touched = staged(holders_of(arrivals.where(taken_on(dates)), bank.register(), bank["customers"]))
+    touched = staged(holders_of(arrivals.where(taken_on(dates)), books.register, run.bank["customers"]))
     with Scratch(run.spark) as scratch:
-        fresh = segment_some(
-            touched, bank["products"], bank.register(), bank.ledger(), run.as_of, run.settings.thresholds, scratch
-        )
-        untouched = table.read(dates).join(touched, "customer_id", "left_anti")
-        table.write(untouched.unionByName(fresh.selectExpr(*SEGMENTS)), dates)
+        fresh = published_rows(touched, books_of(touched, books, scratch), dates, run.settings.thresholds)
+        table.write(table.read(dates).join(touched, "customer_id", "left_anti").unionByName(fresh), dates)
     return touched
 
 
@@ -89,15 +86,14 @@ def segment_late_refresh(
 ) -> DataFrame:
     """Publish the segments as of the nightly load, correct them for the late rows, and show before and after."""
     run = Run(spark, location, settings)
-    customers, products, *_ = run.bank.tables(*SEGMENTATION_TABLES)
     table = segment_table(spark, output_folder(spark, output, "segments"))
-    ledger, dates = run.bank.ledger(), [run.as_of]
+    books, dates = run.books(), [run.as_of]
     late = load_delay() > settings.feeds.on_time_days
 
-    nightly = segment_customers(customers, products, run.bank.register(), ledger.where(~late), dates, settings.thresholds)
-    table.write(nightly, dates)
+    nightly = books._replace(ledger=books.ledger.where(~late))
+    table.write(published_rows(run.bank["customers"], nightly, dates, settings.thresholds), dates)
     before = staged(table.read(dates).selectExpr("customer_id", f"{VALUE} AS first_value", f"{PRIORITY} AS first_priority"))
-    touched = refresh_holders(run, table, ledger.where(late)).selectExpr("customer_id", "true AS touched")
+    touched = refresh_holders(run, table, books.ledger.where(late)).selectExpr("customer_id", "true AS touched")
     return (
         table.read(dates)
         .join(before, "customer_id")
@@ -107,4 +103,4 @@ def segment_late_refresh(
 
 
 def _publish(run: Run, table: DatedTable, day: date | None) -> None:
-    table.write(run.segments([day]), [day])
+    table.write(run.published([day]), [day])

@@ -6,12 +6,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from twinledger.functions.features import BREADTH, RULE_INPUTS
 from twinledger.functions.rules import CLASSIFIERS, DEPOSITS, LABEL, LOANS, PRIORITY, VALUE
-from twinledger.operators.features import BREADTH
 from twinledger.operators.segmentation import compare_scenarios, in_action_order
 from twinledger.plans.run import SegmentationRun
 from twinledger.settings import DEFAULTS, Settings
-from twinledger.sources.schemas import LOAN, SEGMENTS
+from twinledger.sources.schemas import LOAN
 from twinledger.sources.scratch import held, release_with
 
 # Threshold changes by scenario name. The others are compared with the first.
@@ -29,7 +29,7 @@ def customer_segments(spark: SparkSession, location: str, settings: Settings = D
     `settings` carries the thresholds and, optionally, the as-of date. The classified rows are
     cached, since sorting reads them twice, and released when the caller lets go of the result.
     """
-    classified = SegmentationRun(spark, location, settings).segments().selectExpr(*SEGMENTS).persist()
+    classified = SegmentationRun(spark, location, settings).published().persist()
     ordered = in_action_order(classified)
     release_with(ordered, classified)
     return ordered
@@ -38,7 +38,7 @@ def customer_segments(spark: SparkSession, location: str, settings: Settings = D
 @contextmanager
 def segmented(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> Iterator[DataFrame]:
     """`customer_segments` for a `with` block, at whose end the cached rows are released."""
-    with held(SegmentationRun(spark, location, settings).segments().selectExpr(*SEGMENTS)) as classified:
+    with held(SegmentationRun(spark, location, settings).published()) as classified:
         yield in_action_order(classified)
 
 
@@ -61,7 +61,7 @@ def product_segment(spark: SparkSession, location: str, settings: Settings = DEF
 def life_cycle_segment(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Place every customer in a life-cycle stage by activity, tenure and balance trend."""
     evidence = ("num_active_accounts", "relationship_tenure_days")
-    customers = SegmentationRun(spark, location, settings).valued(*evidence)
+    customers = SegmentationRun(spark, location, settings).valued(*evidence, "has_active_account")
     return _classified(customers, "life_cycle_segment", settings, *evidence)
 
 
@@ -94,7 +94,7 @@ def threshold_scenarios(
 ) -> DataFrame:
     """How large each segment would be, and who would move into it, under other thresholds."""
     limits = {name: replace(settings.thresholds, **changes) for name, changes in scenarios.items()}
-    return compare_scenarios(SegmentationRun(spark, location, settings).base(), limits)
+    return compare_scenarios(SegmentationRun(spark, location, settings).base(RULE_INPUTS), limits)
 
 
 def _classified(customers: DataFrame, classifier: str, settings: Settings, *evidence: str) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.dates import load_delay, taken_on
+from twinledger.functions.dates import load_delay
 from twinledger.operators import calendar, quality, warehouse
 from twinledger.operators.features import account_balances
 from twinledger.plans.run import Run
@@ -31,8 +31,7 @@ def as_of_date(spark: SparkSession, location: str, settings: Settings = DEFAULTS
 
 def snapshot_slice(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Both books' balance rows of the as-of date, as loaded. Nothing is carried forward."""
-    run = Run(spark, location, settings)
-    return run.bank.ledger().where(taken_on([run.as_of])).drop("loaded_at")
+    return Run(spark, location, settings).snapshot().drop("loaded_at")
 
 
 def validate_bank_tables(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.dates import taken_on
 from twinledger.functions.rules import DEPOSITS, LABEL, LOANS, PRIORITY
-from twinledger.operators.features import account_balances
-from twinledger.operators.segmentation import holders_of, segment_customers, segment_some
+from twinledger.operators.features import Books, account_balances
+from twinledger.operators.segmentation import books_of, holders_of, segment_customers
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.bank import Bank
 from twinledger.sources.schemas import AMOUNTS, BOOKS, SEGMENTATION_TABLES, SEGMENTS, TOTAL_TYPE
@@ -53,14 +53,15 @@ class LiveSegments:
 
     def catch_up(self) -> bool:
         """Classify everyone anew unless the stored segments are of the as-of date. Says whether it did."""
-        as_of = self.as_of
-        if self.current.stamp.get("as_of") == str(as_of):
+        if self.current.stamp.get("as_of") == str(self.as_of):
             return False
-        ledger = self.subtotals.read([str(as_of)])
-        segments = segment_customers(self._customers, self._products, self._register, ledger, [as_of], self._limits)
-        self.current.commit(segments, self.current.partitions, as_of=str(as_of))
+        segments = segment_customers(self._customers, self._books(), [self.as_of], self._limits)
+        self.current.commit(segments, self.current.partitions, as_of=str(self.as_of))
         return True
 
+    def _books(self) -> Books:
+        return Books(self._register, self.subtotals.read([str(self.as_of)]), self._products)
+
     def _record(self, batch: DataFrame, batch_id: int) -> None:
         latest = dict(self.subtotals.stamp.get("latest", {}))
         for book, day in batch.groupBy("book").agg(F.max("snapshot_date")).collect():
@@ -76,8 +77,7 @@ class LiveSegments:
         if arrivals.isEmpty():
             return
         touched = scratch.stage(holders_of(arrivals, self._register, self._customers))
-        ledger = self.subtotals.read([str(self.as_of)])
-        fresh = segment_some(touched, self._products, self._register, ledger, self.as_of, self._limits, scratch)
+        fresh = segment_customers(touched, books_of(touched, self._books(), scratch), [self.as_of], self._limits)
         self.current.upsert(scratch.stage(fresh.select(*CURRENT)), ["customer_id"])
 
 
