@@ -1,15 +1,19 @@
 """Building small banks, and comparing results with their SQL statements."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.sources.schemas import AMOUNT_TYPE, TABLES
 from twinledger.sql_specs import spec
@@ -101,6 +105,39 @@ def data_files(folder: str | Path) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
+class Stopped(RuntimeError):
+    """A crash brought about by a test."""
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, call: int) -> Iterator[None]:
+    """Expect the block to die in place of the given call of a method, counted from 1."""
+    original, calls = getattr(owner, method), count(1)
+
+    def crash_or_call(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped("stopped by the test")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, crash_or_call), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+@contextmanager
+def configured(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in config}
+    try:
+        for key, value in config.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _in_order(unordered: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(value is not None, float(f"{value:.6g}") if isinstance(value, float) else value) for value in row]

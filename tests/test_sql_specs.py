@@ -1,5 +1,6 @@
 """Every exact query against its SQL statement, in columns, types and rows."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -17,7 +18,9 @@ def comparisons(request, spark):
     """The selected comparisons, started several at a time because each leaves most cores idle."""
 
     def compare(name: str, location: str) -> None:
-        assert_matches_spec(EXACT_QUERIES[name](spark, location), name, location)
+        result = EXACT_QUERIES[name](spark, location)
+        assert_matches_spec(result, name, location)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", result._jdf.queryExecution().sparkPlan().toString())
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(6)

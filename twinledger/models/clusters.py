@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from twinledger.functions.rules import DEPOSITS, LOANS
 from twinledger.functions.scaling import signed_log
 from twinledger.session import concurrently
-from twinledger.sources.published import no_rows
 from twinledger.sources.scratch import held, staged
 
 FEATURES = (DEPOSITS, LOANS, "num_products", "relationship_tenure_days")
-ASSIGNMENTS = {"customer_id": "bigint", "cluster": "int", "squared_distance": "double"}
 # k-means can settle in a poor optimum, so the best of several starts is kept.
 STARTS = 3
 CUSTOMERS_PER_TASK = 100_000
@@ -26,8 +24,8 @@ def cluster_customers(base: DataFrame, clusters: int) -> DataFrame:
     spark = base.sparkSession
     logs = staged(base.select("customer_id", *(signed_log(name).alias(name) for name in FEATURES)))
     customers, *moments = logs.selectExpr("count(*)", *(f"struct(avg({x}), stddev_pop({x}))" for x in FEATURES)).first()
-    if not customers:
-        return no_rows(spark, ASSIGNMENTS)
+    if not any(deviation for _, deviation in moments):
+        return logs.selectExpr("customer_id", "0 AS cluster", "0D AS squared_distance")
     standardised = {
         name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(FEATURES, moments, strict=True)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinledger.functions.dates import date_array, each_period, taken_on
@@ -12,6 +12,7 @@ from twinledger.operators.joins import lookup
 from twinledger.sources.schemas import ACCOUNT, AMOUNT_TYPE
 from twinledger.sources.scratch import staged
 
+SNAPSHOT = ["book", "snapshot_date"]
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
@@ -25,34 +26,44 @@ BLOCK = 63
 
 def balance_quantiles(ledger: DataFrame) -> DataFrame:
     """Per book and date: the exact count and extremes of the balances, and balances near the quantiles."""
-    keys = ["book", "snapshot_date"]
-    values = ledger.where("balance IS NOT NULL").select(*keys, "balance")
-    as_double = F.col("balance").cast("double")
-    sketch = F.percentile_approx(as_double, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    values = ledger.where("balance IS NOT NULL").select(*SNAPSHOT, "balance")
+    sketch = F.percentile_approx(F.expr("double(balance)"), list(QUANTILES.values()), QUANTILE_ACCURACY)
     summary = staged(
-        values.groupBy(keys).agg(
+        values.groupBy(SNAPSHOT).agg(
             F.expr("count(*) AS n"),
             F.min("balance").alias("lowest"),
             *(sketch[position].alias(name) for position, name in enumerate(QUANTILES)),
             F.max("balance").alias("highest"),
         )
     )
-
     blurred = F.greatest(*map(F.abs, QUANTILES)) >= EXACT_AS_DOUBLE
-    sharp = summary.where(~blurred).withColumns({name: F.col(name).cast(AMOUNT_TYPE) for name in QUANTILES})
-    blurred_dates = [day for (day,) in summary.where(blurred).select("snapshot_date").collect()]
-    if not blurred_dates:
-        return sharp
-
-    # A double may stand for several such amounts, so a second look at these dates finds a real one.
-    # The summary has two rows per date at most.
-    recovered = (
-        values.where(taken_on(blurred_dates))
-        .join(F.broadcast(summary.where(blurred)), keys)
-        .groupBy(*keys, "n", "lowest", "highest")
-        .agg(*(F.min(F.when(as_double == F.col(name), F.col("balance"))).alias(name) for name in QUANTILES))
+    result = summary.where(~blurred).withColumns({name: F.col(name).cast(AMOUNT_TYPE) for name in QUANTILES})
+    if dates := [day for (day,) in summary.where(blurred).select("snapshot_date").collect()]:
+        result = result.unionByName(_sharpen(summary.where(blurred), values.where(taken_on(dates))))
+    return result
+
+
+def _sharpen(summary: DataFrame, values: DataFrame) -> DataFrame:
+    """Replace quantiles too long for a double by the best placed of the amounts that round to them."""
+    exact_columns = [name for name in summary.columns if name not in QUANTILES]
+    # Eight rows per date at most.
+    estimates = F.broadcast(summary.unpivot(exact_columns, list(QUANTILES), "quantile", "estimate"))
+    candidate = F.expr("if(double(balance) = estimate, balance, NULL) AS candidate")
+    position = F.sum("count").over(Window.partitionBy(*SNAPSHOT, "quantile").orderBy(F.asc_nulls_first("candidate")))
+
+    def best(name: str, fraction: float) -> Column:
+        own = F.when(F.col("quantile") == name, F.col("candidate"))
+        return F.coalesce(F.min(F.when(F.col("position") >= F.col("n") * fraction, own)), F.max(own)).alias(name)
+
+    return (
+        values.join(estimates, SNAPSHOT)
+        .where("double(balance) <= estimate")
+        .groupBy(*exact_columns, "quantile", candidate)
+        .count()
+        .withColumn("position", position)
+        .groupBy(exact_columns)
+        .agg(*(best(name, fraction) for name, fraction in QUANTILES.items()))
     )
-    return sharp.unionByName(recovered)
 
 
 def funded_customers(ledger: DataFrame, register: DataFrame, customers: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _finish(links: DataFrame) -> DataFrame:
-    """Label a counted, small remnant of links by union-find."""
+    """Label a counted, small remnant of links by union-find. Labels are minima, so a retry repeats them."""
 
     def union_find(batches):
         parent = {}
@@ -80,32 +80,30 @@ def _finish(links: DataFrame) -> DataFrame:
 
         for batch in batches:
             for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                parent[root(a)] = root(b)
+                lower, higher = sorted((root(a), root(b)))
+                parent[higher] = lower
         if parent:
             yield pa.record_batch({"node": list(parent), "label": [root(node) for node in parent]})
 
     return links.coalesce(1).mapInArrow(union_find, "node bigint, label bigint")
 
 
-def linked_groups(
-    customers: DataFrame, register: DataFrame, loan_balances: DataFrame, remnant_links: int = REMNANT_LINKS
-) -> DataFrame:
+def linked_groups(customers: DataFrame, register: DataFrame, loan_balances: DataFrame) -> DataFrame:
     """Every customer with their group's lowest id, size, loan exposure and worst debt group."""
     ids = customers.select("customer_id")
     holders = register.select("customer_id", *ACCOUNT).join(ids, "customer_id", "left_semi")
-    labels = components(joint_links(holders), remnant_links).withColumnRenamed("node", "customer_id")
-
-    def labelled(rows: DataFrame) -> DataFrame:
-        return rows.join(labels, "customer_id", "left").withColumn("label", F.coalesce("label", "customer_id"))
+    labels = components(joint_links(holders)).withColumnRenamed("node", "customer_id")
+    members = ids.join(labels, "customer_id", "left").withColumn("label", F.coalesce("label", "customer_id"))
 
     sizes = labels.groupBy("label").agg(F.expr("min(customer_id) AS lowest_id"), F.expr("count(*) AS size"))
-    group_loans = labelled(holders.where(F.col("book") == LOAN)).select("label", *ACCOUNT).distinct()
+    loans = register.where(F.col("book") == LOAN)
+    group_loans = lookup(loans, members, ["customer_id"]).select("label", *ACCOUNT).distinct()
     debts = (
         group_loans.join(loan_balances, list(ACCOUNT))
         .groupBy("label")
         .agg(total("balance").alias("exposure"), F.expr("max(debt_group) AS worst"))
     )
-    return lookup(labelled(ids), sizes.join(debts, "label", "full"), ["label"], "left").selectExpr(
+    return lookup(members, sizes.join(debts, "label", "full"), ["label"], "left").selectExpr(
         "customer_id",
         "coalesce(lowest_id, customer_id) AS group_id",
         "coalesce(size, 1) AS group_size",

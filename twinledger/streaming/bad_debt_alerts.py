@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinledger.operators.joins import lookup
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.schemas import LOAN
 from twinledger.sources.scratch import Scratch
@@ -36,7 +37,7 @@ def bad_loans(loan_ledger: DataFrame, bad_debt_group: int) -> DataFrame:
 
 def holder_alerts(loans: DataFrame, loan_accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """One alert per loan and known holder."""
-    holders = loan_accounts.select(*ALERT_KEY).join(loans, "account_no").distinct()
+    holders = lookup(loan_accounts.select(*ALERT_KEY), loans, ["account_no"]).distinct()
     return holders.join(customers, "customer_id").select(*ALERTS)
 
 
