@@ -55,10 +55,10 @@ def test_segmentation_reads_one_date_and_only_the_columns_it_needs(spark, small_
         assert columns == "struct<snapshot_date:date,account_no:string,balance:decimal(19,2)>"
 
 
-def test_segmentation_scans_each_table_once_and_shuffles_five_times(spark, small_sample):
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+def test_segmentation_scans_each_large_table_once_and_shuffles_five_times(spark, small_sample):
+    with configured(spark, AS_IF_LARGE):
         plan = explained(jobs()["final_segment"](spark, small_sample), "simple")
-    assert plan.count("FileScan") == 6
+    assert plan.count("FileScan") == 5
     assert plan.count("Exchange hashpartitioning") <= 5
 
 

@@ -7,10 +7,13 @@ from datetime import date
 import pytest
 
 from tests.banks import TINY_DATE, awkward, tiny
-from tests.support import account, assert_same_rows, balance, customer, rows, write_bank
+from tests.support import account, assert_matches_spec, assert_same_rows, balance, customer, rows, write_bank
 from twinledger import Settings, Thresholds
+from twinledger.functions.features import BREADTH
+from twinledger.operators.breadth import MAX_CODES, product_bits
+from twinledger.plans.history.queries import segment_migration
 from twinledger.plans.run import Run
-from twinledger.plans.segments.queries import customer_segments, segmented
+from twinledger.plans.segments.queries import customer_segments, product_segment, segmented
 
 FIGURES = (
     "customer_id",
@@ -133,3 +136,16 @@ def test_the_store_is_released_with_the_result(spark, tiny_bank):
         time.sleep(0.05)
     assert cached_tables(spark) == before
     assert rows(derived) == [(1,), (2,), (3,)]
+
+
+@pytest.mark.parametrize("codes", [MAX_CODES, MAX_CODES + 1])
+@pytest.mark.parametrize("query", [customer_segments, product_segment, segment_migration])
+def test_products_are_counted_exactly_however_many_codes_there_are(spark, tmp_path, codes, query):
+    tables = awkward()
+    known = {row["product_code"] for name in ("products", "deposit_accounts", "loan_accounts") for row in tables[name]}
+    added = [-(2**63), *range(100, 100 + codes - len(known - {None}) - 1)]
+    tables["products"] += [{"product_code": code, "product_group": f"G{code % 150}"} for code in added[::2]]
+    tables["deposit_accounts"] += [account(f"{code % 70:03}", code % 9, code) for code in added]
+    bank = write_bank(tmp_path, **tables)
+    assert bool(product_bits(Run(spark, bank).books(), BREADTH)) == (codes <= MAX_CODES)
+    assert_matches_spec(query(spark, bank), query.__name__, bank)

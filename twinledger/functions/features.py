@@ -1,8 +1,7 @@
 """Each customer feature, defined once as an aggregate over the customer's account rows.
 
-A row stands for `copies` register rows, all of which add to sums. An account counts once for every
-row of it with `copies` above 0. Rows carry their account's totals on a date, null if it was not
-reported, and the `closure_flags` of the dates in question.
+A row stands for `copies` register rows, all of which add to sums. It carries its account's totals
+on a date, null if the account was not reported, and its `account_flags`.
 """
 
 from datetime import date
@@ -40,13 +39,16 @@ PUBLISHED = (
 RULE_INPUTS = (*BALANCES, "worst_debt_group", *BREADTH, "relationship_tenure_days", *ACTIVITY_SIGNS, "has_collateral_loan")
 
 FROM_REGISTER = frozenset({*TENURE, *ACTIVITY, *ACTIVITY_SIGNS, "num_historical_loan_accounts"})
-FROM_PRODUCT_CODES = frozenset({*BREADTH, "has_collateral_loan"})
 ACCOUNT_COUNTS = frozenset({*ACTIVITY, "num_deposit_accounts", "num_loan_accounts", "num_historical_loan_accounts"})
 
 
-def closure_flags(dates: Dates, limits: Thresholds) -> dict[str, Column]:
-    """For each date: whether a register row is active then, and whether it was closed shortly before."""
-    flags = {}
+def account_flags(dates: Dates, limits: Thresholds) -> dict[str, Column]:
+    """Whether a register row's product is secured and, for each date, whether it is active or just closed.
+
+    A product code is taken as secured unless it is listed otherwise; a missing one is not.
+    """
+    product = F.col("product_code")
+    flags = {"secured": product.isNotNull() & ~product.isin(*limits.unsecured_products)}
     for position, day in enumerate(dates):
         flags[f"active_{position}"] = is_active(day)
         flags[f"closed_{position}"] = closed_within(limits.recent_closure_days, day)
@@ -54,16 +56,16 @@ def closure_flags(dates: Dates, limits: Thresholds) -> dict[str, Column]:
 
 
 def register_features(position: int, day: date | None) -> dict[str, Column]:
-    """The features that need no balances, on the date at `position` of the closure flags."""
+    """The features that need no balances, on the date at `position` of the account flags."""
     active, closed = f"active_{position}", f"closed_{position}"
     return {
         "first_relationship_date": F.expr("min(start_date)"),
         "relationship_tenure_days": F.datediff(date_literal(day), F.expr("min(start_date)")),
-        "num_active_accounts": F.expr(f"count_if(copies > 0 AND {active})"),
-        "num_closed_accounts_90d": F.expr(f"count_if(copies > 0 AND {closed})"),
+        "num_active_accounts": F.expr(f"count_if({active})"),
+        "num_closed_accounts_90d": F.expr(f"count_if({closed})"),
         "has_active_account": F.expr(f"max(if({active}, 1, 0))"),
         "has_recent_closure": F.expr(f"max(if({closed}, 1, 0))"),
-        "num_historical_loan_accounts": F.expr(f"count_if(copies > 0 AND book = '{LOAN}')"),
+        "num_historical_loan_accounts": F.expr(f"count_if(book = '{LOAN}')"),
     }
 
 
@@ -74,12 +76,6 @@ def snapshot_features(limits: Thresholds) -> dict[str, Column]:
     reported = F.col("snapshot_date").isNotNull()
     in_book = {book: F.col("book") == book for book in BOOKS}
     current_loan = in_book[LOAN] & reported
-    product = F.col("product_code")
-    secured = product.isNotNull() & ~product.isin(*limits.unsecured_products)
-
-    def distinct(column: Column) -> Column:
-        # These sets are bounded by the product codes in use, however many accounts a customer has.
-        return F.size(F.collect_set(F.when(reported, column))).cast("bigint")
 
     def repeated(amount: Column) -> Column:
         # Multiplying wide decimals is slow, and nearly every row is single.
@@ -88,12 +84,10 @@ def snapshot_features(limits: Thresholds) -> dict[str, Column]:
     features = {
         "worst_debt_group": F.zeroifnull(F.max(F.when(in_book[LOAN], F.zeroifnull("debt_group")))),
         "have_borrowed": F.max(current_loan.cast("int")),
-        "has_collateral_loan": F.max((current_loan & secured).cast("int")),
-        "num_products": distinct(product),
-        "num_product_group": distinct(F.col("product_group")),
+        "has_collateral_loan": F.max((current_loan & F.col("secured")).cast("int")),
     }
     for book in BOOKS:
-        features[f"num_{book}_accounts"] = F.count_if((copies > 0) & in_book[book] & reported)
+        features[f"num_{book}_accounts"] = F.count_if(in_book[book] & reported)
         for name, amount in zip(SUMS[book], AMOUNTS, strict=True):
             features[name] = total(repeated(F.col(amount)), in_book[book])
     return features

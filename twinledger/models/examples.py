@@ -11,7 +11,8 @@ from twinledger.functions.money import ratio
 from twinledger.functions.rules import first_match
 from twinledger.functions.scaling import ramps, signed_log
 from twinledger.models.backtest import HORIZON
-from twinledger.operators.features import Books, customer_features
+from twinledger.operators.books import Books
+from twinledger.operators.features import customer_features
 from twinledger.operators.history import timeline
 from twinledger.operators.joins import lookup
 from twinledger.settings import Thresholds

@@ -29,21 +29,19 @@ def estimate_scores(base: DataFrame, fallback: int) -> DataFrame:
     others. With too few scored customers, the estimates are null; `fallback` stands in for a fold
     that holds all of them.
     """
-    rows = staged(
-        base.select(
-            "customer_id",
-            "risk_score",
-            F.expr(f"pmod(xxhash64(customer_id), {FOLDS}) AS fold"),
-            *(signed_log(name).alias(name) for name in MEASURES),
-            *(F.expr(f"coalesce(lower(trim(string({name}))), '') AS {name}") for name in CATEGORIES),
-        )
+    rows = base.select(
+        "customer_id",
+        "risk_score",
+        *(signed_log(name).alias(name) for name in MEASURES),
+        *(F.expr(f"coalesce(lower(trim(string({name}))), '') AS {name}") for name in CATEGORIES),
     )
-    scored = dict(rows.groupBy("fold").agg(F.count("risk_score")).collect())
-    if sum(scored.values()) < MIN_SCORED:
-        return rows.selectExpr("customer_id", "risk_score", "double(NULL) AS estimated_score")
+    hasher = FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=CATEGORY_SLOTS)
+    vectors = VectorAssembler(inputCols=[*MEASURES, "categories"], outputCol="features").transform(hasher.transform(rows))
+    examples = staged(vectors.selectExpr("customer_id", "risk_score", "features", f"pmod(xxhash64(customer_id), {FOLDS}) AS fold"))
 
-    hashed = FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=CATEGORY_SLOTS).transform(rows)
-    examples = VectorAssembler(inputCols=[*MEASURES, "categories"], outputCol="features").transform(hashed)
+    scored = dict(examples.groupBy("fold").agg(F.count("risk_score")).collect())
+    if sum(scored.values()) < MIN_SCORED:
+        return examples.selectExpr("customer_id", "risk_score", "double(NULL) AS estimated_score")
     lessons = {fold: others for fold, own in scored.items() if (others := sum(scored.values()) - own)}
 
     def fit_without(fold: int) -> LinearRegressionModel:

@@ -1,124 +1,116 @@
 """Per-customer features of both books, from one join of accounts to balances and one aggregation.
 
-The ledger is totalled per account before it meets the register, so a pooled account's lines are
-combined where they are read, and so are a large customer's accounts afterwards. Only the steps
-that the requested features need are planned.
+Every aggregate has a fixed size and combines before the shuffle, so a customer with a third of all
+accounts costs no more than their rows. Only the steps that the requested features need are planned.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.dates import Dates, date_array, date_literal, start_date, taken_on
+from twinledger.functions.dates import Dates, date_array, date_literal, start_date
 from twinledger.functions.features import (
     ACCOUNT_COUNTS,
-    FROM_PRODUCT_CODES,
+    BREADTH,
     FROM_REGISTER,
-    closure_flags,
+    account_flags,
     register_features,
     snapshot_features,
 )
-from twinledger.functions.money import total
+from twinledger.operators import breadth
+from twinledger.operators.books import Books, account_balances
 from twinledger.operators.joins import lookup
 from twinledger.settings import Thresholds
-from twinledger.sources.schemas import ACCOUNT, AMOUNTS
+from twinledger.sources.schemas import ACCOUNT
 
-
-class Books(NamedTuple):
-    """Accounts and their balances. `products` is needed only to count product groups."""
-
-    register: DataFrame
-    ledger: DataFrame
-    products: DataFrame | None = None
-
-
-def account_balances(ledger: DataFrame, dates: Dates | None = None) -> DataFrame:
-    """One row per account and date: its summed amounts and highest debt group, nulls as 0."""
-    rows = ledger if dates is None else ledger.where(taken_on(dates))
-    return rows.groupBy("snapshot_date", *ACCOUNT).agg(
-        *(total(amount).alias(amount) for amount in AMOUNTS),
-        F.expr("max(coalesce(debt_group, 0)) AS debt_group"),
-    )
-
-
-def of_accounts(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The register or ledger rows whose account also occurs in `others`."""
-    return lookup(rows, others.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
+CUSTOMER_DATE = ["customer_id", "as_of_date"]
 
 
 def holder_features(books: Books, as_of: date | None, limits: Thresholds, names: Sequence[str]) -> DataFrame:
-    """The named features of every `customer_id` in the register, known or not."""
-    rows = _account_rows(books.register, [as_of], limits, names)
-    if not FROM_REGISTER.issuperset(names):
-        rows = _with_snapshots(rows, books, [as_of], names, "left")
-    return rows.groupBy("customer_id").agg(*_named(snapshot_features(limits) | register_features(0, as_of), names))
+    """The named features, other than breadth, of every `customer_id` in the register, known or not."""
+    return _RollUp(books, [as_of], limits, names, bits={}).on_one_date()
 
 
-def customer_features(customers: DataFrame, books: Books, dates: Dates, limits: Thresholds, names: Sequence[str]) -> DataFrame:
+def customer_features(
+    customers: DataFrame, books: Books, dates: Dates, limits: Thresholds, names: Sequence[str]
+) -> DataFrame:
     """Every customer on every `as_of_date` with the named features; without accounts, these are 0."""
     if not dates:
-        return customer_features(customers.limit(0), books, [None], limits, names)
+        customers, dates = customers.limit(0), [None]
+    bits = breadth.product_bits(books, names)
+    without_bits = [name for name in names if name in BREADTH and name not in bits]
+    rolled_up = [name for name in names if name not in without_bits]
+    roll_up = _RollUp(books, dates, limits, rolled_up, bits)
+
     if len(dates) == 1:
-        features = holder_features(books, dates[0], limits, names)
-        joined = customers.join(features, "customer_id", "left").withColumn("as_of_date", date_literal(dates[0]))
+        dated = customers.withColumn("as_of_date", date_literal(dates[0]))
+        if rolled_up:
+            dated = dated.join(roll_up.on_one_date(), "customer_id", "left")
     else:
-        joined = _over_dates(customers, books, dates, limits, names)
+        dated = roll_up.on_every_date(customers)
+    if without_bits:
+        dated = dated.join(breadth.distinct_counts(books, dates, without_bits), CUSTOMER_DATE, "left")
     filled = (name if name == "first_relationship_date" else f"coalesce({name}, 0) AS {name}" for name in names)
-    return joined.selectExpr("as_of_date", *customers.columns, *filled)
-
-
-def _over_dates(customers: DataFrame, books: Books, dates: Dates, limits: Thresholds, names: Sequence[str]) -> DataFrame:
-    """Features for many dates at once. The register is not repeated per date: only customers are."""
-    rows = _account_rows(books.register, dates, limits, names)
-    needed = dict.fromkeys(names)
-    if "worst_debt_group" in needed:
-        needed |= dict.fromkeys(["num_loan_accounts", "num_historical_loan_accounts"])
-
-    each_date = F.posexplode(date_array(dates)).alias("position", "as_of_date")
-    if from_register := [name for name in needed if name in FROM_REGISTER]:
-        by_date = F.array(*(F.struct(*_named(register_features(*dated), from_register)) for dated in enumerate(dates)))
-        lifetimes = rows.groupBy("customer_id").agg(by_date.alias("by_date"))
-        dated = customers.join(lifetimes, "customer_id", "left").select("*", each_date)
-        dated = dated.selectExpr(*customers.columns, "as_of_date", *(f"by_date[position].{x} AS {x}" for x in from_register))
-    else:
-        dated = customers.select("*", each_date)
-
-    if from_snapshots := [name for name in needed if name not in FROM_REGISTER]:
-        reported = _with_snapshots(rows, books, dates, names, "inner")
-        per_date = reported.groupBy("customer_id", F.col("snapshot_date").alias("as_of_date"))
-        dated = dated.join(per_date.agg(*_named(snapshot_features(limits), from_snapshots)), ["customer_id", "as_of_date"], "left")
-    if "worst_debt_group" in needed:
-        # The inner join has left out unreported loans, which count as group 0.
-        unreported = F.expr("if(num_loan_accounts < num_historical_loan_accounts, 0, NULL)")
-        dated = dated.withColumn("worst_debt_group", F.greatest("worst_debt_group", unreported))
-    return dated
-
-
-def _account_rows(register: DataFrame, dates: Dates, limits: Thresholds, names: Collection[str]) -> DataFrame:
-    """The register as the features read it. To count accounts, it is merged to a row per account and holder."""
-    flags = closure_flags(dates, limits)
-    rows = register.withColumns({"start_date": start_date(), "copies": F.expr("1L"), **flags})
-    if ACCOUNT_COUNTS.isdisjoint(names):
-        return rows
-    return rows.groupBy("customer_id", *ACCOUNT).agg(
-        F.expr("min(start_date) AS start_date"),
-        F.expr("count(*) AS copies"),
-        F.expr("collect_set(product_code) AS product_codes"),
-        *(F.expr(f"bool_or({flag}) AS {flag}") for flag in flags),
-    )
-
-
-def _with_snapshots(rows: DataFrame, books: Books, dates: Dates, names: Collection[str], how: str) -> DataFrame:
-    rows = lookup(rows, account_balances(books.ledger, dates), ACCOUNT, how)
-    if "product_codes" in rows.columns and not FROM_PRODUCT_CODES.isdisjoint(names):
-        # A merged account gets a row for each product that it was filed under, but counts on the first only.
-        rows = rows.selectExpr("*", "posexplode_outer(product_codes) AS (nth, product_code)")
-        rows = rows.withColumn("copies", F.expr("if(nth > 0, 0, copies)"))
-    return rows.join(books.products, "product_code", "left") if "num_product_group" in names else rows
-
-
-def _named(features: dict[str, Column], names: Sequence[str]) -> list[Column]:
+    return dated.selectExpr("as_of_date", *customers.columns, *filled)
+
+
+class _RollUp:
+    """The register prepared for a set of features, and the two ways from there to customers."""
+
+    def __init__(self, books: Books, dates: Dates, limits: Thresholds, names: Sequence[str], bits: breadth.ProductBits):
+        self._dates = dates
+        self._names = names
+        self._balances = account_balances(books.ledger, dates)
+        self._snapshot_features = snapshot_features(limits) | breadth.bit_counts(bits)
+
+        flags = account_flags(dates, limits)
+        words = {word: bit for feature in bits.values() for word, bit in feature.items()}
+        self._accounts = books.register.withColumns({"start_date": start_date(), "copies": F.expr("1L"), **flags, **words})
+        if not ACCOUNT_COUNTS.isdisjoint(names):
+            # With one row per account and holder, counting distinct accounts is counting rows.
+            self._accounts = self._accounts.groupBy("customer_id", *ACCOUNT).agg(
+                F.expr("min(start_date) AS start_date"),
+                F.expr("count(*) AS copies"),
+                *(F.expr(f"bool_or({flag}) AS {flag}") for flag in flags),
+                *(F.expr(f"bit_or({word}) AS {word}") for word in words),
+            )
+
+    def on_one_date(self) -> DataFrame:
+        accounts = self._accounts
+        if not FROM_REGISTER.issuperset(self._names):
+            accounts = lookup(accounts, self._balances, ACCOUNT, "left")
+        features = _named(self._snapshot_features | register_features(0, self._dates[0]), self._names)
+        return accounts.groupBy("customer_id").agg(*features)
+
+    def on_every_date(self, customers: DataFrame) -> DataFrame:
+        """Register and snapshot features are rolled up apart, so that customers are repeated per date but accounts are not."""
+        names = set(self._names)
+        if "worst_debt_group" in names:
+            names |= {"num_loan_accounts", "num_historical_loan_accounts"}
+        dated = self._with_register_features(customers, sorted(names & FROM_REGISTER))
+
+        if features := _named(self._snapshot_features, sorted(names - FROM_REGISTER)):
+            reported = lookup(self._accounts, self._balances, ACCOUNT).withColumn("as_of_date", F.col("snapshot_date"))
+            dated = dated.join(reported.groupBy(CUSTOMER_DATE).agg(*features), CUSTOMER_DATE, "left")
+        if "worst_debt_group" in names:
+            # The inner join has left out unreported loans, which count as group 0.
+            unreported = F.expr("if(num_loan_accounts < num_historical_loan_accounts, 0, NULL)")
+            dated = dated.withColumn("worst_debt_group", F.greatest("worst_debt_group", unreported))
+        return dated
+
+    def _with_register_features(self, customers: DataFrame, names: Sequence[str]) -> DataFrame:
+        each_date = F.posexplode(date_array(self._dates)).alias("position", "as_of_date")
+        if not names:
+            return customers.select("*", each_date)
+        by_date = F.array(*(F.struct(*_named(register_features(*dated), names)) for dated in enumerate(self._dates)))
+        return (
+            customers.join(self._accounts.groupBy("customer_id").agg(by_date.alias("by_date")), "customer_id", "left")
+            .select("*", each_date)
+            .selectExpr(*customers.columns, "as_of_date", *(f"by_date[position].{name} AS {name}" for name in names))
+        )
+
+
+def _named(features: Mapping[str, Column], names: Sequence[str]) -> list[Column]:
     return [features[name].alias(name) for name in names]

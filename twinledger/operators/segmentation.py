@@ -10,10 +10,10 @@ from twinledger.functions.dates import Dates
 from twinledger.functions.features import PUBLISHED, RULE_INPUTS
 from twinledger.functions.money import total
 from twinledger.functions.rules import LABEL, PRIORITY, VALUE
-from twinledger.operators.features import Books, customer_features, of_accounts
+from twinledger.operators.books import Books
+from twinledger.operators.features import customer_features
 from twinledger.settings import Thresholds
 from twinledger.sources.schemas import SEGMENTS
-from twinledger.sources.scratch import Scratch
 
 
 def with_ratios(base: DataFrame) -> DataFrame:
@@ -45,21 +45,6 @@ def published_rows(customers: DataFrame, books: Books, dates: Dates, limits: Thr
     return segment_customers(customers, books, dates, limits, PUBLISHED).selectExpr(*SEGMENTS)
 
 
-def books_of(chosen: DataFrame, books: Books, scratch: Scratch) -> Books:
-    """The part of the books that belongs to a staged selection of customers.
-
-    Their accounts are staged too. The planner then knows both sizes and, while they are small,
-    filters the register and the ledger as it scans them instead of shuffling either.
-    """
-    accounts = scratch.stage(books.register.join(chosen, "customer_id", "left_semi"))
-    return books._replace(register=accounts, ledger=of_accounts(books.ledger, accounts))
-
-
-def holders_of(rows: DataFrame, register: DataFrame, customers: DataFrame) -> DataFrame:
-    """The customers who hold an account that one of the ledger rows belongs to."""
-    return customers.join(of_accounts(register, rows).select("customer_id").distinct(), "customer_id", "left_semi")
-
-
 def in_action_order(segments: DataFrame) -> DataFrame:
     """Most urgent segment first; within it, the most valuable and then the safest customers."""
     return segments.orderBy(PRIORITY, F.desc(VALUE), F.desc_nulls_last("risk_score"), "customer_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from twinledger.functions import rules
 from twinledger.functions.dates import start_date
 from twinledger.functions.features import ACTIVITY, BREADTH, PUBLISHED, SUMS, TENURE
+from twinledger.operators.breadth import distinct_counts
 from twinledger.plans.run import SegmentationRun
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.schemas import DEPOSIT, LOAN
@@ -54,7 +55,8 @@ def product_holdings(spark: SparkSession, location: str, settings: Settings = DE
 
 def product_breadth(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many products and product groups each holder has."""
-    return SegmentationRun(spark, location, settings).features(BREADTH).where("num_products > 0")
+    run = SegmentationRun(spark, location, settings)
+    return distinct_counts(run.books(), [run.as_of], BREADTH).drop("as_of_date")
 
 
 def relationship_starts(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:

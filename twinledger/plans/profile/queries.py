@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.rules import DEPOSITS, LABEL, LOANS, VALUE
 from twinledger.operators import profile
-from twinledger.operators.segmentation import books_of, segment_customers
+from twinledger.operators.books import books_of
+from twinledger.operators.segmentation import segment_customers
 from twinledger.plans.run import Run
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.published import publish_all

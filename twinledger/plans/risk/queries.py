@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.functions.rules import DEPOSITS, LOANS, is_at_risk
 from twinledger.operators import risk
-from twinledger.operators.features import account_balances
+from twinledger.operators.books import account_balances
 from twinledger.operators.linked import linked_groups
 from twinledger.operators.movements import account_steps, roll_rates
 from twinledger.plans.run import Run

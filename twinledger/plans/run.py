@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from twinledger.functions.dates import Dates, taken_on
 from twinledger.functions.features import BALANCES, RULE_INPUTS
 from twinledger.operators import calendar
-from twinledger.operators.features import Books, account_balances, customer_features, holder_features, of_accounts
+from twinledger.operators.books import Books, account_balances, of_accounts
+from twinledger.operators.features import customer_features, holder_features
 from twinledger.operators.segmentation import published_rows, segment_customers, with_ratios
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.bank import Bank

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.dates import load_delay, taken_on
 from twinledger.functions.rules import LABEL, PRIORITY, VALUE
+from twinledger.operators.books import books_of, holders_of
 from twinledger.operators.portfolio import book_sums
-from twinledger.operators.segmentation import books_of, holders_of, published_rows
+from twinledger.operators.segmentation import published_rows
 from twinledger.plans.run import Run, SegmentationRun
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.published import DatedTable

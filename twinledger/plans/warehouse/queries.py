@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.dates import load_delay
 from twinledger.operators import calendar, quality, warehouse
-from twinledger.operators.features import account_balances
+from twinledger.operators.books import account_balances
 from twinledger.plans.run import Run
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.bank import Bank

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.dates import taken_on
 from twinledger.functions.rules import DEPOSITS, LABEL, LOANS, PRIORITY
-from twinledger.operators.features import Books, account_balances
-from twinledger.operators.segmentation import books_of, holders_of, segment_customers
+from twinledger.operators.books import Books, account_balances, books_of, holders_of
+from twinledger.operators.segmentation import segment_customers
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.bank import Bank
 from twinledger.sources.schemas import AMOUNTS, BOOKS, SEGMENTATION_TABLES, SEGMENTS, TOTAL_TYPE
