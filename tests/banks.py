@@ -87,7 +87,7 @@ def awkward(seed: int = 1) -> Tables:
         ],
         "products": [{"product_code": code, "product_group": group} for code, group in _PRODUCTS.items()],
         "branches": [{"branch_id": number, "branch_name": "Harbour"} for number in (1, 2)],
-        "managers": [{"manager_id": 1, "department": "Retail"}, {"manager_id": 2, "department": "retail"}, {"manager_id": 3}],
+        "managers": [{"manager_id": n, "department": name} for n, name in enumerate(["Retail", "retail", None], 1)],
     }
     for book, dates in AWKWARD_DATES.items():
         register, ledger = [], []

@@ -39,7 +39,7 @@ def customer(customer_id: int, risk_score: int | None = 700, status: str | None
     return {"customer_id": customer_id, "risk_score": risk_score, "status": status, **more}
 
 
-def account(number: str, holder: int | None, product: int | None = 1001, opened="2020-01-01", closed=None, **dates) -> dict:
+def account(number: str, holder: int | None, product=1001, opened="2020-01-01", closed=None, **dates) -> dict:
     row = {"account_no": number, "customer_id": holder, "product_code": product}
     return row | {name: day(value) for name, value in {"open_date": opened, "close_date": closed, **dates}.items()}
 
@@ -58,11 +58,13 @@ def balance(taken, number: str, amount, averages=None, debt_group=None, line_no:
 
 
 def deliver(bank: str | Path, table: str, rows: Sequence[dict]) -> None:
-    """Add a file of rows to a table. Columns that a row leaves out are null."""
+    """Add a file of rows to a table in one step. Columns that a row leaves out are null."""
     folder = Path(bank, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in TABLES[table].items()})
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+    hidden = folder / ".incoming"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), hidden)
+    hidden.rename(folder / f"part-{len(list(folder.iterdir())):03}.parquet")
 
 
 def write_bank(bank: Path, **tables: Sequence[dict]) -> str:

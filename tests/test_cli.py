@@ -39,7 +39,8 @@ def test_a_settings_file_reaches_the_result(spark, tiny_bank, tmp_path):
 
 def test_settings_keep_decimals_exact_and_defaults_for_the_rest():
     limits = Settings.from_toml(EXAMPLES / "settings.toml").thresholds
-    assert (limits.growing_trend, limits.unsecured_products, limits.new_days) == (Decimal("1.10"), (5501, 5502, 6000), 90)
+    assert (limits.growing_trend, limits.unsecured_products) == (Decimal("1.10"), (5501, 5502, 6000))
+    assert limits.new_days == 90
 
 
 def test_a_misspelt_setting_is_refused(tmp_path):
@@ -53,5 +54,6 @@ def test_the_example_layout_maps_everything_that_segmentation_needs(spark, awkwa
     for name, stored_name in settings.layout.tables.items():
         sources = settings.layout.columns[name]
         stored = {column: re.match(r"(?:\w+\()?(\w+)", source)[1] for column, source in sources.items()}
-        Bank(spark, awkward_bank)[name].select(*stored).toDF(*stored.values()).createOrReplaceGlobalTempView(stored_name)
+        renamed = Bank(spark, awkward_bank)[name].select(*stored).toDF(*stored.values())
+        renamed.createOrReplaceGlobalTempView(stored_name)
     assert_matches_spec(jobs()["customer_segments"](spark, "global_temp", settings), "customer_segments", awkward_bank)

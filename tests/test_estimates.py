@@ -8,22 +8,27 @@ import pytest
 
 from tests.support import account, assert_matches_spec, balance, run_sql, write_bank
 from twinledger.operators.estimates import QUANTILES
-from twinledger.plans.estimates.queries import approx_balance_quantiles, approx_cross_sell_overlap, approx_funded_customers
+from twinledger.plans.estimates.queries import (
+    approx_balance_quantiles,
+    approx_cross_sell_overlap,
+    approx_funded_customers,
+)
 from twinledger.sql_specs import spec
 
 
 @pytest.fixture
 def bank_beyond_doubles(tmp_path) -> str:
     """Balances a cent apart and too long for a double to tell apart, beside a date with ordinary ones."""
-    largest = Decimal("99999999999999999.99")
-    long_amounts = [balance("2025-06-30", "A", sign * (largest - Decimal(n) / 100)) for n in range(50) for sign in (1, -1)]
+    sizes = [10**17 - Decimal(cents) / 100 for cents in range(1, 51)]
+    long_amounts = [balance("2025-06-30", "A", amount) for size in sizes for amount in (size, -size)]
     return write_bank(tmp_path, deposit_balances=[*long_amounts, balance("2025-05-31", "A", "0.07")])
 
 
 @pytest.mark.parametrize("bank", ["large_sample", "awkward_bank", "bank_beyond_doubles", "empty_bank"])
 def test_quantiles_are_real_balances_close_to_their_rank(spark, request, bank):
     location = request.getfixturevalue(bank)
-    sql = f"SELECT book, snapshot_date, list(balance ORDER BY balance) FROM ({spec('ledger')}) WHERE balance NOT NULL GROUP BY ALL"
+    sql = f"""SELECT book, snapshot_date, list(balance ORDER BY balance)
+              FROM ({spec("ledger")}) WHERE balance IS NOT NULL GROUP BY ALL"""
     exact = {(book, day): values for book, day, values in run_sql(location, sql).fetchall()}
     estimates = {row[:2]: row for row in approx_balance_quantiles(spark, location).collect()}
     assert estimates.keys() == exact.keys()

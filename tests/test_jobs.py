@@ -97,7 +97,8 @@ def test_the_star_model_stops_on_a_repeated_dimension_key(spark, tmp_path):
 
 def test_publishing_stores_every_column_in_a_folder_per_date(spark, awkward_bank, tmp_path):
     publishing.publish_segments(spark, awkward_bank, Settings(as_of=date(2025, 5, 31)), tmp_path)
-    assert_matches_spec(publishing.publish_segments(spark, awkward_bank, output=tmp_path), "customer_segments", awkward_bank)
+    stored = publishing.publish_segments(spark, awkward_bank, output=tmp_path)
+    assert_matches_spec(stored, "customer_segments", awkward_bank)
     assert folders(tmp_path / "segments") == {"as_of_date=2025-05-31", "as_of_date=2025-06-30"}
 
 
@@ -147,7 +148,8 @@ def test_a_history_survives_a_stopped_merge_and_ignores_a_repeated_one(spark, aw
 
 def test_a_history_drops_a_date_that_a_later_one_of_its_month_replaces(spark, awkward_bank, tmp_path):
     segment_history_merge(spark, awkward_bank, Settings(as_of=date(2025, 6, 13)), tmp_path)
-    assert_matches_spec(segment_history_merge(spark, awkward_bank, output=tmp_path), "segment_history_merge", awkward_bank)
+    merged = segment_history_merge(spark, awkward_bank, output=tmp_path)
+    assert_matches_spec(merged, "segment_history_merge", awkward_bank)
 
 
 def test_the_cleansed_ledger_ignores_the_order_split_and_repetition_of_deliveries(spark, awkward_bank, tmp_path):

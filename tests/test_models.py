@@ -53,7 +53,8 @@ def test_nothing_after_the_cutoff_moves_a_probability(spark, small_sample, tmp_p
         if row["close_date"] and row["close_date"] > cutoff:
             row["close_date"] = None
 
-    original, altered = (np.array(rows(BACKTESTS[name](spark, bank))) for bank in (small_sample, write_bank(tmp_path, **tables)))
+    original = np.array(rows(BACKTESTS[name](spark, small_sample)))
+    altered = np.array(rows(BACKTESTS[name](spark, write_bank(tmp_path, **tables))))
     assert altered[:, 1].mean() > 0.8 > 0.2 > original[:, 1].mean()
     assert altered[:, ::2] == pytest.approx(original[:, ::2], abs=1e-9)
 
@@ -69,10 +70,8 @@ def test_a_backtest_on_awkward_rows(spark, awkward_bank, name):
 @pytest.mark.parametrize(("months", "expected"), [(6, []), (7, [(1, False, 1 / 3)])])
 def test_a_backtest_needs_seven_closings_but_not_both_outcomes(spark, tmp_path, name, months, expected):
     steady = [balance(date(2025, month, 28), "A", 5) for month in range(1, months + 1)]
-    held = [account("A", 1)]
-    bank = write_bank(
-        tmp_path, customers=[customer(1)], deposit_accounts=held, loan_accounts=held, deposit_balances=steady, loan_balances=steady
-    )
+    registers = dict.fromkeys(["deposit_accounts", "loan_accounts"], (account("A", 1),))
+    bank = write_bank(tmp_path, customers=[customer(1)], deposit_balances=steady, loan_balances=steady, **registers)
     assert rows(BACKTESTS[name](spark, bank)) == expected
 
 
@@ -176,7 +175,8 @@ def test_offers_find_the_hidden_product_more_often_than_popularity_does(spark, r
 
 def test_offers_ignore_repeated_and_reordered_rows(spark, small_sample, tmp_path):
     tables = read_tables(small_sample)
-    repeated = write_bank(tmp_path, **tables | {name: tables[name][::-1] * 2 for name in ("deposit_accounts", "loan_balances")})
+    tables |= {name: tables[name][::-1] * 2 for name in ("deposit_accounts", "loan_balances")}
+    repeated = write_bank(tmp_path, **tables)
     assert rows(next_product_model(spark, repeated)) == rows(next_product_model(spark, small_sample))
 
 

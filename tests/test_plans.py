@@ -7,7 +7,6 @@ from itertools import accumulate
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tests.banks import TINY_DATE
 from tests.support import account, assert_matches_spec, balance, configured, customer, deliver, rows, write_bank
@@ -41,14 +40,16 @@ def lopsided_bank(tmp_path_factory) -> str:
     of_one_account = [account("pool", n, n % 7) for n in range(size)]
     register = spread + of_one_customer + of_one_account
     ledger = [balance(TINY_DATE, row["account_no"], n, line_no=n) for n, row in enumerate(register[: 2 * size + 20])]
-    bank = write_bank(tmp_path_factory.mktemp("lopsided"), customers=[customer(n) for n in range(size)], deposit_balances=ledger)
+    customers = [customer(n) for n in range(size)]
+    bank = write_bank(tmp_path_factory.mktemp("lopsided"), customers=customers, deposit_balances=ledger)
     for part in range(4):
         deliver(bank, "deposit_accounts", register[part::4])
     return bank
 
 
 def test_segmentation_reads_one_date_and_only_the_columns_it_needs(spark, small_sample):
-    scans = re.findall(r"PushedFilters: (.*snapshot_date.*)\nReadSchema: (.*)", explained(jobs()["value_flag"](spark, small_sample)))
+    plan = explained(jobs()["value_flag"](spark, small_sample))
+    scans = re.findall(r"PushedFilters: (.*snapshot_date.*)\nReadSchema: (.*)", plan)
     assert len(scans) == 2
     for filters, columns in scans:
         assert "EqualTo(snapshot_date," in filters
@@ -70,7 +71,7 @@ def test_hot_keys_are_split_and_the_result_stays_whole(spark, lopsided_bank, nam
     assert re.search(r"Join\(skew=true\) \[key_hash", explained(result, "simple"))
 
 
-@pytest.mark.parametrize("name", ["customer_profile", "activation_workload", "threshold_scenarios", "segment_migration"])
+@pytest.mark.parametrize("name", ["customer_profile", "activation_score", "threshold_scenarios", "segment_migration"])
 def test_the_rules_compile_to_methods_that_the_jvm_will_optimise(spark, small_sample, name):
     result = jobs()[name](spark, small_sample)
     result.collect()
@@ -79,11 +80,12 @@ def test_the_rules_compile_to_methods_that_the_jvm_will_optimise(spark, small_sa
 
 
 def test_a_ranking_is_cut_before_it_is_shuffled(spark, small_sample):
-    assert re.search(r"WindowGroupLimit .* 20, Partial", explained(jobs()["balance_decline_rank"](spark, small_sample), "simple"))
+    plan = explained(jobs()["balance_decline_rank"](spark, small_sample), "simple")
+    assert re.search(r"WindowGroupLimit .* 20, Partial", plan)
 
 
 def test_a_full_ranking_is_exact_across_ranges_and_heavy_ties(spark):
-    amounts = spark.range(900).select(F.lit("one").alias("book"), "id", F.expr("if(id % 3 = 0, 50, id % 101 + 1) AS amount"))
+    amounts = spark.range(900).selectExpr("'loan' AS book", "id", "if(id % 3 = 0, 50, id % 101 + 1) AS amount")
     with configured(spark, AS_IF_LARGE):
         ranked = running_shares(amounts, "book", "amount", "id")
         found = rows(ranked, "rank", "id", "cumulative_share")

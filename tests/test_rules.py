@@ -34,7 +34,7 @@ COLUMNS = {
 
 
 def features(**given_values) -> tuple:
-    """An established, sound customer of two product groups whose averages equal their balances, unless told otherwise."""
+    """By default a sound, established customer of two product groups, whose averages equal their balances."""
     values = {"groups": 2, "products": 2, "active": 1, "closure": 0, "tenure": 800, "debt": 0, "score": 700}
     values |= {"secured": 0, "status": "Active"} | given_values
     for book in "DL":

@@ -1,6 +1,7 @@
 """The main job on a bank small enough to work out by hand."""
 
 import gc
+import math
 import time
 from datetime import date
 
@@ -54,15 +55,16 @@ def test_tiny_bank_in_action_order(spark, tiny_bank):
 
 
 def test_order_is_priority_then_value_then_score_then_id(spark, sample):
-    keys = [
-        (row.final_segmentation_priority, -row.total_relationship_value, row.risk_score is None, -(row.risk_score or 0), row.customer_id)
-        for row in customer_segments(spark, sample).collect()
-    ]
-    assert keys == sorted(keys)
+    def rank(row) -> tuple:
+        score = -math.inf if row.risk_score is None else row.risk_score
+        return row.final_segmentation_priority, -row.total_relationship_value, -score, row.customer_id
+
+    result = customer_segments(spark, sample).collect()
+    assert result == sorted(result, key=rank)
 
 
 def test_repeated_rows_add_to_sums_but_not_to_counts(segments_of):
-    row = segments_of(deposit_accounts=tiny()["deposit_accounts"][:1], deposit_balances=tiny()["deposit_balances"][:1])[1]
+    row = segments_of(**{name: tiny()[name][:1] for name in ("deposit_accounts", "deposit_balances")})[1]
     assert (row.current_deposit_balance, row.num_deposit_accounts, row.num_active_accounts) == (2400, 2, 2)
     assert row.current_loan_balance == 400
 
@@ -94,7 +96,8 @@ def test_the_date_and_thresholds_can_be_given(spark, tiny_bank):
 
     limits = Thresholds(unsecured_products=(), recent_closure_days=91)
     changed = customer_segments(spark, tiny_bank, Settings(thresholds=limits))
-    assert rows(changed, "customer_id", "has_collateral_loan", "num_closed_accounts_90d") == [(1, 1, 2), (2, 0, 0), (3, 0, 0)]
+    found = rows(changed, "customer_id", "has_collateral_loan", "num_closed_accounts_90d")
+    assert found == [(1, 1, 2), (2, 0, 0), (3, 0, 0)]
 
 
 def test_many_dates_at_once_equal_each_date_alone(spark, tmp_path):

@@ -20,7 +20,8 @@ def comparisons(request, spark):
     def compare(name: str, location: str) -> None:
         result = EXACT_QUERIES[name](spark, location)
         assert_matches_spec(result, name, location)
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", result._jdf.queryExecution().sparkPlan().toString())
+        plan = result._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(6)

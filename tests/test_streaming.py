@@ -1,5 +1,7 @@
 """The streams, fed in parts, out of order and across crashes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 
@@ -14,6 +16,7 @@ from twinledger.sources.scratch import Scratch
 from twinledger.streaming.book_totals import stream_book_totals
 from twinledger.streaming.customer_segments import stream_customer_segments
 from twinledger.streaming.deposit_drop_alerts import stream_deposit_drop_alerts
+from twinledger.streaming.load_monitor import stream_load_monitor
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 WITH_TWO_TABLES = ("stream_book_totals", "stream_customer_segments", "stream_deposit_drop_alerts")
@@ -87,9 +90,28 @@ def test_late_rows_revise_and_withdraw_drop_alerts(spark, tmp_path, output):
 
     def alerts_after(*arrivals: tuple) -> list[tuple]:
         deliver(bank, "deposit_balances", [balance(taken, "A", billions * BILLION) for taken, billions in arrivals])
-        return rows(stream_deposit_drop_alerts(spark, bank, SETTINGS, output), "snapshot_date", "previous_date", "balance_change")
+        alerts = stream_deposit_drop_alerts(spark, bank, SETTINGS, output)
+        return rows(alerts, "snapshot_date", "previous_date", "balance_change")
 
     assert alerts_after((january, 20), (march, 18)) == [(march, january, -0.1)]
     assert alerts_after((february, 36)) == [(march, february, -0.5)]
     assert alerts_after((march, 18)) == []
     assert alerts_after((january, 28)) == [(february, january, -0.25)]
+
+
+def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, bank, output):
+    standing = Settings(feeds=FeedPolicy(interval="100 milliseconds"))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_load_monitor, spark, bank, standing, output)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            deliver_part(bank, 0, 1)
+            # The trigger under way may have listed the folders before the delivery.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert_matches_spec(job.result(), "stream_load_monitor", bank)

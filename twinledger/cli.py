@@ -21,9 +21,9 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("location", help="folder or catalog namespace of the input tables")
-        command.add_argument("--as-of", type=date.fromisoformat, help="reporting date (default: the one both books reach)")
+        command.add_argument("--as-of", type=date.fromisoformat, help="default: the date that both books reach")
         command.add_argument("--settings", metavar="TOML", help="thresholds, policies and table layout")
-        command.add_argument("--save", metavar="FOLDER", help=f"write the result to FOLDER/{name} instead of previewing it")
+        command.add_argument("--save", metavar="FOLDER", help=f"store the whole result in FOLDER/{name}")
         parameters = inspect.signature(job).parameters
         if "output" in parameters:
             command.add_argument("--output", required=True, metavar="FOLDER", help="where the job keeps its tables")

@@ -36,7 +36,14 @@ PUBLISHED = (
     "has_collateral_loan",
 )
 # What the rules read. They ask only whether there is an active or closed account, not how many.
-RULE_INPUTS = (*BALANCES, "worst_debt_group", *BREADTH, "relationship_tenure_days", *ACTIVITY_SIGNS, "has_collateral_loan")
+RULE_INPUTS = (
+    *BALANCES,
+    "worst_debt_group",
+    *BREADTH,
+    "relationship_tenure_days",
+    *ACTIVITY_SIGNS,
+    "has_collateral_loan",
+)
 
 FROM_REGISTER = frozenset({*TENURE, *ACTIVITY, *ACTIVITY_SIGNS, "num_historical_loan_accounts"})
 ACCOUNT_COUNTS = frozenset({*ACTIVITY, "num_deposit_accounts", "num_loan_accounts", "num_historical_loan_accounts"})
@@ -70,7 +77,7 @@ def register_features(position: int, day: date | None) -> dict[str, Column]:
 
 
 @cache
-def snapshot_features(limits: Thresholds) -> dict[str, Column]:
+def snapshot_features() -> dict[str, Column]:
     """The features of the accounts reported on a date, closed or not."""
     copies = F.col("copies")
     reported = F.col("snapshot_date").isNotNull()

@@ -48,7 +48,8 @@ def predict(examples: DataFrame, split: Split, scratch: Scratch) -> DataFrame:
     if happened in (0, seen):
         return tests.select("customer_id", "outcome", F.lit((happened + 1) / (seen + 2)).alias("probability"))
     model = LogisticRegression(regParam=0.001 + 10 / seen, maxIter=30, tol=1e-4).fit(lessons)
-    return model.transform(tests).select("customer_id", "outcome", vector_to_array("probability")[1].alias("probability"))
+    chance_of_outcome = vector_to_array("probability")[1]
+    return model.transform(tests).select("customer_id", "outcome", chance_of_outcome.alias("probability"))
 
 
 def quality(predictions: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,25 +21,30 @@ MAX_TASKS = 20_000
 
 def cluster_customers(base: DataFrame, clusters: int) -> DataFrame:
     """Every customer's `cluster`, and their `squared_distance` from its mean in standardised log features."""
-    spark = base.sparkSession
     logs = staged(base.select("customer_id", *(signed_log(name).alias(name) for name in FEATURES)))
-    customers, *moments = logs.selectExpr("count(*)", *(f"struct(avg({x}), stddev_pop({x}))" for x in FEATURES)).first()
+    spreads = (f"struct(avg({name}), if(min({name}) = max({name}), 0, stddev_pop({name})))" for name in FEATURES)
+    customers, *moments = logs.selectExpr("count(*)", *spreads).first()
     if not any(deviation for _, deviation in moments):
         return logs.selectExpr("customer_id", "0 AS cluster", "0D AS squared_distance")
+
     standardised = {
         name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(FEATURES, moments, strict=True)
     }
     points = logs.withColumns(standardised).withColumn("features", array_to_vector(F.array(*FEATURES)))
+    assigned = _best_fit(points, customers, clusters).transform(points)
+
+    # One row per cluster.
+    means = F.broadcast(assigned.groupBy("cluster").agg(*(F.avg(name).alias(f"mean_{name}") for name in FEATURES)))
+    distance = " + ".join(f"pow({name} - mean_{name}, 2)" for name in FEATURES)
+    return assigned.join(means, "cluster").selectExpr("customer_id", "cluster", f"{distance} AS squared_distance")
 
+
+def _best_fit(points: DataFrame, customers: int, clusters: int) -> KMeansModel:
     # The random starts depend on which rows a task sees in what order, so both are fixed by the data alone.
     tasks = min(math.ceil(customers / CUSTOMERS_PER_TASK), MAX_TASKS)
-    with held(points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id").select("features")) as fixed:
-        fits = concurrently(spark, lambda seed: KMeans(k=clusters, seed=seed, maxIter=60, tol=0.005).fit(fixed), range(STARTS))
-    best = min(fits, key=lambda fit: round(fit.summary.trainingCost / customers, 9))
-
-    assigned = best.setPredictionCol("cluster").transform(points)
-    means = assigned.groupBy("cluster").agg(*(F.avg(name).alias(f"mean_{name}") for name in FEATURES))
-    distance = " + ".join(f"pow({name} - mean_{name}, 2)" for name in FEATURES)
-    # One row per cluster is broadcast.
-    return assigned.join(F.broadcast(means), "cluster").selectExpr("customer_id", "cluster", f"{distance} AS squared_distance")
+    arranged = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id").select("features")
+    starts = [KMeans(k=clusters, seed=seed, maxIter=60, tol=0.005, predictionCol="cluster") for seed in range(STARTS)]
+    with held(arranged) as examples:
+        fits = concurrently(points.sparkSession, lambda start: start.fit(examples), starts)
+    return min(fits, key=lambda fit: round(fit.summary.trainingCost / customers, 9))

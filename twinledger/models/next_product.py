@@ -42,7 +42,7 @@ def affinities(counts: DataFrame) -> DataFrame:
         cells.withColumn("weight", F.rint(affinity / AFFINITY_UNIT))
         .groupBy("row_product")
         .agg(F.expr("sort_array(collect_list(struct(col_product, weight))) AS cells"))
-        .select("row_product", F.col("cells.col_product").alias("codes"), array_to_vector("cells.weight").alias("weights"))
+        .select("row_product", F.expr("cells.col_product AS codes"), array_to_vector("cells.weight").alias("weights"))
     )
 
 

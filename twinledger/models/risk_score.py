@@ -29,16 +29,7 @@ def estimate_scores(base: DataFrame, fallback: int) -> DataFrame:
     others. With too few scored customers, the estimates are null; `fallback` stands in for a fold
     that holds all of them.
     """
-    rows = base.select(
-        "customer_id",
-        "risk_score",
-        *(signed_log(name).alias(name) for name in MEASURES),
-        *(F.expr(f"coalesce(lower(trim(string({name}))), '') AS {name}") for name in CATEGORIES),
-    )
-    hasher = FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=CATEGORY_SLOTS)
-    vectors = VectorAssembler(inputCols=[*MEASURES, "categories"], outputCol="features").transform(hasher.transform(rows))
-    examples = staged(vectors.selectExpr("customer_id", "risk_score", "features", f"pmod(xxhash64(customer_id), {FOLDS}) AS fold"))
-
+    examples = staged(_examples(base))
     scored = dict(examples.groupBy("fold").agg(F.count("risk_score")).collect())
     if sum(scored.values()) < MIN_SCORED:
         return examples.selectExpr("customer_id", "risk_score", "double(NULL) AS estimated_score")
@@ -53,5 +44,19 @@ def estimate_scores(base: DataFrame, fallback: int) -> DataFrame:
     estimated = examples
     for model in concurrently(base.sparkSession, fit_without, lessons):
         estimated = model.transform(estimated)
-    own_fold = " ".join(f"WHEN {fold} THEN estimate_{fold}" for fold in lessons)
-    return estimated.selectExpr("customer_id", "risk_score", f"CASE fold {own_fold} ELSE {fallback} END AS estimated_score")
+    own_fold = " ".join(f"WHEN {fold} THEN round(estimate_{fold}, 4)" for fold in lessons)
+    estimate = f"CASE fold {own_fold} ELSE {fallback} END AS estimated_score"
+    return estimated.selectExpr("customer_id", "risk_score", estimate)
+
+
+def _examples(base: DataFrame) -> DataFrame:
+    rows = base.select(
+        "customer_id",
+        "risk_score",
+        F.expr(f"pmod(xxhash64(customer_id), {FOLDS}) AS fold"),
+        *(signed_log(name).alias(name) for name in MEASURES),
+        *(F.expr(f"coalesce(lower(trim(string({name}))), '') AS {name}") for name in CATEGORIES),
+    )
+    hasher = FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=CATEGORY_SLOTS)
+    assembler = VectorAssembler(inputCols=[*MEASURES, "categories"], outputCol="features")
+    return assembler.transform(hasher.transform(rows)).select("customer_id", "risk_score", "fold", "features")

@@ -42,8 +42,9 @@ def product_bits(books: Books, names: Sequence[str]) -> ProductBits:
 def _words(name: str, value_by_code: Mapping[int, Hashable]) -> dict[str, Column]:
     words = {f"{name}_0": F.expr("0L")}
     for number, values in enumerate(batched(sorted(set(value_by_code.values()) - {None}), BITS_PER_WORD)):
-        bits = (f"{code}L, {1 << values.index(value)}L" for code, value in sorted(value_by_code.items()) if value in values)
-        words[f"{name}_{number}"] = F.expr(f"coalesce(map({', '.join(bits)})[product_code], 0L)")
+        bit_of = {value: 1 << place for place, value in enumerate(values)}
+        entries = (f"{code}L, {bit_of[value]}L" for code, value in sorted(value_by_code.items()) if value in bit_of)
+        words[f"{name}_{number}"] = F.expr(f"coalesce(map({', '.join(entries)})[product_code], 0L)")
     return words
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from twinledger.functions.dates import date_literal, is_active
 from twinledger.functions.labels import Risk
 from twinledger.functions.money import relative_change, total
-from twinledger.functions.rules import PRIORITY, VALUE, averages, first_match, is_high_value
+from twinledger.functions.rules import PRIORITY, VALUE, averages, first_match, is_at_risk, is_high_value
 from twinledger.operators.summaries import box_plot, customer_mix
 from twinledger.settings import CarePolicy, Thresholds
 from twinledger.sources.schemas import ACCOUNT, BOOKS, DEPOSIT
@@ -18,15 +18,31 @@ EXPANSION = "expansion"
 ACTIVATION = "activation"
 
 
-def with_actions(segments: DataFrame, policy: CarePolicy) -> DataFrame:
-    """The customers whose segment calls for an `action`."""
+def action(policy: CarePolicy) -> Column:
+    """What a customer's segment calls for; null if nothing."""
     triggers = {RETENTION: policy.retention, EXPANSION: policy.expansion, ACTIVATION: policy.activation}
-    action = first_match({name: F.col(PRIORITY).isin(*priorities) for name, priorities in triggers.items()}, None)
-    return segments.withColumn("action", action).where("action IS NOT NULL")
+    return first_match({name: F.col(PRIORITY).isin(*priorities) for name, priorities in triggers.items()}, None)
 
 
-def kpis(worklist: DataFrame) -> DataFrame:
-    return worklist.groupBy("action").agg(F.expr("count(*) AS customers"), total(VALUE).alias("total_value"))
+def worklist(segments: DataFrame, policy: CarePolicy) -> DataFrame:
+    """The customers who need an `action`."""
+    return segments.withColumn("action", action(policy)).where("action IS NOT NULL")
+
+
+def manager_portfolios(segments: DataFrame, managers: DataFrame, policy: CarePolicy) -> DataFrame:
+    """Each manager's customers, their value, and how many of them are at risk or need each action."""
+    calls = (F.count_if(action(policy) == name).alias(f"{name}_calls") for name in (RETENTION, EXPANSION, ACTIVATION))
+    portfolios = segments.groupBy("manager_id").agg(
+        F.expr("count(*) AS customers"),
+        total(VALUE).alias("total_value"),
+        F.count_if(is_at_risk()).alias("at_risk_customers"),
+        *calls,
+    )
+    return managers.join(portfolios, "manager_id", "right")
+
+
+def kpis(work: DataFrame) -> DataFrame:
+    return work.groupBy("action").agg(F.expr("count(*) AS customers"), total(VALUE).alias("total_value"))
 
 
 def average_change(book: str) -> Column:
@@ -104,7 +120,7 @@ def activation_workload(backlog: DataFrame, managers: DataFrame) -> DataFrame:
 
 
 def call_list(
-    worklist: DataFrame, managers: DataFrame, offers: DataFrame, watchlist: DataFrame, backlog: DataFrame
+    work: DataFrame, managers: DataFrame, offers: DataFrame, watchlist: DataFrame, backlog: DataFrame
 ) -> DataFrame:
     """The worklist with the one detail that each action needs."""
     details = {
@@ -112,9 +128,9 @@ def call_list(
         RETENTION: watchlist.select("customer_id", "next_maturity"),
         ACTIVATION: backlog.select("customer_id", "activation_score"),
     }
-    calls = with_departments(worklist, managers).select("customer_id", "manager_id", "department", "action", VALUE)
-    for action, detail in details.items():
+    calls = with_departments(work, managers).select("customer_id", "manager_id", "department", "action", VALUE)
+    for needed_for, detail in details.items():
         column = detail.columns[-1]
         calls = calls.join(detail, "customer_id", "left")
-        calls = calls.withColumn(column, F.when(F.col("action") == action, F.col(column)))
+        calls = calls.withColumn(column, F.when(F.col("action") == needed_for, F.col(column)))
     return calls

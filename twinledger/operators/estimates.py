@@ -72,7 +72,8 @@ def funded_customers(ledger: DataFrame, register: DataFrame, customers: DataFram
     The history shrinks to one row per account, listing its funded months, before it meets anything
     else. One sketch is built per month and branch; quarters and the bank are unions of those.
     """
-    funded = ledger.where("balance > 0").groupBy(*ACCOUNT).agg(F.expr("collect_set(trunc(snapshot_date, 'month')) AS months"))
+    months = F.collect_set(F.trunc("snapshot_date", "month")).alias("months")
+    funded = ledger.where("balance > 0").groupBy(*ACCOUNT).agg(months)
     holders = register.join(customers, "customer_id").select("customer_id", "branch_id", *ACCOUNT)
     sketches = (
         lookup(holders, funded, ACCOUNT)

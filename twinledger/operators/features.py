@@ -63,11 +63,11 @@ class _RollUp:
         self._dates = dates
         self._names = names
         self._balances = account_balances(books.ledger, dates)
-        self._snapshot_features = snapshot_features(limits) | breadth.bit_counts(bits)
+        self._snapshot_features = snapshot_features() | breadth.bit_counts(bits)
 
         flags = account_flags(dates, limits)
         words = {word: bit for feature in bits.values() for word, bit in feature.items()}
-        self._accounts = books.register.withColumns({"start_date": start_date(), "copies": F.expr("1L"), **flags, **words})
+        self._accounts = books.register.withColumns({"start_date": start_date(), "copies": F.lit(1), **flags, **words})
         if not ACCOUNT_COUNTS.isdisjoint(names):
             # With one row per account and holder, counting distinct accounts is counting rows.
             self._accounts = self._accounts.groupBy("customer_id", *ACCOUNT).agg(
@@ -85,7 +85,7 @@ class _RollUp:
         return accounts.groupBy("customer_id").agg(*features)
 
     def on_every_date(self, customers: DataFrame) -> DataFrame:
-        """Register and snapshot features are rolled up apart, so that customers are repeated per date but accounts are not."""
+        """Register and snapshot features are rolled up apart, so that accounts need not be repeated per date."""
         names = set(self._names)
         if "worst_debt_group" in names:
             names |= {"num_loan_accounts", "num_historical_loan_accounts"}

@@ -14,6 +14,5 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     stay in one task. Joining on the keys' hash as well gives that side its own shuffle, and lets
     the join sort on a number instead of on account numbers with long common prefixes.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("key_hash", key_hash).join(table.withColumn("key_hash", key_hash), ["key_hash", *keys], how)
-    return joined.drop("key_hash")
+    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")

@@ -45,8 +45,8 @@ def components(links: DataFrame, remnant_links: int = REMNANT_LINKS) -> DataFram
         # Later passes are smaller, so they are composed first.
         labels = merges.pop()
         for earlier in reversed(merges):
-            later = labels.toDF("label", "merged_into")
-            labels = lookup(earlier, later, ["label"], "left").selectExpr("node", "coalesce(merged_into, label) AS label")
+            followed = lookup(earlier, labels.toDF("label", "merged_into"), ["label"], "left")
+            labels = followed.selectExpr("node", "coalesce(merged_into, label) AS label")
         return staged(labels)
 
 

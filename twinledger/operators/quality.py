@@ -37,7 +37,8 @@ class Inspection:
 
     def summary(self, name: str, failing_rows: DataFrame) -> DataFrame:
         """One row per check, with the rows checked and failed."""
-        outcomes = failing_rows.selectExpr("false AS checked", "failed_checks").union(self.table.selectExpr("true", "NULL"))
+        checked = self.table.selectExpr("true AS checked")
+        outcomes = checked.unionByName(failing_rows.select("failed_checks"), allowMissingColumns=True)
         failures = [f"count_if(array_contains(failed_checks, '{check}')) AS {check}" for check in self.checks]
         return (
             outcomes.selectExpr("count_if(checked) AS checked_rows", *failures)

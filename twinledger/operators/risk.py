@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.functions.dates import date_literal, start_date
-from twinledger.functions.labels import Segment
+from twinledger.functions.labels import Risk, Segment
 from twinledger.functions.money import provision, provision_rate, ratio, total
 from twinledger.functions.rules import DEPOSITS, LABEL, LOANS, PRIORITY, is_at_risk
 from twinledger.operators import markov
@@ -33,6 +33,13 @@ def at_risk_mix(segments: DataFrame) -> DataFrame:
     return customer_mix(segments.where(is_at_risk()), [PRIORITY, LABEL])
 
 
+def blind_spots(segments: DataFrame) -> DataFrame:
+    """Borrowers not known to be safe, yet in no risk segment: the unscored, and small secured loans on poor scores."""
+    missed = segments.where(~is_at_risk() & (F.col(LOANS) > 0) & (F.col("risk_flag") != Risk.LOW))
+    evidence = ("risk_flag", "risk_score", "worst_debt_group", "has_collateral_loan")
+    return missed.select("customer_id", "manager_id", PRIORITY, *evidence, F.col(LOANS).alias("exposure"))
+
+
 def score_boxes(customers: DataFrame) -> DataFrame:
     return box_plot(customers, "tier_code", "risk_score")
 

@@ -37,7 +37,8 @@ def segment_customers(
     customers: DataFrame, books: Books, dates: Dates, limits: Thresholds, names: Sequence[str] = ()
 ) -> DataFrame:
     """Every customer, classified on every date, with the features that the rules read and the named ones."""
-    return classify(customer_features(customers, books, dates, limits, list(dict.fromkeys([*RULE_INPUTS, *names]))), limits)
+    needed = [*RULE_INPUTS, *(name for name in names if name not in RULE_INPUTS)]
+    return classify(customer_features(customers, books, dates, limits, needed), limits)
 
 
 def published_rows(customers: DataFrame, books: Books, dates: Dates, limits: Thresholds) -> DataFrame:
@@ -50,6 +51,17 @@ def in_action_order(segments: DataFrame) -> DataFrame:
     return segments.orderBy(PRIORITY, F.desc(VALUE), F.desc_nulls_last("risk_score"), "customer_id")
 
 
+def rule_overlap(segments: DataFrame, limits: Thresholds) -> DataFrame:
+    """For each rule of the cascade, the customers who satisfy it, by the segment that they ended up in."""
+    satisfied = (F.when(condition, segment.priority) for segment, condition in rules.eligibility(limits).items())
+    return (
+        segments.withColumn("rule_priority", F.explode(F.array(*satisfied)))
+        .where("rule_priority IS NOT NULL")
+        .groupBy("rule_priority", PRIORITY)
+        .agg(F.expr("count(*) AS customers"), total(VALUE).alias("total_value"))
+    )
+
+
 def compare_scenarios(base: DataFrame, scenarios: Mapping[str, Thresholds]) -> DataFrame:
     """Segment sizes under each set of thresholds, and who moved in compared with the first.
 

@@ -15,13 +15,19 @@ from twinledger.sources.scratch import Scratch, output_folder, staged
 
 def care_worklist(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One action for each customer who needs care, with their manager: retention, expansion or activation."""
-    worklist = care.with_actions(Run(spark, location, settings).segments(), settings.care)
+    worklist = care.worklist(Run(spark, location, settings).segments(), settings.care)
     return worklist.select("customer_id", "manager_id", "action", PRIORITY)
 
 
 def care_kpis(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The customers and relationship value behind each action."""
-    return care.kpis(care.with_actions(Run(spark, location, settings).segments(), settings.care))
+    return care.kpis(care.worklist(Run(spark, location, settings).segments(), settings.care))
+
+
+def manager_portfolio(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each relationship manager's customers, value, risk cases and calls to make, to balance their work."""
+    run = Run(spark, location, settings)
+    return care.manager_portfolios(run.segments(), run.bank["managers"], settings.care)
 
 
 def cross_sell_matrix(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,7 +93,7 @@ def care_report(
         shared = [run.segments("num_active_accounts"), customer_baskets(run.reported())]
         segments, baskets = concurrently(spark, scratch.stage, shared)
         managers, maturing = run.bank["managers"], _maturing(run)
-        worklist, backlog = care.with_actions(segments, policy), care.activation_backlog(segments, policy)
+        worklist, backlog = care.worklist(segments, policy), care.activation_backlog(segments, policy)
         matrix = scratch.stage(overlap_matrix(basket_counts(baskets)))
         offers = white_space(baskets, matrix, offers=1)
         watchlist = care.retention_watchlist(segments, maturing, settings.thresholds)

@@ -62,7 +62,8 @@ def segment_history_merge(
         merged = closings[:-1]
         table.commit(history.spells(run.segments(dates=merged)), table.partitions, dates=_stamp(merged))
     if pending := closings[len(merged) :]:
-        table.commit(history.extend_spells(table.read([OPEN]), run.segments(dates=pending)), [OPEN], dates=_stamp(closings))
+        extended = history.extend_spells(table.read([OPEN]), run.segments(dates=pending))
+        table.commit(extended, [OPEN], dates=_stamp(closings))
     return table.read()
 
 

@@ -73,9 +73,8 @@ def profile_report(
 
 def find_profiles(spark: SparkSession, page: str, id_or_name: int | str) -> dict[str, DataFrame]:
     """The stored page's three data sets for one customer id, or for all who match a search term."""
-    stored = {
-        name: spark.read.parquet(f"{page}/{name}") for name in ("customer_profile", "customer_radar", "account_breakdown")
-    }
+    data_sets = ("customer_profile", "customer_radar", "account_breakdown")
+    stored = {name: spark.read.parquet(f"{page}/{name}") for name in data_sets}
     if isinstance(id_or_name, int):
         return {name: rows.where(F.col("customer_id") == id_or_name) for name, rows in stored.items()}
     found = staged(profile.search(stored["customer_profile"], [id_or_name]).select("customer_id"))

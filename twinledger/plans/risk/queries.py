@@ -24,6 +24,11 @@ def at_risk_mix(spark: SparkSession, location: str, settings: Settings = DEFAULT
     return risk.at_risk_mix(Run(spark, location, settings).segments())
 
 
+def risk_blind_spots(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The borrowers whom the risk segments miss although they are flagged high risk or have no score."""
+    return risk.blind_spots(Run(spark, location, settings).segments())
+
+
 def debt_group_trend(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Borrowers and their exposure by worst debt group on every snapshot date."""
     return _debt_group_trend(Run(spark, location, settings))
@@ -57,7 +62,7 @@ def debt_group_roll_rates(spark: SparkSession, location: str, settings: Settings
 def npl_provision_forecast(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS, months: int = 12
 ) -> DataFrame:
-    """Exposure, bad debt and provision in the coming months, if loans keep rolling as they have up to the as-of date."""
+    """Exposure, bad debt and provision in the coming months, if loans keep rolling as they have so far."""
     run = Run(spark, location, settings)
     steps = account_steps(run.bank.ledger([LOAN]), [day for day in run.month_ends(LOAN) if day <= run.as_of])
     today = run.snapshot([LOAN])

@@ -93,7 +93,8 @@ def segment_late_refresh(
 
     nightly = books._replace(ledger=books.ledger.where(~late))
     table.write(published_rows(run.bank["customers"], nightly, dates, settings.thresholds), dates)
-    before = staged(table.read(dates).selectExpr("customer_id", f"{VALUE} AS first_value", f"{PRIORITY} AS first_priority"))
+    first_run = table.read(dates).select("customer_id", VALUE, PRIORITY)
+    before = staged(first_run.toDF("customer_id", "first_value", "first_priority"))
     touched = refresh_holders(run, table, books.ledger.where(late)).selectExpr("customer_id", "true AS touched")
     return (
         table.read(dates)

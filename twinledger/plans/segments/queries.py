@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.functions.features import BREADTH, RULE_INPUTS
 from twinledger.functions.rules import CLASSIFIERS, DEPOSITS, LABEL, LOANS, PRIORITY, VALUE
-from twinledger.operators.segmentation import compare_scenarios, in_action_order
+from twinledger.operators.segmentation import compare_scenarios, in_action_order, rule_overlap
 from twinledger.plans.run import SegmentationRun
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.schemas import LOAN
@@ -86,6 +86,11 @@ def final_segment(spark: SparkSession, location: str, settings: Settings = DEFAU
     return SegmentationRun(spark, location, settings).segments().select("customer_id", PRIORITY, LABEL)
 
 
+def segment_rule_overlap(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which more urgent segments take the customers that each rule matches, to judge the order of the rules."""
+    return rule_overlap(SegmentationRun(spark, location, settings).segments(), settings.thresholds)
+
+
 def threshold_scenarios(
     spark: SparkSession,
     location: str,

@@ -11,6 +11,14 @@ SESSION_CONFIG = {
     # Joins on hot customers and accounts count on being split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing instead of sorting once every partition has proved to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Most jobs share their first stages, which stay compiled if the cache is large enough.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Streams keep their state for good, so it must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the call site of every Column operator makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -19,12 +19,13 @@ def shared_folder(spark: SparkSession) -> StoragePath:
     location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not location and context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return StoragePath(spark, location or _local_folder())
+    return StoragePath(spark, location or _local_folder().name)
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="twinledger-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder until the process ends."""
+    return tempfile.TemporaryDirectory(prefix="twinledger-")
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:

@@ -49,7 +49,8 @@ def stream_bad_debt_alerts(
     Sound rows are left behind at the scan. The state is one row per bad loan, with its bad dates.
     """
     job = FeedJob("bad_debt_alerts", spark, location, settings, output)
-    table = VersionedTable(spark, f"{job.folder}/bad_debt_alerts", ALERTS, hash_bucket(settings.feeds.buckets, *ALERT_KEY))
+    bucket = hash_bucket(settings.feeds.buckets, *ALERT_KEY)
+    table = VersionedTable(spark, f"{job.folder}/bad_debt_alerts", ALERTS, bucket)
     masters = job.bank.tables("loan_accounts", "customers")
 
     def apply(changed_loans: DataFrame, _batch_id: int, scratch: Scratch) -> None:

@@ -12,7 +12,13 @@ from twinledger.streaming.feed import FeedJob
 
 # A report is what a row says, whenever it was loaded.
 REPORTS = {column: kind for column, kind in LEDGER.items() if column != "loaded_at"}
-TOTALS = {"book": "string", "snapshot_date": "date", "reports": "bigint", "balance": TOTAL_TYPE, "npl_balance": TOTAL_TYPE}
+TOTALS = {
+    "book": "string",
+    "snapshot_date": "date",
+    "reports": "bigint",
+    "balance": TOTAL_TYPE,
+    "npl_balance": TOTAL_TYPE,
+}
 
 
 def book_totals(reports: DataFrame, bad_debt_group: int) -> DataFrame:
