@@ -12,6 +12,7 @@ from tests.banks import TINY_DATE
 from tests.support import account, assert_matches_spec, balance, configured, customer, deliver, rows, write_bank
 from twinledger.catalog import jobs
 from twinledger.operators.summaries import running_shares
+from twinledger.plans.run import Run
 
 # No side is small enough to broadcast, and a few kilobytes make a partition large.
 AS_IF_LARGE = {
@@ -31,6 +32,13 @@ def explained(result: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+def assert_optimisable(result: DataFrame) -> None:
+    """The JVM leaves methods of over 8,000 bytes to its interpreter."""
+    result.collect()
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", explained(result, "codegen"))]
+    assert 0 < min(sizes) <= max(sizes) <= 8000
+
+
 @pytest.fixture(scope="module")
 def lopsided_bank(tmp_path_factory) -> str:
     """One customer has a third of the account rows, and one pooled account another third."""
@@ -73,10 +81,15 @@ def test_hot_keys_are_split_and_the_result_stays_whole(spark, lopsided_bank, nam
 
 @pytest.mark.parametrize("name", ["customer_profile", "activation_score", "threshold_scenarios", "segment_migration"])
 def test_the_rules_compile_to_methods_that_the_jvm_will_optimise(spark, small_sample, name):
-    result = jobs()[name](spark, small_sample)
-    result.collect()
-    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", explained(result, "codegen"))]
-    assert 0 < min(sizes) <= max(sizes) < 8000
+    assert_optimisable(jobs()[name](spark, small_sample))
+
+
+@pytest.mark.parametrize("hash_join_limit", ["0", "64m"])
+@pytest.mark.parametrize("dates", [1, 12])
+def test_so_do_the_published_rows_behind_a_shuffled_join(spark, small_sample, dates, hash_join_limit):
+    run = Run(spark, small_sample)
+    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": hash_join_limit}):
+        assert_optimisable(run.published(run.closing_dates[-dates:]))
 
 
 def test_a_ranking_is_cut_before_it_is_shuffled(spark, small_sample):

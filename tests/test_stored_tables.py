@@ -66,6 +66,14 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, reopen):
     assert reopen().stamp == {"source": "first"}
 
 
+def test_a_reader_needs_only_the_location(spark, reopen, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        VersionedTable.current(spark, str(tmp_path))
+    for text in ("old", "new"):
+        reopen().upsert(texts(spark, text, 1), ["id"])
+    assert rows(VersionedTable.current(spark, str(tmp_path))) == [(1, "new")]
+
+
 def test_a_change_that_stops_is_invisible_and_can_be_repeated(spark, reopen):
     reopen().commit(texts(spark, "old", 1), step=1)
     with stopping_at(StoragePath, "create_text", 1):

@@ -19,6 +19,8 @@ from twinledger.operators.joins import lookup
 from twinledger.sources.published import no_rows
 
 BUNDLES = {"products": "string", "bundle_size": "int", "holders": "bigint", "support": "double"}
+# A matrix of 2.5 billion cells. More codes than this are corrupt data, not a product range.
+MAX_MATRIX_SIDE = 50_000
 
 
 def customer_baskets(accounts: DataFrame, *by: str) -> DataFrame:
@@ -33,7 +35,10 @@ def basket_counts(baskets: DataFrame, *by: str) -> DataFrame:
 
 def held_codes(counts: DataFrame) -> list[int]:
     """The product codes in any basket, in order: one side of the product-by-product matrix."""
-    return sorted(code for (code,) in counts.select(F.explode("basket")).distinct().collect())
+    codes = counts.select(F.explode("basket")).distinct().take(MAX_MATRIX_SIDE + 1)
+    if len(codes) > MAX_MATRIX_SIDE:
+        raise ValueError(f"over {MAX_MATRIX_SIDE} product codes are in use; see no_product in validate_bank_tables")
+    return sorted(code for (code,) in codes)
 
 
 def code_array(codes: Sequence[int]) -> Column:

@@ -33,12 +33,19 @@ class VersionedTable:
         self._partition = F.coalesce(partition_by.cast("string"), F.lit(OPEN)).alias("part")
         self._written: list[OwnFolder] = []
 
-        records = [name for name in (self._root / "_versions").children() if name.endswith(".json")]
-        record = json.loads((self._root / f"_versions/{records[-1]}").read_text()) if records else {}
+        record = _latest_record(self._root)
         self.version: int = record.get("version", 0)
         self.stamp: dict = record.get("stamp", {})
         self._folders: dict[str, list[str]] = record.get("folders", {})
 
+    @classmethod
+    def current(cls, spark: SparkSession, location: str) -> DataFrame:
+        """The rows of the table at `location`, for a reader who knows nothing else about it."""
+        record = _latest_record(StoragePath(spark, location))
+        if not record:
+            raise FileNotFoundError(f"no table has been stored at {location}")
+        return cls(spark, location, record["schema"], F.lit(None)).read()
+
     @property
     def partitions(self) -> list[str]:
         return sorted(self._folders)
@@ -68,7 +75,7 @@ class VersionedTable:
             if child.startswith("part="):
                 part = child.removeprefix("part=")
                 folders[part] = [*folders.get(part, ()), folder.name]
-        record = {"version": self.version + 1, "stamp": self.stamp | stamp, "folders": folders}
+        record = {"version": self.version + 1, "schema": self._schema, "stamp": self.stamp | stamp, "folders": folders}
         (self._root / f"_versions/{record['version']:012}.json").create_text(json.dumps(record))
 
         self._remove_superseded()
@@ -99,3 +106,8 @@ class VersionedTable:
             if folder.name not in in_use:
                 folder.remove()
         self._written = [folder for folder in self._written if folder.name in in_use]
+
+
+def _latest_record(root: StoragePath) -> dict:
+    records = [name for name in (root / "_versions").children() if name.endswith(".json")]
+    return json.loads((root / f"_versions/{records[-1]}").read_text()) if records else {}
