@@ -41,17 +41,21 @@ def assert_optimisable(result: DataFrame) -> None:
 
 @pytest.fixture(scope="module")
 def lopsided_bank(tmp_path_factory) -> str:
-    """One customer has a third of the account rows, and one pooled account another third."""
-    size = 6000
+    """One customer has a third of the loan rows, and one account with thousands of holders another third."""
+    size, dates = 6000, ("2025-03-31", TINY_DATE)
     spread = [account(f"{n}", n, n % 7) for n in range(size)]
     of_one_customer = [account(f"x{n}", 0, n % 7) for n in range(size)]
     of_one_account = [account("pool", n, n % 7) for n in range(size)]
     register = spread + of_one_customer + of_one_account
-    ledger = [balance(TINY_DATE, row["account_no"], n, line_no=n) for n, row in enumerate(register[: 2 * size + 20])]
-    customers = [customer(n) for n in range(size)]
-    bank = write_bank(tmp_path_factory.mktemp("lopsided"), customers=customers, deposit_balances=ledger)
+    lines = list(enumerate(row["account_no"] for row in register[: 2 * size + 20]))
+    bank = write_bank(
+        tmp_path_factory.mktemp("lopsided"),
+        customers=[customer(n) for n in range(size)],
+        deposit_balances=[balance(taken, "A", 1) for taken in dates],
+        loan_balances=[balance(taken, number, n, line_no=n) for taken in dates for n, number in lines],
+    )
     for part in range(4):
-        deliver(bank, "deposit_accounts", register[part::4])
+        deliver(bank, "loan_accounts", register[part::4])
     return bank
 
 
@@ -79,6 +83,14 @@ def test_hot_keys_are_split_and_the_result_stays_whole(spark, lopsided_bank, nam
     assert re.search(r"Join\(skew=true\) \[key_hash", explained(result, "simple"))
 
 
+@pytest.mark.parametrize("name", ["segment_migration", "debt_group_trend"])
+def test_an_account_with_many_holders_is_salted_before_it_meets_its_history(spark, lopsided_bank, tiny_bank, name):
+    result = jobs()[name](spark, lopsided_bank)
+    assert_matches_spec(result, name, lopsided_bank)
+    assert "salt#" in explained(result)
+    assert "salt#" not in explained(jobs()[name](spark, tiny_bank))
+
+
 @pytest.mark.parametrize("name", ["customer_profile", "activation_score", "threshold_scenarios", "segment_migration"])
 def test_the_rules_compile_to_methods_that_the_jvm_will_optimise(spark, small_sample, name):
     assert_optimisable(jobs()[name](spark, small_sample))

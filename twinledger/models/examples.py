@@ -11,10 +11,9 @@ from twinledger.functions.money import ratio
 from twinledger.functions.rules import first_match
 from twinledger.functions.scaling import ramps, signed_log
 from twinledger.models.backtest import HORIZON
-from twinledger.operators.books import Books
+from twinledger.operators.books import Books, with_history
 from twinledger.operators.features import customer_features
 from twinledger.operators.history import timeline
-from twinledger.operators.joins import lookup
 from twinledger.settings import Thresholds
 from twinledger.sources.schemas import ACCOUNT, DEPOSIT, LOAN
 
@@ -30,7 +29,8 @@ def bad_debt_periods(loans: Books, closings: Sequence[date], bad_group: int) ->
     next_closing = first_match({closing: day <= closing for closing in closings}, None)
     bad_rows = loans.ledger.where((F.col("debt_group") >= bad_group) & (day <= closings[-1]))
     bad_accounts = bad_rows.select(*ACCOUNT, next_closing.alias("as_of_date")).distinct()
-    return lookup(loans.register, bad_accounts, ACCOUNT).select("customer_id", "as_of_date").distinct()
+    holders = loans.register.select("customer_id", *ACCOUNT).distinct()
+    return with_history(holders, bad_accounts, loans.register).select("customer_id", "as_of_date").distinct()
 
 
 def bad_debt_examples(customers: DataFrame, loans: Books, closings: Sequence[date], limits: Thresholds) -> DataFrame:

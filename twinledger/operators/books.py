@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.dates import Dates, taken_on
 from twinledger.functions.money import total
-from twinledger.operators.joins import lookup
+from twinledger.operators.joins import hot_keys, lookup, salted_lookup
 from twinledger.sources.schemas import ACCOUNT, AMOUNTS
 from twinledger.sources.scratch import Scratch
 
@@ -33,6 +33,11 @@ def account_balances(ledger: DataFrame, dates: Dates | None = None) -> DataFrame
     )
 
 
+def with_history(holders: DataFrame, history: DataFrame, register: DataFrame) -> DataFrame:
+    """Pair `holders`, which has one row per account and holder of `register`, with their accounts' dates."""
+    return salted_lookup(holders, history, ACCOUNT, hot_keys(register, ACCOUNT), spread_by="customer_id")
+
+
 def of_accounts(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The register or ledger rows whose account also occurs in `others`."""
     return lookup(rows, others.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.dates import date_array, each_period, taken_on
 from twinledger.operators.baskets import basket_counts, overlap_matrix
+from twinledger.operators.books import with_history
 from twinledger.operators.joins import lookup
 from twinledger.sources.schemas import ACCOUNT, AMOUNT_TYPE
 from twinledger.sources.scratch import staged
@@ -74,9 +75,9 @@ def funded_customers(ledger: DataFrame, register: DataFrame, customers: DataFram
     """
     months = F.collect_set(F.trunc("snapshot_date", "month")).alias("months")
     funded = ledger.where("balance > 0").groupBy(*ACCOUNT).agg(months)
-    holders = register.join(customers, "customer_id").select("customer_id", "branch_id", *ACCOUNT)
+    holders = register.select("customer_id", *ACCOUNT).distinct().join(customers, "customer_id")
     sketches = (
-        lookup(holders, funded, ACCOUNT)
+        with_history(holders, funded, register)
         .withColumn("month", F.explode("months"))
         .groupBy("month", "branch_id")
         .agg(F.hll_sketch_agg("customer_id", HLL_PRECISION).alias("sketch"))

@@ -20,7 +20,7 @@ from twinledger.functions.features import (
     snapshot_features,
 )
 from twinledger.operators import breadth
-from twinledger.operators.books import Books, account_balances
+from twinledger.operators.books import Books, account_balances, with_history
 from twinledger.operators.joins import lookup
 from twinledger.settings import Thresholds
 from twinledger.sources.schemas import ACCOUNT
@@ -60,6 +60,7 @@ class _RollUp:
     """The register prepared for a set of features, and the two ways from there to customers."""
 
     def __init__(self, books: Books, dates: Dates, limits: Thresholds, names: Sequence[str], bits: breadth.ProductBits):
+        self._register = books.register
         self._dates = dates
         self._names = names
         self._balances = account_balances(books.ledger, dates)
@@ -68,8 +69,9 @@ class _RollUp:
         flags = account_flags(dates, limits)
         words = {word: bit for feature in bits.values() for word, bit in feature.items()}
         self._accounts = books.register.withColumns({"start_date": start_date(), "copies": F.lit(1), **flags, **words})
-        if not ACCOUNT_COUNTS.isdisjoint(names):
-            # With one row per account and holder, counting distinct accounts is counting rows.
+        if len(dates) > 1 or not ACCOUNT_COUNTS.isdisjoint(names):
+            # With one row per account and holder, counting distinct accounts is counting rows, and
+            # repeated rows are not multiplied by the dates.
             self._accounts = self._accounts.groupBy("customer_id", *ACCOUNT).agg(
                 F.expr("min(start_date) AS start_date"),
                 F.expr("count(*) AS copies"),
@@ -92,8 +94,9 @@ class _RollUp:
         dated = self._with_register_features(customers, sorted(names & FROM_REGISTER))
 
         if features := _named(self._snapshot_features, sorted(names - FROM_REGISTER)):
-            reported = lookup(self._accounts, self._balances, ACCOUNT).withColumn("as_of_date", F.col("snapshot_date"))
-            dated = dated.join(reported.groupBy(CUSTOMER_DATE).agg(*features), CUSTOMER_DATE, "left")
+            reported = with_history(self._accounts, self._balances, self._register)
+            per_date = reported.groupBy("customer_id", F.col("snapshot_date").alias("as_of_date"))
+            dated = dated.join(per_date.agg(*features), CUSTOMER_DATE, "left")
         if "worst_debt_group" in names:
             # The inner join has left out unreported loans, which count as group 0.
             unreported = F.expr("if(num_loan_accounts < num_historical_loan_accounts, 0, NULL)")

@@ -1,10 +1,15 @@
 """Joins that stay parallel when one key holds a large part of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with more rows than this is spread over as many salts as it takes, up to a limit.
+ROWS_PER_SALT = 2_000
+MAX_SALTS = 4_096
+MAX_HOT_KEYS = 100
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, in which a key may be hot, to an aggregated `table` with few rows per key.
@@ -16,3 +21,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, table))
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """How many salts the heaviest keys need, by their hash. One pass with a sketch and no shuffle of rows."""
+    (heaviest,) = rows.selectExpr(f"approx_top_k(xxhash64({', '.join(keys)}), {MAX_HOT_KEYS})").first()
+    return {key: min(count // ROWS_PER_SALT + 1, MAX_SALTS) for key, count in heaviest if count > ROWS_PER_SALT}
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Mapping[int, int], spread_by: str
+) -> DataFrame:
+    """An inner `lookup` whose output is many times its input, as when `table` has a row for every date.
+
+    Adaptive execution judges a partition by what it reads and would split it too late. So a hot
+    key's rows are spread by another of their columns, and its table rows are copied to each part.
+    """
+    if not hot:
+        return lookup(rows, table, keys)
+    by_hash = F.create_map(*(F.lit(number).cast("bigint") for entry in hot.items() for number in entry))
+    salts = F.coalesce(by_hash[F.xxhash64(*keys)], F.lit(1))
+    spread = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(spread, copied, [*keys, "salt"]).drop("salt")

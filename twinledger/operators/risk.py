@@ -10,6 +10,7 @@ from twinledger.functions.labels import Risk, Segment
 from twinledger.functions.money import provision, provision_rate, ratio, total
 from twinledger.functions.rules import DEPOSITS, LABEL, LOANS, PRIORITY, is_at_risk
 from twinledger.operators import markov
+from twinledger.operators.books import with_history
 from twinledger.operators.joins import lookup
 from twinledger.operators.summaries import box_plot, customer_mix, histogram, running_shares
 from twinledger.settings import ProvisionRates
@@ -48,7 +49,7 @@ def debt_group_trend(loan_register: DataFrame, balances: DataFrame) -> DataFrame
     """Borrowers and all their loans on each date, under the worst debt group that each has then."""
     holders = loan_register.where("customer_id IS NOT NULL").groupBy("customer_id", *ACCOUNT).count()
     return (
-        lookup(holders, balances, ACCOUNT)
+        with_history(holders, balances, loan_register)
         .groupBy("snapshot_date", "customer_id")
         .agg(F.expr("max(debt_group) AS worst_debt_group"), F.expr("sum(balance * count) AS exposure"))
         .groupBy("snapshot_date", "worst_debt_group")
