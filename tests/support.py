@@ -1,4 +1,4 @@
-"""Building small banks, and comparing results with their SQL statements."""
+"""Building small, made-up banks, and comparing results with their SQL statements."""
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tests.banks import TINY_DATE, tiny
 from tests.support import assert_matches_spec, assert_same_rows, customer, data_files, rows, stopping_at, write_bank
 from twinledger import Settings
-from twinledger.functions.dates import load_delay
 from twinledger.operators.warehouse import DuplicateKeyError, current_versions
 from twinledger.plans.care.queries import care_report
 from twinledger.plans.history.queries import history_table, segment_history_merge
@@ -115,13 +114,11 @@ def test_a_backfill_resumes_without_redoing_complete_dates(spark, awkward_bank,
     assert data_files(unfinished).keys().isdisjoint(abandoned)
 
 
-def test_a_late_refresh_equals_a_full_run_however_often_it_is_applied(spark, awkward_bank, tmp_path):
-    report = publishing.segment_late_refresh(spark, awkward_bank, output=tmp_path)
-    assert report.where("first_value <> total_relationship_value").count() > 0
-    table, run = publishing.segment_table(spark, tmp_path), Run(spark, awkward_bank)
-    assert_matches_spec(table.read(), "customer_segments", awkward_bank)
-    publishing.refresh_holders(run, table, run.bank.ledger().where(load_delay() > 1))
-    assert_matches_spec(table.read(), "customer_segments", awkward_bank)
+def test_a_late_refresh_equals_a_full_run_and_a_second_one_changes_nothing(spark, awkward_bank, tmp_path):
+    for expect_changes in (True, False):
+        report = publishing.segment_late_refresh(spark, awkward_bank, output=tmp_path)
+        assert report.where("first_value <> total_relationship_value").isEmpty() != expect_changes
+        assert_matches_spec(publishing.segment_table(spark, tmp_path).read(), "customer_segments", awkward_bank)
 
 
 def test_an_unpublished_date_cannot_be_refreshed(spark, tiny_bank, tmp_path):

@@ -100,6 +100,13 @@ def test_the_date_and_thresholds_can_be_given(spark, tiny_bank):
     assert found == [(1, 1, 2), (2, 0, 0), (3, 0, 0)]
 
 
+def test_a_given_date_without_snapshots_is_warned_of(spark, tiny_bank, caplog):
+    assert Run(spark, tiny_bank, Settings(as_of=TINY_DATE)).as_of == TINY_DATE
+    assert not caplog.messages
+    assert Run(spark, tiny_bank, Settings(as_of=date(2025, 6, 29))).as_of == date(2025, 6, 29)
+    assert caplog.messages == ["neither book has a snapshot on 2025-06-29, so every balance is 0"]
+
+
 def test_many_dates_at_once_equal_each_date_alone(spark, tmp_path):
     tables = awkward()
     # A borrower whose reported loan has a negative group, beside one that is never reported.

@@ -1,4 +1,4 @@
-"""The two kinds of stored table: what a write changes, and what a failed one does not."""
+"""Stored data sets and tables: what a write changes, and what a failed one does not."""
 
 from datetime import date
 
@@ -7,12 +7,21 @@ from pyspark.sql import functions as F
 
 from tests.support import data_files, rows, stopping_at
 from twinledger.sources.files import StoragePath
-from twinledger.sources.published import DatedTable
+from twinledger.sources.published import DatedTable, publish
 from twinledger.sources.versioned import VersionedTable
 
 MAY, JUNE = date(2025, 5, 31), date(2025, 6, 30)
 
 
+def test_publishing_replaces_its_own_data_sets_and_nothing_else(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    (tmp_path / "theirs" / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), str(tmp_path), "theirs")
+    assert [publish(spark.range(size), str(tmp_path), "ours").count() for size in (3, 2)] == [3, 2]
+    assert (tmp_path / "theirs" / "notes.txt").exists()
+
+
 def dated(spark, day: date, size: int):
     return spark.range(size).select(F.lit(day).alias("as_of_date"), "id")
 

@@ -11,6 +11,7 @@ from tests.banks import TINY_DATE, awkward, tiny
 from tests.support import assert_matches_spec, balance, deliver, rows, stopping_at, write_bank
 from twinledger import FeedPolicy, Settings
 from twinledger.catalog import jobs
+from twinledger.sources.bank import Bank
 from twinledger.sources.files import StoragePath
 from twinledger.sources.scratch import Scratch
 from twinledger.streaming.book_totals import stream_book_totals
@@ -99,6 +100,15 @@ def test_late_rows_revise_and_withdraw_drop_alerts(spark, tmp_path, output):
     assert alerts_after((january, 28)) == [(february, january, -0.25)]
 
 
+def test_a_feed_may_be_partitioned_by_date_or_have_no_file_yet(spark, tiny_bank, tmp_path, output):
+    feeds = tmp_path / "feeds"
+    Bank(spark, tiny_bank)["deposit_balances"].write.parquet(f"{feeds}/deposit_balances.parquet", None, "snapshot_date")
+    (feeds / "loan_balances.parquet").mkdir()
+    assert rows(stream_load_monitor(spark, str(feeds), SETTINGS, output), "book") == [("deposit",)] * 2
+    deliver(feeds, "loan_balances", tiny()["loan_balances"])
+    assert_matches_spec(stream_load_monitor(spark, str(feeds), SETTINGS, output), "stream_load_monitor", tiny_bank)
+
+
 def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, bank, output):
     standing = Settings(feeds=FeedPolicy(interval="100 milliseconds"))
     with ThreadPoolExecutor(1) as pool:

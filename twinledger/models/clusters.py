@@ -1,7 +1,5 @@
 """Segments learned by k-means, to set beside the rule-based ones."""
 
-import math
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -16,7 +14,7 @@ FEATURES = (DEPOSITS, LOANS, "num_products", "relationship_tenure_days")
 # k-means can settle in a poor optimum, so the best of several starts is kept.
 STARTS = 3
 CUSTOMERS_PER_TASK = 100_000
-MAX_TASKS = 20_000
+MIN_TASKS, MAX_TASKS = 4, 20_000
 
 
 def cluster_customers(base: DataFrame, clusters: int) -> DataFrame:
@@ -42,7 +40,7 @@ def cluster_customers(base: DataFrame, clusters: int) -> DataFrame:
 
 def _best_fit(points: DataFrame, customers: int, clusters: int) -> KMeansModel:
     # The random starts depend on which rows a task sees in what order, so both are fixed by the data alone.
-    tasks = min(math.ceil(customers / CUSTOMERS_PER_TASK), MAX_TASKS)
+    tasks = min(MIN_TASKS + customers // CUSTOMERS_PER_TASK, MAX_TASKS)
     arranged = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id").select("features")
     starts = [KMeans(k=clusters, seed=seed, maxIter=60, tol=0.005, predictionCol="cluster") for seed in range(STARTS)]
     with held(arranged) as examples:

@@ -34,7 +34,7 @@ def salted_lookup(
 ) -> DataFrame:
     """An inner `lookup` whose output is many times its input, as when `table` has a row for every date.
 
-    Adaptive execution judges a partition by what it reads and would split it too late. So a hot
+    Adaptive execution sizes a partition by what it reads and would split it too late. So a hot
     key's rows are spread by another of their columns, and its table rows are copied to each part.
     """
     if not hot:

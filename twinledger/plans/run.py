@@ -1,5 +1,6 @@
 """What the steps of one run share: its tables, its settings and its dates."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
@@ -14,7 +15,9 @@ from twinledger.operators.features import customer_features, holder_features
 from twinledger.operators.segmentation import published_rows, segment_customers, with_ratios
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.bank import Bank
-from twinledger.sources.schemas import BOOKS
+from twinledger.sources.schemas import BALANCE_TABLES, BOOKS
+
+logger = logging.getLogger(__name__)
 
 
 class Run:
@@ -33,12 +36,17 @@ class Run:
     @cached_property
     def as_of(self) -> date | None:
         """The date in the settings, else the earlier of the two books' latest snapshots."""
-        return self.settings.as_of or calendar.reached_date(self.bank.tables("deposit_balances", "loan_balances"))
+        chosen = self.settings.as_of
+        if chosen is None:
+            return calendar.reached_date(self.bank.tables(*BALANCE_TABLES))
+        if self.bank.ledger().where(taken_on([chosen])).isEmpty():
+            logger.warning("neither book has a snapshot on %s, so every balance is 0", chosen)
+        return chosen
 
     @cached_property
     def common_dates(self) -> list[date]:
         """The dates on which both books were taken."""
-        return calendar.common_dates(self.bank.tables("deposit_balances", "loan_balances"))
+        return calendar.common_dates(self.bank.tables(*BALANCE_TABLES))
 
     @property
     def closing_dates(self) -> list[date]:
@@ -64,7 +72,7 @@ class Run:
     def books(self, names: Sequence[str] = RULE_INPUTS, books: Sequence[str] = BOOKS, *also: str) -> Books:
         """What the named features are computed from. It is opened side by side with the tables in `also`."""
         products = ["products"] if "num_product_group" in names else []
-        self.bank.tables(*also, *products, *(f"{book}_accounts" for book in books), "deposit_balances", "loan_balances")
+        self.bank.tables(*also, *products, *(f"{book}_accounts" for book in books), *BALANCE_TABLES)
         return Books(self.bank.register(books), self.bank.ledger(books), *self.bank.tables(*products))
 
     def features(self, names: Sequence[str], books: Sequence[str] = BOOKS) -> DataFrame:

@@ -85,14 +85,18 @@ def refresh_holders(run: Run, table: DatedTable, arrivals: DataFrame) -> DataFra
 def segment_late_refresh(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Publish the segments as of the nightly load, correct them for the late rows, and show before and after."""
+    """Correct the as-of date's published segments for late rows, and show every customer before and after.
+
+    A date not yet in the table is first published as the nightly load had it, without the late rows.
+    """
     run = Run(spark, location, settings)
     table = segment_table(spark, output_folder(spark, output, "segments"))
     books, dates = run.books(), [run.as_of]
     late = load_delay() > settings.feeds.on_time_days
 
-    nightly = books._replace(ledger=books.ledger.where(~late))
-    table.write(published_rows(run.bank["customers"], nightly, dates, settings.thresholds), dates)
+    if not table.is_complete(run.as_of):
+        nightly = books._replace(ledger=books.ledger.where(~late))
+        table.write(published_rows(run.bank["customers"], nightly, dates, settings.thresholds), dates)
     first_run = table.read(dates).select("customer_id", VALUE, PRIORITY)
     before = staged(first_run.toDF("customer_id", "first_value", "first_priority"))
     touched = refresh_holders(run, table, books.ledger.where(late)).selectExpr("customer_id", "true AS touched")

@@ -87,7 +87,7 @@ def final_segment(spark: SparkSession, location: str, settings: Settings = DEFAU
 
 
 def segment_rule_overlap(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Which more urgent segments take the customers that each rule matches, to judge the order of the rules."""
+    """Which more urgent segments take the customers that each rule matches, to assess the order of the rules."""
     return rule_overlap(SegmentationRun(spark, location, settings).segments(), settings.thresholds)
 
 

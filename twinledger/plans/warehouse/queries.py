@@ -12,7 +12,7 @@ from twinledger.plans.run import Run
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.bank import Bank
 from twinledger.sources.published import publish, publish_all
-from twinledger.sources.schemas import BOOKS, LEDGER, SEGMENTATION_TABLES, TABLES
+from twinledger.sources.schemas import BALANCE_TABLES, BOOKS, LEDGER, SEGMENTATION_TABLES, TABLES
 from twinledger.sources.scratch import output_folder
 from twinledger.sources.versioned import VersionedTable
 
@@ -26,7 +26,7 @@ def scan_bank_tables(spark: SparkSession, location: str, settings: Settings = DE
 def as_of_date(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each book's latest snapshot, and the reporting date that both have reached."""
     bank = Bank(spark, location, settings.layout, segmentation_only=True)
-    return calendar.latest_dates(*bank.tables("deposit_balances", "loan_balances"))
+    return calendar.latest_dates(*bank.tables(*BALANCE_TABLES))
 
 
 def snapshot_slice(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -13,6 +13,8 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Join by hashing instead of sorting once every partition has proved to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Let cached results be merged into partitions of a sensible size too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Most jobs share their first stages, which stay compiled if the cache is large enough.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Streams keep their state for good, so it must not have to fit in the heap.

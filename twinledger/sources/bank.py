@@ -1,19 +1,20 @@
 """The bank's input tables, checked against their declared schemas."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.session import concurrently
 from twinledger.settings import Layout
 from twinledger.sources.files import StoragePath
-from twinledger.sources.schemas import BOOKS, REPORT_COLUMNS, TABLES
+from twinledger.sources.schemas import BOOKS, REPORT_COLUMNS, TABLES, ddl
 
 
 class SchemaError(ValueError):
-    """An input table is not what it is declared to be."""
+    """An input table is absent or not what it is declared to be."""
 
 
 class Bank:
@@ -34,7 +35,10 @@ class Bank:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._conform(name, self._stored(name))
+            try:
+                self._opened[name] = self._conform(name, self._stored(name))
+            except AnalysisException as error:
+                raise SchemaError(f"table {name}: {error}") from error
         return self._opened[name]
 
     def tables(self, *names: str) -> list[DataFrame]:
@@ -70,9 +74,23 @@ class Bank:
         if StoragePath(self.spark, path).is_file():
             # Spark streams from a folder or a glob, so a lone file is named by a glob.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(self._stored(name).schema)
+        reader = self.spark.readStream.schema(self._feed_schema(name))
         return self._conform(name, reader.load(path, self._layout.format, maxBytesPerTrigger=max_batch_bytes))
 
+    def _feed_schema(self, name: str) -> str:
+        """The declared schema, once any files already there have been checked against it.
+
+        A table whose columns the layout maps is stored under a schema that only its files can tell.
+        """
+        if name in self._layout.columns:
+            return self._stored(name).schema.toDDL()
+        try:
+            self._conform(name, self._stored(name))
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        return ddl(TABLES[name])
+
     def _conform(self, name: str, stored: DataFrame) -> DataFrame:
         """Keep the declared columns. Nothing is cast unless the layout asks for it."""
         if mapped := self._layout.columns.get(name):
@@ -93,13 +111,11 @@ class Bank:
 
     def _stack(self, suffix: str, books: Sequence[str], tables: Sequence[DataFrame]) -> DataFrame:
         """Union the books under the loan book's columns, which include the deposit book's."""
-        columns = self._declared(f"loan_{suffix}")
-        return reduce(DataFrame.union, map(partial(_widen, columns, suffix), books, tables))
+        widest = self._declared(f"loan_{suffix}")
 
+        def widen(book: str, table: DataFrame) -> DataFrame:
+            present = TABLES[f"{book}_{suffix}"]
+            columns = (name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in widest.items())
+            return table.selectExpr(f"'{book}' AS book", *columns)
 
-def _widen(columns: dict[str, str], suffix: str, book: str, table: DataFrame) -> DataFrame:
-    present = TABLES[f"{book}_{suffix}"]
-    return table.selectExpr(
-        f"'{book}' AS book",
-        *(name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()),
-    )
+        return reduce(DataFrame.union, map(widen, books, tables))

@@ -1,5 +1,6 @@
 """Plain Parquet outputs, for report tools to read without this library."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -9,6 +10,8 @@ from twinledger.session import concurrently
 from twinledger.sources.files import StoragePath
 from twinledger.sources.schemas import Schema, ddl
 
+logger = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMPLETE = "_COMPLETE"
 
@@ -20,11 +23,22 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 def publish(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write a data set into `folder` in place of its earlier edition, and return it as stored."""
     path = f"{folder}/{name}"
+    _claim(StoragePath(rows.sparkSession, folder), name)
     sized = rows.hint("rebalance", partition_by) if partition_by else rows
     sized.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
+    logger.info("published %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
+def _claim(folder: StoragePath, name: str) -> None:
+    """Note that a data set is this library's, so that nobody else's folder of that name is ever replaced."""
+    claim = folder / f"_{name}.published"
+    if not claim.exists():
+        if (folder / name).exists():
+            raise FileExistsError(f"{folder.location}/{name} exists and was not published by twinledger")
+        claim.touch()
+
+
 def publish_all(spark: SparkSession, folder: str, data_sets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Publish independent data sets side by side."""
     stored = concurrently(spark, lambda name: publish(data_sets[name], folder, name), data_sets)
@@ -54,8 +68,9 @@ class DatedTable:
             marker = self._marker(name)
             if marker.exists():
                 # The old folder survived, so the date has no rows any more.
-                publish(no_rows(self._spark, self._schema).drop("as_of_date"), self._root.location, name)
+                rows.limit(0).drop("as_of_date").write.parquet(f"{self._root.location}/{name}", "overwrite")
             marker.touch()
+            logger.info("published %s/%s", self._root.location, name)
 
     def read(self, dates: Sequence[date | None] | None = None) -> DataFrame:
         """The rows of the given dates, or of all, as far as they are complete."""

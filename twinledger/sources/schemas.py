@@ -57,14 +57,8 @@ TABLES: Mapping[str, Schema] = {
 }
 LEDGER: Schema = {"book": "string", **TABLES["loan_balances"]}
 
-SEGMENTATION_TABLES = (
-    "customers",
-    "products",
-    "deposit_accounts",
-    "loan_accounts",
-    "deposit_balances",
-    "loan_balances",
-)
+BALANCE_TABLES = ("deposit_balances", "loan_balances")
+SEGMENTATION_TABLES = ("customers", "products", "deposit_accounts", "loan_accounts", *BALANCE_TABLES)
 # Columns that only reports and feeds use. A warehouse without them can still be segmented.
 REPORT_COLUMNS = frozenset({"branch_id", "manager_id", "product_name", "maturity_date", "line_no", "loaded_at"})
 

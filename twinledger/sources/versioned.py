@@ -1,6 +1,7 @@
 """The target of merges and streams: a Parquet table that changes in one step or not at all."""
 
 import json
+import logging
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from twinledger.sources.files import OwnFolder, StoragePath
 from twinledger.sources.published import no_rows
 from twinledger.sources.schemas import Schema, ddl
 
+logger = logging.getLogger(__name__)
+
 # The partition of rows whose partition value is null. It sorts after every date.
 OPEN = "open"
 
@@ -77,6 +80,7 @@ class VersionedTable:
                 folders[part] = [*folders.get(part, ()), folder.name]
         record = {"version": self.version + 1, "schema": self._schema, "stamp": self.stamp | stamp, "folders": folders}
         (self._root / f"_versions/{record['version']:012}.json").create_text(json.dumps(record))
+        logger.info("committed version %d of %s", record["version"], self._root.location)
 
         self._remove_superseded()
         self._written.append(folder)
