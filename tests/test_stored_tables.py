@@ -59,7 +59,7 @@ def test_a_date_is_not_read_until_it_is_marked_complete(spark, by_date):
 
 @pytest.fixture
 def reopen(spark, tmp_path):
-    return lambda: VersionedTable(spark, str(tmp_path), {"id": "bigint", "text": "string"}, F.col("id") % 2)
+    return lambda: VersionedTable(spark, str(tmp_path), {"id": "bigint", "text": "string"}, "id % 2")
 
 
 def texts(spark, text: str, *ids: int):
@@ -77,10 +77,16 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, reopen):
 
 def test_a_reader_needs_only_the_location(spark, reopen, tmp_path):
     with pytest.raises(FileNotFoundError):
-        VersionedTable.current(spark, str(tmp_path))
+        VersionedTable.open(spark, str(tmp_path))
     for text in ("old", "new"):
         reopen().upsert(texts(spark, text, 1), ["id"])
-    assert rows(VersionedTable.current(spark, str(tmp_path))) == [(1, "new")]
+    assert rows(VersionedTable.open(spark, str(tmp_path)).read()) == [(1, "new")]
+
+
+def test_a_stored_table_cannot_be_partitioned_another_way(spark, reopen, tmp_path):
+    reopen().commit(texts(spark, "old", 1))
+    with pytest.raises(ValueError, match="id % 2"):
+        VersionedTable(spark, str(tmp_path), {"id": "bigint", "text": "string"}, "id % 4")
 
 
 def test_a_change_that_stops_is_invisible_and_can_be_repeated(spark, reopen):

@@ -4,6 +4,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 
@@ -17,6 +18,7 @@ from twinledger.sources.scratch import Scratch
 from twinledger.streaming.book_totals import stream_book_totals
 from twinledger.streaming.customer_segments import stream_customer_segments
 from twinledger.streaming.deposit_drop_alerts import stream_deposit_drop_alerts
+from twinledger.streaming.feed import is_applied
 from twinledger.streaming.load_monitor import stream_load_monitor
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
@@ -61,6 +63,13 @@ def test_a_stop_between_the_state_and_the_result_loses_nothing(spark, bank, outp
     assert_matches_spec(STREAMS[name](spark, bank, SETTINGS, output), name, bank)
 
 
+def test_a_checkpoint_older_than_its_table_is_refused():
+    table = SimpleNamespace(stamp={"batch_id": 4})
+    assert [is_applied(table, batch_id) for batch_id in (4, 5)] == [True, False]
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        is_applied(table, 0)
+
+
 def test_a_table_delivered_twice_in_small_batches_counts_once(spark, awkward_bank, bank, output):
     for _ in range(2):
         deliver_part(bank, 0, 1)

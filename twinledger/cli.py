@@ -15,6 +15,7 @@ from twinledger.sources.published import publish
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="twinledger", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():

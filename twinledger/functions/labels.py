@@ -4,6 +4,8 @@ from enum import StrEnum
 
 
 class Value(StrEnum):
+    """Size of the relationship: `value_segment`."""
+
     LARGE_DUAL = "Large Dual Relationship"
     LARGE_DEPOSIT = "Large Deposit Customer"
     LARGE_LOAN = "Large Loan Customer"
@@ -16,6 +18,8 @@ class Value(StrEnum):
 
 
 class Mix(StrEnum):
+    """Deposits against loans: `relationship_segment`."""
+
     DEPOSIT_ONLY = "Deposit Only"
     LOAN_ONLY = "Loan Only"
     BALANCED = "Balanced Relationship"
@@ -26,6 +30,8 @@ class Mix(StrEnum):
 
 
 class Depth(StrEnum):
+    """Use of products: `product_segment`."""
+
     MULTI = "Multi-Product Relationship"
     SINGLE = "Single Product Group Customer"
     SHALLOW = "Shallow Product Group Customer"
@@ -34,6 +40,8 @@ class Depth(StrEnum):
 
 
 class Stage(StrEnum):
+    """Age and trend of the relationship: `life_cycle_segment`."""
+
     CLOSED = "Closed Account"
     NEW = "New to Bank"
     FORMING = "Forming Relationship"
@@ -46,17 +54,23 @@ class Stage(StrEnum):
 
 
 class Risk(StrEnum):
+    """Credit standing: `risk_flag`."""
+
     HIGH = "High Risk Identified"
     UNSCORED = "No Risk Score"
     LOW = "Low Risk Identified"
 
 
 class Worth(StrEnum):
+    """Either side of the high-value floor: `value_flag`."""
+
     HIGH = "High Value Identified"
     LOW = "Low Value Identified"
 
 
 class Quadrant(StrEnum):
+    """Both flags together: `risk_segment`."""
+
     HIGH_VALUE_HIGH_RISK = "High Value - High Risk"
     LOW_VALUE_HIGH_RISK = "Low Value - High Risk"
     HIGH_VALUE_LOW_RISK = "High Value - Low Risk"

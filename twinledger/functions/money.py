@@ -65,6 +65,7 @@ def provision_rate(debt_group: Column, rates: ProvisionRates) -> Column:
 
 
 def provision(exposure: Column, debt_group: Column, rates: ProvisionRates) -> Column:
+    """The amount to set aside, to four decimal places."""
     return (exposure * provision_rate(debt_group, rates)).cast("decimal(38,4)")
 
 

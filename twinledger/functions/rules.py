@@ -137,17 +137,20 @@ def is_high_risk(limits: Thresholds) -> Column:
 
 @cache
 def risk_flag(limits: Thresholds) -> Column:
+    """Bad debt makes a customer high risk even without a score."""
     high_risk = is_high_risk(limits)
     return first_match({Risk.HIGH: high_risk, Risk.LOW: ~high_risk}, Risk.UNSCORED)
 
 
 @cache
 def value_flag(limits: Thresholds) -> Column:
+    """Loans add to a customer's value just as deposits do."""
     return first_match({Worth.HIGH: is_high_value(limits)}, Worth.LOW)
 
 
 @cache
 def risk_segment(limits: Thresholds) -> Column:
+    """Value against risk. The unscored stand apart whatever their value."""
     high_value, high_risk = is_high_value(limits), is_high_risk(limits)
     quadrants = {
         Quadrant.HIGH_VALUE_HIGH_RISK: high_risk & high_value,

@@ -30,6 +30,7 @@ def customer_baskets(accounts: DataFrame, *by: str) -> DataFrame:
 
 
 def basket_counts(baskets: DataFrame, *by: str) -> DataFrame:
+    """Each distinct `basket` with its number of `holders`."""
     return baskets.groupBy(*by, "basket").agg(F.expr("count(*) AS holders"))
 
 

@@ -42,6 +42,7 @@ def manager_portfolios(segments: DataFrame, managers: DataFrame, policy: CarePol
 
 
 def kpis(work: DataFrame) -> DataFrame:
+    """The customers of a worklist and their value, per action."""
     return work.groupBy("action").agg(F.expr("count(*) AS customers"), total(VALUE).alias("total_value"))
 
 
@@ -110,10 +111,12 @@ def with_departments(customers: DataFrame, managers: DataFrame) -> DataFrame:
 
 
 def activation_boxes(backlog: DataFrame, managers: DataFrame) -> DataFrame:
+    """The spread of activation scores in each department."""
     return box_plot(with_departments(backlog, managers), "department", "activation_score")
 
 
 def activation_workload(backlog: DataFrame, managers: DataFrame) -> DataFrame:
+    """Each department's part of the backlog, in customers and in accounts."""
     accounts = F.expr("sum(num_active_accounts) AS active_accounts")
     workload = customer_mix(with_departments(backlog, managers), ["department"], accounts)
     return workload.select("department", "customers", "active_accounts", "share")

@@ -21,6 +21,7 @@ SPELLS = {
 
 
 def timeline() -> WindowSpec:
+    """One customer's rows in order of date."""
     return Window.partitionBy("customer_id").orderBy("as_of_date")
 
 

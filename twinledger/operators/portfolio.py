@@ -23,12 +23,14 @@ def book_sums() -> list[Column]:
 
 
 def kpis(base: DataFrame, as_of: date | None) -> DataFrame:
+    """One row of totals over all customers, with or without accounts."""
     return base.agg(date_literal(as_of).alias("as_of_date"), F.expr("count(*) AS customers"), *book_sums()).selectExpr(
         "*", "deposits + loans AS total_value", "deposits - loans AS net_position"
     )
 
 
 def segment_distribution(segments: DataFrame) -> DataFrame:
+    """Customers, their share and their value in each final segment that has any."""
     return customer_mix(segments, [PRIORITY, LABEL], total(VALUE).alias("total_value"))
 
 

@@ -34,6 +34,7 @@ def search(customers: DataFrame, terms: Sequence[str]) -> DataFrame:
 
 
 def profile_cards(segments: DataFrame, managers: DataFrame) -> DataFrame:
+    """One card per customer. A missing or unknown manager leaves its fields empty."""
     return segments.join(managers, "manager_id", "left").selectExpr(
         *CUSTOMER_ATTRIBUTES,
         "manager_id",

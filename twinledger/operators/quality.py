@@ -48,6 +48,7 @@ class Inspection:
 
 
 def inspect_customers(customers: DataFrame, branches: DataFrame, managers: DataFrame) -> Inspection:
+    """A customer may have no branch or manager, but not an unknown one."""
     evidence = _mark_found(_mark_found(customers, branches, "branch_id"), managers, "manager_id")
     checks = {
         "unknown_branch": "branch_id IS NOT NULL AND branch_id_found IS NULL",
@@ -57,6 +58,7 @@ def inspect_customers(customers: DataFrame, branches: DataFrame, managers: DataF
 
 
 def inspect_accounts(accounts: DataFrame, customers: DataFrame, products: DataFrame) -> Inspection:
+    """All rows of a repeated account fail, a joint account's too, since each adds its balance again."""
     repeated = accounts.groupBy("account_no").count().where("count > 1")
     evidence = lookup(accounts, repeated, ["account_no"], "left")
     evidence = _mark_found(_mark_found(evidence, products, "product_code"), customers, "customer_id")

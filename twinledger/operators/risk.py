@@ -31,6 +31,7 @@ def at_risk_kpis(segments: DataFrame) -> DataFrame:
 
 
 def at_risk_mix(segments: DataFrame) -> DataFrame:
+    """Each risk segment's share of the customers at risk."""
     return customer_mix(segments.where(is_at_risk()), [PRIORITY, LABEL])
 
 
@@ -42,6 +43,7 @@ def blind_spots(segments: DataFrame) -> DataFrame:
 
 
 def score_boxes(customers: DataFrame) -> DataFrame:
+    """The spread of risk scores in each tier. Customers without a tier form one."""
     return box_plot(customers, "tier_code", "risk_score")
 
 
@@ -63,6 +65,7 @@ def exposure_by_group(loan_rows: DataFrame) -> DataFrame:
 
 
 def npl_provision(loan_rows: DataFrame, bad_debt_group: int, rates: ProvisionRates) -> DataFrame:
+    """Exposure, its share and its provision per debt group. Collateral is not deducted."""
     group, exposure = F.col("debt_group"), F.col("exposure")
     return exposure_by_group(loan_rows).select(
         group,

@@ -38,6 +38,7 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def current_versions(ledger: DataFrame) -> DataFrame:
+    """One whole row per line and date: the last loaded, and among those the greatest."""
     return newest(ledger, LINE, VERSION)
 
 

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from twinledger.functions.features import SUMS
 from twinledger.functions.rules import LOANS
@@ -43,7 +42,7 @@ def segment_mix_projection(
 
 def history_table(spark: SparkSession, folder: str) -> VersionedTable:
     """Segment spells, partitioned by their end, so that a merge never reads or rewrites a closed one."""
-    return VersionedTable(spark, f"{folder}/segment_history", history.SPELLS, F.col("valid_to"))
+    return VersionedTable(spark, f"{folder}/segment_history", history.SPELLS, "valid_to")
 
 
 def segment_history_merge(

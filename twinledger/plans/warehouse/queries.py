@@ -3,7 +3,6 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from twinledger.functions.dates import load_delay
 from twinledger.operators import calendar, quality, warehouse
@@ -75,7 +74,7 @@ def star_model_load(
 
 def line_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The cleansed ledger: the current version of every line on every date."""
-    return VersionedTable(spark, f"{folder}/balance_lines", LEDGER, F.col("snapshot_date"))
+    return VersionedTable(spark, f"{folder}/balance_lines", LEDGER, "snapshot_date")
 
 
 def merge_delivery(table: VersionedTable, delivery: DataFrame) -> None:

@@ -4,7 +4,7 @@ import json
 import logging
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.sources.files import OwnFolder, StoragePath
@@ -17,8 +17,9 @@ logger = logging.getLogger(__name__)
 OPEN = "open"
 
 
-def hash_bucket(buckets: int, *keys: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+def hash_bucket(buckets: int, *keys: str) -> str:
+    """A partitioning that spreads any keys evenly."""
+    return f"pmod(xxhash64({', '.join(keys)}), {buckets})"
 
 
 class VersionedTable:
@@ -26,28 +27,32 @@ class VersionedTable:
 
     A change writes the partitions it touches to a new folder, then a small record of which folders
     now make up the table. A change that stops before its record is invisible. The record also
-    carries a `stamp`, by which a job remembers what it has applied.
+    carries a `stamp`, by which a job remembers what it has applied. `partition_by` is a SQL
+    expression that gives a date or a whole number.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: Schema, partition_by: Column):
+    def __init__(self, spark: SparkSession, location: str, schema: Schema, partition_by: str):
         self._spark = spark
         self._root = StoragePath(spark, location)
         self._schema = schema
-        self._partition = F.coalesce(partition_by.cast("string"), F.lit(OPEN)).alias("part")
+        self._definition = {"schema": schema, "partition_by": partition_by}
+        self._partition = F.expr(f"coalesce(string({partition_by}), '{OPEN}') AS part")
         self._written: list[OwnFolder] = []
 
         record = _latest_record(self._root)
+        if record and record["definition"] != self._definition:
+            raise ValueError(f"{location} is defined as {record['definition']}, not as {self._definition}")
         self.version: int = record.get("version", 0)
         self.stamp: dict = record.get("stamp", {})
         self._folders: dict[str, list[str]] = record.get("folders", {})
 
     @classmethod
-    def current(cls, spark: SparkSession, location: str) -> DataFrame:
-        """The rows of the table at `location`, for a reader who knows nothing else about it."""
+    def open(cls, spark: SparkSession, location: str) -> "VersionedTable":
+        """The table stored at `location`, for a reader who knows nothing else about it."""
         record = _latest_record(StoragePath(spark, location))
         if not record:
             raise FileNotFoundError(f"no table has been stored at {location}")
-        return cls(spark, location, record["schema"], F.lit(None)).read()
+        return cls(spark, location, **record["definition"])
 
     @property
     def partitions(self) -> list[str]:
@@ -69,7 +74,8 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, replacing: Collection[str] = (), **stamp) -> None:
         """Drop the partitions in `replacing`, add `rows` and update the stamp, as one change."""
-        folder = self._root.new_folder(f"v{self.version + 1}")
+        version = self.version + 1
+        folder = self._root.new_folder(f"v{version}")
         sized = rows.select(*self._schema, self._partition).hint("rebalance", "part")
         sized.write.parquet(folder.location, partitionBy="part")
 
@@ -78,13 +84,13 @@ class VersionedTable:
             if child.startswith("part="):
                 part = child.removeprefix("part=")
                 folders[part] = [*folders.get(part, ()), folder.name]
-        record = {"version": self.version + 1, "schema": self._schema, "stamp": self.stamp | stamp, "folders": folders}
-        (self._root / f"_versions/{record['version']:012}.json").create_text(json.dumps(record))
-        logger.info("committed version %d of %s", record["version"], self._root.location)
+        record = {"version": version, "definition": self._definition, "stamp": self.stamp | stamp, "folders": folders}
+        (self._root / f"_versions/{version:012}.json").create_text(json.dumps(record))
+        logger.info("committed version %d of %s", version, self._root.location)
 
         self._remove_superseded()
         self._written.append(folder)
-        self.version, self.stamp, self._folders = record["version"], record["stamp"], folders
+        self.version, self.stamp, self._folders = version, record["stamp"], folders
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions of `rows` as `resolve` of their stored and new rows together."""

@@ -23,6 +23,7 @@ ALERT_KEY = ("customer_id", "account_no")
 
 
 def bad_loans(loan_ledger: DataFrame, bad_debt_group: int) -> DataFrame:
+    """When, how often and how badly each loan has been in bad debt, even if it has recovered since."""
     return (
         loan_ledger.where(F.col("debt_group") >= bad_debt_group)
         .groupBy("account_no")

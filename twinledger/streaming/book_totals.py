@@ -38,8 +38,8 @@ def stream_book_totals(
     batch appends the reports that its dates lack and totals those dates anew, which is safe to repeat.
     """
     job = FeedJob("book_totals", spark, location, settings, output)
-    seen = VersionedTable(spark, f"{job.folder}/seen_reports", REPORTS, F.col("snapshot_date"))
-    totals = VersionedTable(spark, f"{job.folder}/book_totals", TOTALS, F.year("snapshot_date"))
+    seen = VersionedTable(spark, f"{job.folder}/seen_reports", REPORTS, "snapshot_date")
+    totals = VersionedTable(spark, f"{job.folder}/book_totals", TOTALS, "year(snapshot_date)")
 
     def apply(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
         dates = seen.partitions_of(batch)

@@ -37,7 +37,7 @@ class LiveSegments:
         self._register = bank.register()
         self._limits = settings.thresholds
         bucket = hash_bucket(settings.feeds.buckets, "customer_id")
-        self.subtotals = VersionedTable(bank.spark, f"{folder}/account_subtotals", SUBTOTALS, F.col("snapshot_date"))
+        self.subtotals = VersionedTable(bank.spark, f"{folder}/account_subtotals", SUBTOTALS, "snapshot_date")
         self.current = VersionedTable(bank.spark, f"{folder}/current_segments", CURRENT, bucket)
 
     @property

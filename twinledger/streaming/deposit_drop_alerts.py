@@ -40,6 +40,7 @@ def relink(moves: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def sharp_drops(moves: DataFrame, policy: FeedPolicy) -> DataFrame:
+    """The moves from a large balance to a much smaller one."""
     before, after = F.col("previous_balance"), F.col("balance")
     drops = moves.where((before >= policy.drop_floor) & (Proportion(after, before) <= policy.drop_to))
     return drops.withColumn("balance_change", relative_change(after, before))
@@ -50,8 +51,8 @@ def stream_deposit_drop_alerts(
 ) -> DataFrame:
     """Alert when a large deposit account falls sharply between snapshots, and revise alerts as late rows arrive."""
     job = FeedJob("deposit_drop_alerts", spark, location, settings, output)
-    moves = VersionedTable(spark, f"{job.folder}/deposit_moves", MOVES, F.col("snapshot_date"))
-    alerts = VersionedTable(spark, f"{job.folder}/deposit_drop_alerts", ALERTS, F.col("snapshot_date"))
+    moves = VersionedTable(spark, f"{job.folder}/deposit_moves", MOVES, "snapshot_date")
+    alerts = VersionedTable(spark, f"{job.folder}/deposit_drop_alerts", ALERTS, "snapshot_date")
 
     def apply(batch: DataFrame, batch_id: int, _scratch: Scratch) -> None:
         (earliest,) = batch.agg(F.min("snapshot_date")).first()

@@ -40,4 +40,7 @@ class FeedJob:
 
 def is_applied(table: VersionedTable, batch_id: int) -> bool:
     """Whether a table that stamps its commits with `batch_id` already holds this batch."""
-    return table.stamp.get("batch_id", -1) >= batch_id
+    latest = table.stamp.get("batch_id", -1)
+    if latest > batch_id:
+        raise RuntimeError(f"batch {batch_id} came after batch {latest}: the checkpoint does not belong to this output")
+    return latest == batch_id

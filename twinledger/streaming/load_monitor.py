@@ -22,6 +22,7 @@ HOURS = {
 
 
 def hourly_loads(ledger: DataFrame, on_time_days: int) -> DataFrame:
+    """Rows, late rows and missing balances per book and clock hour of loading."""
     # Built from its fields, because date_trunc would pass through the session's time zone.
     hour = F.expr("make_timestamp_ntz(year(loaded_at), month(loaded_at), day(loaded_at), hour(loaded_at), 0, 0)")
     return ledger.groupBy("book", hour.alias("load_hour")).agg(
@@ -41,7 +42,7 @@ def stream_load_monitor(
     The state is one row per book and hour.
     """
     job = FeedJob("load_monitor", spark, location, settings, output)
-    table = VersionedTable(spark, f"{job.folder}/load_monitor", HOURS, F.year("load_hour"))
+    table = VersionedTable(spark, f"{job.folder}/load_monitor", HOURS, "year(load_hour)")
 
     def apply(changed_hours: DataFrame, _batch_id: int, scratch: Scratch) -> None:
         table.upsert(scratch.stage(changed_hours), ["book", "load_hour"])
