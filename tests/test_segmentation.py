@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from tests.banks import TINY_DATE, awkward, tiny
-from tests.support import account, assert_matches_spec, assert_same_rows, balance, customer, rows, write_bank
+from tests.support import account, assert_matches_spec, assert_same_rows, balance, customer, deliver, rows, write_bank
 from twinledger import Settings, Thresholds
 from twinledger.functions.features import BREADTH
 from twinledger.operators.breadth import MAX_CODES, product_bits
@@ -118,6 +118,15 @@ def test_many_dates_at_once_equal_each_date_alone(spark, tmp_path):
     assert_same_rows(run.published(dates).collect(), [row for day in dates for row in run.published([day]).collect()])
 
 
+def test_a_rerun_sees_new_rows_while_an_earlier_result_is_still_held(spark, tmp_path):
+    bank = write_bank(tmp_path, **tiny())
+    earlier = customer_segments(spark, bank)
+    assert rows(earlier, "current_deposit_balance")[-1] == (600,)
+    deliver(bank, "deposit_balances", [balance(TINY_DATE, "A", 5)])
+    later = customer_segments(spark, bank)
+    assert rows(later, "current_deposit_balance")[-1] == (605,)
+
+
 def cached_tables(spark) -> int:
     return spark.sparkContext._jsc.getPersistentRDDs().size()
 

@@ -16,6 +16,7 @@ spread(step, priority, amount) AS (
     WHERE step < 12
     GROUP BY 1, 2
 )
-SELECT step AS steps_ahead, slot::INT AS final_segmentation_priority, sum(if(slot = priority, amount, 0)) AS expected_customers
+SELECT step AS steps_ahead, slot::INT AS final_segmentation_priority,
+       sum(if(slot = priority, amount, 0)) AS expected_customers
 FROM (SELECT *, unnest(range(1, 21)) AS slot FROM spread)
 GROUP BY 1, 2

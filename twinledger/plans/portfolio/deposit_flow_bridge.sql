@@ -1,7 +1,11 @@
 -- uses: month_end_balances
-WITH steps AS (SELECT snapshot_date AS from_date, next_date AS to_date FROM month_ends WHERE book = 'deposit' AND next_date IS NOT NULL),
-earlier AS (SELECT steps.*, account_no, balance AS was FROM steps JOIN month_end_balances ON snapshot_date = from_date AND book = 'deposit'),
-later AS (SELECT steps.*, account_no, balance AS now FROM steps JOIN month_end_balances ON snapshot_date = to_date AND book = 'deposit')
+WITH steps AS (
+    SELECT snapshot_date AS from_date, next_date AS to_date FROM month_ends
+    WHERE book = 'deposit' AND next_date IS NOT NULL
+),
+deposits AS (FROM month_end_balances WHERE book = 'deposit'),
+earlier AS (SELECT steps.*, account_no, balance AS was FROM steps JOIN deposits ON snapshot_date = from_date),
+later AS (SELECT steps.*, account_no, balance AS now FROM steps JOIN deposits ON snapshot_date = to_date)
 SELECT to_date, from_date, sum(was) AS opening,
        sum(if(was IS NULL, now, 0)) AS gained,
        sum(greatest(now - was, 0)) AS increase,

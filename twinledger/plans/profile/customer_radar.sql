@@ -1,7 +1,8 @@
 -- uses: customer_base
 WITH measures AS (
     SELECT customer_id, unnest(range(5)) AS axis,
-           unnest([current_deposit_balance, current_loan_balance, num_products, relationship_tenure_days, risk_score]) AS x
+           unnest([current_deposit_balance, current_loan_balance, num_products,
+                   relationship_tenure_days, risk_score]) AS x
     FROM customer_base
 ),
 scaled AS (

@@ -1,5 +1,7 @@
 -- uses: register, account_totals
-WITH RECURSIVE holders AS (SELECT DISTINCT book, account_no, customer_id FROM register JOIN customers USING (customer_id)),
+WITH RECURSIVE holders AS (
+    SELECT DISTINCT book, account_no, customer_id FROM register JOIN customers USING (customer_id)
+),
 reached(customer_id, other) AS (
     SELECT customer_id, customer_id FROM customers
     UNION

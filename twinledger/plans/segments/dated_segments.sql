@@ -12,10 +12,11 @@ classed AS (
            t >= value_floor AS rich,
            worst_debt_group >= bad_group OR coalesce(risk_score < safe_score, false) AS high,
            worst_debt_group < bad_group AND coalesce(risk_score >= safe_score, false) AS low,
-           list_position([least(d, l) > 100_000_000_000, d > 100_000_000_000, l > 100_000_000_000, t > 100_000_000_000,
-                          t > 10_000_000_000, t > 5_000_000_000, t > 1_000_000_000, t > 100_000_000, true], true) AS band,
-           if(d < 0 OR l < 0 OR t = 0, 7,
-              list_position([l = 0, d = 0, 2 * greatest(d, l) <= 3 * least(d, l), d > l, l >= 9 * d, true], true)) AS mix,
+           list_position([
+               least(d, l) > 100_000_000_000, d > 100_000_000_000, l > 100_000_000_000, t > 100_000_000_000,
+               t > 10_000_000_000, t > 5_000_000_000, t > 1_000_000_000, t > 100_000_000, true], true) AS band,
+           if(d < 0 OR l < 0 OR t = 0, 7, list_position(
+               [l = 0, d = 0, 2 * greatest(d, l) <= 3 * least(d, l), d > l, l >= 9 * d, true], true)) AS mix,
            list_position([g > 2 AND p > 3, g = 1 AND p < 3, g < 3 AND p > 2, g * p = 0, true], true) AS depth,
            list_position([num_active_accounts = 0, age < 91, age < 366, y = 0, y > 0 AND 5 * q >= 6 * y,
                           y > 0 AND 20 * q >= 17 * y, y > 0 AND 2 * q >= y, y > 0, true], true) AS stage,
@@ -27,13 +28,16 @@ classed AS (
 ),
 ranked AS (
     SELECT *, coalesce(
-        CASE WHEN high AND l > 0 THEN list_position(
-                 [worst_debt_group >= bad_group OR (rich AND has_collateral_loan = 0), has_collateral_loan = 0, rich], true)
+        CASE WHEN high AND l > 0 THEN list_position([
+                 worst_debt_group >= bad_group OR (rich AND has_collateral_loan = 0),
+                 has_collateral_loan = 0, rich], true)
              WHEN high AND l = 0 THEN if(d > 0, 4, 5) END,
-        CASE WHEN rich AND low AND live THEN 5 + list_position(
-                 [stage IN (7, 8) OR (num_closed_accounts_90d > 0 AND y > 0 AND 20 * q < 19 * y), depth IN (2, 3), true], true)
+        CASE WHEN rich AND low AND live THEN 5 + list_position([
+                 stage IN (7, 8) OR (num_closed_accounts_90d > 0 AND y > 0 AND 20 * q < 19 * y),
+                 depth IN (2, 3), true], true)
              WHEN rich THEN 8 END,
-        if(low AND live, 8 + list_position([stage < 4 AND rising, depth IN (2, 3), stage = 3 AND depth = 4, stage < 4], true), NULL),
+        CASE WHEN low AND live THEN 8 + list_position(
+                 [stage < 4 AND rising, depth IN (2, 3), stage = 3 AND depth = 4, stage < 4], true) END,
         if(live, 12 + list_position([stage = 5, depth = 1, mix = 3, mix IN (1, 4), mix IN (2, 5)], true), NULL),
         CASE WHEN stage = 4 THEN if(regexp_full_match(lower(status), 'active *'), 18, 19)
              WHEN NOT live AND d = 0 AND l = 0 THEN 19 END,
@@ -41,18 +45,20 @@ ranked AS (
     FROM classed
 )
 SELECT *,
-       ['Large Dual Relationship', 'Large Deposit Customer', 'Large Loan Customer', 'Large Relationship', 'High Relationship',
-        'Medium Relationship', 'Low Relationship', 'Mass Relationship', 'Very Low Relationship'][band] AS value_segment,
-       ['Deposit Only', 'Loan Only', 'Balanced Relationship', 'Liquidity Surplus Customer', 'Leverage-Oriented Customer',
-        'Dual Relationship', 'No Financial Relationship'][mix] AS relationship_segment,
+       ['Large Dual Relationship', 'Large Deposit Customer', 'Large Loan Customer', 'Large Relationship',
+        'High Relationship', 'Medium Relationship', 'Low Relationship', 'Mass Relationship',
+        'Very Low Relationship'][band] AS value_segment,
+       ['Deposit Only', 'Loan Only', 'Balanced Relationship', 'Liquidity Surplus Customer',
+        'Leverage-Oriented Customer', 'Dual Relationship', 'No Financial Relationship'][mix] AS relationship_segment,
        ['Multi-Product Relationship', 'Single Product Group Customer', 'Shallow Product Group Customer',
         'No Product Customer', 'Standard Relationship'][depth] AS product_segment,
-       ['Closed Account', 'New to Bank', 'Forming Relationship', 'Dormant Relationship', 'Growing', 'Stable / Maintaining',
-        'Shrinking', 'Sharply Declining', 'Undetermined'][stage] AS life_cycle_segment,
+       ['Closed Account', 'New to Bank', 'Forming Relationship', 'Dormant Relationship', 'Growing',
+        'Stable / Maintaining', 'Shrinking', 'Sharply Declining', 'Undetermined'][stage] AS life_cycle_segment,
        if(high, 'High Risk Identified', if(low, 'Low Risk Identified', 'No Risk Score')) AS risk_flag,
        if(rich, 'High Value Identified', 'Low Value Identified') AS value_flag,
        ['High Value - High Risk', 'Low Value - High Risk', 'High Value - Low Risk', 'Unscored Risk',
-        'Low Value - Low Risk'][list_position([high AND rich, high, low AND rich, NOT low, true], true)] AS risk_segment,
+        'Low Value - Low Risk'][list_position([high AND rich, high, low AND rich, NOT low, true], true)]
+           AS risk_segment,
        ['Risk - Needs Bad Debt Provision', 'Risk - Needs Re-appraisal', 'Risk with Collateral - Needs Control',
         'Potential Risk - Deposit Customer', 'Potential Risk - No Product Relationship',
         'High Value Customer - Needs Retention', 'High Value Customer - Needs Relationship Expansion',

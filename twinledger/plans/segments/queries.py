@@ -12,7 +12,7 @@ from twinledger.operators.segmentation import compare_scenarios, in_action_order
 from twinledger.plans.run import SegmentationRun
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.schemas import LOAN
-from twinledger.sources.scratch import held, release_with
+from twinledger.sources.scratch import from_cache, held
 
 # Threshold changes by scenario name. The others are compared with the first.
 SCENARIOS = {
@@ -26,13 +26,10 @@ SCENARIOS = {
 def customer_segments(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The main job: every customer's balances, ratios, classifications and action segment, most urgent first.
 
-    `settings` carries the thresholds and, optionally, the as-of date. The classified rows are
-    cached, since sorting reads them twice, and released when the caller lets go of the result.
+    `settings` carries the thresholds and, optionally, the as-of date. The classified rows are stored
+    in Spark's cache, since sorting reads them twice, and released when the caller lets go of the result.
     """
-    classified = SegmentationRun(spark, location, settings).published().persist()
-    ordered = in_action_order(classified)
-    release_with(ordered, classified)
-    return ordered
+    return from_cache(SegmentationRun(spark, location, settings).published(), in_action_order)
 
 
 @contextmanager

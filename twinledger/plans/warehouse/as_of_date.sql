@@ -1,3 +1,5 @@
-SELECT (SELECT max(snapshot_date) FROM deposit_balances) AS latest_deposit_date,
-       (SELECT max(snapshot_date) FROM loan_balances) AS latest_loan_date,
-       least((SELECT max(snapshot_date) FROM deposit_balances), (SELECT max(snapshot_date) FROM loan_balances)) AS as_of_date
+SELECT *, least(latest_deposit_date, latest_loan_date) AS as_of_date
+FROM (
+    SELECT (SELECT max(snapshot_date) FROM deposit_balances) AS latest_deposit_date,
+           (SELECT max(snapshot_date) FROM loan_balances) AS latest_loan_date
+)

@@ -26,7 +26,8 @@ failures AS (
            count(*) FILTER (NOT registered) AS no_account,
            count(account_no) - count(balance + avg_balance_quarter + avg_balance_year) AS null_amount,
            count(*) FILTER (balance < 0) AS negative_balance,
-           if(book = 'loan', count(account_no) - count(*) FILTER (debt_group BETWEEN 1 AND 5), NULL) AS invalid_debt_group
+           if(book = 'loan', count(account_no) - count(*) FILTER (debt_group BETWEEN 1 AND 5), NULL)
+               AS invalid_debt_group
     FROM books LEFT JOIN balance_rows USING (book) GROUP BY book
 )
 SELECT table_name, check_name, checked_rows, failed_rows

@@ -1,17 +1,21 @@
 """Intermediate results, kept where losing an executor cannot lose them."""
 
+import secrets
 import tempfile
 import threading
 import weakref
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinledger.sources.files import StoragePath
 
+_CACHE_ID = "cache_id"
+
 
 def shared_folder(spark: SparkSession) -> StoragePath:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -65,17 +69,20 @@ def staged(rows: DataFrame) -> DataFrame:
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in Spark's cache for the length of a block."""
+    cached = _cache_privately(rows)
     try:
-        yield rows.persist()
+        yield cached.drop(_CACHE_ID)
     finally:
-        rows.unpersist()
+        cached.unpersist()
 
 
-def release_with(result: DataFrame, cached: DataFrame) -> None:
-    """Drop `cached` from Spark's cache once the caller lets go of `result`.
+def from_cache(rows: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Derive a lazy result from cached rows, which are released once the caller lets go of that result.
 
-    Frames derived from the result stay valid, because a cache keeps its lineage.
+    Frames built on the result stay valid afterwards, because a cache keeps its lineage.
     """
+    cached = _cache_privately(rows)
+    result = derive(cached.drop(_CACHE_ID))
 
     def release() -> None:
         if cached.sparkSession.sparkContext._jsc is not None:
@@ -83,3 +90,9 @@ def release_with(result: DataFrame, cached: DataFrame) -> None:
 
     # The collector may interrupt a call to the JVM, so the release needs a connection of its own.
     weakref.finalize(result, lambda: threading.Thread(target=release).start()).atexit = False
+    return result
+
+
+def _cache_privately(rows: DataFrame) -> DataFrame:
+    """Spark serves a cache to any equal plan, even one over newer files. A unique column rules that out."""
+    return rows.withColumn(_CACHE_ID, F.lit(secrets.randbits(63))).persist()

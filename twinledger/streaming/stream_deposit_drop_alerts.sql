@@ -1,4 +1,6 @@
-WITH daily AS (SELECT account_no, snapshot_date, sum(coalesce(balance, 0)) AS balance FROM deposit_balances GROUP BY 1, 2)
+WITH daily AS (
+    SELECT account_no, snapshot_date, sum(coalesce(balance, 0)) AS balance FROM deposit_balances GROUP BY 1, 2
+)
 SELECT later.account_no, later.snapshot_date, was.snapshot_date AS previous_date, was.balance AS previous_balance,
        later.balance, (later.balance - was.balance) / was.balance AS balance_change
 FROM daily later ASOF JOIN daily was ON was.account_no = later.account_no AND was.snapshot_date < later.snapshot_date
