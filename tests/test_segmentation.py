@@ -6,6 +6,8 @@ import time
 from datetime import date
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 
 from tests.banks import TINY_DATE, awkward, tiny
 from tests.support import account, assert_matches_spec, assert_same_rows, balance, customer, deliver, rows, write_bank
@@ -14,7 +16,7 @@ from twinledger.functions.features import BREADTH
 from twinledger.operators.breadth import MAX_CODES, product_bits
 from twinledger.plans.history.queries import segment_migration
 from twinledger.plans.run import Run
-from twinledger.plans.segments.queries import customer_segments, product_segment, segmented
+from twinledger.plans.segments.queries import customer_segments, product_segment, segmented, threshold_scenarios
 
 FIGURES = (
     "customer_id",
@@ -118,6 +120,25 @@ def test_many_dates_at_once_equal_each_date_alone(spark, tmp_path):
     assert_same_rows(run.published(dates).collect(), [row for day in dates for row in run.published([day]).collect()])
 
 
+@settings(max_examples=4, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
+@given(seed=st.integers())
+def test_neither_row_order_nor_older_snapshots_matter(spark, tmp_path_factory, seed):
+    tables = awkward(seed)
+    recent_and_reversed = {
+        name: [row for row in reversed(table) if row.get("snapshot_date", TINY_DATE) >= TINY_DATE]
+        for name, table in tables.items()
+    }
+    result = customer_segments(spark, write_bank(tmp_path_factory.mktemp("recent"), **recent_and_reversed))
+    assert_matches_spec(result, "customer_segments", write_bank(tmp_path_factory.mktemp("whole"), **tables))
+
+
+def test_scenarios_may_vary_the_rules_but_not_the_features(spark, tiny_bank):
+    lenient = threshold_scenarios(spark, tiny_bank, scenarios={"now": {}, "lenient": {"lowest_safe_score": 450}})
+    assert rows(lenient.where("moved_in > 0")) == [("lenient", 12, 1, 1, 100)]
+    with pytest.raises(ValueError, match="closure window"):
+        threshold_scenarios(spark, tiny_bank, scenarios={"now": {}, "longer": {"recent_closure_days": 180}})
+
+
 def test_a_rerun_sees_new_rows_while_an_earlier_result_is_still_held(spark, tmp_path):
     bank = write_bank(tmp_path, **tiny())
     earlier = customer_segments(spark, bank)

@@ -65,9 +65,10 @@ def rule_overlap(segments: DataFrame, limits: Thresholds) -> DataFrame:
 def compare_scenarios(base: DataFrame, scenarios: Mapping[str, Thresholds]) -> DataFrame:
     """Segment sizes under each set of thresholds, and who moved in compared with the first.
 
-    All scenarios classify the same feature rows in one pass, so they can differ in any threshold
-    but those that the features depend on: the closure window and the unsecured products.
+    All scenarios classify the same feature rows, in one pass.
     """
+    if len({(limits.recent_closure_days, limits.unsecured_products) for limits in scenarios.values()}) > 1:
+        raise ValueError("scenarios share their features, so also their closure window and unsecured products")
     outcomes = {name: f"priority_{number}" for number, name in enumerate(scenarios)}
     for name, limits in scenarios.items():
         base = classify(base, limits).withColumnRenamed(PRIORITY, outcomes[name])
