@@ -70,6 +70,12 @@ def test_the_matrix_is_asymmetric_and_has_its_empty_cells(report):
     assert [overlap for *_, overlap in rows(matrix)] == [1, 0.5, 0, 1, 1, 0, 0, 0, 1]
 
 
+def test_an_impossibly_wide_matrix_is_refused_rather_than_cut(report, monkeypatch):
+    monkeypatch.setattr("twinledger.operators.baskets.MAX_MATRIX_SIDE", 2)
+    with pytest.raises(ValueError, match="product codes"):
+        report("cross_sell_matrix", **holdings((1, 2, 3)))
+
+
 def test_offers_take_the_best_overlap_and_break_ties_by_code(report):
     tables = holdings((1, 2), (1, 9), (1, 8), (1, 7), (2, 9), (6,))
     offers = report("cross_sell_white_space", CarePolicy(offers_per_customer=2), **tables)

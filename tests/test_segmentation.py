@@ -13,7 +13,7 @@ from tests.banks import TINY_DATE, awkward, tiny
 from tests.support import account, assert_matches_spec, assert_same_rows, balance, customer, deliver, rows, write_bank
 from twinledger import Settings, Thresholds
 from twinledger.functions.features import BREADTH
-from twinledger.operators.breadth import MAX_CODES, product_bits
+from twinledger.operators.breadth import MAX_ENTRIES, product_bits
 from twinledger.plans.history.queries import segment_migration
 from twinledger.plans.run import Run
 from twinledger.plans.segments.queries import customer_segments, product_segment, segmented, threshold_scenarios
@@ -71,6 +71,11 @@ def test_repeated_rows_add_to_sums_but_not_to_counts(segments_of):
     assert row.current_loan_balance == 400
 
 
+def test_a_product_filed_under_two_groups_adds_a_group_but_no_money(segments_of):
+    row = segments_of(products=[{"product_code": 1001, "product_group": "Payroll"}])[1]
+    assert (row.num_products, row.num_product_group, row.current_deposit_balance) == (3, 3, 600)
+
+
 def test_a_joint_account_counts_in_full_for_each_holder(segments_of):
     found = segments_of(deposit_accounts=[account("A", 3)])
     assert found[1].current_deposit_balance == found[3].current_deposit_balance == 600
@@ -178,14 +183,13 @@ def test_the_store_is_released_with_the_result(spark, tiny_bank):
     assert rows(derived) == [(1,), (2,), (3,)]
 
 
-@pytest.mark.parametrize("codes", [MAX_CODES, MAX_CODES + 1])
+@pytest.mark.parametrize(("codes", "as_bits"), [(MAX_ENTRIES // 2, True), (MAX_ENTRIES, False)])
 @pytest.mark.parametrize("query", [customer_segments, product_segment, segment_migration])
-def test_products_are_counted_exactly_however_many_codes_there_are(spark, tmp_path, codes, query):
+def test_products_are_counted_exactly_however_many_codes_there_are(spark, tmp_path, codes, as_bits, query):
     tables = awkward()
-    known = {row["product_code"] for name in ("products", "deposit_accounts", "loan_accounts") for row in tables[name]}
-    added = [-(2**63), *range(100, 100 + codes - len(known - {None}) - 1)]
+    added = [-(2**63), *range(100, 100 + codes)]
     tables["products"] += [{"product_code": code, "product_group": f"G{code % 150}"} for code in added[::2]]
     tables["deposit_accounts"] += [account(f"{code % 70:03}", code % 9, code) for code in added]
     bank = write_bank(tmp_path, **tables)
-    assert bool(product_bits(Run(spark, bank).books(), BREADTH)) == (codes <= MAX_CODES)
+    assert bool(product_bits(Run(spark, bank).books(), BREADTH)) == as_bits
     assert_matches_spec(query(spark, bank), query.__name__, bank)

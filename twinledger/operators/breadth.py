@@ -5,10 +5,11 @@ accounts' bits. That is a fixed-size aggregate which shares one pass with the su
 too many codes for that, a plain distinct count in a pass of its own gives the same result.
 """
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from twinledger.functions.dates import Dates
@@ -17,7 +18,8 @@ from twinledger.operators.joins import lookup
 from twinledger.sources.schemas import ACCOUNT
 
 COUNTED_COLUMN = {"num_products": "product_code", "num_product_group": "product_group"}
-MAX_CODES = 500
+# A code takes one entry for being in use and one for its group.
+MAX_ENTRIES = 1_000
 BITS_PER_WORD = 63
 
 # Per feature, the columns to add to the register, each holding a word of its row's bit.
@@ -32,19 +34,24 @@ def product_bits(books: Books, names: Sequence[str]) -> ProductBits:
     codes = books.register.selectExpr("product_code", "string(NULL) AS product_group")
     if "num_product_group" in wanted:
         codes = codes.union(books.products.select(*codes.columns))
-    catalogue = codes.where("product_code IS NOT NULL").groupBy("product_code")
-    entries = catalogue.agg(F.expr("max(product_group) AS product_group")).take(MAX_CODES + 1)
-    if len(entries) > MAX_CODES:
+    catalogue = codes.where("product_code IS NOT NULL").distinct().take(MAX_ENTRIES + 1)
+    if len(catalogue) > MAX_ENTRIES:
         return {}
-    return {name: _words(name, {row.product_code: row[COUNTED_COLUMN[name]] for row in entries}) for name in wanted}
+    return {name: _words(name, catalogue) for name in wanted}
 
 
-def _words(name: str, value_by_code: Mapping[int, Hashable]) -> dict[str, Column]:
+def _words(name: str, catalogue: Sequence[Row]) -> dict[str, Column]:
+    """Give each counted value a bit, and look up an account's bits by its product code."""
+    column = COUNTED_COLUMN[name]
+    entries = sorted({(row.product_code, row[column]) for row in catalogue if row[column] is not None})
     words = {f"{name}_0": F.expr("0L")}
-    for number, values in enumerate(batched(sorted(set(value_by_code.values()) - {None}), BITS_PER_WORD)):
-        bit_of = {value: 1 << place for place, value in enumerate(values)}
-        entries = (f"{code}L, {bit_of[value]}L" for code, value in sorted(value_by_code.items()) if value in bit_of)
-        words[f"{name}_{number}"] = F.expr(f"coalesce(map({', '.join(entries)})[product_code], 0L)")
+    for number, values in enumerate(batched(sorted({value for _, value in entries}), BITS_PER_WORD)):
+        bits = defaultdict(int)
+        for code, value in entries:
+            if value in values:
+                bits[code] |= 1 << values.index(value)
+        by_code = ", ".join(f"{code}L, {word}L" for code, word in bits.items())
+        words[f"{name}_{number}"] = F.expr(f"coalesce(map({by_code})[product_code], 0L)")
     return words
 
 
@@ -59,8 +66,7 @@ def bit_counts(bits: ProductBits) -> dict[str, Column]:
 def distinct_counts(books: Books, dates: Dates, names: Sequence[str]) -> DataFrame:
     """The named breadth features of every `customer_id` that holds a product on an `as_of_date`."""
     held = lookup(books.register.where("product_code IS NOT NULL"), account_balances(books.ledger, dates), ACCOUNT)
-    holdings = held.selectExpr("customer_id", "snapshot_date AS as_of_date", "product_code").distinct()
-    counts = {"num_products": "count(*)", "num_product_group": "count(DISTINCT product_group)"}
     if "num_product_group" in names:
-        holdings = holdings.join(books.products, "product_code", "left")
-    return holdings.groupBy("customer_id", "as_of_date").agg(*(F.expr(f"{counts[name]} AS {name}") for name in names))
+        held = held.join(books.products, "product_code", "left")
+    counts = (F.count_distinct(COUNTED_COLUMN[name]).alias(name) for name in names)
+    return held.groupBy("customer_id", F.col("snapshot_date").alias("as_of_date")).agg(*counts)

@@ -74,7 +74,7 @@ def account_register(spark: SparkSession, location: str, settings: Settings = DE
     """Both books' account rows under one key, whose prefix keeps equal account numbers apart."""
     register = SegmentationRun(spark, location, settings).bank.register()
     prefix = F.when(F.col("book") == DEPOSIT, "DEP|").otherwise("LOAN|")
-    return register.select("customer_id", F.concat(prefix, "account_no").alias("account_key"), "close_date")
+    return register.select("customer_id", F.concat_ws("", prefix, "account_no").alias("account_key"), "close_date")
 
 
 def account_activity(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
