@@ -69,6 +69,7 @@ def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
 def _finish(links: DataFrame) -> DataFrame:
     """Label a counted, small remnant of links by union-find. Labels are minima, so a retry repeats them."""
 
+    # Nested, so that it travels with the task and executors need no copy of this package.
     def union_find(batches):
         parent = {}
 

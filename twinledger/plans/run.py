@@ -19,6 +19,8 @@ from twinledger.sources.schemas import BALANCE_TABLES, BOOKS
 
 logger = logging.getLogger(__name__)
 
+MASTERS = ("customers", "products")
+
 
 class Run:
     """One pass over the bank. Dates are worked out once and enter every later plan as literals.
@@ -67,21 +69,21 @@ class Run:
 
     def reported(self, books: Sequence[str] = BOOKS) -> DataFrame:
         """The register rows of the accounts reported on the as-of date, whatever their amounts."""
-        return of_accounts(self.books((), books).register, self.snapshot(books))
+        return of_accounts(self.books(books, masters=()).register, self.snapshot(books))
 
-    def books(self, names: Sequence[str] = RULE_INPUTS, books: Sequence[str] = BOOKS, *also: str) -> Books:
-        """What the named features are computed from. It is opened side by side with the tables in `also`."""
-        products = ["products"] if "num_product_group" in names else []
-        self.bank.tables(*also, *products, *(f"{book}_accounts" for book in books), *BALANCE_TABLES)
-        return Books(self.bank.register(books), self.bank.ledger(books), *self.bank.tables(*products))
+    def books(self, books: Sequence[str] = BOOKS, masters: Sequence[str] = MASTERS) -> Books:
+        """The given books, opened side by side with the master tables that a step needs."""
+        self.bank.tables(*masters, *(f"{book}_accounts" for book in books), *BALANCE_TABLES)
+        products = self.bank["products"] if "products" in masters else None
+        return Books(self.bank.register(books), self.bank.ledger(books), products)
 
     def features(self, names: Sequence[str], books: Sequence[str] = BOOKS) -> DataFrame:
         """The named features of everyone in the registers, whether or not the master knows them."""
-        return holder_features(self.books(names, books), self.as_of, self.settings.thresholds, names)
+        return holder_features(self.books(books, masters=()), self.as_of, self.settings.thresholds, names)
 
     def base(self, names: Sequence[str], books: Sequence[str] = BOOKS, dates: Dates | None = None) -> DataFrame:
         """The customer master with the named features."""
-        inputs = self.books(names, books, "customers")
+        inputs = self.books(books, MASTERS if "num_product_group" in names else ["customers"])
         return customer_features(self.bank["customers"], inputs, self._or_as_of(dates), self.settings.thresholds, names)
 
     def valued(self, *names: str) -> DataFrame:
@@ -90,12 +92,12 @@ class Run:
 
     def segments(self, *names: str, dates: Dates | None = None) -> DataFrame:
         """The classified customer master, with the features that the rules read and any further ones."""
-        inputs = self.books(RULE_INPUTS, BOOKS, "customers")
+        inputs = self.books()
         return segment_customers(self.bank["customers"], inputs, self._or_as_of(dates), self.settings.thresholds, names)
 
     def published(self, dates: Dates | None = None) -> DataFrame:
         """The segments with exactly the published columns."""
-        inputs = self.books(RULE_INPUTS, BOOKS, "customers")
+        inputs = self.books()
         return published_rows(self.bank["customers"], inputs, self._or_as_of(dates), self.settings.thresholds)
 
     def _or_as_of(self, dates: Dates | None) -> Dates:

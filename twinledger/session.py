@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,6 +27,9 @@ SESSION_CONFIG = {
 }
 MAX_CONCURRENT_JOBS = 8
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """Get a session set up for this library. Leave `master` out under spark-submit."""
@@ -33,7 +37,7 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run a Spark action for every item at once, under the caller's job group and pool."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
