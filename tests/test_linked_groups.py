@@ -4,11 +4,10 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
-import pytest
-
 from tests.support import account, balance, customer, rows, write_bank
-from twinledger.operators.linked import REMNANT_LINKS, components
+from twinledger.operators.graph import components
 from twinledger.plans.risk.queries import linked_customer_groups
+from twinledger.sources.scratch import Scratch
 
 
 def reachable_sets(links: list[tuple[int, int]]) -> set[frozenset]:
@@ -26,14 +25,15 @@ def reachable_sets(links: list[tuple[int, int]]) -> set[frozenset]:
     return found
 
 
-@pytest.mark.parametrize("remnant_links", [0, REMNANT_LINKS])
-def test_components_of_chains_hubs_and_random_links(spark, remnant_links):
+def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     draw = random.Random(3)
-    links = [*pairwise(range(150)), *((1000, leaf) for leaf in range(1001, 1200)), (-(2**63), 2**63 - 1)]
+    links = [*pairwise(range(10_000, 30_000)), *((1000, leaf) for leaf in range(1001, 1200)), (-(2**63), 2**63 - 1)]
     links += [tuple(draw.sample(range(2000, 2300), 2)) for _ in range(160)]
     groups = defaultdict(set)
-    for node, label in components(spark.createDataFrame(links, "a bigint, b bigint"), remnant_links).collect():
-        groups[label].add(node)
+    with Scratch(spark) as scratch:
+        for node, label in components(spark.createDataFrame(links, "a bigint, b bigint"), scratch).collect():
+            groups[label].add(node)
+    assert all(label in group for label, group in groups.items())
     assert set(map(frozenset, groups.values())) == reachable_sets(links)
 
 

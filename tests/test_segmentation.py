@@ -11,12 +11,12 @@ from hypothesis import strategies as st
 
 from tests.banks import TINY_DATE, awkward, tiny
 from tests.support import account, assert_matches_spec, assert_same_rows, balance, customer, deliver, rows, write_bank
-from twinledger import Settings, Thresholds
+from twinledger import Settings, Thresholds, delivery
 from twinledger.functions.features import BREADTH
 from twinledger.operators.breadth import MAX_ENTRIES, product_bits
 from twinledger.plans.history.queries import segment_migration
 from twinledger.plans.run import Run
-from twinledger.plans.segments.queries import customer_segments, product_segment, segmented, threshold_scenarios
+from twinledger.plans.segments.queries import customer_segments, product_segment, threshold_scenarios
 
 FIGURES = (
     "customer_id",
@@ -157,16 +157,17 @@ def cached_tables(spark) -> int:
     return spark.sparkContext._jsc.getPersistentRDDs().size()
 
 
-def test_the_store_is_released_at_the_end_of_a_block(spark, tiny_bank):
+def test_the_store_is_released_on_delivery(spark, tiny_bank):
     spark.catalog.clearCache()
     before = cached_tables(spark)
-    with segmented(spark, tiny_bank) as result:
+    with delivery():
+        result = customer_segments(spark, tiny_bank)
         assert len(result.collect()) == 3
         assert cached_tables(spark) == before + 1
     assert cached_tables(spark) == before
 
 
-def test_the_store_is_released_with_the_result(spark, tiny_bank):
+def test_outside_a_delivery_the_store_is_released_with_the_result(spark, tiny_bank):
     spark.catalog.clearCache()
     before = cached_tables(spark)
     result = customer_segments(spark, tiny_bank)

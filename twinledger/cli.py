@@ -12,6 +12,7 @@ from twinledger.session import build_session
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.bank import SchemaError
 from twinledger.sources.published import publish
+from twinledger.sources.scratch import delivery
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -41,11 +42,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = Settings.from_toml(args.settings) if args.settings else DEFAULTS
     settings = replace(settings, as_of=args.as_of or settings.as_of)
     options = {name: getattr(args, name) for name in ("output", "terms") if name in args}
-    try:
-        result = jobs()[args.job](build_session(), args.location, settings, **options)
-    except SchemaError as error:
-        raise SystemExit(f"twinledger: {error}") from error
-    if args.save:
-        publish(result, args.save, args.job)
-    else:
-        result.show(truncate=48)
+    with delivery():
+        try:
+            result = jobs()[args.job](build_session(), args.location, settings, **options)
+        except SchemaError as error:
+            raise SystemExit(f"twinledger: {error}") from error
+        if args.save:
+            publish(result, args.save, args.job)
+        else:
+            result.show(truncate=48)

@@ -1,23 +1,13 @@
-"""Groups of customers tied together by joint accounts.
+"""Groups of customers tied together by joint accounts."""
 
-Components are found by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020). Each pass merges every node into its lowest-hashing neighbour, which
-removes a constant part of the nodes on average, whatever the shape of the graph.
-"""
-
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.functions.money import total
+from twinledger.operators.graph import components
 from twinledger.operators.joins import lookup
 from twinledger.sources.schemas import ACCOUNT, LOAN
-from twinledger.sources.scratch import Scratch, staged
-
-# Once contraction has left this few links, some 8 MB, one task finishes them sooner than more passes.
-REMNANT_LINKS = 500_000
+from twinledger.sources.scratch import until_delivery
 
 
 def joint_links(holders: DataFrame) -> DataFrame:
@@ -30,70 +20,11 @@ def joint_links(holders: DataFrame) -> DataFrame:
     return lookup(holders, joint, ACCOUNT).where("a < customer_id").selectExpr("a", "customer_id AS b").distinct()
 
 
-def components(links: DataFrame, remnant_links: int = REMNANT_LINKS) -> DataFrame:
-    """Every linked `node` with a `label` that it shares with exactly the nodes it can reach."""
-    with Scratch(links.sparkSession) as scratch:
-        links, merges = scratch.stage(links), []
-        for salt in count():
-            merges.append(scratch.stage(_lowest_neighbours(links, salt)))
-            links = scratch.stage(_contract(links, merges[-1]))
-            if (remaining := links.count()) <= remnant_links:
-                break
-        if remaining:
-            merges.append(_finish(links))
-
-        # Later passes are smaller, so they are composed first.
-        labels = merges.pop()
-        for earlier in reversed(merges):
-            followed = lookup(earlier, labels.toDF("label", "merged_into"), ["label"], "left")
-            labels = followed.selectExpr("node", "coalesce(merged_into, label) AS label")
-        return staged(labels)
-
-
-def _lowest_neighbours(links: DataFrame, salt: int) -> DataFrame:
-    lower_end = F.expr(f"if(xxhash64(a, {salt}) < xxhash64(b, {salt}), a, b)")
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("candidate"))
-    return ends.groupBy("node").agg(F.expr(f"min_by(candidate, xxhash64(candidate, {salt})) AS label"))
-
-
-def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
-    return (
-        links.join(labels.toDF("a", "new_a"), "a")
-        .join(labels.toDF("b", "new_b"), "b")
-        .where("new_a <> new_b")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        .distinct()
-    )
-
-
-def _finish(links: DataFrame) -> DataFrame:
-    """Label a counted, small remnant of links by union-find. Labels are minima, so a retry repeats them."""
-
-    # Nested, so that it travels with the task and executors need no copy of this package.
-    def union_find(batches):
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                lower, higher = sorted((root(a), root(b)))
-                parent[higher] = lower
-        if parent:
-            yield pa.record_batch({"node": list(parent), "label": [root(node) for node in parent]})
-
-    return links.coalesce(1).mapInArrow(union_find, "node bigint, label bigint")
-
-
 def linked_groups(customers: DataFrame, register: DataFrame, loan_balances: DataFrame) -> DataFrame:
     """Every customer with their group's lowest id, size, loan exposure and worst debt group."""
     ids = customers.select("customer_id")
     holders = register.select("customer_id", *ACCOUNT).join(ids, "customer_id", "left_semi")
-    labels = components(joint_links(holders)).withColumnRenamed("node", "customer_id")
+    labels = components(joint_links(holders), until_delivery(ids.sparkSession)).toDF("customer_id", "label")
     members = ids.join(labels, "customer_id", "left").withColumn("label", F.coalesce("label", "customer_id"))
 
     sizes = labels.groupBy("label").agg(F.expr("min(customer_id) AS lowest_id"), F.expr("count(*) AS size"))

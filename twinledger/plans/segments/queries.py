@@ -1,7 +1,6 @@
 """The segmentation of every customer, whole or one classification at a time."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from twinledger.operators.segmentation import compare_scenarios, in_action_order
 from twinledger.plans.run import SegmentationRun
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.schemas import LOAN
-from twinledger.sources.scratch import from_cache, held
+from twinledger.sources.scratch import from_cache
 
 # Threshold changes by scenario name. The others are compared with the first.
 SCENARIOS = {
@@ -27,18 +26,11 @@ def customer_segments(spark: SparkSession, location: str, settings: Settings = D
     """The main job: every customer's balances, ratios, classifications and action segment, most urgent first.
 
     `settings` carries the thresholds and, optionally, the as-of date. The classified rows are stored
-    in Spark's cache, since sorting reads them twice, and released when the caller lets go of the result.
+    in Spark's cache, since sorting reads them twice, and released at the end of the `delivery` block.
     """
     return from_cache(SegmentationRun(spark, location, settings).published(), in_action_order)
 
 
-@contextmanager
-def segmented(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> Iterator[DataFrame]:
-    """`customer_segments` for a `with` block, at whose end the cached rows are released."""
-    with held(SegmentationRun(spark, location, settings).published()) as classified:
-        yield in_action_order(classified)
-
-
 def value_segment(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Band every customer by the size of their deposits and loans."""
     return _classified(SegmentationRun(spark, location, settings).valued(), "value_segment", settings, VALUE)

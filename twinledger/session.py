@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,7 +39,7 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
 
 
 def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Run a Spark action for every item at once, under the caller's job group and pool."""
+    """Run a Spark action for every item at once, under the caller's job group, pool and delivery."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        jobs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in jobs]

@@ -65,3 +65,8 @@ class OwnFolder(StoragePath):
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Make the folder now and have it removed when the application ends."""
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)

@@ -1,40 +1,43 @@
-"""Intermediate results, kept where losing an executor cannot lose them."""
+"""Intermediate results, kept where losing an executor cannot lose them, and released after delivery."""
 
 import secrets
-import tempfile
 import threading
 import weakref
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from functools import cache
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.sources.files import StoragePath
 
 _CACHE_ID = "cache_id"
+_RELEASES: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
 
 
 def shared_folder(spark: SparkSession) -> StoragePath:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
-    context = spark.sparkContext
-    location = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not location and context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return StoragePath(spark, location or _local_folder().name)
+    """The folder named by `spark.checkpoint.dir`, else one in the session's warehouse."""
+    location = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return StoragePath(spark, location or f"{spark.conf.get('spark.sql.warehouse.dir')}/twinledger")
 
 
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    """Stands in for the shared folder until the process ends."""
-    return tempfile.TemporaryDirectory(prefix="twinledger-")
+def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
+    """Where a job writes: `output` if given, else a new folder that lasts as long as a staged result."""
+    return str(output) if output else f"{until_delivery(spark).location}/{job}"
 
 
-def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
-    """Where a job writes: `output` if given, else a new folder in the shared one."""
-    return str(output) if output else shared_folder(spark).new_folder(job).location
+@contextmanager
+def delivery() -> Iterator[None]:
+    """A block in which to run jobs and write or collect their results.
+
+    A lazy result reads what its job staged or cached. All of that is released at the end of the
+    block. Without a block, staged copies stay until the application ends.
+    """
+    with ExitStack() as releases:
+        releases.callback(_RELEASES.reset, _RELEASES.set(releases))
+        yield
 
 
 class Scratch:
@@ -48,12 +51,22 @@ class Scratch:
         self._spark = spark
         self._folder = shared_folder(spark).new_folder("scratch")
         self._numbers = count()
+        self.location = self._folder.location
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        path = f"{self._folder.location}/{next(self._numbers)}"
+        path = f"{self.location}/{next(self._numbers)}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def stage_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+        """Stage rows and take a count or a sum of them from the same write."""
+        observation = Observation()
+        copy = self.stage(rows.observe(observation, measure.alias("measure")))
+        return copy, observation.get["measure"] or 0
+
+    def remove_at_exit(self) -> None:
+        self._folder.remove_at_exit()
+
     def __enter__(self) -> "Scratch":
         return self
 
@@ -61,9 +74,18 @@ class Scratch:
         self._folder.remove()
 
 
+def until_delivery(spark: SparkSession, kind: type[Scratch] = Scratch) -> Scratch:
+    """Scratch space that lasts to the end of the current `delivery`, or else of the application."""
+    scratch = kind(spark)
+    if (releases := _RELEASES.get()) is None:
+        scratch.remove_at_exit()
+        return scratch
+    return releases.enter_context(scratch)
+
+
 def staged(rows: DataFrame) -> DataFrame:
-    """Stage rows that a lazily returned result still needs. Like a checkpoint, the copy stays."""
-    return Scratch(rows.sparkSession).stage(rows)
+    """Stage rows that a lazily returned result still needs."""
+    return until_delivery(rows.sparkSession).stage(rows)
 
 
 @contextmanager
@@ -77,10 +99,12 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def from_cache(rows: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Derive a lazy result from cached rows, which are released once the caller lets go of that result.
+    """Derive a lazy result from rows cached until `delivery`, or else until the caller lets go of the result.
 
     Frames built on the result stay valid afterwards, because a cache keeps its lineage.
     """
+    if (releases := _RELEASES.get()) is not None:
+        return derive(releases.enter_context(held(rows)))
     cached = _cache_privately(rows)
     result = derive(cached.drop(_CACHE_ID))
 
