@@ -1,6 +1,5 @@
 """Language identification by compression: a text shrinks most beside a sample of its own language."""
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -14,7 +13,11 @@ from twinledger.llm.frames import whole_text
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
 
-_LEVEL = 3
+# Short matches, searched for with some care, are what tells one language from another.
+_SEARCH = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 4, "search_log": 3}
+_TABLE_SIZES = {"window_log": 18, "hash_log": 17, "chain_log": 17}
+# A piece that shrinks too little would be stored as it is, at one size for all languages. With this tail, none is.
+_TAIL = bytes(64)
 # A long text would soon be its own best dictionary, so it is compressed in pieces of this size.
 _PIECE_BYTES = 2048
 _EXCERPT_CHARS = 512
@@ -25,34 +28,34 @@ _VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
 def train_dictionaries(docs: DataFrame, excerpts: int = 256) -> dict[str, bytes]:
-    """A raw-content zstandard dictionary for every value of `lang`.
+    """A raw-content zstandard dictionary for every value of `lang`, the most common first.
 
     A dictionary is a bounded sample: the middle 512 characters of up to `excerpts` documents, picked
     by a hash of the text. Beyond 50,000 excerpts in all, every language gets fewer. Rows without a
     language or without a letter teach nothing, and equal excerpts count once.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
-    languages = labelled.select("lang").distinct().count()
-    if languages > _EXCERPTS_IN_ALL:
-        raise ValueError(f"lang has {languages} values, too many to be languages")
+    languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(_EXCERPTS_IN_ALL + 1)
+    if len(languages) > _EXCERPTS_IN_ALL:
+        raise ValueError(f"lang has over {_EXCERPTS_IN_ALL} values, too many to be languages")
     middle = F.greatest((F.length("text") - _EXCERPT_CHARS) / 2, F.lit(0)).cast("int") + 1
     candidates = labelled.where(F.col("text").rlike(r"\p{L}")).select(
         "lang", F.xxhash64("text").alias("draw"), F.substring("text", middle, F.lit(_EXCERPT_CHARS)).alias("excerpt")
     )
     ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    sample = ranked.where(F.col("rank") <= min(excerpts, _EXCERPTS_IN_ALL // max(languages, 1)))
+    sample = ranked.where(F.col("rank") <= min(excerpts, _EXCERPTS_IN_ALL // max(len(languages), 1)))
 
-    found = defaultdict(dict)
+    found = {row.lang: {} for row in languages}
     for row in sorted(sample.collect()):
         found[row.lang][_letters(row.excerpt)] = None
-    return {language: b" ".join(distinct) for language, distinct in found.items()}
+    return {language: b" ".join(distinct) for language, distinct in found.items() if distinct}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """For every row: `doc_id`, `lang_pred`, `score` and whether the document is `kept`.
 
-    The whole text is compressed with each dictionary. The smallest wins, and of equals the first
-    by name. The score is the share by which it beats the runner-up, or plain compression if it has
+    The whole text is compressed with each dictionary. The smallest wins, and of equals the one
+    given first. The score is the share by which it beats the runner-up, or plain compression if it has
     none. A document with a score under `min_margin` still gets its best guess but is not kept.
 
     A null or empty text, one without a letter, and any text when there are no dictionaries is `und`,
@@ -77,15 +80,17 @@ def _with_verdicts(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margi
         for batch in slices(batches, 2**20, "text"):
             yield pa.array([_verdict(text, compressors, plain) for text in batch["text"].to_pylist()], _VERDICT)
 
-    verdict = F.arrow_udf(judge, "lang_pred string, score double")(whole_text())
+    # The mark only keeps the optimizer from running the function once for a filter and again for the result.
+    verdict = F.arrow_udf(judge, "lang_pred string, score double").asNondeterministic()(whole_text())
     judged = docs.select(F.struct("*").alias("row"), verdict.alias("verdict"))
     return judged.withColumn("kept", (F.col("verdict.score") > 0) & (F.col("verdict.score") >= min_margin))
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content.ljust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=_LEVEL)
-    return zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary, write_content_size=False)
+    parameters = zstandard.ZstdCompressionParameters(write_content_size=False, **_SEARCH, **_TABLE_SIZES)
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 def _letters(text: str) -> bytes:
@@ -98,12 +103,12 @@ def _verdict(
 ) -> tuple[str, float]:
     if not compressors or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
-    letters = _letters(text)
-    pieces = [letters[start : start + _PIECE_BYTES] for start in range(0, len(letters), _PIECE_BYTES)]
+    letters = b" " + _letters(text) + b" "
+    pieces = [letters[start : start + _PIECE_BYTES] + _TAIL for start in range(0, len(letters), _PIECE_BYTES)]
 
     def size(compressor: zstandard.ZstdCompressor) -> int:
         return sum(len(compressor.compress(piece)) for piece in pieces)
 
-    (best, language), *others = sorted((size(compressor), name) for name, compressor in compressors.items())
-    rival = others[0][0] if others else size(plain)
-    return language, max(0.0, 1 - best / rival)
+    sizes = {language: size(compressor) for language, compressor in compressors.items()}
+    best, *others = sorted(sizes, key=sizes.get)
+    return best, max(0.0, 1 - sizes[best] / (sizes[others[0]] if others else size(plain)))
