@@ -11,6 +11,7 @@ from twinledger.sources.scratch import Scratch, until_delivery
 
 # What tells documents apart inside an operator, where ids may be null or repeated: see `keyed`.
 KEY = ("doc", "tag")
+NULL_ID = 2**63 - 1
 # Tables of at most this many short rows, counted beforehand, are broadcast. Larger ones are shuffled.
 BROADCAST_ROWS = 500_000
 
@@ -48,7 +49,7 @@ def keyed(docs: DataFrame, *more: Column) -> DataFrame:
     The key is the id, with null last, and a hash of the text. Only rows alike in both share it.
     """
     doc_id = F.col("doc_id").cast("bigint")
-    doc, tag = F.coalesce(doc_id, F.lit(2**63 - 1)), F.xxhash64(whole_text())
+    doc, tag = F.coalesce(doc_id, F.lit(NULL_ID)), F.xxhash64(whole_text())
     return docs.select(doc.alias("doc"), tag.alias("tag"), doc_id.alias("doc_id"), whole_text().alias("text"), *more)
 
 

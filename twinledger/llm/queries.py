@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.llm import secret_scan
+from twinledger.llm import kneser_ney, secret_scan
 from twinledger.llm.decontamination import find_contamination
 from twinledger.llm.language import identify_languages, train_dictionaries
+from twinledger.llm.near_duplicates import Similarity, near_duplicate_groups
 from twinledger.llm.packing import pack
+from twinledger.llm.passages import duplicate_passages
+from twinledger.llm.quality import judge_quality, trusted_documents
+from twinledger.llm.repeated_bytes import remove_repeated_bytes
 from twinledger.llm.tokens import token_pieces
 from twinledger.llm.top_products import quantised, top_products
 from twinledger.llm.urls import ALLOW, BLOCK, filter_urls
@@ -18,6 +22,12 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def document_quality(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's perplexity under a model of the trusted ones, and whether it passes in its language."""
+    docs = read_table(spark, location, "documents")
+    return judge_quality(docs, kneser_ney.train(trusted_documents(docs, read_table(spark, location, "labels"))))
+
+
 def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product after quantising."""
     vectors = quantised(read_table(spark, location, "embeddings"))
@@ -61,6 +71,27 @@ def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
     return find_contamination(read_table(spark, location, "documents"), read_table(spark, location, "benchmark"))
 
 
+def shared_passages(spark: SparkSession, location: str) -> DataFrame:
+    """The passages of 50 words or more that nearly or exactly recur in another document."""
+    return duplicate_passages(read_table(spark, location, "documents"))
+
+
+def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's group of near duplicates, by a similarity of 80 percent between four-word shingles."""
+    return near_duplicate_groups(read_table(spark, location, "documents"), Similarity(shingle_words=4))
+
+
+def repeated_byte_report(spark: SparkSession, location: str) -> DataFrame:
+    """How much of every document lies in repeated strings of 400 bytes, with a digest of what is left."""
+    return remove_repeated_bytes(read_table(spark, location, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def packing_plan(spark: SparkSession, location: str) -> DataFrame:
     """Where every piece of every document goes in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = token_pieces(read_table(spark, location, "documents"))
