@@ -107,6 +107,10 @@ def data_files(folder: str | Path) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
+def stored_rows(files: Iterable[str]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 class Stopped(RuntimeError):
     """A crash brought about by a test."""
 

@@ -7,7 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.banks import TINY_DATE, tiny
-from tests.support import assert_matches_spec, assert_same_rows, customer, data_files, rows, stopping_at, write_bank
+from tests.support import (
+    account,
+    assert_matches_spec,
+    assert_same_rows,
+    balance,
+    customer,
+    data_files,
+    deliver,
+    rows,
+    stopping_at,
+    stored_rows,
+    write_bank,
+)
 from twinledger import Settings
 from twinledger.operators.warehouse import DuplicateKeyError, current_versions
 from twinledger.plans.care.queries import care_report
@@ -105,13 +117,13 @@ def test_a_backfill_resumes_without_redoing_complete_dates(spark, awkward_bank,
     with stopping_at(StoragePath, "touch", 3):
         publishing.segment_backfill(spark, awkward_bank, output=tmp_path, dates_per_pass=4)
     complete, unfinished = (tmp_path / f"segments/as_of_date={day}" for day in ("2024-09-30", "2024-10-31"))
-    kept, abandoned = data_files(complete), data_files(unfinished)
-    assert kept and abandoned
+    kept = data_files(complete)
+    assert kept and not unfinished.exists()
 
     resumed = publishing.segment_backfill(spark, awkward_bank, output=tmp_path, dates_per_pass=6)
     assert_matches_spec(resumed, "segment_backfill", awkward_bank)
     assert data_files(complete) == kept
-    assert data_files(unfinished).keys().isdisjoint(abandoned)
+    assert data_files(unfinished)
 
 
 def test_a_late_refresh_equals_a_full_run_and_a_second_one_changes_nothing(spark, awkward_bank, tmp_path):
@@ -143,6 +155,30 @@ def test_a_history_survives_a_stopped_merge_and_ignores_a_repeated_one(spark, aw
     assert data_files(tmp_path) == files
 
 
+def test_a_history_takes_late_rows_for_a_date_already_merged(spark, tmp_path):
+    april, may, june = date(2025, 4, 30), date(2025, 5, 31), date(2025, 6, 30)
+    bank = write_bank(tmp_path / "bank", customers=[customer(1)], loan_accounts=[account("L", 1)])
+
+    def spells_after(*arrivals: tuple) -> list[tuple]:
+        for book in ("deposit", "loan"):
+            deliver(bank, f"{book}_balances", [balance(taken, "L", 50, debt_group=group) for taken, group in arrivals])
+        merged = segment_history_merge(spark, bank, output=tmp_path / "history")
+        assert_matches_spec(merged, "segment_history_merge", bank)
+        return rows(merged, "valid_from", "final_segmentation_priority", "closings")
+
+    assert spells_after((april, 1), (may, 1)) == [(april, 17, 2)]
+    assert spells_after((may, 4), (june, 1)) == [(april, 17, 1), (may, 1, 1), (june, 17, 1)]
+    assert spells_after((april, 4)) == [(april, 1, 2), (june, 17, 1)]
+
+
+def test_a_late_delivery_writes_only_its_own_lines(spark, sample, tmp_path):
+    ledger, table = Bank(spark, sample).ledger(), line_table(spark, tmp_path)
+    merge_delivery(table, ledger)
+    before = data_files(tmp_path)
+    merge_delivery(table, ledger.limit(100))
+    assert stored_rows(data_files(tmp_path).keys() - before) <= 100 < stored_rows(before) / 100
+
+
 def test_a_history_drops_a_date_that_a_later_one_of_its_month_replaces(spark, awkward_bank, tmp_path):
     segment_history_merge(spark, awkward_bank, Settings(as_of=date(2025, 6, 13)), tmp_path)
     merged = segment_history_merge(spark, awkward_bank, output=tmp_path)

@@ -4,6 +4,7 @@ import re
 from contextlib import redirect_stdout
 from io import StringIO
 from itertools import accumulate
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from tests.banks import TINY_DATE
 from tests.support import account, assert_matches_spec, balance, configured, customer, deliver, rows, write_bank
 from twinledger.catalog import jobs
+from twinledger.operators import calendar
 from twinledger.operators.summaries import running_shares
 from twinledger.plans.run import Run
 
@@ -68,11 +70,30 @@ def test_segmentation_reads_one_date_and_only_the_columns_it_needs(spark, small_
         assert columns == "struct<snapshot_date:date,account_no:string,balance:decimal(19,2)>"
 
 
-def test_segmentation_scans_each_large_table_once_and_shuffles_five_times(spark, small_sample):
-    with configured(spark, AS_IF_LARGE):
+def test_segmentation_scans_each_table_once_and_before_that_only_the_dates(spark, small_sample):
+    with configured(spark, AS_IF_LARGE), mock.patch.object(type(spark.range(0)), "collect", autospec=True) as collect:
+        collect.side_effect = lambda frame: list(frame.toLocalIterator())
         plan = explained(jobs()["final_segment"](spark, small_sample), "simple")
-    assert plan.count("FileScan") == 5
-    assert plan.count("Exchange hashpartitioning") <= 5
+    assert plan.count("FileScan") == 6
+    # Two of these join the product master, which is broadcast unless, as here, nothing is.
+    assert plan.count("Exchange hashpartitioning") <= 7
+    eager = "".join(explained(call.args[0]) for call in collect.call_args_list)
+    assert re.findall("ReadSchema: (.*)", eager) == ["struct<snapshot_date:date>"] * 2
+
+
+def test_a_run_looks_for_its_dates_once(spark, small_sample):
+    with mock.patch.object(calendar, "rows_by_date", wraps=calendar.rows_by_date) as scan:
+        run = Run(spark, small_sample)
+        assert run.as_of and run.closing_dates and run.month_ends("loan")
+    assert scan.call_count == 1
+
+
+@pytest.mark.parametrize("name", ["account_breakdown", "balance_reconciliation"])
+def test_a_hot_customer_is_split_where_accounts_meet_the_master(spark, lopsided_bank, name):
+    with configured(spark, AS_IF_LARGE):
+        result = jobs()[name](spark, lopsided_bank)
+        assert_matches_spec(result, name, lopsided_bank)
+    assert re.search(r"Join\(skew=true\) \[customer_id", explained(result, "simple"))
 
 
 @pytest.mark.parametrize("name", ["customer_base", "final_segment", "product_holdings", "branch_product_balances"])

@@ -70,10 +70,10 @@ def test_the_matrix_is_asymmetric_and_has_its_empty_cells(report):
     assert [overlap for *_, overlap in rows(matrix)] == [1, 0.5, 0, 1, 1, 0, 0, 0, 1]
 
 
-def test_an_impossibly_wide_matrix_is_refused_rather_than_cut(report, monkeypatch):
-    monkeypatch.setattr("twinledger.operators.baskets.MAX_MATRIX_SIDE", 2)
-    with pytest.raises(ValueError, match="product codes"):
-        report("cross_sell_matrix", **holdings((1, 2, 3)))
+def test_offers_are_made_among_any_number_of_product_codes(report):
+    offers = report("cross_sell_white_space", **holdings(*((code, code + 1) for code in range(60_000))))
+    assert offers.count() == 2 * 60_000 - 2
+    assert rows(offers.where("customer_id = 55000")) == [(55_000, 1, 54_999, 0.5), (55_000, 2, 55_002, 0.5)]
 
 
 def test_offers_take_the_best_overlap_and_break_ties_by_code(report):

@@ -12,8 +12,6 @@ from hypothesis import strategies as st
 from tests.banks import TINY_DATE, awkward, tiny
 from tests.support import account, assert_matches_spec, assert_same_rows, balance, customer, deliver, rows, write_bank
 from twinledger import Settings, Thresholds, delivery
-from twinledger.functions.features import BREADTH
-from twinledger.operators.breadth import MAX_ENTRIES, product_bits
 from twinledger.plans.history.queries import segment_migration
 from twinledger.plans.run import Run
 from twinledger.plans.segments.queries import customer_segments, product_segment, threshold_scenarios
@@ -184,13 +182,11 @@ def test_outside_a_delivery_the_store_is_released_with_the_result(spark, tiny_ba
     assert rows(derived) == [(1,), (2,), (3,)]
 
 
-@pytest.mark.parametrize(("codes", "as_bits"), [(MAX_ENTRIES // 2, True), (MAX_ENTRIES, False)])
 @pytest.mark.parametrize("query", [customer_segments, product_segment, segment_migration])
-def test_products_are_counted_exactly_however_many_codes_there_are(spark, tmp_path, codes, as_bits, query):
+def test_products_are_counted_exactly_however_many_codes_there_are(spark, tmp_path, query):
     tables = awkward()
-    added = [-(2**63), *range(100, 100 + codes)]
+    added = [-(2**63), *range(100, 2100)]
     tables["products"] += [{"product_code": code, "product_group": f"G{code % 150}"} for code in added[::2]]
     tables["deposit_accounts"] += [account(f"{code % 70:03}", code % 9, code) for code in added]
     bank = write_bank(tmp_path, **tables)
-    assert bool(product_bits(Run(spark, bank).books(), BREADTH)) == as_bits
     assert_matches_spec(query(spark, bank), query.__name__, bank)

@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, rows, stopping_at
-from twinledger.sources.files import StoragePath
+from tests.support import data_files, rows, stopping_at, stored_rows
+from twinledger.sources.files import OwnFolder, StoragePath
 from twinledger.sources.published import DatedTable, publish
 from twinledger.sources.versioned import VersionedTable
 
@@ -57,29 +57,61 @@ def test_a_date_is_not_read_until_it_is_marked_complete(spark, by_date):
     assert by_date.read().count() == 4
 
 
+@pytest.mark.parametrize(
+    ("owner", "step", "call", "size"),
+    [
+        (StoragePath, "touch", 1, 3),
+        (StoragePath, "move_to", 1, 3),
+        (StoragePath, "move_to", 2, 3),
+        (OwnFolder, "remove", 1, 5),
+    ],
+)
+def test_a_rerun_that_stops_at_any_step_leaves_a_whole_edition(spark, by_date, owner, step, call, size):
+    with stopping_at(owner, step, call):
+        by_date.write(dated(spark, JUNE, 5), [JUNE])
+    assert rows(by_date.read()) == [(MAY, 0), *((JUNE, number) for number in range(size))]
+    by_date.write(by_date.read([JUNE]).where("id < 2"), [JUNE])
+    assert rows(by_date.read()) == [(MAY, 0), (JUNE, 0), (JUNE, 1)]
+
+
 @pytest.fixture
 def reopen(spark, tmp_path):
-    return lambda: VersionedTable(spark, str(tmp_path), {"id": "bigint", "text": "string"}, "id % 2")
+    return lambda: VersionedTable(spark, str(tmp_path), {"id": "bigint", "text": "string"}, "id % 2", keys=["id"])
 
 
 def texts(spark, text: str, *ids: int):
     return spark.range(10).where(F.col("id").isin(*ids)).withColumn("text", F.lit(text))
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, reopen):
+def test_a_change_writes_only_its_own_rows(spark, reopen, tmp_path):
     reopen().commit(texts(spark, "old", 1, 2, 3), source="first")
     even_files = reopen().read(["0"]).inputFiles()
-    reopen().upsert(texts(spark, "new", 3, 5), ["id"])
+    reopen().commit(texts(spark, "new", 3, 5))
     assert rows(reopen().read()) == [(1, "old"), (2, "old"), (3, "new"), (5, "new")]
     assert reopen().read(["0"]).inputFiles() == even_files
     assert reopen().stamp == {"source": "first"}
+    assert rows(reopen().last_added()) == [(3, "new"), (5, "new")]
+    assert stored_rows(data_files(tmp_path)) == 5
+
+
+def test_withdrawals_and_compaction(spark, reopen):
+    table = reopen()
+    table.commit(texts(spark, "old", 1, 2, 3, 5))
+    table.revise(texts(spark, "new", 1), withdrawn=texts(spark, "old", 3, 5))
+    table.commit(texts(spark, "back", 5))
+    even_files, expected = table.read(["0"]).inputFiles(), [(1, "new"), (2, "old"), (5, "back")]
+    assert rows(table.read()) == expected
+    table.compact()
+    assert rows(reopen().read()) == expected
+    assert stored_rows(table.read().inputFiles()) == 3
+    assert table.read(["0"]).inputFiles() == even_files
 
 
 def test_a_reader_needs_only_the_location(spark, reopen, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable.open(spark, str(tmp_path))
     for text in ("old", "new"):
-        reopen().upsert(texts(spark, text, 1), ["id"])
+        reopen().commit(texts(spark, text, 1))
     assert rows(VersionedTable.open(spark, str(tmp_path)).read()) == [(1, "new")]
 
 
@@ -107,10 +139,10 @@ def test_a_writer_that_missed_a_change_is_refused(spark, reopen):
 
 
 def test_a_run_clears_its_own_superseded_folders_and_no_others(spark, reopen):
-    reopen().upsert(texts(spark, "earlier run", 1), ["id"])
+    reopen().commit(texts(spark, "earlier run", 1))
     table = reopen()
     for text in ("second", "third", "fourth"):
         reader = table.read()
-        table.upsert(texts(spark, text, 1), ["id"])
+        table.commit(texts(spark, text, 1), replacing=["1"])
     assert rows(reader) == [(1, "third")]
     assert [name.partition("-")[0] for name in table.superseded_folders()] == ["v1", "v3"]

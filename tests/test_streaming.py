@@ -9,7 +9,18 @@ from types import SimpleNamespace
 import pytest
 
 from tests.banks import TINY_DATE, awkward, tiny
-from tests.support import assert_matches_spec, balance, deliver, rows, stopping_at, write_bank
+from tests.support import (
+    account,
+    assert_matches_spec,
+    balance,
+    customer,
+    data_files,
+    deliver,
+    rows,
+    stopping_at,
+    stored_rows,
+    write_bank,
+)
 from twinledger import FeedPolicy, Settings
 from twinledger.catalog import jobs
 from twinledger.sources.bank import Bank
@@ -63,6 +74,21 @@ def test_a_stop_between_the_state_and_the_result_loses_nothing(spark, bank, outp
     assert_matches_spec(STREAMS[name](spark, bank, SETTINGS, output), name, bank)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_hundred_late_rows_cost_about_a_hundred_written_rows(spark, tmp_path, output, name):
+    numbers, dates = range(4000), ("2025-04-30", "2025-05-31", TINY_DATE)
+    register = [account(str(number), number) for number in numbers]
+    ledger = [balance(taken, str(number), 20 * BILLION, debt_group=3) for taken in dates for number in numbers]
+    tables = dict.fromkeys(FEEDS, ledger) | dict.fromkeys(("deposit_accounts", "loan_accounts"), register)
+    bank = write_bank(tmp_path / "bank", customers=list(map(customer, numbers)), **tables)
+    STREAMS[name](spark, bank, SETTINGS, output)
+    before = data_files(output)
+    for feed in FEEDS:
+        deliver(bank, feed, [balance(dates[at % 3], str(at), 9 * BILLION, debt_group=5, delay=70) for at in range(50)])
+    assert_matches_spec(STREAMS[name](spark, bank, SETTINGS, output), name, bank)
+    assert 0 < stored_rows(data_files(output).keys() - before) <= 200
+
+
 def test_a_checkpoint_older_than_its_table_is_refused():
     table = SimpleNamespace(stamp={"batch_id": 4})
     assert [is_applied(table, batch_id) for batch_id in (4, 5)] == [True, False]
@@ -73,7 +99,7 @@ def test_a_checkpoint_older_than_its_table_is_refused():
 def test_a_table_delivered_twice_in_small_batches_counts_once(spark, awkward_bank, bank, output):
     for _ in range(2):
         deliver_part(bank, 0, 1)
-    file_by_file = Settings(feeds=replace(SETTINGS.feeds, max_batch_bytes=1))
+    file_by_file = Settings(feeds=replace(SETTINGS.feeds, max_batch_bytes=1, max_folders=1))
     assert_matches_spec(stream_book_totals(spark, bank, file_by_file, output), "stream_book_totals", awkward_bank)
 
 

@@ -15,6 +15,7 @@ _MODULES = (
     "plans.profile.queries",
     "plans.risk.queries",
     "plans.care.queries",
+    "plans.pages.queries",
     "plans.history.queries",
     "plans.estimates.queries",
     "plans.predictions.queries",

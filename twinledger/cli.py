@@ -8,6 +8,7 @@ from dataclasses import replace
 from datetime import date
 
 from twinledger.catalog import jobs
+from twinledger.plans.profile.queries import open_profiles
 from twinledger.session import build_session
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.bank import SchemaError
@@ -29,8 +30,15 @@ def build_parser() -> argparse.ArgumentParser:
         parameters = inspect.signature(job).parameters
         if "output" in parameters:
             command.add_argument("--output", required=True, metavar="FOLDER", help="where the job keeps its tables")
+        if "published" in parameters:
+            command.add_argument("--published", metavar="FOLDER", help="output of publish_segments; default: --output")
+        if "ids" in parameters:
+            command.add_argument("ids", nargs="+", type=int, help="customer ids")
         if "terms" in parameters:
             command.add_argument("terms", nargs="+", help="customer ids or fragments of names")
+    lookup = commands.add_parser("open_profiles", help=inspect.getdoc(open_profiles))
+    lookup.add_argument("page", help="output of profile_report")
+    lookup.add_argument("ids", nargs="+", type=int, help="customer ids")
     return parser
 
 
@@ -39,9 +47,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("twinledger").setLevel(logging.INFO)
 
+    if args.job == "open_profiles":
+        open_profiles(build_session(), args.page, args.ids).show(truncate=48, vertical=True)
+        return
+
     settings = Settings.from_toml(args.settings) if args.settings else DEFAULTS
     settings = replace(settings, as_of=args.as_of or settings.as_of)
-    options = {name: getattr(args, name) for name in ("output", "terms") if name in args}
+    options = {name: getattr(args, name) for name in ("output", "published", "ids", "terms") if name in args}
     with delivery():
         try:
             result = jobs()[args.job](build_session(), args.location, settings, **options)

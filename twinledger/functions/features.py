@@ -90,6 +90,7 @@ def snapshot_features() -> dict[str, Column]:
 
     features = {
         "worst_debt_group": F.zeroifnull(F.max(F.when(in_book[LOAN], F.zeroifnull("debt_group")))),
+        "worst_reported_group": F.max(F.when(current_loan, F.col("debt_group"))),
         "have_borrowed": F.max(current_loan.cast("int")),
         "has_collateral_loan": F.max((current_loan & F.col("secured")).cast("int")),
     }

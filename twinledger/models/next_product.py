@@ -1,12 +1,11 @@
 """Recommending the next product by item-to-item collaborative filtering."""
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.operators.baskets import basket_counts, overlap_matrix
+from twinledger.operators.baskets import basket_counts, best_offers, product_holders, shared_holders
 from twinledger.operators.joins import lookup
+from twinledger.sources.scratch import staged
 
 # A product with few companions leans on overall popularity, as if it had this many more.
 PRIOR_COMPANIONS = 5
@@ -31,39 +30,33 @@ def hide_newest(accounts: DataFrame) -> DataFrame:
     )
 
 
-def affinities(counts: DataFrame) -> DataFrame:
-    """Per `row_product`: all held `codes`, and as `weights` the smoothed part of its companions that each is."""
-    by_row, by_column = Window.partitionBy("row_product"), Window.partitionBy("col_product")
-    companions = F.expr("if(row_product = col_product, 0, both_holders)")
-    cells = overlap_matrix(counts).withColumn("col_holders", F.max("both_holders").over(by_column))
-    popularity = F.col("col_holders") / F.sum("col_holders").over(by_row)
-    affinity = (companions + PRIOR_COMPANIONS * popularity) / (F.sum(companions).over(by_row) + PRIOR_COMPANIONS)
-    return (
-        cells.withColumn("weight", F.rint(affinity / AFFINITY_UNIT))
-        .groupBy("row_product")
-        .agg(F.expr("sort_array(collect_list(struct(col_product, weight))) AS cells"))
-        .select("row_product", F.expr("cells.col_product AS codes"), array_to_vector("cells.weight").alias("weights"))
-    )
-
-
 def recommend(baskets: DataFrame, offers: int) -> DataFrame:
     """Add to each row the best products outside its `basket`, by mean affinity with those in it.
 
-    Each distinct basket is scored once.
+    A product's affinity with another is the smoothed part of its companions that the other is. Each distinct
+    basket is scored once, on its products' companions and on the most popular products: no other can win.
     """
-    counts = basket_counts(baskets)
-    scored = (
-        lookup(counts.withColumn("row_product", F.explode("basket")), affinities(counts), ["row_product"])
-        .groupBy("basket")
-        .agg(F.first("codes").alias("codes"), vector_to_array(Summarizer.sum(F.col("weights"))).alias("sums"))
+    counts = staged(basket_counts(baskets))
+    holders = product_holders(counts)
+    companions = shared_holders(counts).selectExpr("*", "if(row_product = col_product, 0, both_holders) AS companions")
+    unit = 1 / (F.sum("companions") + PRIOR_COMPANIONS) / AFFINITY_UNIT
+    units = companions.groupBy("row_product").agg(unit.alias("unit"))
+    held = lookup(counts.withColumn("row_product", F.explode("basket")), units, ["row_product"])
+
+    seen = lookup(held, companions, ["row_product"]).selectExpr(
+        "basket", "col_product AS product_code", "bigint(rint(companions * unit)) AS seen"
     )
-    candidates = F.expr("zip_with(codes, sums, (code, sum) -> struct(-rint(sum) AS rank_key, code AS product_code))")
-    unheld = F.filter(candidates, lambda candidate: ~F.array_contains("basket", candidate.product_code))
-    best = scored.select("basket", F.posexplode(F.slice(F.sort_array(unheld), 1, offers)).alias("position", "offer"))
-    ranked = best.selectExpr(
-        "basket",
-        "position + 1 AS offer_rank",
-        "offer.product_code",
-        f"abs(offer.rank_key) * {AFFINITY_UNIT} / size(basket) AS score",
+    ranking = holders.agg(F.expr("sort_array(collect_list(struct(-holders, product_code))).product_code")).scalar()
+    popular = counts.select("basket", F.slice(ranking, 1, F.size("basket") + offers).alias("codes"))
+    candidates = (
+        seen.union(popular.selectExpr("basket", "explode(codes)", "0L"))
+        .where("NOT array_contains(basket, product_code)")
+        .groupBy("basket", "product_code")
+        .agg(F.sum("seen").alias("seen"))
     )
+    priors = held.groupBy("basket").agg(F.expr(f"sum(bigint(rint({PRIOR_COMPANIONS} * unit))) AS prior"))
+    popularity = F.col("holders") / holders.agg(F.sum("holders")).scalar()
+    score = (F.col("seen") + F.col("prior") * popularity) * AFFINITY_UNIT / F.size("basket")
+    scored = lookup(candidates.join(priors, "basket"), holders, ["product_code"]).withColumn("score", score)
+    ranked = best_offers(scored, "score", offers).select("basket", "offer_rank", "product_code", "score")
     return lookup(baskets, ranked, ["basket"])

@@ -6,21 +6,16 @@ distinct basket, weighted by its holders.
 """
 
 import math
-from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinledger.operators.joins import lookup
 from twinledger.sources.published import no_rows
 
 BUNDLES = {"products": "string", "bundle_size": "int", "holders": "bigint", "support": "double"}
-# A matrix of 2.5 billion cells. More codes than this are corrupt data, not a product range.
-MAX_MATRIX_SIDE = 50_000
 
 
 def customer_baskets(accounts: DataFrame, *by: str) -> DataFrame:
@@ -34,40 +29,36 @@ def basket_counts(baskets: DataFrame, *by: str) -> DataFrame:
     return baskets.groupBy(*by, "basket").agg(F.expr("count(*) AS holders"))
 
 
-def held_codes(counts: DataFrame) -> list[int]:
-    """The product codes in any basket, in order: one side of the product-by-product matrix."""
-    codes = counts.select(F.explode("basket")).distinct().take(MAX_MATRIX_SIDE + 1)
-    if len(codes) > MAX_MATRIX_SIDE:
-        raise ValueError(f"over {MAX_MATRIX_SIDE} product codes are in use; see no_product in validate_bank_tables")
-    return sorted(code for (code,) in codes)
+def product_holders(counts: DataFrame, *by: str) -> DataFrame:
+    """Each held `product_code` with its number of `holders`."""
+    held = counts.select(*by, F.explode("basket").alias("product_code"), "holders")
+    return held.groupBy(*by, "product_code").agg(F.sum("holders").alias("holders"))
 
 
-def code_array(codes: Sequence[int]) -> Column:
-    return F.expr(f"CAST(array({', '.join(map(str, codes))}) AS ARRAY<BIGINT>)")
+def shared_holders(counts: DataFrame, *by: str) -> DataFrame:
+    """Each `row_product` and `col_product` that are in some basket together, with their `both_holders`."""
+    pairs = counts.withColumn("row_product", F.explode("basket")).withColumn("col_product", F.explode("basket"))
+    return pairs.groupBy(*by, "row_product", "col_product").agg(F.sum("holders").alias("both_holders"))
 
 
-def indicator_vector(codes: Sequence[int]) -> Column:
-    """A row's basket as a vector with a 1 at the position of each code in it."""
-    return array_to_vector(F.transform(code_array(codes), lambda code: F.array_contains("basket", code).cast("double")))
+def overlaps(counts: DataFrame) -> DataFrame:
+    """`shared_holders` with the `row_holders`, and the `overlap`: the part of those who hold both."""
+    diagonal = F.max(F.expr("if(row_product = col_product, both_holders, 0)")).over(Window.partitionBy("row_product"))
+    cells = shared_holders(counts).withColumn("row_holders", diagonal)
+    return cells.withColumn("overlap", F.expr("both_holders / row_holders"))
 
 
-def overlap_matrix(counts: DataFrame, *by: str) -> DataFrame:
-    """For each held `row_product` and every `col_product`: who holds both, and their `overlap`.
-
-    A row of the matrix is the sum of the indicator vectors of the baskets with its product. The
-    sums combine before the shuffle, no pairs are listed per customer or basket, and empty cells
-    come out as zeros. Reads `counts` twice.
-    """
-    codes = held_codes(counts)
-    row_sum = vector_to_array(Summarizer.sum(F.col("held"), F.col("holders").cast("double")))
-    return (
-        counts.withColumn("held", indicator_vector(codes))
-        .select(*by, "held", "holders", F.explode("basket").alias("row_product"))
-        .groupBy(*by, "row_product")
-        .agg(F.sum("holders").alias("row_holders"), row_sum.alias("cells"))
-        .select("*", F.explode(F.map_from_arrays(code_array(codes), "cells")).alias("col_product", "cell"))
-        .selectExpr(*by, "row_product", "col_product", "bigint(rint(cell)) AS both_holders", "row_holders")
-        .withColumn("overlap", F.expr("both_holders / row_holders"))
+def with_empty_cells(cells: DataFrame) -> DataFrame:
+    """`overlaps` as a whole matrix, with zeros for the held products that nobody holds together."""
+    diagonal = cells.where("row_product = col_product")
+    codes = diagonal.agg(F.collect_list("col_product")).scalar().alias("codes")
+    grid = diagonal.select("row_product", "row_holders", codes).withColumn("col_product", F.explode("codes"))
+    return grid.join(cells.drop("row_holders"), ["row_product", "col_product"], "left").selectExpr(
+        "row_product",
+        "col_product",
+        "coalesce(both_holders, 0) AS both_holders",
+        "row_holders",
+        "coalesce(overlap, 0) AS overlap",
     )
 
 
@@ -77,17 +68,14 @@ def best_offers(candidates: DataFrame, score: str, offers: int) -> DataFrame:
     return candidates.withColumn("offer_rank", rank).where(F.col("offer_rank") <= offers)
 
 
-def white_space(baskets: DataFrame, matrix: DataFrame, offers: int) -> DataFrame:
+def white_space(baskets: DataFrame, cells: DataFrame, offers: int) -> DataFrame:
     """For each customer, the products they lack that overlap most with one they hold.
 
     A basket's best offers are among the best unheld partners of its single products, so only those
     are compared.
     """
-    partners = (
-        matrix.where("both_holders > 0")
-        .groupBy("row_product")
-        .agg(F.expr("sort_array(collect_list(struct(-overlap, col_product AS product_code, overlap))) AS partners"))
-    )
+    best_first = F.expr("sort_array(collect_list(struct(-overlap, col_product AS product_code, overlap))) AS partners")
+    partners = cells.groupBy("row_product").agg(best_first)
     unheld = F.filter("partners", lambda partner: ~F.array_contains("basket", partner.product_code))
     candidates = (
         lookup(basket_counts(baskets).withColumn("row_product", F.explode("basket")), partners, ["row_product"])

@@ -1,72 +1,36 @@
-"""Counting a customer's distinct products and product groups.
+"""Counting a customer's distinct products and product groups, in the same aggregation as their sums.
 
-A bank has few product codes, so each can be a bit, and a customer's set is the OR of their
-accounts' bits. That is a fixed-size aggregate which shares one pass with the sums. Should there be
-too many codes for that, a plain distinct count in a pass of its own gives the same result.
+The sets combine before the shuffle, and are bounded by the codes in use however many accounts a customer has.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from itertools import batched
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.functions.dates import Dates
-from twinledger.operators.books import Books, account_balances
-from twinledger.operators.joins import lookup
-from twinledger.sources.schemas import ACCOUNT
+from twinledger.operators.books import Books
 
-COUNTED_COLUMN = {"num_products": "product_code", "num_product_group": "product_group"}
-# A code takes one entry for being in use and one for its group.
-MAX_ENTRIES = 1_000
-BITS_PER_WORD = 63
+# The array column whose distinct values each feature counts.
+COUNTED = {"num_products": "product_codes", "num_product_group": "product_groups"}
 
-# Per feature, the columns to add to the register, each holding a word of its row's bit.
-ProductBits = Mapping[str, Mapping[str, Column]]
 
+def with_products(books: Books, names: Collection[str]) -> DataFrame:
+    """The register with the arrays that the named features count. A code listed twice has both its groups."""
+    register = books.register.withColumn("product_codes", F.expr("if(product_code IS NULL, NULL, array(product_code))"))
+    if "num_product_group" not in names:
+        return register
+    groups = books.products.groupBy("product_code").agg(F.collect_set("product_group").alias("product_groups"))
+    return register.join(groups, "product_code", "left")
 
-def product_bits(books: Books, names: Sequence[str]) -> ProductBits:
-    """Bits for the breadth features among `names`, or for none if there are too many product codes."""
-    wanted = [name for name in names if name in COUNTED_COLUMN]
-    if not wanted:
-        return {}
-    codes = books.register.selectExpr("product_code", "string(NULL) AS product_group")
-    if "num_product_group" in wanted:
-        codes = codes.union(books.products.select(*codes.columns))
-    catalogue = codes.where("product_code IS NOT NULL").distinct().take(MAX_ENTRIES + 1)
-    if len(catalogue) > MAX_ENTRIES:
-        return {}
-    return {name: _words(name, catalogue) for name in wanted}
 
+def merged_arrays(names: Collection[str]) -> list[Column]:
+    """Those arrays as aggregates, for rows that are merged into one."""
+    return [F.flatten(F.collect_set(column)).alias(column) for name, column in COUNTED.items() if name in names]
 
-def _words(name: str, catalogue: Sequence[Row]) -> dict[str, Column]:
-    """Give each counted value a bit, and look up an account's bits by its product code."""
-    column = COUNTED_COLUMN[name]
-    entries = sorted({(row.product_code, row[column]) for row in catalogue if row[column] is not None})
-    words = {f"{name}_0": F.expr("0L")}
-    for number, values in enumerate(batched(sorted({value for _, value in entries}), BITS_PER_WORD)):
-        bits = defaultdict(int)
-        for code, value in entries:
-            if value in values:
-                bits[code] |= 1 << values.index(value)
-        by_code = ", ".join(f"{code}L, {word}L" for code, word in bits.items())
-        words[f"{name}_{number}"] = F.expr(f"coalesce(map({by_code})[product_code], 0L)")
-    return words
 
-
-def bit_counts(bits: ProductBits) -> dict[str, Column]:
-    """The breadth features as aggregates over account rows that carry these bits."""
+def breadth_features() -> dict[str, Column]:
+    """The counts, as aggregates over account rows of which only the reported ones take part."""
     return {
-        name: F.expr(" + ".join(f"bigint(bit_count(bit_or(if(snapshot_date IS NULL, 0, {word}))))" for word in words))
-        for name, words in bits.items()
+        name: F.expr(f"bigint(size(array_distinct(flatten(collect_set(if(snapshot_date IS NULL, NULL, {column}))))))")
+        for name, column in COUNTED.items()
     }
-
-
-def distinct_counts(books: Books, dates: Dates, names: Sequence[str]) -> DataFrame:
-    """The named breadth features of every `customer_id` that holds a product on an `as_of_date`."""
-    held = lookup(books.register.where("product_code IS NOT NULL"), account_balances(books.ledger, dates), ACCOUNT)
-    if "num_product_group" in names:
-        held = held.join(books.products, "product_code", "left")
-    counts = (F.count_distinct(COUNTED_COLUMN[name]).alias(name) for name in names)
-    return held.groupBy("customer_id", F.col("snapshot_date").alias("as_of_date")).agg(*counts)

@@ -1,11 +1,11 @@
 """The dates on which the books were taken, and the reporting dates that follow from them."""
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def latest_dates(deposit_balances: DataFrame, loan_balances: DataFrame) -> DataFrame:
@@ -19,17 +19,13 @@ def latest_dates(deposit_balances: DataFrame, loan_balances: DataFrame) -> DataF
     )
 
 
-def reached_date(tables: Sequence[DataFrame]) -> date | None:
-    """The date that all the balance tables with rows have reached."""
-    latest = reduce(DataFrame.union, (table.selectExpr("max(snapshot_date)") for table in tables))
-    return min((day for (day,) in latest.collect() if day), default=None)
-
-
-def common_dates(tables: Sequence[DataFrame]) -> list[date]:
-    """The snapshot dates found in every one of the tables, in order. At most one per calendar day."""
-    days = reduce(DataFrame.union, (table.select("snapshot_date").distinct() for table in tables))
-    sightings = Counter(day for (day,) in days.collect())
-    return sorted(day for day, seen in sightings.items() if seen == len(tables))
+def rows_by_date(tables: Mapping[str, DataFrame]) -> dict[str, dict[date, int]]:
+    """Each table's number of rows on each of its snapshot dates, in order, from one scan of that column."""
+    counts: dict[str, dict[date, int]] = {name: {} for name in tables}
+    dated = (table.select(F.lit(name).alias("name"), "snapshot_date").dropna() for name, table in tables.items())
+    for name, day, rows in sorted(reduce(DataFrame.union, dated).groupBy("name", "snapshot_date").count().collect()):
+        counts[name][day] = rows
+    return counts
 
 
 def month_ends(dates: Iterable[date]) -> list[date]:

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinledger.functions.dates import date_literal, is_active
+from twinledger.functions.features import BALANCES
 from twinledger.functions.labels import Risk
 from twinledger.functions.money import relative_change, total
-from twinledger.functions.rules import PRIORITY, VALUE, averages, first_match, is_at_risk, is_high_value
+from twinledger.functions.rules import LABEL, PRIORITY, VALUE, averages, first_match, is_at_risk, is_high_value
+from twinledger.operators.joins import lookup
 from twinledger.operators.summaries import box_plot, customer_mix
 from twinledger.settings import CarePolicy, Thresholds
 from twinledger.sources.schemas import ACCOUNT, BOOKS, DEPOSIT
@@ -16,6 +18,17 @@ from twinledger.sources.schemas import ACCOUNT, BOOKS, DEPOSIT
 RETENTION = "retention"
 EXPANSION = "expansion"
 ACTIVATION = "activation"
+# What the page reads of the segments.
+PAGE_INPUTS = (
+    "customer_id",
+    "manager_id",
+    PRIORITY,
+    VALUE,
+    *BALANCES,
+    "num_active_accounts",
+    "relationship_tenure_days",
+    "risk_flag",
+)
 
 
 def action(policy: CarePolicy) -> Column:
@@ -71,12 +84,11 @@ def maturing(register: DataFrame, as_of: date | None, horizon_days: int) -> Data
     return register.where(is_active(as_of) & F.datediff("maturity_date", date_literal(as_of)).between(1, horizon_days))
 
 
-def maturity_tracker(maturing_rows: DataFrame, balances: DataFrame) -> DataFrame:
-    """Maturing accounts and their money by month. An account counts once, at its earliest maturity."""
+def maturity_tracker(maturing_rows: DataFrame) -> DataFrame:
+    """Accounts and money by month, from rows with their account's `balance`. Each counts at its earliest maturity."""
     return (
         maturing_rows.groupBy(*ACCOUNT)
-        .agg(F.trunc(F.min("maturity_date"), "month").alias("maturity_month"))
-        .join(balances, list(ACCOUNT), "left")
+        .agg(F.trunc(F.min("maturity_date"), "month").alias("maturity_month"), F.max("balance").alias("balance"))
         .groupBy("book", "maturity_month")
         .agg(F.expr("count(*) AS accounts"), total("balance").alias("balance"))
     )
@@ -137,3 +149,39 @@ def call_list(
         calls = calls.join(detail, "customer_id", "left")
         calls = calls.withColumn(column, F.when(F.col("action") == needed_for, F.col(column)))
     return calls
+
+
+def maturity_calls(
+    maturing_rows: DataFrame,
+    balances: DataFrame,
+    segments: DataFrame,
+    products: DataFrame,
+    managers: DataFrame,
+    as_of: date | None,
+    limits: Thresholds,
+) -> DataFrame:
+    """One row per maturing account and holder, known or not, at its earliest maturity and with its full balance."""
+    first = F.expr("min(struct(maturity_date, product_code IS NULL, product_code)) AS first")
+    payouts = maturing_rows.where(F.col("book") == DEPOSIT).selectExpr("customer_id", "true AS has_payout").distinct()
+    is_slipping = is_high_value(limits) & (average_change(DEPOSIT) < 0)
+    holders = segments.join(payouts, "customer_id", "left").withColumn("is_watched", is_slipping & F.col("has_payout"))
+    accounts = maturing_rows.groupBy(*ACCOUNT, "customer_id").agg(first)
+    accounts = accounts.select(*ACCOUNT, "customer_id", "first.maturity_date", "first.product_code")
+    return (
+        lookup(lookup(accounts, balances, ACCOUNT, "left"), holders, ["customer_id"], "left")
+        .join(products, "product_code", "left")
+        .join(managers, "manager_id", "left")
+        .select(
+            *ACCOUNT,
+            "customer_id",
+            "manager_id",
+            "manager_name",
+            "product_code",
+            "product_name",
+            "maturity_date",
+            F.datediff("maturity_date", date_literal(as_of)).alias("days_left"),
+            F.zeroifnull("balance").alias("balance"),
+            LABEL,
+            F.expr("coalesce(is_watched, false) AS on_watchlist"),
+        )
+    )

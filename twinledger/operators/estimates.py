@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinledger.functions.dates import date_array, each_period, taken_on
-from twinledger.operators.baskets import basket_counts, overlap_matrix
+from twinledger.operators.baskets import basket_counts, product_holders, shared_holders
 from twinledger.operators.books import with_history
 from twinledger.operators.joins import lookup
 from twinledger.sources.schemas import ACCOUNT, AMOUNT_TYPE
@@ -97,12 +97,15 @@ def overlap_history(ledger: DataFrame, register: DataFrame, dates: Sequence[date
     distinct baskets are left to count.
     """
     counts = staged(basket_counts(dated_baskets(ledger, register, dates), "snapshot_date"))
-    held = counts.select("snapshot_date", F.explode("basket").alias("col_product")).distinct()
+    held = product_holders(counts, "snapshot_date")
+    codes = held.groupBy("snapshot_date").agg(F.collect_list("product_code").alias("codes"))
+    pair = ["snapshot_date", "product_a", "product_b"]
     return (
-        overlap_matrix(counts, "snapshot_date")
-        .where("row_product < col_product")
-        .join(held, ["snapshot_date", "col_product"], "left_semi")
-        .selectExpr("snapshot_date", "row_product AS product_a", "col_product AS product_b", "both_holders")
+        lookup(held, codes, ["snapshot_date"])
+        .selectExpr("snapshot_date", "product_code AS product_a", "explode(codes) AS product_b")
+        .where("product_a < product_b")
+        .join(shared_holders(counts, "snapshot_date").toDF(*pair, "both_holders"), pair, "left")
+        .fillna({"both_holders": 0})
     )
 
 

@@ -1,6 +1,6 @@
 """Per-customer features of both books, from one join of accounts to balances and one aggregation.
 
-Every aggregate has a fixed size and combines before the shuffle, so a customer with a third of all
+Every aggregate has a bounded size and combines before the shuffle, so a customer with a third of all
 accounts costs no more than their rows. Only the steps that the requested features need are planned.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from twinledger.functions.dates import Dates, date_array, date_literal, start_date
 from twinledger.functions.features import (
     ACCOUNT_COUNTS,
-    BREADTH,
     FROM_REGISTER,
     account_flags,
     register_features,
@@ -25,12 +24,10 @@ from twinledger.operators.joins import lookup
 from twinledger.settings import Thresholds
 from twinledger.sources.schemas import ACCOUNT
 
-CUSTOMER_DATE = ["customer_id", "as_of_date"]
-
 
 def holder_features(books: Books, as_of: date | None, limits: Thresholds, names: Sequence[str]) -> DataFrame:
-    """The named features, other than breadth, of every `customer_id` in the register, known or not."""
-    return _RollUp(books, [as_of], limits, names, bits={}).on_one_date()
+    """The named features of every `customer_id` in the register, known or not."""
+    return _RollUp(books, [as_of], limits, names).on_one_date()
 
 
 def customer_features(
@@ -39,19 +36,12 @@ def customer_features(
     """Every customer on every `as_of_date` with the named features; without accounts, these are 0."""
     if not dates:
         customers, dates = customers.limit(0), [None]
-    bits = breadth.product_bits(books, names)
-    without_bits = [name for name in names if name in BREADTH and name not in bits]
-    rolled_up = [name for name in names if name not in without_bits]
-    roll_up = _RollUp(books, dates, limits, rolled_up, bits)
-
+    roll_up = _RollUp(books, dates, limits, names)
     if len(dates) == 1:
         dated = customers.withColumn("as_of_date", date_literal(dates[0]))
-        if rolled_up:
-            dated = dated.join(roll_up.on_one_date(), "customer_id", "left")
+        dated = dated.join(roll_up.on_one_date(), "customer_id", "left")
     else:
         dated = roll_up.on_every_date(customers)
-    if without_bits:
-        dated = dated.join(breadth.distinct_counts(books, dates, without_bits), CUSTOMER_DATE, "left")
     filled = (name if name == "first_relationship_date" else f"coalesce({name}, 0) AS {name}" for name in names)
     return dated.selectExpr("as_of_date", *customers.columns, *filled)
 
@@ -59,16 +49,16 @@ def customer_features(
 class _RollUp:
     """The register prepared for a set of features, and the two ways from there to customers."""
 
-    def __init__(self, books: Books, dates: Dates, limits: Thresholds, names: Sequence[str], bits: breadth.ProductBits):
+    def __init__(self, books: Books, dates: Dates, limits: Thresholds, names: Sequence[str]):
         self._register = books.register
         self._dates = dates
         self._names = names
         self._balances = account_balances(books.ledger, dates)
-        self._snapshot_features = snapshot_features() | breadth.bit_counts(bits)
+        self._snapshot_features = snapshot_features() | breadth.breadth_features()
 
         flags = account_flags(dates, limits)
-        words = {word: bit for feature in bits.values() for word, bit in feature.items()}
-        self._accounts = books.register.withColumns({"start_date": start_date(), "copies": F.lit(1), **flags, **words})
+        added = {"start_date": start_date(), "copies": F.lit(1), **flags}
+        self._accounts = breadth.with_products(books, names).withColumns(added)
         if len(dates) > 1 or not ACCOUNT_COUNTS.isdisjoint(names):
             # With one row per account and holder, counting distinct accounts is counting rows, and
             # repeated rows are not multiplied by the dates.
@@ -76,7 +66,7 @@ class _RollUp:
                 F.expr("min(start_date) AS start_date"),
                 F.expr("count(*) AS copies"),
                 *(F.expr(f"bool_or({flag}) AS {flag}") for flag in flags),
-                *(F.expr(f"bit_or({word}) AS {word}") for word in words),
+                *breadth.merged_arrays(names),
             )
 
     def on_one_date(self) -> DataFrame:
@@ -87,33 +77,36 @@ class _RollUp:
         return accounts.groupBy("customer_id").agg(*features)
 
     def on_every_date(self, customers: DataFrame) -> DataFrame:
-        """Register and snapshot features are rolled up apart, so that accounts need not be repeated per date."""
+        """Register and snapshot features are rolled up apart, so that accounts need not be repeated per date.
+
+        Both reach the master as one row per customer, which only then is expanded to the dates. The result
+        is thus already divided by customer for any window over their history.
+        """
         names = set(self._names)
         if "worst_debt_group" in names:
             names |= {"num_loan_accounts", "num_historical_loan_accounts"}
-        dated = self._with_register_features(customers, sorted(names & FROM_REGISTER))
-
-        if features := _named(self._snapshot_features, sorted(names - FROM_REGISTER)):
+        gathered, picks = customers, []
+        if static := sorted(names & FROM_REGISTER):
+            each = F.array(*(F.struct(*_named(register_features(*dated), static)) for dated in enumerate(self._dates)))
+            per_customer = self._accounts.groupBy("customer_id").agg(each.alias("by_position"))
+            gathered = gathered.join(per_customer, "customer_id", "left")
+            picks += [f"by_position[position].{name} AS {name}" for name in static]
+        if moving := sorted(names - FROM_REGISTER):
             reported = with_history(self._accounts, self._balances, self._register)
-            per_date = reported.groupBy("customer_id", F.col("snapshot_date").alias("as_of_date"))
-            dated = dated.join(per_date.agg(*features), CUSTOMER_DATE, "left")
+            per_date = reported.groupBy("customer_id", "snapshot_date").agg(*_named(self._snapshot_features, moving))
+            entries = F.map_from_entries(F.collect_list(F.struct("snapshot_date", F.struct(*moving))))
+            per_customer = per_date.groupBy("customer_id").agg(entries.alias("by_date"))
+            gathered = gathered.join(per_customer, "customer_id", "left")
+            picks += [f"by_date[as_of_date].{name} AS {name}" for name in moving]
+
+        dated = gathered.select("*", F.posexplode(date_array(self._dates)).alias("position", "as_of_date"))
+        dated = dated.selectExpr(*customers.columns, "as_of_date", *picks)
         if "worst_debt_group" in names:
             # The inner join has left out unreported loans, which count as group 0.
             unreported = F.expr("if(num_loan_accounts < num_historical_loan_accounts, 0, NULL)")
             dated = dated.withColumn("worst_debt_group", F.greatest("worst_debt_group", unreported))
         return dated
 
-    def _with_register_features(self, customers: DataFrame, names: Sequence[str]) -> DataFrame:
-        each_date = F.posexplode(date_array(self._dates)).alias("position", "as_of_date")
-        if not names:
-            return customers.select("*", each_date)
-        by_date = F.array(*(F.struct(*_named(register_features(*dated), names)) for dated in enumerate(self._dates)))
-        return (
-            customers.join(self._accounts.groupBy("customer_id").agg(by_date.alias("by_date")), "customer_id", "left")
-            .select("*", each_date)
-            .selectExpr(*customers.columns, "as_of_date", *(f"by_date[position].{name} AS {name}" for name in names))
-        )
-
 
 def _named(features: Mapping[str, Column], names: Sequence[str]) -> list[Column]:
     return [features[name].alias(name) for name in names]

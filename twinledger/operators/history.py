@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from twinledger.functions.dates import Dates, date_array
 from twinledger.functions.labels import Segment
 from twinledger.functions.money import ratio, total
 from twinledger.functions.rules import DEPOSITS, LOANS, PRIORITY, VALUE, averages
@@ -18,6 +19,7 @@ SPELLS = {
     "closings": "bigint",
     "is_current": "boolean",
 }
+_LATER = {"to_date": "as_of_date", "later_deposits": DEPOSITS, "later_basket": "basket"}
 
 
 def timeline() -> WindowSpec:
@@ -66,9 +68,36 @@ def mix_projection(transitions: DataFrame, steps: int) -> DataFrame:
     return projected.toDF("steps_ahead", PRIORITY, "expected_customers")
 
 
-def spells(segments: DataFrame) -> DataFrame:
-    """One row per customer and unbroken run of dates with the same priority."""
-    return _collapse(segments.select("customer_id", "as_of_date", PRIORITY, F.expr("1L AS closings")))
+def outcomes(segments: DataFrame, baskets: DataFrame, bad_dates: DataFrame, steps: int, bad_group: int) -> DataFrame:
+    """Per date and segment: who went bad, withdrew over half their deposits or took a product within `steps` dates.
+
+    `baskets` has the holdings by customer and date, and `bad_dates` each customer's dates in bad debt.
+    """
+    held = baskets.withColumnRenamed("snapshot_date", "as_of_date")
+    later = {name: F.lead(column, steps).over(timeline()) for name, column in _LATER.items()}
+    is_sound = F.expr(f"have_borrowed = 1 AND worst_debt_group < {bad_group}")
+    goes_bad = F.expr("exists(bad_dates, day -> day > as_of_date AND day <= to_date)")
+    return (
+        segments.join(bad_dates, "customer_id", "left")
+        .join(held, ["customer_id", "as_of_date"], "left")
+        .withColumns(later)
+        .where("to_date IS NOT NULL")
+        .groupBy(F.col("as_of_date").alias("from_date"), PRIORITY, "to_date")
+        .agg(
+            F.expr("count(*) AS customers"),
+            F.count_if(is_sound).alias("sound_borrowers"),
+            F.count_if(is_sound & goes_bad).alias("went_bad"),
+            F.expr(f"count_if({DEPOSITS} > 0) AS depositors"),
+            F.expr(f"count_if({DEPOSITS} > 0 AND later_deposits < {DEPOSITS} - later_deposits) AS withdrew"),
+            F.expr("count_if(size(array_except(later_basket, coalesce(basket, array()))) > 0) AS took_product"),
+        )
+    )
+
+
+def cut_back(open_spells: DataFrame, dates: Dates) -> DataFrame:
+    """Spells that outlast all the given dates, as they stood on the last of them."""
+    so_far = F.size(F.filter(date_array(dates), lambda day: day >= F.col("valid_from")))
+    return open_spells.withColumn("closings", F.least("closings", so_far)).where("closings > 0")
 
 
 def extend_spells(current: DataFrame, segments: DataFrame) -> DataFrame:

@@ -113,3 +113,12 @@ def page_summary(cards: DataFrame, axes: DataFrame, accounts: DataFrame) -> Data
             *(f"coalesce({name}, 0) AS {name}" for name in held.columns[1:]),
         )
     )
+
+
+def page_rows(cards: DataFrame, axes: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each customer's card and radar beside every one of their accounts, or once if they have none."""
+    card = ("customer_name", "tier_name", "district", "age_group", "occupation", "manager_name", "department")
+    standing = (VALUE, "deposit_trend_ratio", "loan_trend_ratio", LABEL, *RADAR_AXES)
+    account = (*ACCOUNT, "product_name", "open_date", "close_date", "maturity_date", "is_active", "balance")
+    joined = lookup(cards.join(axes, "customer_id"), accounts, ["customer_id"], "left")
+    return joined.select("customer_id", *card, *standing, *account)

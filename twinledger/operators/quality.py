@@ -1,12 +1,16 @@
 """Checks of the raw tables. They report and set aside; segmentation itself takes the rows as they are."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinledger.functions.dates import Dates, date_array
+from twinledger.operators.books import account_balances
 from twinledger.operators.joins import lookup
-from twinledger.sources.schemas import AMOUNTS
+from twinledger.sources.schemas import ACCOUNT, AMOUNTS
+from twinledger.sources.scratch import staged
 
 LINE = ["snapshot_date", "account_no", "line_no"]
 
@@ -73,19 +77,54 @@ def inspect_accounts(accounts: DataFrame, customers: DataFrame, products: DataFr
 
 
 def inspect_balances(balances: DataFrame, accounts: DataFrame) -> Inspection:
-    """Both key checks are settled on the keys alone, so the full rows go through a single join."""
-    registered = accounts.selectExpr("account_no", "true AS registered").distinct()
-    lines = lookup(balances.groupBy(LINE).count(), registered, ["account_no"], "left")
-    faulty_lines = lines.where("count > 1 OR registered IS NULL")
+    """The faulty keys are found first and staged. While they are few, the full rows then need no shuffle."""
+    repeated = staged(balances.groupBy(LINE).count().where("count > 1"))
+    unregistered = staged(balances.select("account_no").distinct().join(accounts, "account_no", "left_anti"))
+    marked = unregistered.withColumn("is_unregistered", F.lit(True))
+    evidence = balances.join(repeated, LINE, "left").join(marked, "account_no", "left")
     checks = {
         "repeated_line": "count > 1",
-        "no_account": "count IS NOT NULL AND registered IS NULL",
+        "no_account": "is_unregistered",
         "null_amount": " OR ".join(f"{amount} IS NULL" for amount in AMOUNTS),
         "negative_balance": "balance < 0",
     }
     if "debt_group" in balances.columns:
         checks["invalid_debt_group"] = "coalesce(debt_group, 0) NOT IN (1, 2, 3, 4, 5)"
-    return Inspection(balances, lookup(balances, faulty_lines, LINE, "left"), checks)
+    return Inspection(balances, evidence, checks)
+
+
+def snapshot_gaps(ledger: DataFrame, register: DataFrame, dates: Mapping[str, Dates]) -> DataFrame:
+    """The runs of a book's `dates` on which an open account that was reported before has no row.
+
+    Each reported date is compared with the account's next one, so accounts are never paired with all dates.
+    """
+    calendar = F.coalesce(*(F.when(F.col("book") == book, date_array(days)) for book, days in dates.items()))
+    lifetimes = register.groupBy(*ACCOUNT).agg(
+        F.expr("bool_or(close_date IS NULL) AS is_open"), F.expr("max(close_date) AS last_closed")
+    )
+    resumed_on = F.lead("snapshot_date").over(Window.partitionBy(*ACCOUNT).orderBy("snapshot_date"))
+
+    def is_missing(day: Column) -> Column:
+        is_between = (day > F.col("snapshot_date")) & F.coalesce(day < F.col("resumed_on"), F.lit(True))
+        return is_between & (F.col("is_open") | (day < F.col("last_closed")))
+
+    next_date = F.get(calendar, F.array_position(calendar, F.col("snapshot_date")).cast("int"))
+    return (
+        account_balances(ledger)
+        .withColumn("resumed_on", resumed_on)
+        .where(~F.col("resumed_on").eqNullSafe(next_date))
+        .join(lifetimes, list(ACCOUNT))
+        .withColumn("missing", F.filter(calendar, is_missing))
+        .where("size(missing) > 0")
+        .selectExpr(
+            *ACCOUNT,
+            "array_min(missing) AS gap_start",
+            "array_max(missing) AS gap_end",
+            "bigint(size(missing)) AS missing_dates",
+            "balance AS last_balance",
+            "resumed_on",
+        )
+    )
 
 
 def _mark_found(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:

@@ -121,6 +121,14 @@ def concentration(base: DataFrame) -> DataFrame:
     return ranked.withColumnRenamed("rank", "balance_rank")
 
 
+def bad_dates(loan_register: DataFrame, loan_ledger: DataFrame, bad_debt_group: int) -> DataFrame:
+    """Each holder's `bad_dates`: the snapshots on which a loan of theirs was in bad debt."""
+    bad_rows = loan_ledger.where(F.col("debt_group") >= bad_debt_group)
+    by_loan = bad_rows.groupBy(*ACCOUNT).agg(F.collect_set("snapshot_date").alias("days"))
+    held = lookup(loan_register, by_loan, ACCOUNT).select("customer_id", F.explode("days").alias("day"))
+    return held.groupBy("customer_id").agg(F.collect_set("day").alias("bad_dates"))
+
+
 def first_bad_dates(loan_register: DataFrame, loan_ledger: DataFrame, as_of: date | None, bad_group: int) -> DataFrame:
     """The first date up to `as_of` on which any loan of a customer was in bad debt."""
     bad_rows = loan_ledger.where((F.col("debt_group") >= bad_group) & (F.col("snapshot_date") <= date_literal(as_of)))

@@ -80,8 +80,7 @@ def running_shares(rows: DataFrame, group: str, amount: str, tie_break: str) ->
     each range is ranked by itself, and the totals of the ranges before it are added on.
     """
     order = [F.desc(amount), F.col(tie_break)]
-    # Range bounds come from a sample, so the assignment is staged before it is read twice.
-    ranged = staged(rows.repartitionByRange(F.col(group), *order).withColumn("range", F.spark_partition_id()))
+    ranged = _in_ranges(rows, group, order)
 
     in_group = Window.partitionBy(group)
     earlier_ranges = in_group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -104,3 +103,18 @@ def running_shares(rows: DataFrame, group: str, amount: str, tie_break: str) ->
         ratio(amount, "group_total").alias("share"),
         ratio(F.col("amount_before") + F.sum(amount).over(so_far), "group_total").alias("cumulative_share"),
     )
+
+
+def numbered(rows: DataFrame, group: str, order: Sequence[Column], name: str) -> DataFrame:
+    """Number the rows of each group from 1, over sorted ranges like `running_shares`. Null is a group too."""
+    ranged = _in_ranges(rows, group, order)
+    up_to_range = F.sum("count").over(Window.partitionBy(group).orderBy("range"))
+    sizes = ranged.groupBy(group, "range").count()
+    offsets = sizes.select(F.struct(group, "range").alias("part"), (up_to_range - F.col("count")).alias("rows_before"))
+    number = F.col("rows_before") + F.row_number().over(Window.partitionBy(group, "range").orderBy(*order))
+    return ranged.join(offsets, F.struct(group, "range") == F.col("part")).select(*rows.columns, number.alias(name))
+
+
+def _in_ranges(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
+    """Range bounds come from a sample, so each row's `range` is staged before it is read twice."""
+    return staged(rows.repartitionByRange(F.col(group), *order).withColumn("range", F.spark_partition_id()))

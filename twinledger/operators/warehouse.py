@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.functions.money import total
+from twinledger.operators.joins import lookup
 from twinledger.sources.schemas import ACCOUNT, AMOUNTS
 
 LINE = ("book", "snapshot_date", "account_no", "line_no")
@@ -52,7 +53,7 @@ def restatement_summary(received: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def reconciliation(balances: DataFrame, register: DataFrame, customers: DataFrame) -> DataFrame:
+def reconciliation(ledger: DataFrame, register: DataFrame, customers: DataFrame) -> DataFrame:
     """Per book and date: ledger_total - unassigned + overcounted = customer_total.
 
     Customer totals count an account once for each of its register rows with a known customer.
@@ -60,12 +61,12 @@ def reconciliation(balances: DataFrame, register: DataFrame, customers: DataFram
     claims = register.join(customers, "customer_id", "left_semi").groupBy(*ACCOUNT).agg(F.expr("count(*) AS claims"))
     unclaimed = F.col("claims").isNull()
     return (
-        balances.join(claims, list(ACCOUNT), "left")
+        lookup(ledger, claims, ACCOUNT, "left")
         .groupBy("book", "snapshot_date")
         .agg(
             total("balance").alias("ledger_total"),
             total("balance", where=unclaimed).alias("unassigned"),
-            F.count_if(unclaimed).alias("unassigned_accounts"),
+            F.count_distinct(F.when(unclaimed, F.col("account_no"))).alias("unassigned_accounts"),
             total(F.expr("balance * (claims - 1)"), where=F.expr("claims > 1")).alias("overcounted"),
         )
         .withColumn("customer_total", F.expr("ledger_total - unassigned + overcounted"))

@@ -4,12 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.functions.features import BALANCES
 from twinledger.functions.rules import PRIORITY
-from twinledger.operators import care
-from twinledger.operators.baskets import basket_counts, bundles, customer_baskets, overlap_matrix, white_space
+from twinledger.operators import campaigns, care
+from twinledger.operators.baskets import (
+    basket_counts,
+    bundles,
+    customer_baskets,
+    overlaps,
+    white_space,
+    with_empty_cells,
+)
+from twinledger.operators.joins import lookup
 from twinledger.plans.run import Run
 from twinledger.session import concurrently
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.published import publish_all
+from twinledger.sources.schemas import ACCOUNT
 from twinledger.sources.scratch import Scratch, output_folder, staged
 
 
@@ -32,13 +41,34 @@ def manager_portfolio(spark: SparkSession, location: str, settings: Settings = D
 
 def cross_sell_matrix(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every two held products, how many holders of the one also hold the other."""
-    return overlap_matrix(staged(basket_counts(customer_baskets(Run(spark, location, settings).reported()))))
+    baskets = customer_baskets(Run(spark, location, settings).reported())
+    return with_empty_cells(staged(overlaps(basket_counts(baskets))))
 
 
 def cross_sell_white_space(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The products to offer each holder: those they lack that go best with what they have."""
     baskets = staged(customer_baskets(Run(spark, location, settings).reported()))
-    return white_space(baskets, overlap_matrix(basket_counts(baskets)), settings.care.offers_per_customer)
+    return white_space(baskets, overlaps(basket_counts(baskets)), settings.care.offers_per_customer)
+
+
+def cross_sell_campaign(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """List each target customer's best offer by name, with no loans for the potentially risky.
+
+    Replaces the `campaign` list and the `cross_sell_matrix`, with product names, in `output`.
+    """
+    run = Run(spark, location, settings)
+    products, loan_accounts = run.bank.tables("products", "loan_accounts")
+    with Scratch(spark) as scratch:
+        baskets = scratch.stage(customer_baskets(run.reported()))
+        shared = [campaigns.campaign_targets(run.segments(), baskets, settings.care), overlaps(basket_counts(baskets))]
+        targets, cells = concurrently(spark, scratch.stage, shared)
+        data_sets = {
+            "campaign": campaigns.campaign_offers(targets, cells, products, loan_accounts),
+            "cross_sell_matrix": campaigns.with_product_names(with_empty_cells(cells), products, "row", "col"),
+        }
+        return publish_all(spark, output_folder(spark, output, "campaign"), data_sets)["campaign"]
 
 
 def product_bundles(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,7 +85,14 @@ def balance_decline_rank(spark: SparkSession, location: str, settings: Settings
 def maturity_tracker(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many accounts, and how much money, mature in each month of the horizon."""
     run = Run(spark, location, settings)
-    return care.maturity_tracker(_maturing(run), run.balances())
+    return care.maturity_tracker(lookup(_maturing(run), run.balances(), ACCOUNT, "left"))
+
+
+def maturity_call_list(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The accounts behind the maturity tracker, with holder, manager, product and balance, to call about in time."""
+    run = Run(spark, location, settings)
+    masters = run.bank.tables("products", "managers")
+    return care.maturity_calls(_maturing(run), run.balances(), run.segments(), *masters, run.as_of, settings.thresholds)
 
 
 def retention_watchlist(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -81,6 +118,12 @@ def activation_workload(spark: SparkSession, location: str, settings: Settings =
     return care.activation_workload(_backlog(run), run.bank["managers"])
 
 
+def activation_allocation(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Spread the customers to activate evenly over the managers, moving as few as possible, and order the calls."""
+    run = Run(spark, location, settings)
+    return campaigns.allocate_backlog(_backlog(run), run.bank["managers"])
+
+
 def care_report(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
@@ -88,27 +131,33 @@ def care_report(
 
     Replaces the `call_list`, the `care_kpis` and the data sets of the page's three tabs in `output`.
     """
-    run, policy = Run(spark, location, settings), settings.care
+    run = Run(spark, location, settings)
     with Scratch(spark) as scratch:
-        shared = [run.segments("num_active_accounts"), customer_baskets(run.reported())]
-        segments, baskets = concurrently(spark, scratch.stage, shared)
-        managers, maturing = run.bank["managers"], _maturing(run)
-        worklist, backlog = care.worklist(segments, policy), care.activation_backlog(segments, policy)
-        matrix = scratch.stage(overlap_matrix(basket_counts(baskets)))
-        offers = white_space(baskets, matrix, offers=1)
-        watchlist = care.retention_watchlist(segments, maturing, settings.thresholds)
-        page = {
-            "call_list": care.call_list(worklist, managers, offers, watchlist, backlog),
-            "care_kpis": care.kpis(worklist),
-            "cross_sell_matrix": matrix,
-            "balance_decline_rank": care.steepest_declines(segments, policy.decliners_per_book),
-            "maturity_tracker": care.maturity_tracker(maturing, run.balances()),
-            "activation_score_box": care.activation_boxes(backlog, managers),
-            "activation_workload": care.activation_workload(backlog, managers),
-        }
+        page = care_page(run, run.segments("num_active_accounts"), scratch)
         return publish_all(spark, output_folder(spark, output, "care"), page)["call_list"]
 
 
+def care_page(run: Run, segments: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
+    """The page's data sets by name. Holdings and maturities share one join of the register to the snapshot."""
+    policy, managers = run.settings.care, run.bank["managers"]
+    accounts = lookup(run.bank.register(), run.balances().select(*ACCOUNT, "balance"), ACCOUNT, "left")
+    segments, accounts = concurrently(run.spark, scratch.stage, [segments.select(*care.PAGE_INPUTS), accounts])
+    baskets = customer_baskets(accounts.where("balance IS NOT NULL"))
+    cells = scratch.stage(overlaps(basket_counts(baskets)))
+    maturing = care.maturing(accounts, run.as_of, policy.maturity_horizon_days)
+    worklist, backlog = care.worklist(segments, policy), care.activation_backlog(segments, policy)
+    watchlist = care.retention_watchlist(segments, maturing, run.settings.thresholds)
+    return {
+        "call_list": care.call_list(worklist, managers, white_space(baskets, cells, offers=1), watchlist, backlog),
+        "care_kpis": care.kpis(worklist),
+        "cross_sell_matrix": with_empty_cells(cells),
+        "balance_decline_rank": care.steepest_declines(segments, policy.decliners_per_book),
+        "maturity_tracker": care.maturity_tracker(maturing),
+        "activation_score_box": care.activation_boxes(backlog, managers),
+        "activation_workload": care.activation_workload(backlog, managers),
+    }
+
+
 def _backlog(run: Run) -> DataFrame:
     return care.activation_backlog(run.segments("num_active_accounts"), run.settings.care)
 

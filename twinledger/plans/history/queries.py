@@ -6,17 +6,20 @@ with today's scores, statuses and accounts.
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.functions.features import SUMS
 from twinledger.functions.rules import LOANS
 from twinledger.operators import history
-from twinledger.plans.run import SegmentationRun
+from twinledger.operators.estimates import dated_baskets
+from twinledger.operators.risk import bad_dates
+from twinledger.plans.run import Run, SegmentationRun
 from twinledger.settings import DEFAULTS, Settings
-from twinledger.sources.schemas import DEPOSIT
+from twinledger.sources.schemas import DEPOSIT, LOAN
 from twinledger.sources.scratch import output_folder, staged
-from twinledger.sources.versioned import OPEN, VersionedTable
+from twinledger.sources.versioned import VersionedTable
 
 
 def customer_balance_history(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,8 +43,17 @@ def segment_mix_projection(
     return history.mix_projection(staged(history.transition_counts(run.segments(dates=run.closing_dates))), months)
 
 
+def segment_outcomes(spark: SparkSession, location: str, settings: Settings = DEFAULTS, months: int = 3) -> DataFrame:
+    """Test each month's segments against what followed: who went bad, withdrew their deposits or took a product."""
+    run, bad_group = SegmentationRun(spark, location, settings), settings.thresholds.bad_debt_group
+    books, dates = run.books(), run.closing_dates
+    baskets = dated_baskets(books.ledger, books.register, dates)
+    went_bad = bad_dates(run.bank.register([LOAN]), run.bank.ledger([LOAN]), bad_group)
+    return history.outcomes(run.segments("have_borrowed", dates=dates), baskets, went_bad, months, bad_group)
+
+
 def history_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """Segment spells, partitioned by their end, so that a merge never reads or rewrites a closed one."""
+    """Segment spells, partitioned by their end, so that a merge leaves alone those that ended before its dates."""
     return VersionedTable(spark, f"{folder}/segment_history", history.SPELLS, "valid_to")
 
 
@@ -50,21 +62,26 @@ def segment_history_merge(
 ) -> DataFrame:
     """Merge the newest closing dates into each customer's history of segment spells, and return it.
 
-    A history is first built up to the last date but one if there is none, or if a date in it is no
-    longer a closing date, as when a month has gone on to a later snapshot.
+    A history is first built up to the last date but one if there is none. The table remembers how many rows
+    each book had on each merged date. If late rows have changed that, or a month has gone on to a later
+    snapshot, the history is merged anew from the earliest such date.
     """
     run = SegmentationRun(spark, location, settings)
     table = history_table(spark, output_folder(spark, output, "history"))
-    closings = run.closing_dates
-    merged = [date.fromisoformat(day) for day in table.stamp.get("dates", ())]
-    if not merged or merged != closings[: len(merged)]:
-        merged = closings[:-1]
-        table.commit(history.spells(run.segments(dates=merged)), table.partitions, dates=_stamp(merged))
-    if pending := closings[len(merged) :]:
-        extended = history.extend_spells(table.read([OPEN]), run.segments(dates=pending))
-        table.commit(extended, [OPEN], dates=_stamp(closings))
+    if not table.version:
+        _merge_history(run, table, run.closing_dates[:-1])
+    _merge_history(run, table, run.closing_dates)
     return table.read()
 
 
-def _stamp(dates: Sequence[date]) -> list[str]:
-    return [day.isoformat() for day in dates]
+def _merge_history(run: Run, table: VersionedTable, closings: Sequence[date]) -> None:
+    """Bring the table to the history of the given dates, in one change or none."""
+    loads = [[day.isoformat(), *(rows[day] for rows in run.rows_by_date.values())] for day in closings]
+    merged = table.stamp.get("loads", [])
+    if merged == loads:
+        return
+    unchanged = next(at for at, (old, new) in enumerate(zip_longest(merged, loads)) if old != new)
+    settled, pending = closings[:unchanged], closings[unchanged:]
+    reopened = [part for part in table.partitions if not settled or part > settled[-1].isoformat()]
+    current = history.cut_back(table.read(reopened), settled)
+    table.commit(history.extend_spells(current, run.segments(dates=pending)), reopened, loads=loads)

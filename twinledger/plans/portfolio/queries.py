@@ -75,6 +75,10 @@ def portfolio_report(
     run = Run(spark, location, settings)
     with Scratch(spark) as scratch:
         segments = scratch.stage(run.segments().select(*portfolio.PANELS.values(), DEPOSITS, LOANS))
-        panels = portfolio.page_panels(segments, run.bank.ledger())
-        stored = publish_all(spark, output_folder(spark, output, "portfolio"), panels)
+        stored = publish_all(spark, output_folder(spark, output, "portfolio"), portfolio_page(run, segments))
     return reduce(DataFrame.union, (rows.select(F.lit(name).alias("panel"), "*") for name, rows in stored.items()))
+
+
+def portfolio_page(run: Run, segments: DataFrame) -> dict[str, DataFrame]:
+    """The page's data sets by name, from stored segments."""
+    return portfolio.page_panels(segments, run.bank.ledger())

@@ -10,12 +10,16 @@ from twinledger.operators import profile
 from twinledger.operators.books import books_of
 from twinledger.operators.segmentation import segment_customers
 from twinledger.plans.run import Run
+from twinledger.session import concurrently
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.published import publish_all
-from twinledger.sources.scratch import Scratch, output_folder, staged
+from twinledger.sources.schemas import ACCOUNT
+from twinledger.sources.scratch import Scratch, output_folder, staged, until_delivery
 
 # The search run when no terms are given: an id, a literal percent sign and an accented name.
 SAVED_SEARCH = ("7000000019", "100%", "đravên")
+# The ids opened when none are given: a very large customer, and one that does not exist.
+SAVED_IDS = (7000000019, -1)
 
 
 def customer_search(
@@ -26,7 +30,7 @@ def customer_search(
     Every name is searched in full; only the customers found are segmented.
     """
     run = Run(spark, location, settings)
-    scratch = Scratch(spark)
+    scratch = until_delivery(spark)
     found = scratch.stage(profile.search(run.bank["customers"], terms))
     segments = segment_customers(found, books_of(found, run.books(), scratch), [run.as_of], settings.thresholds)
     term = F.explode(profile.matching_terms(terms)).alias("term")
@@ -56,31 +60,65 @@ def profile_report(
     """Refresh the profile page for all customers, and return one line for each from what was stored.
 
     Replaces `customer_profile`, `customer_radar` and `account_breakdown` in `output`. Their files
-    are sorted by customer, so that `find_profiles` can skip most of each.
+    hold separate ranges of customers, so that `find_profiles` reads only one or two of each.
     """
     run = Run(spark, location, settings)
     with Scratch(spark) as scratch:
-        segments = scratch.stage(run.segments())
-        page = {
-            "customer_profile": profile.profile_cards(segments, run.bank["managers"]),
-            "customer_radar": profile.radar(segments),
-            "account_breakdown": _accounts(run),
-        }
-        ordered = {name: rows.sortWithinPartitions("customer_id") for name, rows in page.items()}
-        stored = publish_all(spark, output_folder(spark, output, "profile"), ordered)
+        page = profile_page(run, run.segments(), scratch)
+        stored = publish_all(spark, output_folder(spark, output, "profile"), page)
     return profile.page_summary(*stored.values())
 
 
-def find_profiles(spark: SparkSession, page: str, id_or_name: int | str) -> dict[str, DataFrame]:
-    """The stored page's three data sets for one customer id, or for all who match a search term."""
+def profile_page(run: Run, segments: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
+    """The page's data sets by name, in order of customer. They are staged, because sorting reads them twice."""
+    segments, accounts = concurrently(run.spark, scratch.stage, [segments, _accounts(run)])
+    return {
+        "customer_profile": profile.profile_cards(segments, run.bank["managers"]).orderBy("customer_id"),
+        "customer_radar": profile.radar(segments).orderBy("customer_id"),
+        "account_breakdown": accounts.orderBy("customer_id", *ACCOUNT),
+    }
+
+
+def customer_lookup(
+    spark: SparkSession,
+    location: str,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Refresh the stored profiles and open those of chosen customers: card, radar axes and every account.
+
+    Without `ids`, it opens the saved ones, the first and last customer, and the first without an account.
+    """
+    page = output_folder(spark, output, "profile")
+    profile_report(spark, location, settings, page)
+    return open_profiles(spark, page, _spot_checks(Run(spark, location, settings)) if ids is None else ids)
+
+
+def open_profiles(spark: SparkSession, page: str, ids: Sequence[int]) -> DataFrame:
+    """One row per account of the given customers, from the stored page alone. Unknown ids give no row."""
+    return profile.page_rows(*find_profiles(spark, page, ids).values())
+
+
+def find_profiles(spark: SparkSession, page: str, wanted: int | Sequence[int] | str) -> dict[str, DataFrame]:
+    """The stored page's three data sets for some customer ids, or for all who match a search term."""
     data_sets = ("customer_profile", "customer_radar", "account_breakdown")
     stored = {name: spark.read.parquet(f"{page}/{name}") for name in data_sets}
-    if isinstance(id_or_name, int):
-        return {name: rows.where(F.col("customer_id") == id_or_name) for name, rows in stored.items()}
-    found = staged(profile.search(stored["customer_profile"], [id_or_name]).select("customer_id"))
+    if not isinstance(wanted, str):
+        ids = [wanted] if isinstance(wanted, int) else list(wanted)
+        return {name: rows.where(F.col("customer_id").isin(ids)) for name, rows in stored.items()}
+    found = staged(profile.search(stored["customer_profile"], [wanted]).select("customer_id"))
     return {name: rows.join(found, "customer_id", "left_semi") for name, rows in stored.items()}
 
 
+def _spot_checks(run: Run) -> list[int]:
+    customers = run.bank["customers"]
+    without_accounts = customers.join(run.bank.register().select("customer_id").distinct(), "customer_id", "left_anti")
+    extremes = customers.agg(F.min("customer_id"), F.max("customer_id")).first()
+    found = (*extremes, *without_accounts.agg(F.min("customer_id")).first())
+    return [*SAVED_IDS, *(customer_id for customer_id in found if customer_id is not None)]
+
+
 def _accounts(run: Run) -> DataFrame:
     masters = run.bank.tables("customers", "products")
     return profile.account_breakdown(run.bank.register(), run.balances(), *masters, run.as_of)

@@ -97,19 +97,23 @@ def risk_report(
     run = Run(spark, location, settings)
     with Scratch(spark) as scratch:
         at_risk = scratch.stage(run.segments().where(is_at_risk()))
-        boxes = risk.score_boxes(run.bank["customers"])
-        bad_dates = risk.first_bad_dates(
-            run.bank.register([LOAN]), run.bank.ledger([LOAN]), run.as_of, settings.thresholds.bad_debt_group
-        )
-        page = {
-            "cases": risk.case_list(at_risk, boxes, bad_dates, settings.provision_rates),
-            "at_risk_kpis": risk.at_risk_kpis(at_risk),
-            "at_risk_mix": risk.at_risk_mix(at_risk),
-            "debt_group_trend": _debt_group_trend(run),
-            "risk_score_box": boxes,
-            "npl_provision": _npl_provision(run),
-        }
-        return publish_all(spark, output_folder(spark, output, "risk"), page)["cases"]
+        return publish_all(spark, output_folder(spark, output, "risk"), risk_page(run, at_risk))["cases"]
+
+
+def risk_page(run: Run, segments: DataFrame) -> dict[str, DataFrame]:
+    """The page's data sets by name, from stored segments."""
+    at_risk, boxes = segments.where(is_at_risk()), risk.score_boxes(run.bank["customers"])
+    bad_dates = risk.first_bad_dates(
+        run.bank.register([LOAN]), run.bank.ledger([LOAN]), run.as_of, run.settings.thresholds.bad_debt_group
+    )
+    return {
+        "cases": risk.case_list(at_risk, boxes, bad_dates, run.settings.provision_rates),
+        "at_risk_kpis": risk.at_risk_kpis(at_risk),
+        "at_risk_mix": risk.at_risk_mix(at_risk),
+        "debt_group_trend": _debt_group_trend(run),
+        "risk_score_box": boxes,
+        "npl_provision": _npl_provision(run),
+    }
 
 
 def _debt_group_trend(run: Run) -> DataFrame:

@@ -40,15 +40,27 @@ class Run:
         """The date in the settings, else the earlier of the two books' latest snapshots."""
         chosen = self.settings.as_of
         if chosen is None:
-            return calendar.reached_date(self.bank.tables(*BALANCE_TABLES))
+            self.bank.tables(*BALANCE_TABLES)
+            return min(filter(None, map(self._latest_date, BALANCE_TABLES)), default=None)
         if self.bank.ledger().where(taken_on([chosen])).isEmpty():
             logger.warning("neither book has a snapshot on %s, so every balance is 0", chosen)
         return chosen
 
+    @cached_property
+    def rows_by_date(self) -> dict[str, dict[date, int]]:
+        """How many rows each balance table has on each of its dates."""
+        return calendar.rows_by_date(dict(zip(BALANCE_TABLES, self.bank.tables(*BALANCE_TABLES), strict=True)))
+
+    def dates(self, book: str) -> list[date]:
+        """The dates on which a book was taken. Its rows are read only if its folders and footers do not tell."""
+        known = self.bank.footers(f"{book}_balances").dates
+        return list(self.rows_by_date[f"{book}_balances"] if known is None else known)
+
     @cached_property
     def common_dates(self) -> list[date]:
         """The dates on which both books were taken."""
-        return calendar.common_dates(self.bank.tables(*BALANCE_TABLES))
+        self.bank.tables(*BALANCE_TABLES)
+        return sorted(set.intersection(*(set(self.dates(book)) for book in BOOKS)))
 
     @property
     def closing_dates(self) -> list[date]:
@@ -57,7 +69,7 @@ class Run:
 
     def month_ends(self, book: str) -> list[date]:
         """Each month's last snapshot of one book."""
-        return calendar.month_ends(calendar.common_dates([self.bank[f"{book}_balances"]]))
+        return calendar.month_ends(self.dates(book))
 
     def snapshot(self, books: Sequence[str] = BOOKS) -> DataFrame:
         """The ledger rows of the as-of date."""
@@ -79,7 +91,8 @@ class Run:
 
     def features(self, names: Sequence[str], books: Sequence[str] = BOOKS) -> DataFrame:
         """The named features of everyone in the registers, whether or not the master knows them."""
-        return holder_features(self.books(books, masters=()), self.as_of, self.settings.thresholds, names)
+        inputs = self.books(books, ["products"] if "num_product_group" in names else [])
+        return holder_features(inputs, self.as_of, self.settings.thresholds, names)
 
     def base(self, names: Sequence[str], books: Sequence[str] = BOOKS, dates: Dates | None = None) -> DataFrame:
         """The customer master with the named features."""
@@ -100,6 +113,9 @@ class Run:
         inputs = self.books()
         return published_rows(self.bank["customers"], inputs, self._or_as_of(dates), self.settings.thresholds)
 
+    def _latest_date(self, table: str) -> date | None:
+        return self.bank.footers(table).latest_date or max(self.rows_by_date[table], default=None)
+
     def _or_as_of(self, dates: Dates | None) -> Dates:
         return [self.as_of] if dates is None else dates
 

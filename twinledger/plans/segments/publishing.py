@@ -35,6 +35,15 @@ def publish_segments(
     return table.read([run.as_of])
 
 
+def published_segments(run: Run, folder: str) -> DataFrame:
+    """The as-of date's stored segments with each customer's branch and manager. A missing date is published first."""
+    table = segment_table(run.spark, folder)
+    if not table.is_complete(run.as_of):
+        _publish(run, table, run.as_of)
+    homes = run.bank["customers"].select("customer_id", "branch_id", "manager_id")
+    return table.read([run.as_of]).join(homes, "customer_id", "left")
+
+
 def materialize_segments(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:

@@ -1,16 +1,5 @@
 -- uses: dated_segments
-SELECT rule_priority::INT AS rule_priority, final_segmentation_priority, count(*) AS customers, sum(t) AS total_value
-FROM (
-    SELECT *, unnest(range(1, 20)) AS rule_priority, unnest([
-        final_segmentation_priority = 1, high AND l > 0 AND has_collateral_loan = 0, high AND l > 0 AND rich,
-        high AND mix = 1, high AND l = 0,
-        final_segmentation_priority = 6, rich AND low AND live AND depth IN (2, 3), rich,
-        low AND stage IN (2, 3) AND rising, low AND live AND depth IN (2, 3), low AND stage = 3 AND depth = 4,
-        low AND stage IN (2, 3),
-        stage = 5, live AND depth = 1, live AND mix = 3, live AND mix IN (1, 4), live AND mix IN (2, 5),
-        stage = 4 AND regexp_full_match(lower(status), 'active *'), stage = 4 OR (NOT live AND d = 0 AND l = 0)
-    ]) AS satisfied
-    FROM dated_segments
-)
-WHERE satisfied
+SELECT rule.priority AS rule_priority, final_segmentation_priority, count(*) AS customers, sum(t) AS total_value
+FROM (SELECT *, unnest(satisfied) AS rule FROM dated_segments)
+WHERE rule.priority < 20
 GROUP BY 1, 2

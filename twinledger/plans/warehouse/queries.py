@@ -1,14 +1,15 @@
 """Queries and jobs on the raw tables."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinledger.functions.dates import load_delay
-from twinledger.operators import calendar, quality, warehouse
-from twinledger.operators.books import account_balances
-from twinledger.plans.run import Run
-from twinledger.settings import DEFAULTS, Settings
+from twinledger.functions.dates import load_delay, taken_on
+from twinledger.functions.rules import PRIORITY, VALUE
+from twinledger.operators import calendar, cleansing, quality, warehouse
+from twinledger.plans.run import Run, SegmentationRun
+from twinledger.settings import DEFAULTS, Layout, Settings
 from twinledger.sources.bank import Bank
 from twinledger.sources.published import publish, publish_all
 from twinledger.sources.schemas import BALANCE_TABLES, BOOKS, LEDGER, SEGMENTATION_TABLES, TABLES
@@ -25,7 +26,12 @@ def scan_bank_tables(spark: SparkSession, location: str, settings: Settings = DE
 def as_of_date(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each book's latest snapshot, and the reporting date that both have reached."""
     bank = Bank(spark, location, settings.layout, segmentation_only=True)
-    return calendar.latest_dates(*bank.tables(*BALANCE_TABLES))
+
+    def newest_rows(name: str, table: DataFrame) -> DataFrame:
+        known = bank.footers(name).latest_date
+        return table.where(taken_on([known])) if known else table
+
+    return calendar.latest_dates(*map(newest_rows, BALANCE_TABLES, bank.tables(*BALANCE_TABLES)))
 
 
 def snapshot_slice(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,6 +59,43 @@ def validate_bank_tables(
     return reduce(DataFrame.union, (check.summary(name, quarantine[name]) for name, check in inspections.items()))
 
 
+def snapshot_gaps(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The spells in which an open account drops out of its book's snapshots, and so counts as empty."""
+    run = SegmentationRun(spark, location, settings)
+    return quality.snapshot_gaps(run.bank.ledger(), run.bank.register(), {book: run.dates(book) for book in BOOKS})
+
+
+def cleanse_bank_tables(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Write cleansed copies of the six input tables, and show each customer's value and segment before and after.
+
+    Names and statuses are tidied, and repeated account rows and superseded balance rows are left out.
+    `output` then serves as a location for any segmentation, with the default layout.
+    """
+    raw, folder = Run(spark, location, settings), output_folder(spark, output, "cleansed")
+    if folder.rstrip("/") == str(location).rstrip("/"):
+        raise ValueError("the cleansed tables must not replace their input")
+    raw.bank.tables(*SEGMENTATION_TABLES)
+    cleansed = {"customers": cleansing.clean_customers(raw.bank["customers"]), "products": raw.bank["products"]}
+    for book in BOOKS:
+        cleansed[f"{book}_accounts"] = cleansing.clean_accounts(raw.bank[f"{book}_accounts"])
+        cleansed[f"{book}_balances"] = cleansing.clean_balances(raw.bank[f"{book}_balances"])
+    publish_all(spark, folder, {f"{name}.parquet": table for name, table in cleansed.items()})
+
+    before = raw.segments().select("customer_id", VALUE, PRIORITY).toDF("customer_id", "raw_value", "raw_priority")
+    after = SegmentationRun(spark, folder, replace(settings, layout=Layout())).segments()
+    return after.join(before, "customer_id").selectExpr(
+        "customer_id",
+        "customer_name",
+        "status",
+        "raw_value",
+        "raw_priority",
+        f"{VALUE} AS clean_value",
+        f"{PRIORITY} AS clean_priority",
+    )
+
+
 def star_model_load(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
@@ -74,12 +117,12 @@ def star_model_load(
 
 def line_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The cleansed ledger: the current version of every line on every date."""
-    return VersionedTable(spark, f"{folder}/balance_lines", LEDGER, "snapshot_date")
+    return VersionedTable(spark, f"{folder}/balance_lines", LEDGER, "snapshot_date", warehouse.LINE, warehouse.VERSION)
 
 
 def merge_delivery(table: VersionedTable, delivery: DataFrame) -> None:
-    """Insert new lines, replace older versions and ignore stale ones, rewriting only the delivery's dates."""
-    table.merge(delivery, warehouse.current_versions)
+    """Insert new lines, replace older versions and ignore stale ones. Only the delivered lines are written."""
+    table.commit(warehouse.current_versions(delivery))
 
 
 def balance_restatement_merge(
@@ -91,10 +134,11 @@ def balance_restatement_merge(
     late = load_delay() > settings.feeds.on_time_days
     merge_delivery(table, ledger.where(~late))
     merge_delivery(table, ledger.where(late))
+    table.compact(settings.feeds.max_folders)
     return warehouse.restatement_summary(ledger, table.read())
 
 
 def balance_reconciliation(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Why customer totals differ from the ledger on each date: unassigned, joint and repeated accounts."""
     bank = Bank(spark, location, settings.layout)
-    return warehouse.reconciliation(account_balances(bank.ledger()), bank.register(), bank["customers"])
+    return warehouse.reconciliation(bank.ledger(), bank.register(), bank["customers"])

@@ -60,6 +60,8 @@ class CarePolicy:
     retention: tuple[int, ...] = (6,)
     expansion: tuple[int, ...] = (7, 9, 10)
     activation: tuple[int, ...] = (11, 18)
+    # Campaigns approach these too, but offer them no loan.
+    deposits_only: tuple[int, ...] = (4, 5)
 
     maturity_horizon_days: int = 180
     offers_per_customer: int = 3
@@ -93,6 +95,8 @@ class FeedPolicy:
     max_batch_bytes: int = 256 << 30
     # Hash partitions of the tables that are upserted by key. Fixed once a table exists.
     buckets: int = 16
+    # A partition is rewritten as one folder once this many changes have been added to it.
+    max_folders: int = 32
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,9 @@
 """The bank's input tables, checked against their declared schemas."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from twinledger.session import concurrently
 from twinledger.settings import Layout
 from twinledger.sources.files import StoragePath
+from twinledger.sources.footers import Footers, read_footers
 from twinledger.sources.schemas import BOOKS, REPORT_COLUMNS, TABLES, ddl
 
 
@@ -20,8 +23,8 @@ class SchemaError(ValueError):
 class Bank:
     """The tables at one location, each opened on first use.
 
-    A table's files are listed once, so every step of a run sees the same input. With
-    `segmentation_only`, the columns that only reports and feeds use are neither required nor read.
+    A table's files are listed once and each is checked, so every step of a run sees the same sound input.
+    With `segmentation_only`, the columns that only reports and feeds use are neither required nor read.
     """
 
     def __init__(
@@ -32,13 +35,15 @@ class Bank:
         self._layout = layout or Layout()
         self._unused = REPORT_COLUMNS if segmentation_only else frozenset()
         self._opened: dict[str, DataFrame] = {}
+        self._footers: dict[str, Footers] = {}
+        self._checked_feed_files: dict[str, set[str]] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            try:
-                self._opened[name] = self._conform(name, self._stored(name))
-            except AnalysisException as error:
-                raise SchemaError(f"table {name}: {error}") from error
+            with _naming(name):
+                stored = self._stored(name)
+                self._footers[name] = self._check(name, [] if self._layout.format == "table" else stored.inputFiles())
+                self._opened[name] = self._conform(name, stored)
         return self._opened[name]
 
     def tables(self, *names: str) -> list[DataFrame]:
@@ -46,6 +51,11 @@ class Bank:
         concurrently(self.spark, self.__getitem__, [name for name in names if name not in self._opened])
         return [self._opened[name] for name in names]
 
+    def footers(self, name: str) -> Footers:
+        """What a table's files tell of its snapshot dates, unless the layout derives those from something else."""
+        self.tables(name)
+        return Footers([]) if "snapshot_date" in self._layout.columns.get(name, {}) else self._footers[name]
+
     def register(self, books: Sequence[str] = BOOKS) -> DataFrame:
         """The account rows of the given books, with a `book` column."""
         return self._stack("accounts", books, self.tables(*(f"{book}_accounts" for book in books)))
@@ -56,16 +66,37 @@ class Bank:
 
     def feed(self, books: Sequence[str], max_batch_bytes: int) -> DataFrame:
         """`ledger` as a stream of the files that arrive in the balance tables."""
+        self._checked_feed_files |= {f"{book}_balances": set() for book in books}
+        self.check_feeds()
         streams = [self._stream(f"{book}_balances", max_batch_bytes) for book in books]
         return self._stack("balances", books, streams)
 
+    def check_feeds(self) -> None:
+        """Check the files that have arrived in the opened feeds since this was last done."""
+        for name, checked in self._checked_feed_files.items():
+            with _naming(name):
+                arrived = set(self._stored(name).inputFiles()) - checked
+                self._check(name, sorted(arrived))
+            checked |= arrived
+
     def _path(self, name: str) -> str:
         return f"{self._location}/{self._layout.tables.get(name, f'{name}.{self._layout.format}')}"
 
     def _stored(self, name: str) -> DataFrame:
         if self._layout.format == "table":
             return self.spark.table(f"{self._location}.{self._layout.tables.get(name, name)}")
-        return self.spark.read.load(self._path(name), self._layout.format)
+        # A table whose columns the layout maps is stored under a schema that only its files can tell.
+        schema = None if name in self._layout.columns else ddl(self._declared(name))
+        return self.spark.read.load(self._path(name), self._layout.format, schema)
+
+    def _check(self, name: str, files: Sequence[str]) -> Footers:
+        """Spark would read a column that a file lacks as nulls, so one file of each schema is opened alone."""
+        footers = read_footers(self.spark, files, self._layout.format)
+        for example in footers.examples:
+            is_lone_file = StoragePath(self.spark, self._path(name)).is_file()
+            options = {} if is_lone_file else {"basePath": self._path(name)}
+            self._conform(name, self.spark.read.load(unquote(example), self._layout.format, **options), example)
+        return footers
 
     def _stream(self, name: str, max_batch_bytes: int) -> DataFrame:
         if self._layout.format == "table":
@@ -74,24 +105,10 @@ class Bank:
         if StoragePath(self.spark, path).is_file():
             # Spark streams from a folder or a glob, so a lone file is named by a glob.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(self._feed_schema(name))
+        reader = self.spark.readStream.schema(self._stored(name).schema)
         return self._conform(name, reader.load(path, self._layout.format, maxBytesPerTrigger=max_batch_bytes))
 
-    def _feed_schema(self, name: str) -> str:
-        """The declared schema, once any files already there have been checked against it.
-
-        A table whose columns the layout maps is stored under a schema that only its files can tell.
-        """
-        if name in self._layout.columns:
-            return self._stored(name).schema.toDDL()
-        try:
-            self._conform(name, self._stored(name))
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-        return ddl(TABLES[name])
-
-    def _conform(self, name: str, stored: DataFrame) -> DataFrame:
+    def _conform(self, name: str, stored: DataFrame, file: str = "") -> DataFrame:
         """Keep the declared columns. Nothing is cast unless the layout asks for it."""
         if mapped := self._layout.columns.get(name):
             stored = stored.withColumns({column: F.expr(source) for column, source in mapped.items()})
@@ -103,7 +120,7 @@ class Bank:
             if found.get(column) != kind
         ]
         if problems:
-            raise SchemaError(f"table {name}: {'; '.join(problems)}")
+            raise SchemaError(f"table {name}: {'; '.join(problems)}{file and f' (in {file})'}")
         return stored.selectExpr(*declared)
 
     def _declared(self, name: str) -> dict[str, str]:
@@ -119,3 +136,11 @@ class Bank:
             return table.selectExpr(f"'{book}' AS book", *columns)
 
         return reduce(DataFrame.union, map(widen, books, tables))
+
+
+@contextmanager
+def _naming(table: str) -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as error:
+        raise SchemaError(f"table {table}: {error}") from error

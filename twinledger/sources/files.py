@@ -48,8 +48,13 @@ class StoragePath:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft._path, self._path):
-            raise FileExistsError(self.location)
+        draft.move_to(self)
+
+    def move_to(self, target: "StoragePath") -> None:
+        """Rename this file or folder to a path that does not exist yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(target.location)
 
     def new_folder(self, prefix: str) -> "OwnFolder":
         """A folder below this one, under a name that nothing else has."""

@@ -1,8 +1,10 @@
 """Plain Parquet outputs, for report tools to read without this library."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ logger = logging.getLogger(__name__)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMPLETE = "_COMPLETE"
+_SUPERSEDED = "_superseded"
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -48,8 +51,8 @@ def publish_all(spark: SparkSession, folder: str, data_sets: Mapping[str, DataFr
 class DatedTable:
     """A table with one folder per `as_of_date`, in which a write replaces only its own dates.
 
-    Spark builds the new folders aside and moves them in when the job has succeeded. Each is then
-    marked complete, and `read` sees marked folders only.
+    A new edition of a date is built and marked complete aside. The old one then moves to `_superseded`,
+    where `read` finds it until the new one has moved in, and where it stays for a retention policy to clear.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: Schema):
@@ -58,32 +61,53 @@ class DatedTable:
         self._schema = schema
 
     def is_complete(self, day: date | None) -> bool:
-        return self._marker(_folder_name(day)).exists()
+        return self._edition(_folder_name(day)) is not None
 
     def write(self, rows: DataFrame, dates: Sequence[date | None]) -> None:
         """Replace `dates` with `rows`, which may be derived from the table itself."""
-        writer = rows.selectExpr(*self._schema).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._root.location, "overwrite", "as_of_date")
-        for name in map(_folder_name, dates):
-            marker = self._marker(name)
-            if marker.exists():
-                # The old folder survived, so the date has no rows any more.
-                rows.limit(0).drop("as_of_date").write.parquet(f"{self._root.location}/{name}", "overwrite")
-            marker.touch()
-            logger.info("published %s/%s", self._root.location, name)
+        incoming = self._root.new_folder("_incoming")
+        try:
+            rows.selectExpr(*self._schema).write.parquet(incoming.location, partitionBy="as_of_date")
+            for name in map(_folder_name, dates):
+                if not (incoming / name).exists():
+                    no_rows(self._spark, self._schema).drop("as_of_date").write.parquet((incoming / name).location)
+                (incoming / name / _COMPLETE).touch()
+                if (self._root / name).exists():
+                    earlier = self._superseded(name)
+                    number = max(map(int, earlier.children()), default=0) + 1
+                    (self._root / name).move_to(earlier / f"{number:06}" / name)
+                (incoming / name).move_to(self._root / name)
+                logger.info("published %s/%s", self._root.location, name)
+        finally:
+            incoming.remove()
 
     def read(self, dates: Sequence[date | None] | None = None) -> DataFrame:
-        """The rows of the given dates, or of all, as far as they are complete."""
-        names = self._root.children() if dates is None else map(_folder_name, dates)
-        folders = [f"{self._root.location}/{name}" for name in names if self._marker(name).exists()]
-        if not folders:
-            return no_rows(self._spark, self._schema)
-        reader = self._spark.read.schema(ddl(self._schema)).option("basePath", self._root.location)
-        return reader.parquet(*folders).selectExpr(*self._schema)
-
-    def _marker(self, folder_name: str) -> StoragePath:
-        return self._root / f"{folder_name}/{_COMPLETE}"
-
-
-def _folder_name(day: date | None) -> str:
+        """The rows of the given dates, or of all, each from its latest complete edition."""
+        if dates is None:
+            names = {*self._root.children(), *map(_folder_name, (self._root / _SUPERSEDED).children())}
+        else:
+            names = set(map(_folder_name, dates))
+        by_parent = defaultdict(list)
+        for name in sorted(names):
+            if parent := self._edition(name):
+                by_parent[parent.location].append((parent / name).location)
+        parts = [
+            self._spark.read.schema(ddl(self._schema)).option("basePath", parent).parquet(*folders)
+            for parent, folders in by_parent.items()
+        ]
+        return reduce(DataFrame.union, parts or [no_rows(self._spark, self._schema)]).selectExpr(*self._schema)
+
+    def _edition(self, name: str) -> StoragePath | None:
+        """The parent of a date's latest complete folder."""
+        if (self._root / name / _COMPLETE).exists():
+            return self._root
+        earlier = self._superseded(name)
+        parents = (earlier / number for number in reversed(earlier.children()))
+        return next((parent for parent in parents if (parent / name / _COMPLETE).exists()), None)
+
+    def _superseded(self, name: str) -> StoragePath:
+        return self._root / _SUPERSEDED / name.removeprefix("as_of_date=")
+
+
+def _folder_name(day: date | str | None) -> str:
     return f"as_of_date={day or _NULL_PARTITION}"

@@ -2,9 +2,9 @@
 
 import json
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinledger.sources.files import OwnFolder, StoragePath
@@ -15,6 +15,7 @@ logger = logging.getLogger(__name__)
 
 # The partition of rows whose partition value is null. It sorts after every date.
 OPEN = "open"
+_REMOVED = "is_removed"
 
 
 def hash_bucket(buckets: int, *keys: str) -> str:
@@ -25,21 +26,34 @@ def hash_bucket(buckets: int, *keys: str) -> str:
 class VersionedTable:
     """A partitioned table for one writer, which never changes a file that a reader may be using.
 
-    A change writes the partitions it touches to a new folder, then a small record of which folders
+    A change writes its rows to a new folder, then a small record of which folders
     now make up the table. A change that stops before its record is invisible. The record also
     carries a `stamp`, by which a job remembers what it has applied. `partition_by` is a SQL
     expression that gives a date or a whole number.
+
+    A table with `keys`, which must settle the partition, shows one row for each: the greatest by
+    `newest_by`, nulls lowest, and of equals the last committed. So a change writes only the rows that it
+    brings. Reading compares just their keys, until `compact` folds them in.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: Schema, partition_by: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: Schema,
+        partition_by: str,
+        keys: Sequence[str] = (),
+        newest_by: Sequence[str] = (),
+    ):
         self._spark = spark
         self._root = StoragePath(spark, location)
         self._schema = schema
-        self._definition = {"schema": schema, "partition_by": partition_by}
+        self._keys, self._newest_by = list(keys), list(newest_by)
+        self._definition = dict(schema=schema, partition_by=partition_by, keys=self._keys, newest_by=self._newest_by)
         self._partition = F.expr(f"coalesce(string({partition_by}), '{OPEN}') AS part")
         self._written: list[OwnFolder] = []
 
-        record = _latest_record(self._root)
+        record = latest_record(self._root)
         if record and record["definition"] != self._definition:
             raise ValueError(f"{location} is defined as {record['definition']}, not as {self._definition}")
         self.version: int = record.get("version", 0)
@@ -49,7 +63,7 @@ class VersionedTable:
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "VersionedTable":
         """The table stored at `location`, for a reader who knows nothing else about it."""
-        record = _latest_record(StoragePath(spark, location))
+        record = latest_record(StoragePath(spark, location))
         if not record:
             raise FileNotFoundError(f"no table has been stored at {location}")
         return cls(spark, location, **record["definition"])
@@ -63,20 +77,31 @@ class VersionedTable:
         return [row.part for row in rows.select(self._partition).distinct().collect()]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        paths = [
-            f"{self._root.location}/{folder}/part={partition}"
-            for partition in (self.partitions if partitions is None else partitions)
-            for folder in self._folders.get(partition, ())
-        ]
-        if not paths:
-            return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(ddl(self._schema)).parquet(*paths)
+        chosen = [part for part in self.partitions if partitions is None or part in partitions]
+        firsts = self._scan([(self._folders[part][0], part) for part in chosen])
+        later = [(folder, part) for part in chosen for folder in self._folders[part][1:]]
+        if not later:
+            return self._visible(firsts)
+        changes = self._scan(later)
+        if not self._keys:
+            return self._visible(firsts.union(changes))
+        changed_keys = changes.select(F.struct(*self._keys).alias("changed_key"))
+        is_changed = F.struct(*self._keys) == F.col("changed_key")
+        newest_first = Window.partitionBy(*self._keys).orderBy(*map(F.desc, [*self._newest_by, "version"]))
+        rivals = firsts.join(changed_keys, is_changed, "left_semi").union(changes)
+        winners = rivals.withColumn("rank", F.row_number().over(newest_first)).where("rank = 1").drop("rank")
+        return self._visible(firsts.join(changed_keys, is_changed, "left_anti").union(winners))
+
+    def last_added(self) -> DataFrame:
+        """The rows that the latest change brought."""
+        lasts = [(folders[-1], part) for part, folders in self._folders.items()]
+        return self._visible(self._scan([last for last in lasts if last[0].startswith(f"v{self.version}-")]))
 
     def commit(self, rows: DataFrame, replacing: Collection[str] = (), **stamp) -> None:
-        """Drop the partitions in `replacing`, add `rows` and update the stamp, as one change."""
+        """Drop the partitions in `replacing`, add `rows`, at most one to a key, and update the stamp, as one change."""
         version = self.version + 1
         folder = self._root.new_folder(f"v{version}")
-        sized = rows.select(*self._schema, self._partition).hint("rebalance", "part")
+        sized = rows.select(*self._schema, *{_REMOVED} & {*rows.columns}, self._partition).hint("rebalance", "part")
         sized.write.parquet(folder.location, partitionBy="part")
 
         folders = {part: names for part, names in self._folders.items() if part not in replacing}
@@ -85,27 +110,39 @@ class VersionedTable:
                 part = child.removeprefix("part=")
                 folders[part] = [*folders.get(part, ()), folder.name]
         record = {"version": version, "definition": self._definition, "stamp": self.stamp | stamp, "folders": folders}
-        (self._root / f"_versions/{version:012}.json").create_text(json.dumps(record))
+        add_record(self._root, record)
         logger.info("committed version %d of %s", version, self._root.location)
 
         self._remove_superseded()
         self._written.append(folder)
         self.version, self.stamp, self._folders = version, record["stamp"], folders
 
-    def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions of `rows` as `resolve` of their stored and new rows together."""
-        if touched := self.partitions_of(rows):
-            self.commit(resolve(self.read(touched).unionByName(rows)), touched)
+    def revise(self, rows: DataFrame, withdrawn: DataFrame) -> None:
+        """Commit `rows` and remove the keys of the `withdrawn` ones, which are others, as one change."""
+        marked = withdrawn.withColumn(_REMOVED, F.lit(True))
+        self.commit(rows.select(*self._schema).unionByName(marked, allowMissingColumns=True))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert `rows`, in place of stored rows with the same non-null keys."""
-        if touched := self.partitions_of(rows):
-            self.commit(self.read(touched).join(rows, list(keys), "left_anti").unionByName(rows), touched)
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite as one folder each partition that has come to have more than `max_folders`."""
+        if layered := [part for part, folders in self._folders.items() if len(folders) > max_folders]:
+            self.commit(self.read(layered), layered)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, for a retention policy to clear."""
         return [name for name in self._root.children() if name not in self._in_use() | {"_versions"}]
 
+    def _scan(self, places: Sequence[tuple[str, str]]) -> DataFrame:
+        """The stored rows of the given folders and partitions, with the `version` that wrote them."""
+        stored = {**self._schema, _REMOVED: "boolean"}
+        if not places:
+            return no_rows(self._spark, stored | {"version": "bigint"})
+        paths = (f"{self._root.location}/{folder}/part={part}" for folder, part in places)
+        version = F.regexp_extract("_metadata.file_path", r"/v(\d+)-\w+/part=[^/]+/[^/]+$", 1).cast("bigint")
+        return self._spark.read.schema(ddl(stored)).parquet(*paths).select(*stored, version.alias("version"))
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"{_REMOVED} IS NULL").select(*self._schema)
+
     def _in_use(self) -> set[str]:
         return {name for names in self._folders.values() for name in names}
 
@@ -118,6 +155,12 @@ class VersionedTable:
         self._written = [folder for folder in self._written if folder.name in in_use]
 
 
-def _latest_record(root: StoragePath) -> dict:
+def add_record(root: StoragePath, record: dict) -> None:
+    """Store a record under its `version`, in one step. It fails if another writer has taken that version."""
+    (root / f"_versions/{record['version']:012}.json").create_text(json.dumps(record))
+
+
+def latest_record(root: StoragePath) -> dict:
+    """The record with the highest version, or an empty one."""
     records = [name for name in (root / "_versions").children() if name.endswith(".json")]
     return json.loads((root / f"_versions/{records[-1]}").read_text()) if records else {}

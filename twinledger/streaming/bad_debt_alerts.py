@@ -7,7 +7,7 @@ from twinledger.operators.joins import lookup
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.schemas import LOAN
 from twinledger.sources.scratch import Scratch
-from twinledger.sources.versioned import VersionedTable, hash_bucket
+from twinledger.sources.versioned import hash_bucket
 from twinledger.streaming.feed import FeedJob
 
 ALERTS = {
@@ -51,11 +51,11 @@ def stream_bad_debt_alerts(
     """
     job = FeedJob("bad_debt_alerts", spark, location, settings, output)
     bucket = hash_bucket(settings.feeds.buckets, *ALERT_KEY)
-    table = VersionedTable(spark, f"{job.folder}/bad_debt_alerts", ALERTS, bucket)
+    table = job.table("bad_debt_alerts", ALERTS, bucket, keys=ALERT_KEY)
     masters = job.bank.tables("loan_accounts", "customers")
 
     def apply(changed_loans: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        table.upsert(scratch.stage(holder_alerts(scratch.stage(changed_loans), *masters)), ALERT_KEY)
+        table.commit(holder_alerts(scratch.stage(changed_loans), *masters))
 
     job.run(bad_loans(job.feed([LOAN]), settings.thresholds.bad_debt_group), apply, "update")
     return table.read()

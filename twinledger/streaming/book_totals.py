@@ -7,8 +7,7 @@ from twinledger.functions.money import total
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.schemas import BOOKS, LEDGER, TOTAL_TYPE
 from twinledger.sources.scratch import Scratch
-from twinledger.sources.versioned import VersionedTable
-from twinledger.streaming.feed import FeedJob
+from twinledger.streaming.feed import FeedJob, is_applied
 
 # A report is what a row says, whenever it was loaded.
 REPORTS = {column: kind for column, kind in LEDGER.items() if column != "loaded_at"}
@@ -35,23 +34,24 @@ def stream_book_totals(
     """Keep each book's total and bad debt per date, counting resent rows only once.
 
     A resend may come at any time, so every distinct report is remembered, in a table by date. A
-    batch appends the reports that its dates lack and totals those dates anew, which is safe to repeat.
+    batch appends the reports that its dates lack, and adds only those to the totals.
     """
     job = FeedJob("book_totals", spark, location, settings, output)
-    seen = VersionedTable(spark, f"{job.folder}/seen_reports", REPORTS, "snapshot_date")
-    totals = VersionedTable(spark, f"{job.folder}/book_totals", TOTALS, "year(snapshot_date)")
-
-    def apply(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        dates = seen.partitions_of(batch)
-        if set(dates) & set(seen.partitions):
-            # Staging gives the batch a size: a trickle of late rows then filters the stored dates in their scan.
-            batch = scratch.stage(batch.distinct())
-            unseen = batch.subtract(seen.read(dates).intersect(batch))
-        else:
+    seen = job.table("seen_reports", REPORTS, "snapshot_date")
+    totals = job.table("book_totals", TOTALS, "year(snapshot_date)")
+
+    def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        if not is_applied(seen, batch_id):
             unseen = batch.distinct()
-        seen.commit(unseen)
-        changed = scratch.stage(book_totals(seen.read(dates), settings.thresholds.bad_debt_group))
-        totals.upsert(changed, ["book", "snapshot_date"])
+            if seen.partitions:
+                # Staging gives the batch a size: a trickle of late rows then filters the stored dates in their scan.
+                unseen = scratch.stage(unseen)
+                unseen = unseen.subtract(seen.read(seen.partitions_of(unseen)).intersect(unseen))
+            seen.commit(unseen, batch_id=batch_id)
+        if not is_applied(totals, batch_id):
+            parts = totals.read().union(book_totals(seen.last_added(), settings.thresholds.bad_debt_group))
+            sums = F.sum("reports").alias("reports"), *(total(name).alias(name) for name in ("balance", "npl_balance"))
+            totals.commit(parts.groupBy("book", "snapshot_date").agg(*sums), totals.partitions, batch_id=batch_id)
 
     job.run(job.feed(BOOKS).select(*REPORTS), apply)
     return totals.read()

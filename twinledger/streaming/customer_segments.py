@@ -10,10 +10,9 @@ from twinledger.functions.rules import DEPOSITS, LABEL, LOANS, PRIORITY
 from twinledger.operators.books import Books, account_balances, books_of, holders_of
 from twinledger.operators.segmentation import segment_customers
 from twinledger.settings import DEFAULTS, Settings
-from twinledger.sources.bank import Bank
-from twinledger.sources.schemas import AMOUNTS, BOOKS, SEGMENTATION_TABLES, SEGMENTS, TOTAL_TYPE
+from twinledger.sources.schemas import AMOUNTS, BOOKS, SEGMENTS, TOTAL_TYPE
 from twinledger.sources.scratch import Scratch
-from twinledger.sources.versioned import VersionedTable, hash_bucket
+from twinledger.sources.versioned import hash_bucket
 from twinledger.streaming.feed import FeedJob, is_applied
 
 SUBTOTALS = {
@@ -32,13 +31,13 @@ CURRENT = {
 class LiveSegments:
     """The `current` segments, and the account `subtotals` per batch and date that they are computed from."""
 
-    def __init__(self, bank: Bank, folder: str, settings: Settings):
-        self._customers, self._products, *_ = bank.tables(*SEGMENTATION_TABLES)
-        self._register = bank.register()
+    def __init__(self, job: FeedJob, settings: Settings):
+        self._customers, self._products = job.bank.tables("customers", "products")
+        self._register = job.bank.register()
         self._limits = settings.thresholds
         bucket = hash_bucket(settings.feeds.buckets, "customer_id")
-        self.subtotals = VersionedTable(bank.spark, f"{folder}/account_subtotals", SUBTOTALS, "snapshot_date")
-        self.current = VersionedTable(bank.spark, f"{folder}/current_segments", CURRENT, bucket)
+        self.subtotals = job.table("account_subtotals", SUBTOTALS, "snapshot_date")
+        self.current = job.table("current_segments", CURRENT, bucket, keys=["customer_id"])
 
     @property
     def as_of(self) -> date | None:
@@ -78,7 +77,7 @@ class LiveSegments:
             return
         touched = scratch.stage(holders_of(arrivals, self._register, self._customers))
         fresh = segment_customers(touched, books_of(touched, self._books(), scratch), [self.as_of], self._limits)
-        self.current.upsert(scratch.stage(fresh.select(*CURRENT)), ["customer_id"])
+        self.current.commit(fresh)
 
 
 def stream_customer_segments(
@@ -89,7 +88,7 @@ def stream_customer_segments(
     A batch that moves the as-of date classifies everyone; any other only the customers it touches.
     """
     job = FeedJob("customer_segments", spark, location, settings, output)
-    live = LiveSegments(job.bank, job.folder, settings)
+    live = LiveSegments(job, settings)
     job.run(job.feed(BOOKS).select(*SUBTOTALS), live.apply)
     live.catch_up()
     return live.current.read()

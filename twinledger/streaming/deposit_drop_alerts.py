@@ -2,8 +2,8 @@
 
 The state is a table of moves: each account's balance on a date, followed by its next date and
 balance. It is partitioned by that next date, and an account's newest balance, which has no next
-yet, is in the open partition. A batch can only change moves that end on or after its earliest
-date, so a nightly load reads one snapshot's worth of state, however long the history is.
+yet, is in the open partition. A row can only change its own account's moves that end on or after its
+date. So a nightly load touches the open partition, and a late row one account, however long the history is.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +23,7 @@ MOVES = {
     "previous_balance": TOTAL_TYPE,
     "balance": TOTAL_TYPE,
 }
+MOVE_KEY = ["account_no", "snapshot_date"]
 ALERTS = {**MOVES, "balance_change": "double"}
 
 
@@ -51,20 +52,25 @@ def stream_deposit_drop_alerts(
 ) -> DataFrame:
     """Alert when a large deposit account falls sharply between snapshots, and revise alerts as late rows arrive."""
     job = FeedJob("deposit_drop_alerts", spark, location, settings, output)
-    moves = VersionedTable(spark, f"{job.folder}/deposit_moves", MOVES, "snapshot_date")
-    alerts = VersionedTable(spark, f"{job.folder}/deposit_drop_alerts", ALERTS, "snapshot_date")
-
-    def apply(batch: DataFrame, batch_id: int, _scratch: Scratch) -> None:
-        (earliest,) = batch.agg(F.min("snapshot_date")).first()
-        if earliest is None:
-            return
-
-        def affected() -> list[str]:
-            return [partition for partition in moves.partitions if partition >= earliest.isoformat()]
+    moves = job.table("deposit_moves", MOVES, "snapshot_date", keys=MOVE_KEY)
+    alerts = job.table("deposit_drop_alerts", ALERTS, "snapshot_date", keys=MOVE_KEY)
 
+    def apply(batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         if not is_applied(moves, batch_id):
-            moves.commit(relink(moves.read(affected()), batch), affected(), batch_id=batch_id)
-        alerts.commit(sharp_drops(moves.read(affected()), settings.feeds), affected())
+            moves.commit(relink(_reopened(moves, batch, scratch), batch), batch_id=batch_id)
+        relinked = moves.last_added()
+        raised = sharp_drops(relinked, settings.feeds)
+        alerts.revise(raised, alerts.read().join(relinked, MOVE_KEY, "left_semi").join(raised, MOVE_KEY, "left_anti"))
 
     job.run(job.feed([DEPOSIT]).select("account_no", "snapshot_date", "balance"), apply)
     return alerts.read()
+
+
+def _reopened(moves: VersionedTable, batch: DataFrame, scratch: Scratch) -> DataFrame:
+    """The moves of the batch's accounts that end on or after that account's earliest date in the batch."""
+    if not moves.partitions:
+        return moves.read()
+    accounts = scratch.stage(batch.groupBy("account_no").agg(F.min("snapshot_date").alias("since")))
+    (earliest,) = accounts.agg(F.min("since")).first()
+    recent = moves.read([part for part in moves.partitions if earliest and part >= earliest.isoformat()])
+    return recent.join(accounts, "account_no").where("snapshot_date IS NULL OR snapshot_date >= since")

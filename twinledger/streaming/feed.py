@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.settings import Settings
 from twinledger.sources.bank import Bank
+from twinledger.sources.schemas import Schema
 from twinledger.sources.scratch import Scratch, output_folder
 from twinledger.sources.versioned import VersionedTable
 
@@ -19,10 +20,16 @@ class FeedJob:
         self._spark = spark
         self._name = name
         self._policy = settings.feeds
+        self._tables: list[VersionedTable] = []
 
     def feed(self, books: Sequence[str]) -> DataFrame:
         return self.bank.feed(books, self._policy.max_batch_bytes)
 
+    def table(self, name: str, schema: Schema, partition_by: str, **keying: Sequence[str]) -> VersionedTable:
+        """A table in the output folder, which is compacted between batches when that is due."""
+        self._tables.append(VersionedTable(self._spark, f"{self.folder}/{name}", schema, partition_by, **keying))
+        return self._tables[-1]
+
     def run(self, stream: DataFrame, apply: Callable[[DataFrame, int, Scratch], None], mode: str = "append") -> None:
         """Give every batch to `apply`, with its id and scratch space, until the stream ends.
 
@@ -30,8 +37,11 @@ class FeedJob:
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
+            self.bank.check_feeds()
             with Scratch(self._spark) as scratch:
                 apply(batch, batch_id, scratch)
+            for table in self._tables:
+                table.compact(self._policy.max_folders)
 
         trigger = {"processingTime": self._policy.interval} if self._policy.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)

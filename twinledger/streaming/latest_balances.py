@@ -6,7 +6,7 @@ from twinledger.operators.warehouse import newest
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.schemas import ACCOUNT, BOOKS, LEDGER
 from twinledger.sources.scratch import Scratch
-from twinledger.sources.versioned import VersionedTable, hash_bucket
+from twinledger.sources.versioned import hash_bucket
 from twinledger.streaming.feed import FeedJob
 
 LINE = (*ACCOUNT, "line_no")
@@ -14,10 +14,6 @@ RECENCY = ("snapshot_date", "loaded_at", "balance", "debt_group")
 LATEST = {column: LEDGER[column] for column in (*LINE, *RECENCY)}
 
 
-def latest_lines(rows: DataFrame) -> DataFrame:
-    return newest(rows, LINE, RECENCY)
-
-
 def stream_latest_balances(
     spark: SparkSession, location: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
@@ -26,10 +22,11 @@ def stream_latest_balances(
     A stored row gives way only to a newer one, so late rows and repeated batches are harmless.
     """
     job = FeedJob("latest_balances", spark, location, settings, output)
-    table = VersionedTable(spark, f"{job.folder}/latest_balances", LATEST, hash_bucket(settings.feeds.buckets, *LINE))
+    bucket = hash_bucket(settings.feeds.buckets, *LINE)
+    table = job.table("latest_balances", LATEST, bucket, keys=LINE, newest_by=RECENCY)
 
-    def apply(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        table.merge(scratch.stage(latest_lines(batch)), latest_lines)
+    def apply(batch: DataFrame, _batch_id: int, _scratch: Scratch) -> None:
+        table.commit(newest(batch, LINE, RECENCY))
 
     job.run(job.feed(BOOKS).select(*LATEST), apply)
     return table.read()

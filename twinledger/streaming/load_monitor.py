@@ -7,7 +7,6 @@ from twinledger.functions.dates import load_delay
 from twinledger.settings import DEFAULTS, Settings
 from twinledger.sources.schemas import BOOKS
 from twinledger.sources.scratch import Scratch
-from twinledger.sources.versioned import VersionedTable
 from twinledger.streaming.feed import FeedJob
 
 HOURS = {
@@ -42,10 +41,10 @@ def stream_load_monitor(
     The state is one row per book and hour.
     """
     job = FeedJob("load_monitor", spark, location, settings, output)
-    table = VersionedTable(spark, f"{job.folder}/load_monitor", HOURS, "year(load_hour)")
+    table = job.table("load_monitor", HOURS, "year(load_hour)", keys=["book", "load_hour"])
 
-    def apply(changed_hours: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        table.upsert(scratch.stage(changed_hours), ["book", "load_hour"])
+    def apply(changed_hours: DataFrame, _batch_id: int, _scratch: Scratch) -> None:
+        table.commit(changed_hours)
 
     job.run(hourly_loads(job.feed(BOOKS), settings.feeds.on_time_days), apply, "update")
     return table.read()
