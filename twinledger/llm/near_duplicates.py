@@ -64,7 +64,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group, with all its columns: the one with the lowest id, even if ids or rows repeat."""
     firsts = _groups(docs, similarity).where("is_first").select(*KEY).distinct()
-    return lookup(keyed_rows(docs), firsts, KEY, "left_semi").dropDuplicates(list(KEY)).select("row.*")
+    return keyed_rows(docs).dropDuplicates(list(KEY)).join(firsts, list(KEY), "left_semi").select("row.*")
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:

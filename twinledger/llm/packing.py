@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinledger.llm.frames import lasting
-from twinledger.operators.joins import lookup
 
 
 class Placement(NamedTuple):
@@ -48,7 +47,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     up_to_part = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
     before = counts.select("length", "part", (up_to_part - F.col("count")).alias("before"))
     numbered = rows.withColumn("number", F.row_number().over(Window.partitionBy("length", "part").orderBy("serial")))
-    ranked = lookup(numbered, before, ["length", "part"], "left").withColumn("rank", F.expr("before + number - 1"))
+    ranked = numbered.join(before, ["length", "part"], "left").withColumn("rank", F.expr("before + number - 1"))
 
     # The plan's size depends on the capacity alone: each length splits only a few runs of sequences.
     schema = ", ".join(f"{name} bigint" for name in Placement._fields)
