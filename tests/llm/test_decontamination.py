@@ -1,11 +1,16 @@
 """Benchmark decontamination on questions made up for the test."""
 
 from tests.llm.corpora import Author, documents, with_clashing_columns
+from tests.support import rows
 from twinledger.llm.decontamination import drop_contaminated, find_contamination
 
-QUESTION = "{0} walks {1} {2} to the market, where {3} gives {4} {5} apples. how many apples does {6} carry over the {7} {8} home?"
+QUESTION = (
+    "{0} walks {1} {2} to the market, where {3} gives {4} {5} apples. "
+    "how many apples does {6} carry over the {7} {8} home?"
+)
 ORIGINAL = QUESTION.format("Tom", 3, "miles", "Anna", "Tom", 12, "Tom", 3, "miles")
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, "which river flows through the capital"), (3, None), (4, "too short"), (5, "1 2 3 4 5 6 7 8 9")]
+ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, "which river flows through the capital")]
+ITEMS += [(3, None), (4, "too short"), (5, "1 2 3 4 5 6 7 8 9")]
 
 
 def benchmark(spark, items: list[tuple] = ITEMS):
@@ -28,13 +33,14 @@ def test_copies_and_consistent_rewrites_are_found_and_others_are_not(spark):
         20: "1 2 3 4 5 6 7 8 9",
     }
     docs = documents(spark, [(at, f"{author.text(30)} {text} {author.text(30)}") for at, text in planted.items()])
-    found = {row.doc_id: (row.item_id, row.matched_words, row.changed_slots) for row in find_contamination(docs, benchmark(spark)).collect()}
-    assert found == {10: (1, 24, 0), 11: (1, 24, 0), 12: (1, 24, 0), 13: (1, 24, 5), 15: (1, 14, 0), 17: (2, 6, 0), 20: (5, 9, 0)}
+    found = rows(find_contamination(docs, benchmark(spark)), "doc_id", "item_id", "matched_words", "changed_slots")
+    verbatim = [(10, 1, 24, 0), (11, 1, 24, 0), (12, 1, 24, 0)]
+    assert found == [*verbatim, (13, 1, 24, 5), (15, 1, 14, 0), (17, 2, 6, 0), (20, 5, 9, 0)]
 
 
 def test_odd_rows_are_reported_once_and_clean_ones_stay(spark):
     long = f"{Author(2).text(50_000)} {'1,' * 20_000} {ORIGINAL}"
-    docs = documents(spark, [(1, None), (2, ""), (3, "clean"), (3, "clean"), (3, ORIGINAL), (3, ORIGINAL), (None, long)])
+    docs = documents(spark, [(1, None), (2, ""), *[(3, "clean"), (3, ORIGINAL)] * 2, (None, long)])
     assert sorted((row.doc_id for row in find_contamination(docs, benchmark(spark)).collect()), key=str) == [3, None]
     kept = drop_contaminated(docs, benchmark(spark))
     assert kept.columns == docs.columns

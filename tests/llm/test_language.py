@@ -22,18 +22,18 @@ def test_held_out_texts_of_any_length(spark, dictionaries):
 
 
 def test_the_whole_text_decides(spark, dictionaries):
-    (row,) = identify_languages(documents(spark, [(1, f"{AUTHORS['aa'].text(900)} {AUTHORS['bb'].text(3000)}", "aa")]), dictionaries).collect()
-    assert row.lang_pred == "bb"
+    docs = documents(spark, [(1, f"{AUTHORS['aa'].text(900)} {AUTHORS['bb'].text(3000)}", "aa")])
+    assert identify_languages(docs, dictionaries).first().lang_pred == "bb"
 
 
 def test_narrow_margins_and_texts_without_letters_are_rejected(spark, dictionaries):
     mixed = " ".join(AUTHORS[name].text(5) for _ in range(2000) for name in ("aa", "bb"))
     clear = (None, AUTHORS["cc"].text(30).upper())
     docs = documents(spark, [(1, None), (2, ""), (3, "12 + 3 = ²"), (4, mixed), (5, "完全不同的文字"), clear, clear])
-    found = {row.doc_id: row for row in identify_languages(docs, dictionaries).collect()}
+    found = {row.doc_id: row for row in identify_languages(docs, dictionaries, min_margin=0.05).collect()}
     assert [tuple(found[number])[1:] for number in (1, 2, 3)] == [("und", 0.0, False)] * 3
     assert all(found[number].lang_pred in AUTHORS and not found[number].kept for number in (4, 5))
-    assert drop_unidentified(docs, dictionaries).collect() == docs.where("doc_id IS NULL").collect()
+    assert drop_unidentified(docs, dictionaries, min_margin=0.05).collect() == docs.where("doc_id IS NULL").collect()
 
 
 def test_one_language_is_measured_against_plain_compression(spark, dictionaries):

@@ -18,7 +18,7 @@ def by_brute_force(rows: list[tuple], width: int) -> list[tuple]:
         if common and 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common):
             for member in (joined := groups[a] | groups[b]):
                 groups[member] = joined
-    lowest = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
+    lowest = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
     return in_order((row[0], len(own), low, row[0] == low) for row, own, low in zip(rows, sets, lowest, strict=True))
 
 
@@ -29,7 +29,8 @@ def odd_rows() -> list[tuple]:
     texts = [base, base.replace(" ", "\t\n").encode().upper().decode(), *(author.edited(base, n) for n in range(1, 12))]
     texts += [" ".join(words[at : at + 100]) for at in range(0, 120, 8)]
     texts += [" ".join(words[300:end]) for end in (353, 343)] + [" ".join(words[240:end]) for end in (293, 282)]
-    texts += [None, None, "", " \n", "one two", "ONE  two", "two one", "É", "é", "a a a a a a", "a a a a", long, long[900:]]
+    texts += [None, None, "", " \n", "one two", "ONE  two", "two one", "É", "é", "a a a a a a", "a a a a"]
+    texts += [long, long[900:]]
     return [*enumerate(texts), (None, base), (None, "alone here"), (2, "another text under a used id"), (0, base)]
 
 

@@ -68,14 +68,15 @@ def test_the_plan_fills_sequences_as_placing_piece_by_piece_does(lengths):
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_documents_come_back_whole_from_their_sequences(spark, name):
     author, tokenizer = Author(1), Tokenizer.from_file(tokenizer_file(name))
-    texts = [*(author.text(words) for words in range(60)), None, "", " a" * 63, " a" * 64, " a" * 127, author.text(3000)]
+    texts = [*(author.text(words) for words in (*range(60), 3000)), None, "", " a" * 63, " a" * 64, " a" * 127]
     packed = pack(token_pieces(documents(spark, list(enumerate(texts))), tokenizer_file(name), 64), 64)
     joined = {row.sequence_id: unpacked(row.ids) for row in sequences(packed).collect()}
     restored, pieces = defaultdict(list), sorted(packed.collect())
     for row in pieces:
         assert row.start == len(restored[row.doc_id]) and (row.piece == 0 or row.length == 64)
         restored[row.doc_id] += joined[row.sequence_id][row.offset : row.offset + row.length]
-    assert list(restored.values()) == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
+    expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
+    assert list(restored.values()) == expected
     assert sorted(map(len, joined.values())) == fill_levels([row.length for row in pieces], 64)
 
 

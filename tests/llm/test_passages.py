@@ -60,7 +60,8 @@ def test_odd_rows_and_removal(spark):
     rows += [(6, f"{passage}\n{author.text(40)}"), (7, " ".join(passage.split()[:49]))]
     docs = documents(spark, rows)
     shortened = remove_duplicate_passages(docs)
-    expected = [*rows[:1], (None, ""), *rows[2:7], (6, " ".join(rows[7][1].split()[60:])), rows[8]]
+    # A window that runs five words past the shared passage still has 41 of its 46 shingles.
+    expected = [*rows[:1], (None, ""), *rows[2:7], (6, " ".join(rows[7][1].split()[65:])), rows[8]]
     assert shortened.columns == docs.columns
     assert in_order(shortened.select("doc_id", "text").collect()) == in_order(expected)
 
@@ -74,5 +75,5 @@ def test_every_long_subsequence_lies_in_one_compact_window_that_holds_its_minimu
     tree = compact_windows(np.array(values, np.uint64) << 32, np.array([0, len(values)]), width)
     for start in range(len(values)):
         for end in range(start + width, len(values) + 1):
-            (centre,) = tree.centre[(tree.left <= start) & (start <= tree.centre) & (tree.centre < end) & (end <= tree.right)]
+            (centre,) = (at for left, at, right in zip(*tree, strict=True) if left <= start <= at < end <= right)
             assert values[centre] == min(values[start:end])

@@ -22,7 +22,8 @@ class Textbook:
         self.followers, self.discounts = defaultdict(dict), {}
         for order in (3, 2, 1):
             n = Counter(counts.values())
-            estimate = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3) if n[k] and n[k + 1]] if n[1] else []
+            y = n[1] / max(n[1] + 2 * n[2], 1)
+            estimate = [k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3) if n[k] and n[k + 1]]
             self.discounts[order] = [0, *estimate] if len(estimate) == 3 and min(estimate) > 0 else [0, 0.5, 1, 1.5]
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
@@ -42,7 +43,8 @@ class Textbook:
         return (count - discount[min(count, 3)] + mass * self.probability(gram[1:])) / sum(followers.values())
 
     def perplexity(self, text: str | None) -> float | None:
-        shares = [self.probability(gram) / (self.unknown_words if gram[2] == UNKNOWN else 1) for gram in self.trigrams(text)]
+        sharers = {UNKNOWN: self.unknown_words}
+        shares = [self.probability(gram) / sharers.get(gram[2], 1) for gram in self.trigrams(text)]
         return math.exp(-sum(map(math.log, shares)) / len(shares)) if shares else None
 
 
@@ -59,7 +61,8 @@ def test_perplexities_equal_the_textbook_recursion(spark, monkeypatch, least_cou
     textbook = Textbook(trusted, least_count)
     texts = [*trusted[:10], *prose(2, 60), "never seen words", trusted[0].upper(), " ".join(prose(3, 60)), None, " "]
     model = kneser_ney.train(documents(spark, list(enumerate(trusted))), len(textbook.known))
-    found = {row.doc_id: row.perplexity for row in judge_quality(documents(spark, list(enumerate(texts))), model).collect()}
+    docs = documents(spark, list(enumerate(texts)))
+    found = dict(judge_quality(docs, model).select("doc_id", "perplexity").collect())
     assert found == pytest.approx(dict(enumerate(map(textbook.perplexity, texts))))
 
     context = textbook.trigrams(trusted[0])[2][:2]

@@ -35,12 +35,14 @@ def removed(spark, rows: list[tuple], window: int, **options) -> list[tuple]:
 
 def test_copies_edits_periods_and_odd_rows(spark):
     author = Author(1)
-    base, exact, short, twice = author.text(400), "x" + author.text(99).replace("é", "")[:399], author.text(99), author.text(90)
-    short = short.replace("é", "")[:399]
-    texts = [base, base, author.edited(base, 3), author.edited(base, 9), f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8"]
-    texts += ["a" * 400, "b" * 401, "ab " * 3000, f"{twice} {author.text(50)} {twice}", exact[:200], exact[200:]]
+    base, twice = author.text(400), author.text(90)
+    exact, short = (author.text(99).replace("é", "")[:size] for size in (400, 399))
+    texts = [base, base, author.edited(base, 3), author.edited(base, 9)]
+    texts += [f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8", exact[:200], exact[200:]]
+    texts += ["a" * 400, "b" * 401, "ab " * 3000, "xyz" * 150, f"{twice} {author.text(50)} {twice}"]
     texts += [None, "", "é" * 199, author.text(30_000) + base[500:1200]]
-    rows = [*enumerate(texts), (None, base[:900]), (None, author.text(80)), (0, author.text(80)), *[(50, author.text(70))] * 2]
+    rows = [*enumerate(texts), (None, base[:900]), (None, author.text(80)), (0, author.text(80))]
+    rows += [(50, author.text(70))] * 2
     assert removed(spark, rows, 400) == by_brute_force(rows, 400)
 
 

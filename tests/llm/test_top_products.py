@@ -2,6 +2,7 @@
 
 import math
 import random
+from operator import mul
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from twinledger.llm.top_products import prune, quantised, top_products
 def by_brute_force(queries: list[tuple], candidates: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, query in queries:
-        scores = [(-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        scores = [(-sum(map(mul, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return sorted(found)
 
@@ -26,7 +27,8 @@ def search(spark, queries: list[tuple], candidates: list[tuple], k: int = 5, **s
 @pytest.mark.parametrize("sizes", [{}, {"bucket_size": 90, "block_size": 25}])
 def test_vectors_of_all_lengths_with_a_crowd_of_ties(spark, sizes):
     draw = random.Random(1)
-    vectors = [[int(draw.gauss(0, scale)) for _ in range(12)] for scale in (draw.lognormvariate(3, 1) for _ in range(1000))]
+    scales = [draw.lognormvariate(3, 1) for _ in range(1000)]
+    vectors = [[int(draw.gauss(0, scale)) for _ in range(12)] for scale in scales]
     vectors += [[90] * 12] * 500 + [[0] * 12, [], [7], [-900] * 12]
     rows = list(enumerate(vectors))
     queries = rows[:-4:25] + rows[-4:]
