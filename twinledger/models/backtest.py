@@ -1,5 +1,6 @@
 """Learning an outcome from earlier months and testing it on the latest ones."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from twinledger.sources.scratch import Scratch
 
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 30
 # Closing dates between a prediction and its outcome.
 HORIZON = 3
 EXAMPLE_KEYS = ("customer_id", "as_of_date", "outcome")
@@ -47,7 +51,9 @@ def predict(examples: DataFrame, split: Split, scratch: Scratch) -> DataFrame:
     seen, happened = lessons.selectExpr("count(*)", "count_if(outcome)").first()
     if happened in (0, seen):
         return tests.select("customer_id", "outcome", F.lit((happened + 1) / (seen + 2)).alias("probability"))
-    model = LogisticRegression(regParam=0.001 + 10 / seen, maxIter=30, tol=1e-4).fit(lessons)
+    model = LogisticRegression(regParam=0.001 + 10 / seen, maxIter=MAX_ITERATIONS, tol=1e-4).fit(lessons)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        logger.warning("the model had not converged after %d iterations", MAX_ITERATIONS)
     chance_of_outcome = vector_to_array("probability")[1]
     return model.transform(tests).select("customer_id", "outcome", chance_of_outcome.alias("probability"))
 

@@ -1,5 +1,7 @@
 """Segments learned by k-means, to set beside the rule-based ones."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,9 +12,12 @@ from twinledger.functions.scaling import signed_log
 from twinledger.session import concurrently
 from twinledger.sources.scratch import held, staged
 
+logger = logging.getLogger(__name__)
+
 FEATURES = (DEPOSITS, LOANS, "num_products", "relationship_tenure_days")
 # k-means can settle in a poor optimum, so the best of several starts is kept.
 STARTS = 3
+MAX_ITERATIONS = 60
 CUSTOMERS_PER_TASK = 100_000
 MIN_TASKS, MAX_TASKS = 4, 20_000
 
@@ -42,7 +47,11 @@ def _best_fit(points: DataFrame, customers: int, clusters: int) -> KMeansModel:
     # The random starts depend on which rows a task sees in what order, so both are fixed by the data alone.
     tasks = min(MIN_TASKS + customers // CUSTOMERS_PER_TASK, MAX_TASKS)
     arranged = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id").select("features")
-    starts = [KMeans(k=clusters, seed=seed, maxIter=60, tol=0.005, predictionCol="cluster") for seed in range(STARTS)]
+    options = {"k": clusters, "maxIter": MAX_ITERATIONS, "tol": 0.005, "predictionCol": "cluster"}
+    starts = [KMeans(seed=seed, **options) for seed in range(STARTS)]
     with held(arranged) as examples:
         fits = concurrently(points.sparkSession, lambda start: start.fit(examples), starts)
-    return min(fits, key=lambda fit: round(fit.summary.trainingCost / customers, 9))
+    best = min(fits, key=lambda fit: round(fit.summary.trainingCost / customers, 9))
+    if best.summary.numIter >= MAX_ITERATIONS:
+        logger.warning("the clusters were still moving after %d iterations", MAX_ITERATIONS)
+    return best
