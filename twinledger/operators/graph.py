@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from twinledger.operators.joins import lookup
 from twinledger.sources.scratch import Scratch
 
+# Under one hash, a hub that has merged into its lowest neighbour takes all the others in the next pass.
+_PASSES_PER_SALT = 3
+
 
 def components(links: DataFrame, result: Scratch) -> DataFrame:
     """Every `node` of the links `a`, `b`, with a `label` that it shares with exactly the nodes it can reach.
@@ -21,12 +24,9 @@ def components(links: DataFrame, result: Scratch) -> DataFrame:
     """
     with Scratch(links.sparkSession) as scratch:
         links, merges = scratch.stage(links), []
-        for salt in count():
-            labels = _merge_targets(links, salt)
-            both = _contract(links, labels).selectExpr("*", "true AS is_link").union(labels.selectExpr("*", "false"))
-            written, remaining = scratch.stage_measured(both, F.count_if("is_link"))
-            links = written.where("is_link").select("a", "b")
-            merges.append(written.where("NOT is_link").selectExpr("a AS node", "b AS label"))
+        for done in count():
+            merges.append(scratch.stage(_merge_targets(links, salt=done // _PASSES_PER_SALT)))
+            links, remaining = scratch.stage_measured(_contract(links, merges[-1]), F.count("*"))
             if not remaining:
                 break
 
