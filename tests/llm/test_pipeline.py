@@ -34,5 +34,15 @@ def test_each_stage_takes_effect_and_clean_documents_come_through_whole(run):
     assert len(pieces) == len(expected)
 
 
+def test_bytes_that_are_not_utf8_stop_no_stage(spark, small_sample):
+    # The text is deliberately corrupted.
+    docs = documents(spark, [(1, Author(1).text(100), "a")])
+    docs = docs.withColumn("text", F.expr("concat(text, string(X'FFC3'), ' token=abcdefgh')"))
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, small_sample)
+    tokenizer, _ = both_encoders()
+    assert tokenizer.decode(unpacked(docs.first().ids)[:-1]).endswith("\ufffd\ufffd token=[SECRET]")
+
+
 def test_empty_tables(run):
     assert run([], []) == []

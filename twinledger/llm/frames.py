@@ -1,10 +1,13 @@
 """DataFrame helpers that the corpus operators share."""
 
+import threading
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.sources.scratch import Scratch, until_delivery
@@ -23,14 +26,21 @@ Batches = Iterator[pa.RecordBatch]
 class Steps(Scratch):
     """Scratch space that frees a step's shuffle files once its result is written, so that disk use does not add up."""
 
+    # The setting belongs to the session, so it is put back only by the last of the steps that run side by side.
+    _lock = threading.Lock()
+    _settings_before: ClassVar[dict[SparkSession, list[str]]] = defaultdict(list)
+
     def stage(self, rows: DataFrame) -> DataFrame:
         conf = rows.sparkSession.conf
-        before = conf.get(_SHUFFLE_CLEANUP)
-        conf.set(_SHUFFLE_CLEANUP, "true")
+        with self._lock:
+            before = self._settings_before[rows.sparkSession]
+            before.append(conf.get(_SHUFFLE_CLEANUP))
+            conf.set(_SHUFFLE_CLEANUP, "true")
         try:
             return super().stage(rows)
         finally:
-            conf.set(_SHUFFLE_CLEANUP, before)
+            with self._lock:
+                conf.set(_SHUFFLE_CLEANUP, before.pop())
 
 
 def lasting(rows: DataFrame) -> DataFrame:
@@ -39,8 +49,8 @@ def lasting(rows: DataFrame) -> DataFrame:
 
 
 def whole_text() -> Column:
-    """The column `text`, with null as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    """The column `text`, with null as empty and with replacement characters for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def keyed(docs: DataFrame, *more: Column) -> DataFrame:
@@ -49,7 +59,7 @@ def keyed(docs: DataFrame, *more: Column) -> DataFrame:
     The key is the id, with null last, and a hash of the text. Only rows alike in both share it.
     """
     doc_id = F.col("doc_id").cast("bigint")
-    doc, tag = F.coalesce(doc_id, F.lit(NULL_ID)), F.xxhash64(whole_text())
+    doc, tag = F.coalesce(doc_id, F.lit(NULL_ID)), F.xxhash64(F.col("text").cast("string"))
     return docs.select(doc.alias("doc"), tag.alias("tag"), doc_id.alias("doc_id"), whole_text().alias("text"), *more)
 
 

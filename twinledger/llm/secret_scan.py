@@ -52,10 +52,9 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFra
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Every row with all its columns, and one mask in place of each run of overlapping spans. Null stays null."""
-    text = F.col("text").cast("string")
 
     def masked(spans: Column) -> Column:
-        return F.when(F.size(spans) > 0, _masked(text, spans, mask)).otherwise(text)
+        return F.when(F.size(spans) > 0, _masked(whole_text(), spans, mask)).otherwise(F.col("text"))
 
     return with_text(docs, bind(secret_spans(whole_text(), rate), masked))
 
