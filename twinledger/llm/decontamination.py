@@ -32,6 +32,7 @@ UNITS = """
 # Shorter items turn up in any text by chance.
 MIN_ITEM_WORDS = 5
 
+_BROADCAST_HASHES, _BROADCAST_WINDOWS = 10_000_000, 200_000
 _WORD = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+"
 
 
@@ -99,7 +100,10 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     item_windows = lasting(_item_windows(benchmark, window))
     widths = sorted(row.width for row in item_windows.select("width").distinct().collect()) or [window]
     texts = _with_template(keyed(docs)).withColumn("width", F.explode(F.lit(widths)))
-    joined = _windows(texts, *KEY, "doc_id").join(broadcast_if_small(item_windows.drop("width")), "hash")
+    # The hashes alone can be broadcast for a far larger benchmark, and then only matches are ever shuffled.
+    hashes = broadcast_if_small(item_windows.select("hash").distinct(), _BROADCAST_HASHES)
+    matches = _windows(texts, *KEY, "doc_id").join(hashes, "hash")
+    joined = matches.join(broadcast_if_small(item_windows.drop("width"), _BROADCAST_WINDOWS), "hash")
     is_verbatim = F.lower(F.array_join("values", " ")) == F.col("item_values")
     return joined.where(F.col("is_telling") | is_verbatim)
 

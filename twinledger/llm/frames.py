@@ -15,8 +15,6 @@ from twinledger.sources.scratch import Scratch, until_delivery
 # What tells documents apart inside an operator, where ids may be null or repeated: see `keyed`.
 KEY = ("doc", "tag")
 NULL_ID = 2**63 - 1
-# Tables of at most this many short rows, counted beforehand, are broadcast. Larger ones are shuffled.
-BROADCAST_ROWS = 500_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -80,8 +78,9 @@ def total_bytes(rows: DataFrame, column: str) -> int:
     return rows.agg(F.sum(F.octet_length(column))).first()[0] or 0
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Count the rows, and have them broadcast if they are few enough. More are left to a shuffled join."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
