@@ -17,7 +17,7 @@ from twinledger.llm.frames import Batches, keyed
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _SLICE_BYTES = 2**21
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 500_000, 40
 _ID = np.dtype("<u4")
 # Byte-level vocabularies spell the bytes that are not printable in Latin-1 with the characters from 256 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
@@ -81,7 +81,8 @@ class Encoder:
         for at in [at for at, ids in enumerate(encoded) if ids is None]:
             word = words[at]
             encoded[at] = self._encode_plain(word) if is_plain[at] else self._encode_text(word.decode())
-            self._known[word] = encoded[at]
+            if len(word) <= _REMEMBERED_BYTES:
+                self._known[word] = encoded[at]
         return pa.array(encoded, pa.large_binary())
 
     def _encode_plain(self, word: bytes) -> bytes:
