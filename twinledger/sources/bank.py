@@ -92,9 +92,8 @@ class Bank:
     def _check(self, name: str, files: Sequence[str]) -> Footers:
         """Spark would read a column that a file lacks as nulls, so one file of each schema is opened alone."""
         footers = read_footers(self.spark, files, self._layout.format)
+        options = {} if StoragePath(self.spark, self._path(name)).is_file() else {"basePath": self._path(name)}
         for example in footers.examples:
-            is_lone_file = StoragePath(self.spark, self._path(name)).is_file()
-            options = {} if is_lone_file else {"basePath": self._path(name)}
             self._conform(name, self.spark.read.load(unquote(example), self._layout.format, **options), example)
         return footers
 
