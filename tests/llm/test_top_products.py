@@ -46,14 +46,20 @@ def test_large_scores_are_exact_and_odd_rows_take_no_part(spark):
     assert search(spark, odd, odd) == by_brute_force(rows, rows, 5)
 
 
+def test_scores_beyond_a_bigint_are_clamped(spark):
+    rows = [(1, [2**63 - 1]), (2, [5]), (3, [-5])]
+    assert search(spark, rows[:1], rows) == [(1, 1, 2, 2**63 - 1), (1, 2, 3, -(2**63))]
+
+
 def test_empty_tables(spark):
     assert search(spark, [], []) == search(spark, [(1, [1])], []) == []
 
 
 def test_quantising_floors_and_skips_what_is_not_finite(spark):
     rows = [(1, [0.5, -0.001]), (2, None), (3, [None, 1.0]), (4, [math.nan]), (5, [-math.inf]), (6, [])]
+    rows += [(7, [3e38])]
     found = quantised(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()
-    assert sorted(map(tuple, found)) == [(1, [128, -1]), (6, [])]
+    assert sorted(map(tuple, found)) == [(1, [128, -1]), (6, []), (7, [2**63 - 1])]
 
 
 def test_a_high_bar_prunes_by_coordinates_and_loses_nothing():
