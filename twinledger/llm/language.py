@@ -30,22 +30,28 @@ _VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 def train_dictionaries(docs: DataFrame, excerpts: int = 256) -> dict[str, bytes]:
     """A raw-content zstandard dictionary for every value of `lang`, the most common first.
 
-    A dictionary is a bounded sample: the middle 512 characters of up to `excerpts` documents, picked
-    by a hash of the text. Beyond 50,000 excerpts in all, every language gets fewer. Rows without a
-    language or without a letter teach nothing, and equal excerpts count once.
+    A dictionary is a bounded sample: the middle 512 characters of `excerpts` documents, picked by a hash of
+    the text, or longer excerpts of a language that has fewer. Beyond 50,000 excerpts in all, every language
+    gets less. Rows without a language or without a letter teach nothing, and equal texts count once.
     """
-    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
-    languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(_EXCERPTS_IN_ALL + 1)
+    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}")).dropna().withColumn("draw", F.xxhash64("text"))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("draw").alias("texts"))
+    languages = sizes.orderBy(F.desc("rows"), "lang").limit(_EXCERPTS_IN_ALL + 1).toArrow()
     if len(languages) > _EXCERPTS_IN_ALL:
         raise ValueError(f"lang has over {_EXCERPTS_IN_ALL} values, too many to be languages")
-    middle = F.greatest((F.length("text") - _EXCERPT_CHARS) / 2, F.lit(0)).cast("int") + 1
-    candidates = labelled.where(F.col("text").rlike(r"\p{L}")).select(
-        "lang", F.xxhash64("text").alias("draw"), F.substring("text", middle, F.lit(_EXCERPT_CHARS)).alias("excerpt")
-    )
-    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    sample = ranked.where(F.col("rank") <= min(excerpts, _EXCERPTS_IN_ALL // max(len(languages), 1)))
-
-    found = {row.lang: {} for row in languages}
+    wanted = min(excerpts, _EXCERPTS_IN_ALL // max(len(languages), 1))
+
+    # Only about twice as many texts as wanted are drawn, so a common language sends no more rows than a rare one.
+    drawn = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(languages)), "lang")
+    drawn = drawn.where(F.shiftrightunsigned("draw", 11) / 2**53 * F.col("texts") < 2 * wanted + 20)
+    length = (wanted * _EXCERPT_CHARS / F.least("texts", F.lit(wanted))).cast("int")
+    start = F.greatest((F.length("text") - length) / 2, F.lit(0)).cast("int") + 1
+    candidates = drawn.select("lang", "draw", F.substring("text", start, length).alias("excerpt")).distinct()
+    size_so_far = F.sum(F.length("excerpt")).over(Window.partitionBy("lang").orderBy("draw"))
+    sample = candidates.withColumn("size", size_so_far).where(F.col("size") <= wanted * _EXCERPT_CHARS)
+
+    found = {language: {} for language in languages["lang"].to_pylist()}
     for row in sorted(sample.collect()):
         found[row.lang][_letters(row.excerpt)] = None
     return {language: b" ".join(distinct) for language, distinct in found.items() if distinct}
