@@ -75,11 +75,19 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
 
 def slices(batches: Iterable[pa.RecordBatch], size: int, *columns: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about `size` bytes in the given columns. A row is never cut."""
-    for batch in batches:
+    pending, filled = [], 0
+    for batch in filter(len, batches):
         lengths = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy().astype(np.int64) for name in columns)
         # Even an empty row costs memory further on.
-        for start, end in pairwise(run_bounds(np.cumsum(lengths + 64) // size)):
-            yield batch.slice(start, end - start)
+        ends, start = filled + np.cumsum(lengths + 64), 0
+        for cut in np.flatnonzero(np.diff(ends // size, prepend=0)) + 1:
+            yield pa.concat_batches([*pending, batch[start:cut]])
+            pending, start = [], cut
+        if start < len(batch):
+            pending.append(batch[start:])
+        filled = ends[-1] % size
+    if pending:
+        yield pa.concat_batches(pending)
 
 
 def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

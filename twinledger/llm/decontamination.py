@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.llm.frames import KEY, bind, broadcast_if_small, keyed, keyed_rows, lasting, whole_text
+from twinledger.llm.frames import KEY, bind, broadcast_if_small, keyed, lasting, whole_text, without
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 # Words that stand for numbers.
@@ -66,8 +66,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` finds no item."""
-    found = lasting(_contamination(docs, benchmark, evidence).select(*KEY).distinct())
-    return keyed_rows(docs).join(broadcast_if_small(found), list(KEY), "left_anti").select("row.*")
+    return without(docs, _contamination(docs, benchmark, evidence))
 
 
 def words_of(text: Column) -> Column:

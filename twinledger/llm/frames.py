@@ -16,29 +16,39 @@ from twinledger.sources.scratch import Scratch, until_delivery
 KEY = ("doc", "tag")
 NULL_ID = 2**63 - 1
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # A step's shuffle files go once its result is written, so that disk use does not add up over the steps.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of text is held several times outside the heap, by the executor and by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+}
 
 Batches = Iterator[pa.RecordBatch]
 
 
 class Steps(Scratch):
-    """Scratch space that frees a step's shuffle files once its result is written, so that disk use does not add up."""
+    """Scratch space whose steps run under settings that keep their use of disk and memory low."""
 
-    # The setting belongs to the session, so it is put back only by the last of the steps that run side by side.
+    # The settings belong to the session, so only the last of the steps that run side by side puts them back.
     _lock = threading.Lock()
-    _settings_before: ClassVar[dict[SparkSession, list[str]]] = defaultdict(list)
+    _settings_before: ClassVar[dict[SparkSession, list[dict]]] = defaultdict(list)
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        conf = rows.sparkSession.conf
+        spark = rows.sparkSession
         with self._lock:
-            before = self._settings_before[rows.sparkSession]
-            before.append(conf.get(_SHUFFLE_CLEANUP))
-            conf.set(_SHUFFLE_CLEANUP, "true")
+            self._settings_before[spark].append(_swap_settings(spark, _STEP_SETTINGS))
         try:
             return super().stage(rows)
         finally:
             with self._lock:
-                conf.set(_SHUFFLE_CLEANUP, before.pop())
+                _swap_settings(spark, self._settings_before[spark].pop())
+
+
+def _swap_settings(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    return before
 
 
 def lasting(rows: DataFrame) -> DataFrame:
@@ -66,6 +76,12 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return keyed(docs, F.struct("*").alias("row")).select(*KEY, "row")
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose key is not among those of `rejected`."""
+    keys = lasting(rejected.select(*KEY).distinct())
+    return keyed_rows(docs).join(broadcast_if_small(keys), list(KEY), "left_anti").select("row.*")
+
+
 def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """The documents with another text, and with `n_chars` brought up to date if they have it."""
     docs = docs.withColumn("text", text)

@@ -1,6 +1,6 @@
 """Language identification by compression: a text shrinks most beside a sample of its own language."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import pyarrow as pa
 import zstandard
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinledger.llm.arrays import slices
-from twinledger.llm.frames import whole_text
+from twinledger.llm.frames import KEY, Batches, keyed, whole_text, without
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
@@ -67,29 +67,26 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     A null or empty text, one without a letter, and any text when there are no dictionaries is `und`,
     scores 0 and is not kept. Every row is judged alone, by its text only.
     """
-    verdicts = _with_verdicts(docs.select(F.col("doc_id").cast("bigint"), "text"), dictionaries, min_margin)
-    return verdicts.select("row.doc_id", "verdict.*", "kept")
+    return _verdicts(docs, dictionaries, min_margin).drop(*KEY)
 
 
 def drop_unidentified(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """The rows that `identify_languages` keeps, with all their columns."""
-    return _with_verdicts(docs, dictionaries, min_margin).where("kept").select("row.*")
+    return without(docs, _verdicts(docs, dictionaries, min_margin).where("NOT kept"))
 
 
-def _with_verdicts(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float) -> DataFrame:
+def _verdicts(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 
-    def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def judge(batches: Batches) -> Batches:
         compressors = {language: _compressor(content) for language, content in shared.value.items()}
         plain = _compressor(b"")
-        batches = (pa.record_batch({"text": texts}) for texts in columns)
         for batch in slices(batches, 2**20, "text"):
-            yield pa.array([_verdict(text, compressors, plain) for text in batch["text"].to_pylist()], _VERDICT)
+            names, scores = zip(*(_verdict(text.as_py(), compressors, plain) for text in batch["text"]), strict=True)
+            yield batch.drop_columns("text").append_column("lang_pred", names).append_column("score", scores)
 
-    # The mark only keeps the optimizer from running the function once for a filter and again for the result.
-    verdict = F.arrow_udf(judge, "lang_pred string, score double").asNondeterministic()(whole_text())
-    judged = docs.select(F.struct("*").alias("row"), verdict.alias("verdict"))
-    return judged.withColumn("kept", (F.col("verdict.score") > 0) & (F.col("verdict.score") >= min_margin))
+    judged = keyed(docs).mapInArrow(judge, "doc bigint, tag bigint, doc_id bigint, lang_pred string, score double")
+    return judged.withColumn("kept", (F.col("score") > 0) & (F.col("score") >= min_margin))
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

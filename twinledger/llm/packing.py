@@ -10,6 +10,8 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,8 +52,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     ranked = numbered.join(before, ["length", "part"], "left").withColumn("rank", F.expr("before + number - 1"))
 
     # The plan's size depends on the capacity alone: each length splits only a few runs of sequences.
-    schema = ", ".join(f"{name} bigint" for name in Placement._fields)
-    plan = spark.createDataFrame(list(best_fit_decreasing(histogram, capacity)), schema)
+    placements = np.array(list(best_fit_decreasing(histogram, capacity)), np.int64).reshape(-1, len(Placement._fields))
+    plan = spark.createDataFrame(pa.table(list(placements.T), Placement._fields))
     covers = F.expr("length = planned_length AND rank >= first_rank AND rank < first_rank + pieces")
     return ranked.join(F.broadcast(plan.withColumnRenamed("length", "planned_length")), covers, "left").selectExpr(
         "row.*",

@@ -16,8 +16,10 @@ from twinledger.llm.frames import Batches, keyed
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_SLICE_BYTES = 2**21
-_REMEMBERED_WORDS, _REMEMBERED_BYTES = 500_000, 40
+_SLICE_BYTES = 2**20
+# A task remembers encoded words in a table of about this size. The frequent ones get in first.
+_MEMORY_BYTES = 12 * 2**20
+_KNOWN = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 _ID = np.dtype("<u4")
 # Byte-level vocabularies spell the bytes that are not printable in Latin-1 with the characters from 256 on.
 _UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
@@ -46,6 +48,9 @@ def token_pieces(
         for batch in slices(batches, _SLICE_BYTES, "text"):
             ids, bounds = encoder.encode(batch["text"])
             yield _cut(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
+        # The worker outlives the task, and would otherwise keep the tokenizer's memory from its executor.
+        del encoder
+        _release_freed_memory()
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return keyed(docs).select("doc_id", "text").mapInArrow(encode, schema)
@@ -60,7 +65,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._by_words = by_words
-        self._known: dict[bytes, bytes] = {}
+        self._known = _KNOWN.empty_table()
+        _release_freed_memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and each text's bounds among them."""
@@ -73,17 +79,20 @@ class Encoder:
         return ids, word_bounds[np.searchsorted(cuts, bounds)]
 
     def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, words))
-        is_plain = pc.match_substring_regex(distinct.cast(pa.large_string()), _PLAIN_WORD).to_numpy(False)
-        for at in [at for at, ids in enumerate(encoded) if ids is None]:
-            word = words[at]
-            encoded[at] = self._encode_plain(word) if is_plain[at] else self._encode_text(word.decode())
-            if len(word) <= _REMEMBERED_BYTES:
-                self._known[word] = encoded[at]
-        return pa.array(encoded, pa.large_binary())
+        place = pc.index_in(self._known["word"], distinct)
+        recalled, is_new = self._known["ids"].filter(place.is_valid()), np.ones(len(distinct), bool)
+        place = place.drop_null().to_numpy()
+        is_new[place] = False
+
+        new = distinct.filter(is_new)
+        is_plain = pc.match_substring_regex(new.cast(pa.large_string()), _PLAIN_WORD).to_numpy(False)
+        pairs = zip(new.to_numpy(False), is_plain.tolist(), strict=True)
+        encoded = (self._encode_plain(word) if plain else self._encode_text(word.decode()) for word, plain in pairs)
+        learnt = pa.table([new, pa.array(encoded, pa.large_binary())], schema=_KNOWN)
+        if self._known.nbytes < _MEMORY_BYTES:
+            self._known = pa.concat_tables([self._known, learnt])
+        in_order = pc.inverse_permutation(pa.array(np.append(place, np.flatnonzero(is_new))))
+        return pa.concat_arrays([*recalled.chunks, learnt["ids"].combine_chunks()]).take(in_order)
 
     def _encode_plain(self, word: bytes) -> bytes:
         return _as_bytes([token.id for token in self._model.tokenize(word.decode("latin-1").translate(_SPELLING))])
@@ -92,6 +101,11 @@ class Encoder:
         return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def _release_freed_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _splits_at_words(definition: dict) -> bool:
     """Whether the tokenizer encodes the parts between `_word_cuts` independently of each other."""
     splitter = definition["pre_tokenizer"] or {}
