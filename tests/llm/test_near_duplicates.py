@@ -1,11 +1,13 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import Author, documents, in_order, shingles, words_of
+from twinledger.llm import near_duplicates
 from twinledger.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from twinledger.llm.sketching import fast_sketches
 
@@ -49,6 +51,16 @@ def test_no_link_is_lost_when_crowds_are_divided_into_cells(spark):
     assert in_order(found.collect()) == by_brute_force(rows, 5)
 
 
+def test_a_crowd_that_shares_only_boilerplate_is_never_compared_cell_by_cell(spark):
+    author = Author(4)
+    boilerplate = author.text(140)
+    rows = [(number, f"{boilerplate} {author.text(45)}") for number in range(400)]
+    with mock.patch.object(near_duplicates, "_links", wraps=near_duplicates._links) as verification:
+        found = near_duplicate_groups(documents(spark, rows), Similarity(cell_places=16))
+    assert verification.call_count == 1
+    assert all(row.kept for row in found.collect())
+
+
 def test_exactly_one_row_of_a_group_stays(spark):
     base = Author(3).text(100)
     docs = documents(spark, [(2, base), (1, base + " more"), (1, base + " more"), (None, base), (3, None), (4, "")])

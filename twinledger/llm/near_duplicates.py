@@ -1,12 +1,12 @@
 """Grouping near-duplicate documents: similarity sketches, banding, and exact verification.
 
-Documents with equal sets become one node. Nodes that agree on a band share a bucket, and all the buckets
-with the same lowest node form that leader's circle. The sets of a circle are compared exactly inside a
+Documents with equal sets become one node. Nodes that agree on a band share a bucket, which its smallest
+set leads. A leader's buckets form its circle. The sets of a circle are compared exactly inside a
 task, which returns a spanning forest of its links and never a list of pairs.
 
 A circle too large for a task is divided into cells that each include the leader. That settles a crowd of
-near copies in linear time. The nodes that it leaves outside the circle's largest group then meet the rest
-of the circle cell by cell, so no link is lost to the division.
+near copies in linear time, and so does counting unshared shingles for a crowd that shares only boilerplate.
+The nodes then left outside the circle's largest group meet the rest cell by cell, so no link is lost.
 """
 
 from dataclasses import dataclass
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from twinledger.llm import arrays
 from twinledger.llm.frames import KEY, Batches, Steps, keyed, keyed_rows, lasting
+from twinledger.llm.repeats import lone_key_counts
 from twinledger.llm.sketching import band_keys, fast_sketches, linked_groups, shingle_sets
 from twinledger.operators.graph import components
 from twinledger.operators.joins import lookup
@@ -103,7 +104,12 @@ def _labels(nodes: DataFrame, texts: DataFrame, similarity: Similarity, steps: S
     cells = members.select("leader", "node", "places", F.explode(own_cells).alias("cell"))
     labels = components(_links(*steps.stage_measured(cells, F.sum("places")), texts, similarity), steps)
 
-    cells, places = steps.stage_measured(_stray_cells(members.where("cells > 1"), labels, similarity), F.sum("places"))
+    unsettled = _unsettled(members.where("cells > 1"), labels, similarity)
+    unsettled, shingles = steps.stage_measured(unsettled, F.sum("n_shingles"))
+    if not shingles:
+        return labels
+    hopeful = steps.stage(_hopeful(unsettled, shingles, texts, similarity))
+    cells, places = steps.stage_measured(_stray_cells(hopeful, similarity), F.sum("places"))
     if not places:
         return labels
     return components(labels.toDF("a", "b").union(_links(cells, places, texts, similarity)), steps)
@@ -111,19 +117,34 @@ def _labels(nodes: DataFrame, texts: DataFrame, similarity: Similarity, steps: S
 
 def _circle_members(nodes: DataFrame) -> DataFrame:
     """Each `leader` with every `node` of its buckets, itself included, and how many `bands` bring them together."""
-    banded = nodes.select("node", "places", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    return lookup(banded, buckets, ["band"]).groupBy("leader", "node", "places").agg(F.count("*").alias("bands"))
+    member = ["node", "n_shingles", "places"]
+    banded = nodes.select(*member, F.explode("bands").alias("band"))
+    leader = F.expr("min_by(node, shiftleft(n_shingles, 32) + hash(node)) AS leader")
+    buckets = banded.groupBy("band").agg(leader, F.count("*").alias("size")).where("size > 1")
+    return lookup(banded, buckets, ["band"]).groupBy("leader", *member).agg(F.count("*").alias("bands"))
 
 
-def _stray_cells(members: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
-    """Cells in which each node outside the largest group of a divided circle meets each of the circle's nodes.
+def _unsettled(members: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of divided circles that still span several groups, with their group's `label`.
 
     A node with fewer than `sure_bands` in divided circles has met every sure partner in an undivided one.
     """
-    unsettled = members.groupBy("node").agg(F.sum("bands").alias("bands")).where(f"bands >= {similarity.sure_bands}")
-    unsettled = unsettled.join(labels, "node", "left").selectExpr("node", "coalesce(label, node) AS label")
-    members = members.join(unsettled, "node")
+    nodes = members.groupBy("node").agg(F.sum("bands").alias("bands")).where(F.col("bands") >= similarity.sure_bands)
+    members = members.join(nodes.join(labels, "node", "left").selectExpr("node", "nvl(label, node) AS label"), "node")
+    mixed = members.groupBy("leader").agg(F.expr("min(label) < max(label) AS is_mixed")).where("is_mixed")
+    return lookup(members, mixed, ["leader"], "left_semi")
+
+
+def _hopeful(members: DataFrame, shingles: int, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of whose shingles enough for a link occur in any other member at all."""
+    emit = partial(_shingles, width=similarity.shingle_words)
+    unshared = lone_key_counts(texts.join(members, "node", "left_semi"), "node", emit, shingles)
+    has_enough = f"100 * (n_shingles - coalesce(lone_keys, 0)) >= {similarity.percent} * n_shingles"
+    return members.join(unshared, "node", "left").where(has_enough)
+
+
+def _stray_cells(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Cells in which each member outside the largest group of a circle meets each of the circle's members."""
     groups = members.groupBy("leader", "label").agg(F.sum("places").alias("places"))
     circles = groups.groupBy("leader").agg(
         F.max(F.struct("places", "label"))["label"].alias("largest"),
@@ -167,6 +188,13 @@ def _sketch(batches: Batches, similarity: Similarity) -> Batches:
         yield pa.record_batch(identity | {"n_shingles": np.diff(bounds), "digest": digests, "bands": bands})
 
 
+def _shingles(batches: Batches, width: int) -> Batches:
+    for batch in arrays.slices(batches, _SLICE_BYTES, "text"):
+        shingles, bounds = shingle_sets(batch["text"], width)
+        nodes = np.repeat(batch["node"].to_numpy(), np.diff(bounds))
+        yield pa.record_batch({"key": shingles.view(np.int64), "node": nodes})
+
+
 def _verify(rows: pa.Table, similarity: Similarity) -> pa.Table:
     rows = rows.sort_by([("leader", "ascending"), ("cell", "ascending"), ("node", "ascending")])
     shingles, bounds = shingle_sets(rows["text"].combine_chunks(), similarity.shingle_words)

@@ -1,31 +1,54 @@
-"""Finding the few records whose key occurs again, among far more records than there are documents."""
+"""Telling the records whose key occurs again from the others, among far more records than there are documents.
 
-from collections.abc import Callable, Mapping, Sequence
+Records cross the shuffle as arrays, one row for each block and shard, and the number `expected` sets the
+number of shards. A block sends one record of a key to that key's shard. Its other records of the key are
+known to repeat already and are dealt over all shards, so no key is hot.
+
+Rows are put in order first, so that a task which is run again forms the same blocks.
+"""
+
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from twinledger.llm.arrays import lists, mix, run_bounds
 from twinledger.llm.frames import Batches
+from twinledger.sources.schemas import Schema, ddl
 
 BLOCK_RECORDS = 400_000
 SHARD_RECORDS = 200_000
 MIN_SHARDS = 64
 
+Emitter = Callable[[Batches], Batches]
+
+
+def repeated_records(rows: DataFrame, order: Sequence[str], emit: Emitter, types: Schema, expected: int) -> DataFrame:
+    """Of the records that `emit` makes from the rows, those whose bigint `key` is not theirs alone."""
+
+    def select(packed: pa.Table) -> pa.Table:
+        records, repeats = _unpacked(packed, list(types))
+        return records.filter(repeats)
+
+    return _shards(rows, order, emit, types, expected).applyInArrow(select, ddl(types))
 
-def repeated_records(
-    rows: DataFrame, order: Sequence[str], emit: Callable[[Batches], Batches], types: Mapping[str, str], expected: int
-) -> DataFrame:
-    """Of the records that `emit` makes from the rows, those whose bigint `key` is not theirs alone.
 
-    Records cross the shuffle as arrays, one row for each block and shard, and about `expected` of
-    them set the number of shards. A block sends one record of a key to that key's shard. Its other
-    records of the key are known to repeat already and are dealt over all shards, so no key is hot.
+def lone_key_counts(rows: DataFrame, owner: str, emit: Emitter, expected: int) -> DataFrame:
+    """For each bigint `owner` that has any, how many `lone_keys` of its records occur in no other record."""
 
-    Rows are put in `order` first, so that a task which is run again forms the same blocks.
-    """
+    def count(packed: pa.Table) -> pa.Table:
+        records, repeats = _unpacked(packed, ["key", owner])
+        return pa.table(pc.value_counts(records[owner].filter(~repeats)).flatten(), [owner, "count"])
+
+    shards = _shards(rows, [owner], emit, {"key": "bigint", owner: "bigint"}, expected)
+    counts = shards.applyInArrow(count, f"{owner} bigint, count bigint")
+    return counts.groupBy(owner).agg(F.sum("count").alias("lone_keys"))
+
+
+def _shards(rows: DataFrame, order: Sequence[str], emit: Emitter, types: Schema, expected: int) -> GroupedData:
     shards = max(MIN_SHARDS, expected // SHARD_RECORDS)
 
     def deal(batches: Batches) -> Batches:
@@ -40,14 +63,16 @@ def repeated_records(
             packed = {name: lists(block[name], bounds) for name in (*types, "repeats")}
             yield pa.record_batch({"shard": shard[arranged[bounds[:-1]]], **packed})
 
-    def select(packed: pa.Table) -> pa.Table:
-        records = pa.table({name: pc.list_flatten(packed[name]) for name in types})
-        _, repeats = _firsts_and_repeats(records["key"].to_numpy())
-        return records.filter(repeats | pc.list_flatten(packed["repeats"]).to_numpy())
-
-    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in types.items())
+    arrays = ddl({name: f"array<{kind}>" for name, kind in types.items()})
     dealt = rows.sortWithinPartitions(*order).mapInArrow(deal, f"shard bigint, {arrays}, repeats array<boolean>")
-    return dealt.groupBy("shard").applyInArrow(select, ", ".join(f"{name} {kind}" for name, kind in types.items()))
+    return dealt.groupBy("shard")
+
+
+def _unpacked(packed: pa.Table, names: Sequence[str]) -> tuple[pa.Table, np.ndarray]:
+    """One shard's records, and for each whether its key occurs again anywhere."""
+    records = pa.table({name: pc.list_flatten(packed[name]) for name in names})
+    _, repeats = _firsts_and_repeats(records["key"].to_numpy())
+    return records, repeats | pc.list_flatten(packed["repeats"]).to_numpy()
 
 
 def _blocks(batches: Batches) -> Batches:
