@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.llm import arrays
-from twinledger.llm.frames import KEY, Batches, Steps, keyed, keyed_rows, lasting
+from twinledger.llm.frames import KEY, Batches, Steps, broadcast_if_small, keyed, keyed_rows, lasting, without
 from twinledger.llm.repeats import lone_key_counts
 from twinledger.llm.sketching import band_keys, fast_sketches, linked_groups, shingle_sets
 from twinledger.operators.graph import components
@@ -64,8 +64,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group, with all its columns: the one with the lowest id, even if ids or rows repeat."""
-    firsts = _groups(docs, similarity).where("is_first").select(*KEY).distinct()
-    return keyed_rows(docs).dropDuplicates(list(KEY)).join(firsts, list(KEY), "left_semi").select("row.*")
+    keys = _groups(docs, similarity).groupBy(*KEY, "is_first").count()
+    repeated = broadcast_if_small(keys.where("is_first AND count > 1"))
+    once = keyed_rows(docs).join(repeated, list(KEY), "left_semi").dropDuplicates(list(KEY)).select("row.*")
+    return without(docs, keys.where("NOT is_first OR count > 1")).union(once)
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
