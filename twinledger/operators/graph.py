@@ -15,6 +15,7 @@ from twinledger.sources.scratch import Scratch
 
 # Under one hash, a hub that has merged into its lowest neighbour takes all the others in the next pass.
 _PASSES_PER_SALT = 3
+_LINKS_PER_TASK = 200_000
 
 
 def components(links: DataFrame, result: Scratch) -> DataFrame:
@@ -23,26 +24,30 @@ def components(links: DataFrame, result: Scratch) -> DataFrame:
     The label is one of those nodes. The rows are staged in `result`.
     """
     with Scratch(links.sparkSession) as scratch:
-        links, merges = scratch.stage(links), []
+        (links, remaining), merges = scratch.stage_measured(links, F.count("*")), []
         for done in count():
-            merges.append(scratch.stage(_merge_targets(links, salt=done // _PASSES_PER_SALT)))
-            links, remaining = scratch.stage_measured(_contract(links, merges[-1]), F.count("*"))
+            # The graph shrinks fast, and its passes should not each start a task for every shuffle partition.
+            tasks = max(links.sparkSession.sparkContext.defaultParallelism, remaining // _LINKS_PER_TASK)
+            targets = scratch.stage(_merge_targets(links, done // _PASSES_PER_SALT, tasks))
+            merges.append((targets, tasks))
+            links, remaining = scratch.stage_measured(_contract(links, targets, tasks), F.count("*"))
             if not remaining:
                 break
 
         # Later passes are smaller, so they are composed first.
-        labels = merges.pop()
-        for earlier in reversed(merges):
-            labels = _followed(earlier, labels)
+        labels, _ = merges.pop()
+        for earlier, tasks in reversed(merges):
+            labels = _followed(earlier, labels).coalesce(tasks)
         return result.stage(labels)
 
 
-def _merge_targets(links: DataFrame, salt: int) -> DataFrame:
+def _merge_targets(links: DataFrame, salt: int, tasks: int) -> DataFrame:
     """Two steps from every node, each to the lowest-hashing of a node and its neighbours."""
     lower_end = F.expr(f"if(xxhash64(a, {salt}) < xxhash64(b, {salt}), a, b)")
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("candidate"))
-    lowest = ends.groupBy("node").agg(F.expr(f"min_by(candidate, xxhash64(candidate, {salt})) AS label"))
-    return _followed(lowest, lowest)
+    label = F.expr(f"min_by(candidate, xxhash64(candidate, {salt})) AS label")
+    lowest = ends.groupBy("node").agg(label).coalesce(tasks)
+    return _followed(lowest, lowest).coalesce(tasks)
 
 
 def _followed(labels: DataFrame, onward: DataFrame) -> DataFrame:
@@ -50,11 +55,8 @@ def _followed(labels: DataFrame, onward: DataFrame) -> DataFrame:
     return joined.selectExpr("node", "coalesce(onward, label) AS label")
 
 
-def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
-    half = lookup(links, labels.toDF("a", "new_a"), ["a"], "left")
-    return (
-        lookup(half, labels.toDF("b", "new_b"), ["b"], "left")
-        .where("NOT (new_a <=> new_b)")
-        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        .distinct()
-    )
+def _contract(links: DataFrame, labels: DataFrame, tasks: int) -> DataFrame:
+    for end in ("a", "b"):
+        links = lookup(links, labels.toDF(end, f"new_{end}"), [end], "left").coalesce(tasks)
+    between = links.where("NOT (new_a <=> new_b)").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+    return between.distinct().coalesce(tasks)
