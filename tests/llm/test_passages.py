@@ -53,6 +53,32 @@ def test_an_earlier_holder_of_most_of_a_passage_does_not_hide_its_repeat(spark):
     assert sorted(map(tuple, found)) == [(at, 0, 50, at - 1, 1.0, False) for at in range(2, 90, 3)]
 
 
+def test_earlier_holders_of_most_of_a_passage_do_not_hide_its_near_repeat(spark, monkeypatch):
+    monkeypatch.setattr("twinledger.llm.passages._SOURCES_PER_PASS", 2)
+    author, parts, pairs = Author(4), [], []
+    for _ in range(60):
+        passage = author.words(50)
+        parts += [f"{author.text(20)} {' '.join(passage[at : at + 43])} {author.text(20)}" for at in (0, 3, 6)]
+        pairs += [" ".join(passage), " ".join([*passage[:48], *author.words(2)])]
+    rows = list(enumerate(parts + pairs))
+    alone = removed_words(duplicate_passages(documents(spark, rows[len(parts) :])).collect())
+    among_parts = removed_words(duplicate_passages(documents(spark, rows)).collect())
+    assert len(alone) >= 0.95 * 50 * len(pairs) / 2
+    assert len(alone - among_parts) == 0
+    assert among_parts <= duplicated_words(rows, 0.8)
+
+
+def test_a_passage_is_followed_as_it_drifts_away_from_its_first_version(spark):
+    author = Author(5)
+    versions = [author.text(200)]
+    for _ in range(25):
+        versions.append(author.edited(versions[-1], 3))
+    rows = list(enumerate(versions))
+    found, near = removed_words(duplicate_passages(documents(spark, rows)).collect()), duplicated_words(rows, 0.8)
+    assert found <= near
+    assert len(found) >= 0.99 * len(near)
+
+
 def test_odd_rows_and_removal(spark):
     author = Author(3)
     passage, alone, long = author.text(60), author.text(70), author.text(30_000)

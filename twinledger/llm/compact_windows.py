@@ -79,7 +79,7 @@ class Windows:
     def __init__(self, texts: pa.Array, shingle_words: int, width: int):
         tokens, self.bounds = shingle_tokens(texts, shingle_words)
         counts = arrays.window_counts(self.bounds, width)
-        self.width = width
+        self.width, self.tokens = width, tokens
         self.row, self.start = arrays.owners(counts), arrays.ranges(self.bounds[:-1], counts)
         self.hash = arrays.window_hashes(tokens, width)[self.start]
         # Mixed with their row number, values find only their equals in the same row of another column.
@@ -110,6 +110,15 @@ class Windows:
             similarity[tried] = (_distinct(mine) + _distinct(theirs) - union) / union
         return partner - other.bounds[self.row], similarity, is_equal
 
+    def lacking_in(self, other: "Windows", chosen: np.ndarray, count: int) -> np.ndarray:
+        """Where the tokens are that, in any chosen window, are among the `count` least of those that `other` lacks."""
+        is_lacking = arrays.positions_in(self._own_tokens, other._own_tokens) < 0
+        ranks, is_least = np.where(is_lacking, self.tokens, np.iinfo(np.uint64).max), np.zeros_like(is_lacking)
+        for starts in np.array_split(self.start[chosen], np.count_nonzero(chosen) // _WINDOWS_AT_ONCE + 1):
+            order = np.argpartition(ranks[starts[:, None] + np.arange(self.width)], count - 1)
+            is_least[starts[:, None] + order[:, :count]] = True
+        return np.flatnonzero(is_least & is_lacking)
+
     def _sorted_tokens(self, starts: np.ndarray) -> np.ndarray:
         return np.sort(self._own_tokens[starts[:, None] + np.arange(self.width)])
 

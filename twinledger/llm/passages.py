@@ -6,8 +6,14 @@ shares costs one comparison per copy. Each such pair of intervals is then verifi
 
 The first holder of a signature may share only part of a passage that later documents share whole. So the
 windows that it does not contain word for word are also joined with each other, by a hash of all their words.
+
+Near repeats among those windows are found by prefix filtering. A window that resembles another, but not their
+common source, shares with it one of the least few shingles that the source lacks. These *leads* serve as new
+signatures, whose holders meet the earliest few of them. That goes on while a shared lead lies in words that
+are not yet known to be duplicated. Each pass reads only the documents that are left.
 """
 
+import math
 import re
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +27,18 @@ from pyspark.sql import functions as F
 
 from twinledger.llm import arrays
 from twinledger.llm.compact_windows import Windows, shingle_tokens, signatures
-from twinledger.llm.frames import KEY, NULL_ID, Batches, Steps, keyed, keyed_rows, lasting, total_bytes, with_text
+from twinledger.llm.frames import (
+    KEY,
+    NULL_ID,
+    Batches,
+    Steps,
+    broadcast_if_small,
+    keyed,
+    keyed_rows,
+    lasting,
+    total_bytes,
+    with_text,
+)
 from twinledger.llm.repeats import repeated_records
 from twinledger.operators.joins import lookup
 
@@ -30,11 +47,14 @@ _BYTES_PER_WORD = 6
 _WORD = re.compile(r"\S+", re.ASCII)
 # Intervals of two documents are verified together if they lie within so many words, at about the same shift.
 _NEARBY_WORDS, _NEARBY_SHIFT = 1024, 128
+# A pass gets past so many holders of each lead. More mean fewer passes and more comparisons in each.
+_SOURCES_PER_PASS = 16
 _INTERVAL = (*KEY, "first", "last")
 _SOURCE = tuple(f"source_{name}" for name in _INTERVAL)
 _SIGNED = {"key": "bigint", "doc": "bigint", "tag": "bigint", "first": "int", "last": "int"}
 _VERIFIED = """doc bigint, tag bigint, source_doc bigint, source_tag bigint,
     matches array<struct<first: int, last: int, source_first: int, source_last: int, similarity: double>>,
+    leads array<struct<key: bigint, first: int, last: int>>,
     unmatched_starts array<int>, unmatched_keys array<bigint>"""
 
 
@@ -58,6 +78,11 @@ class Resemblance:
     def width(self) -> int:
         return self.words - self.shingle_words + 1
 
+    @property
+    def prefix(self) -> int:
+        """Two similar windows of distinct shingles share one of their first so many, in any common order."""
+        return self.width - math.ceil(2 * self.width * self.similarity / (1 + self.similarity) - 1e-9) + 1
+
 
 def duplicate_passages(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """The maximal stretches of duplicated windows: `doc_id`, `start_word`, exclusive `end_word`, and their origin.
@@ -94,24 +119,77 @@ def _passages(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     expected = 2 * words * resemblance.bands * resemblance.band_hashes // resemblance.width
     with Steps(docs.sparkSession) as steps:
         shared = steps.stage(repeated_records(texts, KEY, partial(_sign, resemblance=resemblance), _SIGNED, expected))
-        candidates = steps.stage(_candidates(_beside_first(shared), resemblance.width))
-        excerpts = steps.stage(_excerpts(texts, candidates, resemblance.words))
-        pairs = candidates.join(excerpts.toDF(*_SOURCE, "source_text"), list(_SOURCE)).join(excerpts, list(_INTERVAL))
-        verified = pairs.mapInArrow(partial(_verify, resemblance=resemblance), _VERIFIED)
+        verified = _compared(_beside_first(shared), texts, resemblance, steps)
         verified, unmatched = steps.stage_measured(verified, F.sum(F.size("unmatched_keys")))
 
         rest = verified.select(*KEY, "unmatched_starts", "unmatched_keys")
         equal = steps.stage(repeated_records(rest, rest.columns, _unmatched_windows, _SIGNED, unmatched))
-        equal = _beside_first(equal).where("doc <> source_doc OR tag <> source_tag")
-        matches = verified.select(*KEY, "source_doc", "source_tag", F.inline("matches"))
-        return lasting(_merged(matches.unionByName(equal.withColumn("similarity", F.lit(1.0))), resemblance.words))
+        equal = _beside_first(equal).where("doc <> source_doc OR tag <> source_tag").drop("is_last")
+        matches = _matches(verified).unionByName(equal.withColumn("similarity", F.lit(1.0)))
+        passages = steps.stage(_merged(_spans(matches, resemblance.words)))
+        return lasting(_following_leads(passages, verified, texts, resemblance, steps))
+
+
+def _compared(seeds: DataFrame, texts: DataFrame, resemblance: Resemblance, steps: Steps) -> DataFrame:
+    """What `_verify` makes of the intervals and the sources beside them."""
+    candidates = steps.stage(_candidates(seeds, resemblance.width))
+    excerpts = steps.stage(_excerpts(texts, candidates, resemblance.words))
+    pairs = candidates.join(excerpts.toDF(*_SOURCE, "source_text"), list(_SOURCE)).join(excerpts, list(_INTERVAL))
+    return pairs.mapInArrow(partial(_verify, resemblance=resemblance), _VERIFIED)
+
+
+def _matches(verified: DataFrame) -> DataFrame:
+    return verified.select(*KEY, "source_doc", "source_tag", F.inline("matches"))
+
+
+def _following_leads(
+    passages: DataFrame, verified: DataFrame, texts: DataFrame, resemblance: Resemblance, steps: Steps
+) -> DataFrame:
+    """The passages with what further passes add. Those come to an end, as each leaves its earliest windows behind."""
+    while True:
+        leads = steps.stage(_held_by_several(verified.select(*KEY, F.inline("leads"))))
+        leads, count = steps.stage_measured(_held_by_several(_promising(leads, passages, resemblance)), F.count("*"))
+        if not count:
+            return passages
+        texts = steps.stage(texts.join(broadcast_if_small(leads.select(*KEY).distinct()), list(KEY), "left_semi"))
+        verified = _compared(_beside_earliest(leads), texts, resemblance, steps)
+        verified = steps.stage(verified.drop("unmatched_starts", "unmatched_keys"))
+        passages = steps.stage(_merged(passages.unionByName(_spans(_matches(verified), resemblance.words))))
+
+
+def _held_by_several(leads: DataFrame) -> DataFrame:
+    holder = F.xxhash64(*KEY)
+    keys = leads.groupBy("key").agg((F.min(holder) < F.max(holder)).alias("is_shared")).where("is_shared")
+    return lookup(leads, keys, ["key"], "left_semi")
+
+
+def _promising(leads: DataFrame, passages: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The leads that reach beyond the copies found so far, and the earlier ones that could be their sources."""
+    blocks = F.sequence(*(F.floor(F.col(name) / _NEARBY_WORDS) for name in ("start_word", "end_word")))
+    copies = passages.where("NOT kept").select(F.struct(*KEY), F.explode(blocks), "start_word", "end_word")
+    copies = copies.toDF("holder", "block", "start_word", "end_word")
+    is_near = (F.struct(*KEY) == F.col("holder")) & (F.floor(F.col("first") / _NEARBY_WORDS) == F.col("block"))
+    is_inside = F.expr(f"first >= start_word AND last + {resemblance.words} <= end_word")
+    uncovered = leads.join(copies, is_near & is_inside, "left_anti")
+    latest = uncovered.groupBy("key").agg(F.max("doc").alias("latest"))
+    return lookup(leads, latest, ["key"]).where("doc <= latest").drop("latest")
 
 
 def _beside_first(signed: DataFrame) -> DataFrame:
-    """Each interval but the first of its key, beside that first one as its source."""
     firsts = signed.groupBy("key").agg(F.min(F.struct(*_INTERVAL)).alias("source"))
-    later = lookup(signed, firsts, ["key"]).where(F.struct(*_INTERVAL) != F.col("source"))
-    return later.select(*_INTERVAL, "source.*").toDF(*_INTERVAL, *_SOURCE)
+    return _beside(signed, firsts.withColumn("is_last", F.lit(True)))
+
+
+def _beside_earliest(leads: DataFrame) -> DataFrame:
+    ranked = leads.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(*_INTERVAL)))
+    source, is_last = F.struct(*_INTERVAL).alias("source"), (F.col("rank") == _SOURCES_PER_PASS).alias("is_last")
+    return _beside(leads, ranked.where(F.col("rank") <= _SOURCES_PER_PASS).select("key", source, is_last))
+
+
+def _beside(signed: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each interval beside the sources of its key that start before it. The one that `is_last` divides the rest."""
+    later = lookup(signed, sources, ["key"]).where(F.struct(*KEY, "first") > F.col("source").dropFields("last"))
+    return later.select(*_INTERVAL, "source.*", "is_last").toDF(*_INTERVAL, *_SOURCE, "is_last")
 
 
 def _candidates(seeds: DataFrame, width: int) -> DataFrame:
@@ -120,8 +198,8 @@ def _candidates(seeds: DataFrame, width: int) -> DataFrame:
     nearby = seeds.groupBy(*KEY, "source_doc", "source_tag", F.floor(F.col("first") / _NEARBY_WORDS), shift)
     firsts = (F.greatest(F.min(name) - width, F.lit(0)).alias(name) for name in ("first", "source_first"))
     lasts = ((F.max(name) + width).alias(name) for name in ("last", "source_last"))
-    seeded = F.min("first").alias("first_seed"), F.max("last").alias("last_seed")
-    return nearby.agg(*firsts, *lasts, *seeded).select(*_INTERVAL, *_SOURCE, "first_seed", "last_seed")
+    seeded = map(F.expr, ("min(first) FILTER (WHERE is_last) first_seed", "max(last) FILTER (WHERE is_last) last_seed"))
+    return nearby.agg(*firsts, *lasts, *seeded).select(*_INTERVAL, *_SOURCE, "first_seed", "last_seed").fillna(-1)
 
 
 def _excerpts(texts: DataFrame, candidates: DataFrame, words: int) -> DataFrame:
@@ -132,19 +210,24 @@ def _excerpts(texts: DataFrame, candidates: DataFrame, words: int) -> DataFrame:
     return lookup(texts, wanted, KEY).mapInArrow(partial(_cut_excerpts, words=words), schema).distinct()
 
 
-def _merged(matches: DataFrame, words: int) -> DataFrame:
-    """Both sides of the matches, with the overlapping ones of each document and role merged."""
+def _spans(matches: DataFrame, words: int) -> DataFrame:
+    """Both sides of the matches as stretches of words, of which the sources are `kept`."""
     copies = matches.selectExpr(*_INTERVAL, "source_doc", "similarity", "false AS kept")
     sources = matches.selectExpr(*_SOURCE, "source_doc", "similarity", "true")
+    extent = {"start_word": F.col("first"), "end_word": F.col("last") + words}
+    return copies.union(sources).withColumns(extent).drop("first", "last")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """The spans, with the overlapping ones of each document and role merged."""
     origin = F.min("source_doc").alias("source_doc"), F.min("similarity").alias("similarity")
-    end = F.max(F.col("last") + words).alias("end_word")
-    spans = copies.union(sources).groupBy(*KEY, "kept", F.col("first").alias("start_word")).agg(end, *origin)
+    spans = spans.groupBy(*KEY, "kept", "start_word").agg(F.max("end_word").alias("end_word"), *origin)
 
     in_order = Window.partitionBy(*KEY, "kept").orderBy("start_word")
     reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("passage", F.count_if(F.col("start_word") > reached).over(in_order))
     extent = F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word")
-    return spans.groupBy(*KEY, "kept", "passage").agg(*extent, *origin)
+    return spans.groupBy(*KEY, "kept", "passage").agg(*extent, *origin).drop("passage")
 
 
 def _sign(batches: Batches, resemblance: Resemblance) -> Batches:
@@ -173,7 +256,7 @@ def _cut_excerpts(batches: Batches, words: int) -> Batches:
 
 
 def _verify(batches: Batches, resemblance: Resemblance) -> Batches:
-    """For each candidate, its stretches of similar windows, and the hashes of the seeded windows with no equal."""
+    """For each candidate, its stretches of similar windows, and the leads and hashes of seeded ones with no equal."""
     for batch in arrays.slices(batches, _SLICE_BYTES, "text", "source_text"):
         given = {name: batch[name].to_numpy() for name in (*_INTERVAL, *_SOURCE, "first_seed", "last_seed")}
         mine = Windows(batch["text"], resemblance.shingle_words, resemblance.width)
@@ -198,12 +281,23 @@ def _verify(batches: Batches, resemblance: Resemblance) -> Batches:
             {name: batch[name] for name in (*KEY, "source_doc", "source_tag")}
             | {
                 "matches": arrays.lists(matches, np.searchsorted(row[found[opening]], row_numbers)),
+                "leads": _leads(given, mine, mine.lacking_in(theirs, unmatched, resemblance.prefix)),
                 "unmatched_starts": arrays.lists(start[unmatched], unmatched_bounds),
                 "unmatched_keys": arrays.lists(mine.hash[unmatched].view(np.int64), unmatched_bounds),
             }
         )
 
 
+def _leads(given: dict[str, np.ndarray], mine: Windows, places: np.ndarray) -> pa.Array:
+    """By candidate, the tokens at these places, keyed with the source and spanning the seeded windows around them."""
+    row = np.searchsorted(mine.bounds, places, "right") - 1
+    key = mine.tokens[places] + arrays.mix(given["source_doc"] ^ given["source_tag"])[row]
+    at = places - mine.bounds[row] + given["first"][row]
+    first, last = np.maximum(at - mine.width + 1, given["first_seed"][row]), np.minimum(at, given["last_seed"][row])
+    fields = {"key": key.view(np.int64), "first": np.int32(first), "last": np.int32(last)}
+    return arrays.lists(pa.record_batch(fields).to_struct_array(), np.searchsorted(places, mine.bounds))
+
+
 def _unmatched_windows(batches: Batches) -> Batches:
     for batch in batches:
         place = batch.select(list(KEY)).take(pc.list_parent_indices(batch["unmatched_keys"]))
