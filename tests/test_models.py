@@ -7,6 +7,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.support import account, balance, customer, rows, run_sql, write_bank
 from twinledger.models.clusters import FEATURES
@@ -59,6 +61,11 @@ def test_nothing_after_the_cutoff_moves_a_probability(spark, small_sample, tmp_p
     assert altered[:, ::2] == pytest.approx(original[:, ::2], abs=1e-9)
 
 
+def test_a_backtest_runs_in_a_session_that_has_observed_a_metric(spark, awkward_bank):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert rows(BACKTESTS["bad_debt"](spark, awkward_bank))
+
+
 @pytest.mark.parametrize("name", BACKTESTS)
 def test_a_backtest_on_awkward_rows(spark, awkward_bank, name):
     result = rows(BACKTESTS[name](spark, awkward_bank))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,8 +54,10 @@ def predict(examples: DataFrame, split: Split, scratch: Scratch) -> DataFrame:
     model = LogisticRegression(regParam=0.001 + 10 / seen, maxIter=MAX_ITERATIONS, tol=1e-4).fit(lessons)
     if model.summary.totalIterations >= MAX_ITERATIONS:
         logger.warning("the model had not converged after %d iterations", MAX_ITERATIONS)
-    chance_of_outcome = vector_to_array("probability")[1]
-    return model.transform(tests).select("customer_id", "outcome", chance_of_outcome.alias("probability"))
+    # `model.transform` would send the session to the executors, which fails once it has observed any metric.
+    terms = (F.expr(feature) * weight for feature, weight in zip(inputs, model.coefficients.toArray().tolist()))
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return tests.select("customer_id", "outcome", probability.alias("probability"))
 
 
 def quality(predictions: DataFrame) -> DataFrame:
