@@ -14,10 +14,8 @@ START, END, UNKNOWN = 0, 1, 2
 
 
 class Textbook:
-    def __init__(self, texts: list[str], least_count: int):
-        frequency = Counter(word for text in texts for word in words_of(text))
-        self.known = {word for word, count in frequency.items() if count >= least_count}
-        self.unknown_words = len(frequency) - len(self.known) + 1
+    def __init__(self, texts: list[str]):
+        self.known = {word for text in texts for word in words_of(text)}
         counts = Counter(trigram for text in texts for trigram in self.trigrams(text))
         self.followers, self.discounts = defaultdict(dict), {}
         for order in (3, 2, 1):
@@ -43,8 +41,7 @@ class Textbook:
         return (count - discount[min(count, 3)] + mass * self.probability(gram[1:])) / sum(followers.values())
 
     def perplexity(self, text: str | None) -> float | None:
-        sharers = {UNKNOWN: self.unknown_words}
-        shares = [self.probability(gram) / sharers.get(gram[2], 1) for gram in self.trigrams(text)]
+        shares = [self.probability(gram) for gram in self.trigrams(text)]
         return math.exp(-sum(map(math.log, shares)) / len(shares)) if shares else None
 
 
@@ -54,13 +51,14 @@ def prose(seed: int, count: int) -> list[str]:
     return [" ".join(draw.choices(words, weights, k=draw.randint(1, 80))) for _ in range(count)]
 
 
-@pytest.mark.parametrize("least_count", [1, 3])
-def test_perplexities_equal_the_textbook_recursion(spark, monkeypatch, least_count):
+@pytest.mark.parametrize("coded_words", [2**20, 200, 0])
+def test_perplexities_equal_the_textbook_recursion(spark, monkeypatch, coded_words):
+    monkeypatch.setattr(kneser_ney, "_CODED_WORDS", coded_words)
     monkeypatch.setattr(kneser_ney, "_TASK_TOKENS", 40)
     trusted = [*prose(1, 150), None, ""]
-    textbook = Textbook(trusted, least_count)
+    textbook = Textbook(trusted)
     texts = [*trusted[:10], *prose(2, 60), "never seen words", trusted[0].upper(), " ".join(prose(3, 60)), None, " "]
-    model = kneser_ney.train(documents(spark, list(enumerate(trusted))), len(textbook.known))
+    model = kneser_ney.train(documents(spark, list(enumerate(trusted))))
     docs = documents(spark, list(enumerate(texts)))
     found = dict(judge_quality(docs, model).select("doc_id", "perplexity").collect())
     assert found == pytest.approx(dict(enumerate(map(textbook.perplexity, texts))))
@@ -69,6 +67,19 @@ def test_perplexities_equal_the_textbook_recursion(spark, monkeypatch, least_cou
     assert sum(textbook.probability((*context, word)) for word in (*textbook.known, END, UNKNOWN)) == pytest.approx(1)
 
 
+def test_words_seen_once_stay_known_among_millions(spark):
+    # Made-up words, each a whole text, so that more than 2**21 different ones follow the start mark.
+    words = 2**21 + 10
+    model = kneser_ney.train(spark.range(words).selectExpr("id AS doc_id", "concat('w', id) AS text"))
+    docs = documents(spark, [(0, "w7"), (1, "unseen")])
+    found = dict(judge_quality(docs, model).select("doc_id", "perplexity").collect())
+
+    unseen = (0.5 * words + 1.5) / (2 * words) / (words + 2)
+    seen, end = unseen + 0.5 / (2 * words), unseen + (words - 1.5) / (2 * words)
+    likelihoods = (0.75 / words + seen / 4) * (0.75 + end / 4), unseen / 4 * end
+    assert found == pytest.approx({at: likelihood**-0.5 for at, likelihood in enumerate(likelihoods)})
+
+
 def test_each_language_has_its_own_threshold_and_odd_rows_a_verdict(spark):
     model = kneser_ney.train(documents(spark, list(enumerate(prose(1, 100)))))
     rows = [(at, text, "en") for at, text in enumerate(prose(2, 20))]

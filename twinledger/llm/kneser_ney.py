@@ -1,13 +1,17 @@
 """An interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998) whose counts are sharded.
 
-Words are numbered by frequency, so that an n-gram is one exact integer. A trigram u v w and the pair v w
-are kept in the shard of v w (Brants et al., "Large language models in machine translation", 2007), and a
-token is scored by sending it there. Its probability is
+A word is known by its hash, and an n-gram by a hash of its words. The most frequent words go by short codes
+instead, which only saves room. A trigram u v w and the pair v w are kept in the shard of v w (Brants et al.,
+"Large language models in machine translation", 2007), and a token is scored by sending it there. Its
+probability is
 
     backoff(u v) * (P(w | v) + (count(u v w) - discount) / discounted mass of u v).
 
 The first factor is kept with the pair u v and charged to the token before, which leaves a document's sum
-the same. So one join answers every order, and only tables by word are broadcast.
+the same. Likewise P(w | v) is backoff(v) * P(w), times a factor that is 1 unless the pair was seen, so each
+word can be charged its own probability and backoff weight. Those of the words with codes are broadcast. Any
+other word is *rare*: its counts lie in a home shard, which is asked for them, and beside each of its pairs.
+So one join answers every order.
 
 A context's *profile* is how many different words follow it once, twice and more often. The discounted
 mass follows from it.
@@ -31,7 +35,10 @@ from twinledger.llm.packed import Rows, one_row, pack_columns, stream_groups, un
 
 _BITS = 21
 _MASK = 2**_BITS - 1
-_START, _END, _UNKNOWN, _RESERVED = range(4)
+# Hashes are negative, and _RARE is the code that stands in for one. _ALONE before a word asks for its own weights.
+_RARE, _START, _END, _ALONE, _RESERVED = range(5)
+# So many words get a code, which must fit _BITS. The results do not depend on it.
+_CODED_WORDS = 2**20
 _BLOCK_BYTES = 3 * 2**20
 _SHARD_TOKENS = 500_000
 _MIN_SHARDS = 48
@@ -44,65 +51,81 @@ _NAT = 2**24
 # For counts of one, two and more, where the text is too small to estimate discounts from.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 _PACKED = "shard bigint, data binary"
+# A word's profile and total as the first word of pairs, and how many different words precede it.
+_TALLIES = ("once", "twice", "more", "total", "preceded")
+_COUNTS, _RARE_WORDS, _REQUEST = range(3)
 
 
 class Shard(NamedTuple):
     """The counts that one shard stores. Its trigrams are in the order of their pairs."""
 
     pair_steps: np.ndarray
+    pair_hashes: np.ndarray
     trigrams_of_pair: np.ndarray
     pair_profile: np.ndarray
     pair_total: np.ndarray
-    first_word: np.ndarray
+    first_code: np.ndarray
+    first_hashes: np.ndarray
     count: np.ndarray
     context_profile: np.ndarray
     profiles: np.ndarray
 
 
-class Weights(NamedTuple):
-    """The discounts by count, and by word: its probability, and its backoff weight and total as a context."""
+class Smoothing(NamedTuple):
+    """The discounts by count, the number of different pairs, and the probability of a word never seen."""
 
     trigram_discounts: np.ndarray
     pair_discounts: np.ndarray
-    probability: np.ndarray
-    backoff: np.ndarray
-    total: np.ndarray
-    unknown_words: int
+    word_discounts: np.ndarray
+    pairs: int
+    unseen: float
+
+    def weights(self, tallies: np.ndarray) -> np.ndarray:
+        """By word: its probability, and its backoff weight and total as a context."""
+        profile, (total, preceded) = tallies[:3], tallies[3:]
+        probability = (preceded - self.word_discounts[np.minimum(preceded, 3)]) / max(self.pairs, 1) + self.unseen
+        backoff = np.where(total > 0, _mass(profile, self.pair_discounts), 1) / np.maximum(total, 1)
+        return np.stack([probability, backoff, np.maximum(total, 1)])
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The staged counts with a row for each shard in use, and the broadcast vocabulary and `Weights`."""
+    """The staged counts and rare words by shard, and the broadcast coded words, `Smoothing` and weights by code."""
 
     counts: DataFrame
     shards: int
-    vocabulary: Broadcast
+    coded: Broadcast
     weights: Broadcast
 
 
-def train(docs: DataFrame, vocabulary_size: int = 2**20) -> TrigramModel:
+def train(docs: DataFrame) -> TrigramModel:
     """Count every trigram of every text. Words are split at ASCII white space, with A to Z in lower case.
 
-    The vocabulary is the most frequent words, as far as they number at most `vocabulary_size`. The rest count
-    as one unknown word, whose probability they share evenly with each other and with one unseen word.
+    Every word keeps its own counts, however many there are. Only words that occur in no text are unknown.
     """
-    if vocabulary_size > _MASK - _RESERVED:
-        raise ValueError(f"the vocabulary can hold at most {_MASK - _RESERVED} words")
     context, texts = docs.sparkSession.sparkContext, keyed(docs).select("text")
     with Steps(docs.sparkSession) as steps:
         counted = texts.mapInArrow(_count_words, "word bigint, count bigint").groupBy("word")
         counted, tokens = steps.stage_measured(counted.agg(F.sum("count").alias("count")), F.sum("count"))
-        frequent = most_frequent(counted, vocabulary_size).toArrow()
-        unknown_words = counted.count() - len(frequent) + 1
+        frequent, known = most_frequent(counted, _CODED_WORDS).toArrow(), counted.count()
     by_frequency = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    vocabulary, size = context.broadcast(by_frequency["word"].to_numpy()), len(frequent) + _RESERVED
+    coded, size = context.broadcast(by_frequency["word"].to_numpy()), len(frequent) + _RESERVED
 
     shards = max(_MIN_SHARDS, tokens // _SHARD_TOKENS)
-    by_context = texts.mapInArrow(partial(_count_trigrams, vocabulary=vocabulary, shards=shards), _PACKED)
+    by_context = texts.mapInArrow(partial(_count_trigrams, coded=coded, shards=shards), _PACKED)
     by_pair = stream_groups(by_context, ["shard"], [], partial(_profile_contexts, shards=shards), _PACKED)
     schema = f"{_PACKED}, trigram_spectrum array<bigint>, pair_spectrum array<bigint>"
     counts = lasting(stream_groups(by_pair, ["shard"], [], _assemble_shard, schema))
-    return TrigramModel(counts, shards, vocabulary, context.broadcast(tuple(_weights(counts, size, unknown_words))))
+
+    schema = ", ".join(f"{name} bigint" for name in ("shard", "word", *_TALLIES))
+    tallies = counts.select("shard", "data").mapInArrow(_tally, schema)
+    with Steps(docs.sparkSession) as steps:
+        words = steps.stage(tallies.groupBy("word").agg(*(F.sum(name).alias(name) for name in _TALLIES)))
+        smoothing = _smoothing(counts, words, known)
+        weights = context.broadcast((tuple(smoothing), _coded_weights(words, size, smoothing)))
+        rare = lasting(_rare_words(words, tallies, shards))
+    counts = counts.select("shard", "data", F.lit(_COUNTS).alias("kind"))
+    return TrigramModel(counts.union(rare.withColumn("kind", F.lit(_RARE_WORDS))), shards, coded, weights)
 
 
 def log_perplexities(docs: DataFrame, model: TrigramModel, passes: int = 4) -> DataFrame:
@@ -116,7 +139,7 @@ def log_perplexities(docs: DataFrame, model: TrigramModel, passes: int = 4) -> D
     for shard, tokens in loads.groupBy("shard").sum("n").collect():
         copies[shard] += int(tokens / _LOAD_SAMPLE) // _TASK_TOKENS
     tasks = spark.createDataFrame(pa.table({"shard": arrays.owners(copies), "task": np.arange(copies.sum())}))
-    counts = model.counts.join(broadcast_if_small(tasks), "shard").selectExpr("task", "false AS is_request", "data")
+    counts = model.counts.join(broadcast_if_small(tasks), "shard").select("task", "kind", "data")
 
     ask = partial(_requests, copies=spark.sparkContext.broadcast(copies), **_shipped(model))
     answer = partial(_answers, weights=model.weights)
@@ -124,8 +147,8 @@ def log_perplexities(docs: DataFrame, model: TrigramModel, passes: int = 4) -> D
 
         def score(share: int) -> DataFrame:
             own = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(passes)) == share)
-            joined = counts.union(own.mapInArrow(ask, "task bigint, is_request boolean, data binary"))
-            sums = stream_groups(joined, ["task"], ["is_request"], answer, "doc long, tag long, loss long, n long")
+            joined = counts.union(own.mapInArrow(ask, "task bigint, kind bigint, data binary"))
+            sums = stream_groups(joined, ["task"], ["kind"], answer, "doc long, tag long, loss long, n long")
             return steps.stage(sums.groupBy(*KEY).agg((F.sum("loss") / F.sum("n") / _NAT).alias("log_perplexity")))
 
         return lasting(reduce(DataFrame.union, map(score, range(passes))))
@@ -141,69 +164,135 @@ def discounts(spectrum: np.ndarray) -> np.ndarray:
     return np.append(0, _DEFAULT_DISCOUNTS)
 
 
-def _weights(counts: DataFrame, size: int, unknown_words: int) -> Weights:
+def _smoothing(counts: DataFrame, words: DataFrame, known: int) -> Smoothing:
     spectra = counts.agg(*(F.sum(F.col(f"{order}_spectrum")[i]) for order in ("trigram", "pair") for i in range(4)))
     trigram_discounts, pair_discounts = map(discounts, np.array(spectra.fillna(0).first()).reshape(2, 4))
 
-    tallies = counts.select("data").mapInArrow(partial(_tally, size=size), "id long, profile long, total long, n long")
-    word, *sums = (column.to_numpy() for column in tallies.groupBy("id").sum("profile", "total", "n").toArrow().columns)
-    profile, total, preceded = table = np.zeros((3, size), np.int64)
-    table[:, word] = sums
+    preceded = F.col("preceded")
+    sums = words.agg(F.sum(preceded), F.count_if(preceded > 2), *(F.count_if(preceded == n) for n in range(1, 5)))
+    pairs, more, *spectrum = (value or 0 for value in sums.first())
+    word_discounts = discounts(np.array(spectrum))
+    # What the discounts free is shared evenly by the known words, the end mark and one unseen word.
+    freed = _mass(np.array([*spectrum[:2], more]), word_discounts) / pairs if pairs else 1
+    return Smoothing(trigram_discounts, pair_discounts, word_discounts, pairs, freed / (known + 2))
+
+
+def _coded_weights(words: DataFrame, size: int, smoothing: Smoothing) -> np.ndarray:
+    code, *sums = (column.to_numpy() for column in words.where("word >= 0").toArrow().columns)
+    tallies = np.zeros((len(_TALLIES), size), np.int64)
+    tallies[:, code] = sums
+    weights = smoothing.weights(tallies)
+    # A start mark is certain, and a rare word is charged in its home shard.
+    weights[0, [_START, _RARE]] = 1
+    return weights
 
-    discount = discounts(_spectrum(preceded))[np.minimum(preceded, 3)]
-    even = np.full(size, 1 / (size - 1))
-    probability = (preceded - discount + discount.sum() * even) / preceded.sum() if preceded.any() else even
-    backoff = np.where(total > 0, _mass(profile, pair_discounts), 1) / np.maximum(total, 1)
-    return Weights(trigram_discounts, pair_discounts, probability, backoff, np.maximum(total, 1), unknown_words)
+
+def _rare_words(words: DataFrame, uses: DataFrame, shards: int) -> DataFrame:
+    """For each shard, the tallies of the rare words that are at home there or occur in its pairs."""
+
+    def pack(table: pa.Table) -> pa.Table:
+        data = pack_columns(*(table[name].to_numpy() for name in ("word", *_TALLIES)))
+        return pa.table(one_row(shard=table["shard"][0].as_py(), data=data))
+
+    rare, home = words.where("word < 0"), F.pmod("word", F.lit(shards))
+    away = uses.where(F.col("shard") != home).select("shard", "word").join(rare, "word")
+    return away.unionByName(rare.withColumn("shard", home)).groupBy("shard").applyInArrow(pack, _PACKED)
 
 
 def _shipped(model: TrigramModel) -> dict:
-    return {"vocabulary": model.vocabulary, "shards": model.shards}
+    return {"coded": model.coded, "shards": model.shards}
+
+
+def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, bounds = arrays.word_hashes(texts)
+    return hashes.view(np.int64) | np.iinfo(np.int64).min, bounds
 
 
 def _count_words(batches: Batches) -> Batches:
     for batch in arrays.slices(batches, _BLOCK_BYTES, "text"):
-        hashes, _ = arrays.word_hashes(batch["text"])
-        yield pa.record_batch(pc.value_counts(pa.array(hashes.view(np.int64))).flatten(), ["word", "count"])
+        hashes, _ = _hashes(batch["text"])
+        yield pa.record_batch(pc.value_counts(pa.array(hashes)).flatten(), ["word", "count"])
 
 
-def _trigrams(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the trigram of every token of the texts that have words, from a last start mark to the end mark."""
-    hashes, bounds = arrays.word_hashes(texts)
+def _trigrams(texts: pa.Array, coded: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the trigram of every token of the texts that have words, from a last start mark to the end mark.
+
+    N-grams are the columns of an array of codes and hashes.
+    """
+    hashes, bounds = _hashes(texts)
     lengths = np.diff(bounds)
     framed = arrays.bounds_of(lengths + 4)
-    found = vocabulary.get_indexer(hashes.view(np.int64))
+    found = coded.get_indexer(hashes)
     words = np.full(framed[-1], _START)
-    words[arrays.ranges(framed[:-1] + 3, lengths)] = np.where(found < 0, _UNKNOWN, found + _RESERVED)
+    words[arrays.ranges(framed[:-1] + 3, lengths)] = np.where(found < 0, hashes, found + _RESERVED)
     words[framed[1:] - 1] = _END
     counts = np.where(lengths > 0, lengths + 2, 0)
-    trigrams = words[:-2] << 2 * _BITS | words[1:-1] << _BITS | words[2:]
-    return arrays.owners(counts), trigrams[arrays.ranges(framed[:-1], counts)]
+    return arrays.owners(counts), words[arrays.ranges(framed[:-1], counts) + np.arange(3)[:, None]]
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    return reduce(lambda key, words: arrays.mix(key + words.view(np.uint64)), grams, arrays.GOLDEN)
+
 
+def _codes(grams: np.ndarray) -> np.ndarray:
+    """The codes of each n-gram in one integer."""
+    return reduce(lambda joined, codes: joined << _BITS | codes, np.maximum(grams, _RARE))
 
-def _last_pair(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams & 2 ** (2 * _BITS) - 1
+
+def _split(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all words and the hashes of the rare ones, which pack better apart."""
+    return np.maximum(words, _RARE), words[words < 0]
+
+
+def _rejoined(codes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    words = np.array(codes)
+    words[words == _RARE] = hashes
+    return words
+
+
+def _to_steps(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams in the order of their codes, as the differences of those and the hashes of their rare words."""
+    return np.diff(_codes(grams), prepend=0), grams[grams < 0]
+
+
+def _from_steps(steps: np.ndarray, hashes: np.ndarray, order: int) -> np.ndarray:
+    return _rejoined(np.cumsum(steps) >> _BITS * np.arange(order)[::-1, None] & _MASK, hashes)
+
+
+def _distinct(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different columns in the order of their codes, and the place of each given one among them."""
+    numbers, keys = pd.factorize(_keys(columns))
+    example, place = np.zeros((2, len(keys)), np.int64)
+    example[numbers] = np.arange(len(numbers))
+    order = np.argsort(_codes(columns)[example])
+    place[order] = np.arange(len(order))
+    return columns.take(example[order], axis=1), place[numbers]
+
+
+def _sums(groups: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    sums = np.zeros(size, np.int64)
+    np.add.at(sums, groups, counts)
+    return sums
 
 
 def _shard_of(pairs: np.ndarray, shards: int) -> np.ndarray:
-    return (arrays.mix(pairs) % shards).view(np.int64)
+    return (_keys(pairs) % shards).view(np.int64)
 
 
-def _count_trigrams(batches: Batches, vocabulary: Broadcast, shards: int) -> Batches:
+def _count_trigrams(batches: Batches, coded: Broadcast, shards: int) -> Batches:
     """Each block's trigram counts, for the shards of their contexts."""
-    words = pd.Index(vocabulary.value)
+    words = pd.Index(coded.value)
     for batch in arrays.slices(batches, _BLOCK_BYTES, "text"):
         _, trigrams = _trigrams(batch["text"], words)
-        trigrams, counts = np.unique(trigrams[trigrams & _MASK != _START], return_counts=True)
-        for shard, own in arrays.by_shard(_shard_of(trigrams >> _BITS, shards)):
-            yield one_row(shard=shard, data=pack_columns(np.diff(trigrams[own], prepend=0), counts[own]))
+        trigrams, place = _distinct(trigrams.compress(trigrams[2] != _START, axis=1))
+        counts = np.bincount(place)
+        for shard, own in arrays.by_shard(_shard_of(trigrams[:2], shards)):
+            yield one_row(shard=shard, data=pack_columns(*_to_steps(trigrams.take(own, axis=1)), counts[own]))
 
 
-def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    joined = np.concatenate(keys)
-    order = np.argsort(joined, kind="stable")
-    firsts = arrays.run_bounds(joined[order])[:-1]
-    return joined[order[firsts]], np.add.reduceat(np.concatenate(counts)[order], firsts)
+def _summed(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    distinct, place = _distinct(np.hstack(grams))
+    return distinct, _sums(place, np.concatenate(counts), distinct.shape[1])
 
 
 def _profile_contexts(rows: Rows, shards: int) -> Batches:
@@ -211,136 +300,162 @@ def _profile_contexts(rows: Rows, shards: int) -> Batches:
 
     Blocks are added as they come, so a frequent context takes room for its distinct followers only.
     """
-    keys, counts, pending = [], [], 0
+    grams, counts, pending = [], [], 0
     for row in rows:
-        steps, count = unpack_columns(row["data"])
-        keys, counts, pending = [*keys, np.cumsum(steps)], [*counts, count], pending + len(count)
-        if pending > 2 * _SHARD_TOKENS or len(keys) > 1000:
-            (keys, counts), pending = ([column] for column in _summed(keys, counts)), 0
-    trigrams, count = _summed(keys, counts)
-
-    bounds = arrays.run_bounds(trigrams >> _BITS)
-    profile, total = np.add.reduceat(_profile(count), bounds[:-1]), np.add.reduceat(count, bounds[:-1])
-    nothing = np.zeros((3, 0), np.int64)
-    context_steps = np.diff(trigrams[bounds[:-1]] >> _BITS, prepend=0)
-    yield one_row(shard=row["shard"], data=pack_columns(*nothing, context_steps, total, profile))
-    profile = np.repeat(profile, np.diff(bounds))
-    for shard, own in arrays.by_shard(_shard_of(_last_pair(trigrams), shards)):
-        steps = np.diff(trigrams[own], prepend=0)
-        yield one_row(shard=shard, data=pack_columns(steps, count[own], profile[own], *nothing))
+        steps, hashes, count = unpack_columns(row["data"])
+        grams, counts, pending = [*grams, _from_steps(steps, hashes, 3)], [*counts, count], pending + len(count)
+        if pending > 2 * _SHARD_TOKENS or len(grams) > 1000:
+            (grams, counts), pending = ([column] for column in _summed(grams, counts)), 0
+    trigrams, count = _summed(grams, counts)
+
+    contexts, context = _distinct(trigrams[:2])
+    profile, total = _profiles(context, count, contexts.shape[1]), _sums(context, count, contexts.shape[1])
+    nothing = np.zeros((6, 0), np.int64)
+    yield one_row(shard=row["shard"], data=pack_columns(*nothing, *_to_steps(contexts), total, *profile))
+    for shard, own in arrays.by_shard(_shard_of(trigrams[1:], shards)):
+        columns = *_to_steps(trigrams.take(own, axis=1)), count[own], *profile.take(context[own], axis=1)
+        yield one_row(shard=shard, data=pack_columns(*columns, *nothing))
 
 
 def _assemble_shard(rows: Rows) -> Batches:
+    def counted(order: int, steps: np.ndarray, hashes: np.ndarray, count: np.ndarray, *profile: np.ndarray) -> tuple:
+        return _from_steps(steps, hashes, order), count, np.stack(profile)
+
     parts = []
     for row in rows:
-        steps, count, profile, context_steps, total, own_profile = unpack_columns(row["data"])
-        parts.append((np.cumsum(steps), count, profile, np.cumsum(context_steps), total, own_profile))
-    trigrams, count, profile, contexts, total, own_profile = map(np.concatenate, zip(*parts, strict=True))
+        columns = unpack_columns(row["data"])
+        parts.append(counted(3, *columns[:6]) + counted(2, *columns[6:]))
+    trigrams, count, profile, contexts, total, own_profile = map(np.hstack, zip(*parts, strict=True))
     parts.clear()
 
-    order = np.argsort(_last_pair(trigrams) << _BITS | trigrams >> 2 * _BITS)
-    last_pairs = _last_pair(trigrams[order])
-    pairs = np.sort(np.append(last_pairs, contexts), kind="stable")
-    pairs = pairs[arrays.run_bounds(pairs)[:-1]]
-    preceded = np.diff(np.searchsorted(last_pairs, pairs, "right"), prepend=0)
-    as_context = np.zeros((2, len(pairs)), np.int64)
-    as_context[:, np.searchsorted(pairs, contexts)] = own_profile, total
-    profiles = np.sort(pd.unique(np.append(profile, as_context[0])))
+    pairs, place = _distinct(np.hstack([trigrams[1:], contexts]))
+    last_pair, context = np.split(place, [len(count)])
+    profiles, place = _distinct(np.hstack([profile, own_profile]))
+    profile, own_profile = np.split(place, [len(count)])
+    order = np.argsort(last_pair << _BITS | _codes(trigrams[:1]))
+    preceded = np.bincount(last_pair, minlength=pairs.shape[1])
+    as_context = np.zeros_like(pairs)
+    as_context[:, context] = own_profile, total
+    (pair_steps, pair_hashes), (first_code, first_hashes) = _to_steps(pairs), _split(trigrams[0, order])
     shard = Shard(
-        pair_steps=np.diff(pairs, prepend=0),
+        pair_steps=pair_steps,
+        pair_hashes=pair_hashes,
         trigrams_of_pair=preceded,
-        pair_profile=arrays.positions_in(as_context[0], profiles),
+        pair_profile=as_context[0],
         pair_total=as_context[1],
-        first_word=trigrams[order] >> 2 * _BITS,
+        first_code=first_code,
+        first_hashes=first_hashes,
         count=count[order],
-        context_profile=arrays.positions_in(profile[order], profiles),
-        profiles=profiles,
+        context_profile=profile[order],
+        profiles=profiles.ravel(),
     )
     spectra = {"trigram_spectrum": _spectrum(count), "pair_spectrum": _spectrum(preceded)}
     yield one_row(shard=row["shard"], data=pack_columns(*shard), **spectra)
 
 
-def _tally(batches: Batches, size: int) -> Batches:
-    """For each word: its profile and total as the first word of pairs, and how many different words precede it."""
-    profile, total, preceded = table = np.zeros((3, size), np.int64)
-    for packed in (value for batch in batches for value in batch["data"]):
+def _tally(batches: Batches) -> Batches:
+    """Every word of each shard's pairs, with what the shard adds to its tallies."""
+    for number, packed in (row for batch in batches for row in zip(batch["shard"], batch["data"], strict=True)):
         shard = Shard(*unpack_columns(packed.as_py()))
         occurs = shard.trigrams_of_pair > 0
-        pairs, count = np.cumsum(shard.pair_steps)[occurs], shard.trigrams_of_pair[occurs]
-        np.add.at(profile, pairs >> _BITS, _profile(count))
-        np.add.at(total, pairs >> _BITS, count)
-        np.add.at(preceded, pairs & _MASK, 1)
-    words = np.flatnonzero(table.any(axis=0))
-    yield pa.record_batch([words, *table[:, words]], ["id", "profile", "total", "n"])
+        pairs, count = _from_steps(shard.pair_steps, shard.pair_hashes, 2)[:, occurs], shard.trigrams_of_pair[occurs]
+        places, words = pd.factorize(pairs.ravel())
+        (first, second), size = np.split(places, 2), len(words)
+        tallies = *_profiles(first, count, size), _sums(first, count, size), np.bincount(second, minlength=size)
+        yield pa.record_batch([np.full(size, number.as_py()), words, *tallies], ["shard", "word", *_TALLIES])
 
 
-def _profile(counts: np.ndarray) -> np.ndarray:
-    """What each follower adds to a profile, whose three numbers share one integer."""
-    return 1 << _BITS * (np.minimum(counts, 3) - 1)
+def _profiles(contexts: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """The profiles of so many contexts as columns, from the context and the count of every follower."""
+    return np.bincount((np.minimum(counts, 3) - 1) * size + contexts, minlength=3 * size).reshape(3, size)
 
 
 def _mass(profiles: np.ndarray, discount: np.ndarray) -> np.ndarray:
-    return sum((profiles >> _BITS * (count - 1) & _MASK) * discount[count] for count in (1, 2, 3))
+    return sum(profiles[count - 1] * discount[count] for count in (1, 2, 3))
 
 
 def _spectrum(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
 
-def _loads(batches: Batches, vocabulary: Broadcast, shards: int) -> Batches:
-    words, loads = pd.Index(vocabulary.value), np.zeros(shards, np.int64)
+def _questions(texts: pa.Array, coded: pd.Index, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, trigram and shard of every token, and of every rare word alone, in the order of the rows."""
+    row, trigrams = _trigrams(texts, coded)
+    token = arrays.owners(1 + (trigrams[2] < 0))
+    trigrams, alone = trigrams.take(token, axis=1), np.flatnonzero(np.diff(token) == 0)
+    trigrams[:2, alone] = _ALONE
+    shard = _shard_of(trigrams[1:], shards)
+    shard[alone] = trigrams[2, alone] % shards
+    return row[token], trigrams, shard
+
+
+def _loads(batches: Batches, coded: Broadcast, shards: int) -> Batches:
+    words, loads = pd.Index(coded.value), np.zeros(shards, np.int64)
     for batch in arrays.slices(batches, _BLOCK_BYTES, "text"):
-        np.add.at(loads, _shard_of(_last_pair(_trigrams(batch["text"], words)[1]), shards), 1)
+        np.add.at(loads, _questions(batch["text"], words, shards)[2], 1)
     yield pa.record_batch({"shard": np.flatnonzero(loads), "n": loads[loads > 0]})
 
 
-def _requests(batches: Batches, vocabulary: Broadcast, shards: int, copies: Broadcast) -> Batches:
+def _requests(batches: Batches, coded: Broadcast, shards: int, copies: Broadcast) -> Batches:
     """Each block's tokens, in runs by document, for a copy of their shard."""
-    words, first_task = pd.Index(vocabulary.value), arrays.bounds_of(copies.value)
+    words, first_task = pd.Index(coded.value), arrays.bounds_of(copies.value)
     for batch in arrays.slices(batches, _BLOCK_BYTES, "text"):
         doc, tag = (batch[name].to_numpy() for name in KEY)
-        row, trigrams = _trigrams(batch["text"], words)
-        shard = _shard_of(_last_pair(trigrams), shards)
+        row, trigrams, shard = _questions(batch["text"], words, shards)
         copy = (arrays.mix(doc ^ tag) >> 33).view(np.int64)[row] % copies.value[shard]
         for task, own in arrays.by_shard(first_task[shard] + copy):
-            runs, asked = arrays.run_bounds(row[own]), trigrams[own]
-            askers, ids = row[own[runs[:-1]]], (asked >> shift & _MASK for shift in (2 * _BITS, _BITS, 0))
-            yield one_row(task=task, is_request=True, data=pack_columns(doc[askers], tag[askers], np.diff(runs), *ids))
+            runs, (codes, hashes) = arrays.run_bounds(row[own]), _split(trigrams.take(own, axis=1))
+            askers = row[own[runs[:-1]]]
+            data = pack_columns(doc[askers], tag[askers], np.diff(runs), hashes, *codes)
+            yield one_row(task=task, kind=_REQUEST, data=data)
 
 
 def _answers(rows: Rows, weights: Broadcast) -> Batches:
-    """For every run of a request, its number of tokens and their loss. The shard's counts, if any, come first."""
-    scorer = _Scorer(Shard(*np.zeros((len(Shard._fields), 0), np.int64)), Weights(*weights.value))
+    """For every run of a request, its number of tokens and their loss. What the shard stores, if any, comes first."""
+    (smoothing, coded_weights), nothing, scorer = weights.value, np.zeros(0, np.int64), None
+    stored = {_COUNTS: [nothing] * len(Shard._fields), _RARE_WORDS: [nothing] * (1 + len(_TALLIES))}
     for row in rows:
         columns = unpack_columns(row["data"])
-        if not row["is_request"]:
-            scorer = _Scorer(Shard(*columns), Weights(*weights.value))
+        if row["kind"] != _REQUEST:
+            stored[row["kind"]] = columns
             continue
-        doc, tag, lengths, u, v, w = columns
-        runs = arrays.bounds_of(lengths)[:-1]
-        loss = np.rint(-scorer.log_factors(u, v, w) * _NAT).astype(np.int64)
-        sums = {"loss": np.add.reduceat(loss, runs), "n": np.add.reduceat(w != _START, runs, dtype=np.int64)}
+        if scorer is None:
+            scorer = _Scorer(Shard(*stored.pop(_COUNTS)), stored.pop(_RARE_WORDS), Smoothing(*smoothing), coded_weights)
+        doc, tag, lengths, hashes, *codes = columns
+        runs, trigrams = arrays.bounds_of(lengths)[:-1], _rejoined(codes, hashes)
+        loss = np.rint(-scorer.log_factors(trigrams) * _NAT).astype(np.int64).sum(axis=0)
+        is_token = (trigrams[2] != _START) & (trigrams[1] != _ALONE)
+        sums = {"loss": np.add.reduceat(loss, runs), "n": np.add.reduceat(is_token, runs, dtype=np.int64)}
         yield pa.record_batch({"doc": doc, "tag": tag} | sums)
 
 
 class _Scorer:
     """One shard's counts, turned into weights. The last entry of each array serves what is not found."""
 
-    def __init__(self, shard: Shard, weights: Weights):
-        pairs, preceded = np.cumsum(shard.pair_steps), shard.trigrams_of_pair
-        mass = _mass(shard.profiles, weights.trigram_discounts)
-        share = (preceded - weights.pair_discounts[np.minimum(preceded, 3)]) / weights.total[pairs >> _BITS]
-        gain = (shard.count - weights.trigram_discounts[np.minimum(shard.count, 3)]) / mass[shard.context_profile]
+    def __init__(self, shard: Shard, rare: list[np.ndarray], smoothing: Smoothing, coded_weights: np.ndarray):
+        self._rare, self._coded_weights = pd.Index(rare[0]), coded_weights
+        self._rare_weights = smoothing.weights(np.pad(np.stack(rare[1:]), ((0, 0), (0, 1))))
+        pairs, preceded = _from_steps(shard.pair_steps, shard.pair_hashes, 2), shard.trigrams_of_pair
+        (_, word_backoff, total), (probability, _, _) = map(self._weights, pairs)
+        mass = _mass(shard.profiles.reshape(3, -1), smoothing.trigram_discounts)
+        share = (preceded - smoothing.pair_discounts[np.minimum(preceded, 3)]) / total
+        gain = (shard.count - smoothing.trigram_discounts[np.minimum(shard.count, 3)]) / mass[shard.context_profile]
         backoff = np.where(shard.pair_total > 0, mass[shard.pair_profile], 1) / np.maximum(shard.pair_total, 1)
-        self._weights = weights
-        self._pairs = pd.Index(arrays.mix(pairs))
-        self._trigrams = pd.Index(arrays.mix(shard.first_word << 2 * _BITS | np.repeat(pairs, preceded)))
+        by_words = word_backoff * probability
+        share, gain = share / by_words, gain / np.repeat(by_words, preceded)
+        trigrams = np.vstack([_rejoined(shard.first_code, shard.first_hashes), np.repeat(pairs, preceded, axis=1)])
+        self._pairs, self._trigrams = pd.Index(_keys(pairs)), pd.Index(_keys(trigrams))
         self._share, self._gain, self._backoff = np.append(share, 0), np.append(gain, 0), np.append(backoff, 1)
 
-    def log_factors(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
-        pair = self._pairs.get_indexer(arrays.mix(v << _BITS | w))
-        trigram = self._trigrams.get_indexer(arrays.mix(u << 2 * _BITS | v << _BITS | w))
-        own = self._gain[trigram] + self._share[pair] + self._weights.backoff[v] * self._weights.probability[w]
-        own[w == _UNKNOWN] /= self._weights.unknown_words
-        own[w == _START] = 1
-        return np.log(own * self._backoff[pair])
+    def log_factors(self, trigrams: np.ndarray) -> np.ndarray:
+        """Those of the n-grams and those of the words. Rounded apart, they add up alike wherever a word is charged."""
+        pair, trigram = self._pairs.get_indexer(_keys(trigrams[1:])), self._trigrams.get_indexer(_keys(trigrams))
+        _, v, w = trigrams
+        probability, backoff, _ = self._weights(np.where(v == _ALONE, w, np.maximum(w, _RARE)))
+        return np.log([(1 + self._gain[trigram] + self._share[pair]) * self._backoff[pair], probability * backoff])
+
+    def _weights(self, words: np.ndarray) -> np.ndarray:
+        codes, hashes = _split(words)
+        weights = self._coded_weights.take(codes, axis=1)
+        weights[:, np.flatnonzero(words < 0)] = self._rare_weights[:, self._rare.get_indexer(hashes)]
+        return weights
