@@ -2,10 +2,10 @@
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpora import with_clashing_columns
 from twinledger.llm.queries import URL_RULES
@@ -68,15 +68,27 @@ def log_likelihood(training: list[str], url: str) -> float:
     return total / (len(url) + 1)
 
 
-def test_ratios_equal_witten_bell_smoothing_and_the_model_is_bounded(spark):
-    rows = [(url, "allow") for url in made_up(GOOD, "ok", 60)] + [(url, "block") for url in made_up(BAD, "no", 40)]
+def assert_witten_bell(spark, rows: list[tuple], urls: list[str]):
     examples = spark.createDataFrame(rows, "url string, verdict string")
     counted = examples.where("pmod(xxhash64(url), 5) <> 0").collect()
     accepted, rejected = ([url for url, own in counted if own == verdict] for verdict in ("allow", "block"))
-    url = "https://garden.no/jackpot-zzz/7"
-    (ratio,) = spark.range(1).select(train_url_model(examples).ratio(F.lit(url))).first()
-    assert ratio == pytest.approx(log_likelihood(rejected, url) - log_likelihood(accepted, url))
-    assert 0 < sum(len(grams) for grams, _ in train_url_model(examples, max_grams=200).counts.value.values()) <= 200
+    model = train_url_model(examples)
+    found = [row.likelihood_ratio for row in sorted(model.with_ratios(pages(spark, urls)).collect())]
+    assert found == pytest.approx([log_likelihood(rejected, url) - log_likelihood(accepted, url) for url in urls])
+    return model
+
+
+def test_ratios_equal_witten_bell_smoothing_when_few_grams_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("twinledger.llm.urls._BROADCAST_GRAMS", 20)
+    rows = [(url, "allow") for url in made_up(GOOD, "ok", 60)] + [(url, "block") for url in made_up(BAD, "no", 40)]
+    assert_witten_bell(spark, rows, ["https://garden.no/jackpot-zzz/7", "", "", *(url for url, _ in rows[::10])])
+
+
+def test_a_model_of_over_a_million_grams_keeps_the_rare_ones(spark):
+    draw, letters = random.Random(1), string.ascii_lowercase + string.digits
+    urls = [f"https://a.test/{''.join(draw.choices(letters, k=500))}" for _ in range(1000)]
+    model = assert_witten_bell(spark, list(zip(urls, ["allow", "block"] * 500, strict=True)), ["".join(urls[:10:2])])
+    assert model.counts.count() > 1_000_000
 
 
 def test_nothing_to_learn_from(spark):

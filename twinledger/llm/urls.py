@@ -2,21 +2,24 @@
 
 Accepted and rejected URLs each get a variable-order Markov model of their UTF-8 bytes with Witten-Bell
 smoothing. The difference of the two log-likelihoods per byte is calibrated into a probability.
+
+The counts of all grams stay in a table. The distinct grams of the URLs to be judged are joined to it, so each
+is worked out once, and no part of a model has to fit in the memory of one machine.
 """
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinledger.llm.arrays import joined_bytes, owners, ranges, slices
-from twinledger.llm.frames import Batches, Steps, most_frequent
+from twinledger.llm.arrays import bounds_of, joined_bytes, lists, ranges, slices
+from twinledger.llm.frames import Batches, Steps, lasting, most_frequent
+from twinledger.operators.joins import lookup
+from twinledger.sources.scratch import delivery
 
 ALLOW, BLOCK = "allow", "block"
 # The longest context, in bytes. With the predicted byte and a length mark, it fits a 64-bit integer.
@@ -26,26 +29,36 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _CALIBRATION_FOLDS = 5
 _SLICE_BYTES = 2**20
+_VERDICTS = (ALLOW, BLOCK)
+# So many of the most used grams are looked up without a shuffle. The results do not depend on it.
+_BROADCAST_GRAMS = 100_000
+# Log-ratios are summed as integers in this unit, so that the order of addition cannot matter.
+_NAT = 2**30
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The grams and counts of each verdict, and the line from a likelihood ratio to the log-odds of blocking."""
+    """Every gram's staged counts by verdict, and the line from a likelihood ratio to the log-odds of blocking."""
 
-    counts: Broadcast
+    counts: DataFrame
     slope: float = 0.0
     intercept: float = 0.0
 
-    def ratio(self, url: Column) -> Column:
-        """How much likelier the URL is among rejected ones than among accepted ones, in nats per byte."""
-        counts = self.counts
-
-        def ratios(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            accepted, rejected = (_Markov(*counts.value[verdict]) for verdict in (ALLOW, BLOCK))
-            for batch in slices((pa.record_batch({"url": urls}) for urls in columns), _SLICE_BYTES, "url"):
-                yield pa.array(rejected.mean_log_likelihood(batch["url"]) - accepted.mean_log_likelihood(batch["url"]))
+    def with_ratios(self, rows: DataFrame) -> DataFrame:
+        """The rows with the `likelihood_ratio` of their `url`, where null counts as empty.
 
-        return F.arrow_udf(ratios, "double")(url)
+        That is how much likelier the URL is among rejected ones than among accepted ones, in nats per byte.
+        """
+        url = F.coalesce("url", F.lit(""))
+        digest = F.unhex(F.sha2(url, 256)).substr(1, 16)
+        urls = rows.select(url.alias("url")).distinct().withColumn("url_digest", digest)
+        with Steps(rows.sparkSession) as steps:
+            grams = steps.stage(urls.mapInArrow(_longest_grams, "url_digest binary, grams array<bigint>"))
+            grams = grams.select("url_digest", F.explode("grams").alias("gram"))
+            ratios = _gram_ratios(steps.stage(grams.groupBy("gram").count()), self.counts, steps)
+            mean = (F.sum("ratio") / F.count("*") / _NAT).alias("likelihood_ratio")
+            means = lasting(_joined_by_gram(grams, ratios).groupBy("url_digest").agg(mean))
+        return lookup(rows.withColumn("url_digest", digest), means, ["url_digest"], "left").drop("url_digest")
 
 
 def filter_urls(pages: DataFrame, rules: Mapping[str, str], threshold: float = 0.5) -> DataFrame:
@@ -57,7 +70,7 @@ def filter_urls(pages: DataFrame, rules: Mapping[str, str], threshold: float = 0
     """
     ruled = apply_rules(pages, rules)
     model = train_url_model(ruled)
-    scored = ruled.withColumn("likelihood_ratio", model.ratio(F.col("url")))
+    scored = model.with_ratios(ruled)
     probability = 1 / (1 + F.exp(-model.slope * F.col("likelihood_ratio") - model.intercept))
     verdict = F.coalesce("verdict", F.when(probability > threshold, BLOCK).otherwise(ALLOW))
     return scored.withColumns({"block_probability": probability, "verdict": verdict})
@@ -88,51 +101,67 @@ def apply_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return parts.withColumn("fit", first_fit).select(*parts.columns, "fit.*")
 
 
-def train_url_model(examples: DataFrame, max_grams: int = 1_000_000) -> UrlModel:
+def train_url_model(examples: DataFrame) -> UrlModel:
     """Learn from all rows that have a `url` and a `verdict`: four fifths are counted, and the rest calibrate.
 
-    Only the `max_grams` most frequent grams are kept, which bounds the model: a rare context falls back
-    on a shorter one. If the fifth set aside lacks one of the verdicts, all rows calibrate.
+    Every gram is kept, however rare. If the fifth set aside lacks one of the verdicts, all rows calibrate.
     """
     examples = examples.select("url", "verdict").dropna()
     is_set_aside = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
     partial = examples.where(~is_set_aside).mapInArrow(_count_grams, "verdict string, gram bigint, count bigint")
-    with Steps(examples.sparkSession) as steps:
-        counts = steps.stage(partial.groupBy("verdict", "gram").agg(F.sum("count").alias("count")))
-        kept = most_frequent(counts, max_grams).toArrow()
-    tables = {verdict: kept.filter(pc.field("verdict") == verdict) for verdict in (ALLOW, BLOCK)}
-    arrays = {verdict: (table["gram"].to_numpy(), table["count"].to_numpy()) for verdict, table in tables.items()}
-    model = UrlModel(examples.sparkSession.sparkContext.broadcast(arrays))
+    sums = (F.sum(F.when(F.col("verdict") == own, F.col("count")).otherwise(0)).alias(own) for own in _VERDICTS)
+    model = UrlModel(lasting(partial.groupBy("gram").agg(*sums)))
 
     for sample in (examples.where(is_set_aside), examples):
-        ratios = sample.select(F.round(model.ratio(F.col("url")), 2).alias("ratio"), "verdict")
-        histogram = ratios.groupBy("ratio").agg(*(F.count_if(F.col("verdict") == verdict) for verdict in tables))
-        ratio, accepted, rejected = np.array(sorted(histogram.collect()), float).reshape(-1, 3).T
+        with delivery():
+            ratios = model.with_ratios(sample).select(F.round("likelihood_ratio", 2).alias("ratio"), "verdict")
+            histogram = ratios.groupBy("ratio").agg(*(F.count_if(F.col("verdict") == own) for own in _VERDICTS))
+            ratio, accepted, rejected = np.array(sorted(histogram.collect()), float).reshape(-1, 3).T
         if accepted.any() and rejected.any():
             break
     slope, intercept = _fit_logistic(ratio, accepted, rejected)
     return replace(model, slope=slope, intercept=intercept)
 
 
-class _Markov:
-    """One verdict's model, inside a task."""
+def _gram_ratios(wanted: DataFrame, counts: DataFrame, steps: Steps) -> DataFrame:
+    """Each wanted `gram` and `count`, with the log-`ratio` of its last byte's probabilities under the two models."""
+    marks = (256 << 8 * order for order in range(ORDER + 1))
+    endings = F.array(*(F.col("gram") % mark + mark for mark in marks))
+    endings = wanted.select(F.col("gram").alias("longest"), "count", F.explode(endings).alias("gram"))
+    terms = steps.stage(_with_terms(endings.groupBy("gram").agg(F.sum("count").alias("count")), counts))
+    by_order = F.sort_array(F.collect_list(F.struct("gram", *_VERDICTS))).alias("by_order")
+    chains = _joined_by_gram(endings, terms).groupBy("longest", "count").agg(by_order)
+
+    def smoothed(shorter: Column, term: Column) -> Column:
+        return (term["seen"] + term["followers"] * shorter) / (term["total"] + term["followers"])
+
+    accepted, rejected = (F.log(F.aggregate(f"by_order.{own}", F.lit(1 / 256), smoothed)) for own in _VERDICTS)
+    ratio = F.rint((rejected - accepted) * _NAT).cast("bigint")
+    return steps.stage(chains.select(F.col("longest").alias("gram"), "count", ratio.alias("ratio")))
+
+
+def _with_terms(grams: DataFrame, counts: DataFrame) -> DataFrame:
+    """The grams with, for each verdict, how often they were `seen` and their context's `total` and `followers`."""
+    context = F.shiftright("gram", 8)
+    contexts = counts.groupBy(context.alias("context")).agg(
+        *(F.sum(own).alias(f"{own}_total") for own in _VERDICTS),
+        *(F.count_if(F.col(own) > 0).alias(f"{own}_followers") for own in _VERDICTS),
+    )
+    found = grams.join(counts, "gram", "left").withColumn("context", context).join(contexts, "context", "left")
+
+    def term(verdict: str) -> Column:
+        # With one follower, a context never seen leaves the shorter context's estimate as it is.
+        followers = F.greatest(f"{verdict}_followers", F.lit(1)).alias("followers")
+        return F.struct(F.col(verdict).alias("seen"), F.col(f"{verdict}_total").alias("total"), followers)
+
+    return found.fillna(0).select(*grams.columns, *(term(own).alias(own) for own in _VERDICTS))
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        contexts, context_of = np.unique(grams >> 8, return_inverse=True)
-        self.grams, self.contexts = pd.Index(grams), pd.Index(contexts)
-        # The last entries serve whatever is not found, and leave the shorter context's estimate as it is.
-        self.counts = np.append(counts, 0)
-        self.totals = np.append(np.bincount(context_of, counts), 0)
-        self.followers = np.append(np.bincount(context_of), 1)
 
-    def mean_log_likelihood(self, urls: pa.Array) -> np.ndarray:
-        lengths, by_order = _grams(urls)
-        probability = 1 / 256
-        for grams in by_order:
-            context = self.contexts.get_indexer(grams >> 8)
-            seen, followers = self.counts[self.grams.get_indexer(grams)], self.followers[context]
-            probability = (seen + followers * probability) / (self.totals[context] + followers)
-        return np.bincount(owners(lengths), np.log(probability)) / lengths
+def _joined_by_gram(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Each row with the table's columns for its `gram`. Grams of a high `count` are broadcast, the rest shuffled."""
+    frequent = most_frequent(table, _BROADCAST_GRAMS).drop("count")
+    rest = rows.join(F.broadcast(frequent.select("gram")), "gram", "left_anti")
+    return rows.join(F.broadcast(frequent), "gram").unionByName(lookup(rest, table.drop("count"), ["gram"]))
 
 
 def _grams(urls: pa.Array) -> tuple[np.ndarray, Iterator[np.ndarray]]:
@@ -151,6 +180,12 @@ def _grams(urls: pa.Array) -> tuple[np.ndarray, Iterator[np.ndarray]]:
     return lengths, by_order()
 
 
+def _longest_grams(batches: Batches) -> Batches:
+    for batch in slices(batches, _SLICE_BYTES, "url"):
+        lengths, (*_, grams) = _grams(batch["url"])
+        yield pa.record_batch({"url_digest": batch["url_digest"], "grams": lists(grams, bounds_of(lengths))})
+
+
 def _count_grams(batches: Batches) -> Batches:
     for batch in slices(batches, _SLICE_BYTES, "url"):
         for verdict in pc.unique(batch["verdict"]).to_pylist():
