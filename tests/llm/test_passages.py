@@ -31,7 +31,7 @@ def removed_words(passages: list) -> set[tuple]:
     return {(row.doc_id, word) for row in passages if not row.kept for word in range(row.start_word, row.end_word)}
 
 
-def test_all_exact_and_nearly_all_near_repeats_are_found_and_nothing_else(spark):
+def test_all_exact_and_near_repeats_are_found_and_nothing_else(spark):
     author = Author(1)
     base, common = author.text(300), author.text(60)
     texts = [base, base, *(author.edited(base, edits) for edits in (2, 5, 8, 30))]
@@ -40,8 +40,18 @@ def test_all_exact_and_nearly_all_near_repeats_are_found_and_nothing_else(spark)
     rows = list(enumerate(texts))
     found = removed_words(duplicate_passages(documents(spark, rows)).collect())
     exact, near = duplicated_words(rows, 1), duplicated_words(rows, 0.8)
-    assert exact <= found <= near
-    assert len(found - exact) >= 0.95 * len(near - exact) > 0
+    assert exact < near
+    assert found == near
+
+
+def test_short_passages_at_the_threshold_are_all_found(spark):
+    author, texts = Author(6), []
+    for length in (50, 55, 60) * 100:
+        passage = author.words(length)
+        texts += [" ".join(passage), " ".join([*passage[: length // 2], "0", *passage[length // 2 + 1 :]])]
+    found = duplicate_passages(documents(spark, list(enumerate(texts)))).where("NOT kept").collect()
+    expected = [(at, 0, len(texts[at].split()), at - 1, 41 / 51, False) for at in range(1, len(texts), 2)]
+    assert sorted(map(tuple, found)) == expected
 
 
 def test_an_earlier_holder_of_most_of_a_passage_does_not_hide_its_repeat(spark):
@@ -63,7 +73,7 @@ def test_earlier_holders_of_most_of_a_passage_do_not_hide_its_near_repeat(spark,
     rows = list(enumerate(parts + pairs))
     alone = removed_words(duplicate_passages(documents(spark, rows[len(parts) :])).collect())
     among_parts = removed_words(duplicate_passages(documents(spark, rows)).collect())
-    assert len(alone) >= 0.95 * 50 * len(pairs) / 2
+    assert len(alone) == 50 * len(pairs) / 2
     assert len(alone - among_parts) == 0
     assert among_parts <= duplicated_words(rows, 0.8)
 

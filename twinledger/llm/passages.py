@@ -16,7 +16,7 @@ are not yet known to be duplicated. Each pass reads only the documents that are
 import math
 import re
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -49,6 +49,8 @@ _WORD = re.compile(r"\S+", re.ASCII)
 _NEARBY_WORDS, _NEARBY_SHIFT = 1024, 128
 # A pass gets past so many holders of each lead. More mean fewer passes and more comparisons in each.
 _SOURCES_PER_PASS = 16
+# So many bands are shuffled at a time, which bounds the disk space needed. The results do not depend on it.
+_BANDS_AT_ONCE = 4
 _INTERVAL = (*KEY, "first", "last")
 _SOURCE = tuple(f"source_{name}" for name in _INTERVAL)
 _SIGNED = {"key": "bigint", "doc": "bigint", "tag": "bigint", "first": "int", "last": "int"}
@@ -65,13 +67,13 @@ class Resemblance:
     Their sets of `shingle_words`-word shingles must have a Jaccard similarity of at least `similarity`.
     Windows are compared if they agree on all `band_hashes` min-hashes of one of the `bands`, or lie beside
     windows that do. Exact repeats are always found. With the defaults, a lone window at the threshold
-    agrees on a band 19 times in 20, and a longer passage more often.
+    agrees on no band about once in 27,000 times, and a longer passage less often.
     """
 
     words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
-    bands: int = 3
+    bands: int = 10
     band_hashes: int = 2
 
     @property
@@ -115,11 +117,8 @@ def remove_duplicate_passages(docs: DataFrame, resemblance: Resemblance = Resemb
 
 def _passages(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     texts = keyed(docs).select(*KEY, "text")
-    words = total_bytes(texts, "text") // _BYTES_PER_WORD
-    expected = 2 * words * resemblance.bands * resemblance.band_hashes // resemblance.width
     with Steps(docs.sparkSession) as steps:
-        shared = steps.stage(repeated_records(texts, KEY, partial(_sign, resemblance=resemblance), _SIGNED, expected))
-        verified = _compared(_beside_first(shared), texts, resemblance, steps)
+        verified = _compared(_banded_candidates(texts, resemblance, steps), texts, resemblance, steps)
         verified, unmatched = steps.stage_measured(verified, F.sum(F.size("unmatched_keys")))
 
         rest = verified.select(*KEY, "unmatched_starts", "unmatched_keys")
@@ -130,9 +129,24 @@ def _passages(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
         return lasting(_following_leads(passages, verified, texts, resemblance, steps))
 
 
-def _compared(seeds: DataFrame, texts: DataFrame, resemblance: Resemblance, steps: Steps) -> DataFrame:
+def _banded_candidates(texts: DataFrame, resemblance: Resemblance, steps: Steps) -> DataFrame:
+    """The staged candidates of all bands, which are searched a few at a time."""
+    words = total_bytes(texts, "text") // _BYTES_PER_WORD
+    hashes = arrays.odd_constants(resemblance.bands * resemblance.band_hashes).reshape(resemblance.bands, -1)
+    with Steps(texts.sparkSession) as parts:
+
+        def search(bands: np.ndarray) -> DataFrame:
+            sign = partial(_sign, resemblance=resemblance, bands=bands)
+            shared = repeated_records(texts, KEY, sign, _SIGNED, 2 * words * bands.size // resemblance.width)
+            with Steps(texts.sparkSession) as own:
+                return parts.stage(_neighbours(_beside_first(own.stage(shared))))
+
+        found = map(search, np.array_split(hashes, math.ceil(resemblance.bands / _BANDS_AT_ONCE)))
+        return steps.stage(_candidates(_joined(reduce(DataFrame.union, found)), resemblance.width))
+
+
+def _compared(candidates: DataFrame, texts: DataFrame, resemblance: Resemblance, steps: Steps) -> DataFrame:
     """What `_verify` makes of the intervals and the sources beside them."""
-    candidates = steps.stage(_candidates(seeds, resemblance.width))
     excerpts = steps.stage(_excerpts(texts, candidates, resemblance.words))
     pairs = candidates.join(excerpts.toDF(*_SOURCE, "source_text"), list(_SOURCE)).join(excerpts, list(_INTERVAL))
     return pairs.mapInArrow(partial(_verify, resemblance=resemblance), _VERIFIED)
@@ -152,7 +166,8 @@ def _following_leads(
         if not count:
             return passages
         texts = steps.stage(texts.join(broadcast_if_small(leads.select(*KEY).distinct()), list(KEY), "left_semi"))
-        verified = _compared(_beside_earliest(leads), texts, resemblance, steps)
+        candidates = steps.stage(_candidates(_neighbours(_beside_earliest(leads)), resemblance.width))
+        verified = _compared(candidates, texts, resemblance, steps)
         verified = steps.stage(verified.drop("unmatched_starts", "unmatched_keys"))
         passages = steps.stage(_merged(passages.unionByName(_spans(_matches(verified), resemblance.words))))
 
@@ -192,14 +207,24 @@ def _beside(signed: DataFrame, sources: DataFrame) -> DataFrame:
     return later.select(*_INTERVAL, "source.*", "is_last").toDF(*_INTERVAL, *_SOURCE, "is_last")
 
 
-def _candidates(seeds: DataFrame, width: int) -> DataFrame:
-    """Neighbouring pairs of intervals, joined over all hashes into one and widened by a window on either side."""
+def _neighbours(seeds: DataFrame) -> DataFrame:
+    """Pairs of intervals, joined over all hashes into one for each `block` and `shift` of two documents."""
     shift = F.round((F.col("source_first") - F.col("first")) / _NEARBY_SHIFT)
-    nearby = seeds.groupBy(*KEY, "source_doc", "source_tag", F.floor(F.col("first") / _NEARBY_WORDS), shift)
-    firsts = (F.greatest(F.min(name) - width, F.lit(0)).alias(name) for name in ("first", "source_first"))
-    lasts = ((F.max(name) + width).alias(name) for name in ("last", "source_last"))
-    seeded = map(F.expr, ("min(first) FILTER (WHERE is_last) first_seed", "max(last) FILTER (WHERE is_last) last_seed"))
-    return nearby.agg(*firsts, *lasts, *seeded).select(*_INTERVAL, *_SOURCE, "first_seed", "last_seed").fillna(-1)
+    seeded = {f"{name}_seed": F.when(F.col("is_last"), F.col(name)) for name in ("first", "last")}
+    return _joined(seeds.withColumns({"block": F.floor(F.col("first") / _NEARBY_WORDS), "shift": shift} | seeded))
+
+
+def _joined(pairs: DataFrame) -> DataFrame:
+    firsts = (F.min(name).alias(name) for name in ("first", "source_first", "first_seed"))
+    lasts = (F.max(name).alias(name) for name in ("last", "source_last", "last_seed"))
+    return pairs.groupBy(*KEY, "source_doc", "source_tag", "block", "shift").agg(*firsts, *lasts)
+
+
+def _candidates(neighbours: DataFrame, width: int) -> DataFrame:
+    """The joined pairs of intervals, widened by a window on either side."""
+    firsts = {name: F.greatest(F.col(name) - width, F.lit(0)) for name in ("first", "source_first")}
+    lasts = {name: F.col(name) + width for name in ("last", "source_last")}
+    return neighbours.withColumns(firsts | lasts).select(*_INTERVAL, *_SOURCE, "first_seed", "last_seed").fillna(-1)
 
 
 def _excerpts(texts: DataFrame, candidates: DataFrame, words: int) -> DataFrame:
@@ -230,11 +255,10 @@ def _merged(spans: DataFrame) -> DataFrame:
     return spans.groupBy(*KEY, "kept", "passage").agg(*extent, *origin).drop("passage")
 
 
-def _sign(batches: Batches, resemblance: Resemblance) -> Batches:
-    hashes = arrays.odd_constants(resemblance.bands * resemblance.band_hashes).reshape(resemblance.bands, -1)
+def _sign(batches: Batches, resemblance: Resemblance, bands: np.ndarray) -> Batches:
     for batch in arrays.slices(batches, _SLICE_BYTES, "text"):
         tokens, bounds = shingle_tokens(batch["text"], resemblance.shingle_words)
-        for multipliers in hashes:
+        for multipliers in bands:
             first, last, key = signatures(tokens, bounds, resemblance.width, multipliers)
             row = np.searchsorted(bounds, first, "right") - 1
             places = np.int32(first - bounds[row]), np.int32(last - bounds[row])
