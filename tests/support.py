@@ -8,6 +8,7 @@ from decimal import Decimal
 from itertools import count
 from pathlib import Path
 from unittest import mock
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -76,9 +77,8 @@ def write_bank(bank: Path, **tables: Sequence[dict]) -> str:
 
 def run_sql(bank: str, sql: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(bank, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(bank).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.execute(sql)
 
 
@@ -111,6 +111,29 @@ def stored_rows(files: Iterable[str]) -> int:
     return sum(pq.read_metadata(file).num_rows for file in files)
 
 
+def remote(path: str | Path) -> str:
+    """A local path as Spark can open it but Arrow cannot, like one on a cloud store."""
+    return f"viewfs://store{path}"
+
+
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the block, the ids of the Spark jobs that the block ran."""
+    context, group, started = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield started
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        started += context.statusTracker().getJobIdsForGroup(group)
+
+
+def bytes_read(spark: SparkSession) -> int:
+    """How much a local session has read through its file systems so far."""
+    return sum(counts.getBytesRead() for counts in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
 class Stopped(RuntimeError):
     """A crash brought about by a test."""
 

@@ -11,7 +11,7 @@ from twinledger.catalog import jobs
 from twinledger.plans.profile.queries import open_profiles
 from twinledger.session import build_session
 from twinledger.settings import DEFAULTS, Settings
-from twinledger.sources.bank import SchemaError
+from twinledger.sources.declaration import SchemaError
 from twinledger.sources.published import publish
 from twinledger.sources.scratch import delivery
 

@@ -5,7 +5,7 @@ with today's scores, statuses and accounts.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +31,8 @@ def customer_balance_history(spark: SparkSession, location: str, settings: Setti
 def segment_migration(spark: SparkSession, location: str, settings: Settings = DEFAULTS, days: int = 90) -> DataFrame:
     """How customers and their value moved between segments since the last common date at least `days` back."""
     run = SegmentationRun(spark, location, settings)
-    earlier = [day for day in run.common_dates if (run.as_of - day).days >= max(days, 1)]
-    return history.migration(run.segments(dates=[earlier[-1], run.as_of] if earlier else []))
+    earlier = run.as_of and run.calendar.last_in_common(run.as_of - timedelta(max(days, 1)))
+    return history.migration(run.segments(dates=[earlier, run.as_of] if earlier else []))
 
 
 def segment_mix_projection(
@@ -46,7 +46,8 @@ def segment_mix_projection(
 def segment_outcomes(spark: SparkSession, location: str, settings: Settings = DEFAULTS, months: int = 3) -> DataFrame:
     """Test each month's segments against what followed: who went bad, withdrew their deposits or took a product."""
     run, bad_group = SegmentationRun(spark, location, settings), settings.thresholds.bad_debt_group
-    books, dates = run.books(), run.closing_dates
+    dates = run.closing_dates
+    books = run.books(dates=dates)
     baskets = dated_baskets(books.ledger, books.register, dates)
     went_bad = bad_dates(run.bank.register([LOAN]), run.bank.ledger([LOAN]), bad_group)
     return history.outcomes(run.segments("have_borrowed", dates=dates), baskets, went_bad, months, bad_group)

@@ -69,10 +69,10 @@ def _backtest(run: Run, build: Callable[[Run], DataFrame], name: str, outcome: s
 
 
 def _borrower_examples(run: Run) -> DataFrame:
-    loans = run.books([LOAN], masters=["customers"])
+    loans = run.history([LOAN], masters=["customers"])
     return examples.bad_debt_examples(run.bank["customers"], loans, run.closing_dates, run.settings.thresholds)
 
 
 def _depositor_examples(run: Run) -> DataFrame:
-    deposits = run.books([DEPOSIT], masters=["customers"])
+    deposits = run.history([DEPOSIT], masters=["customers"])
     return examples.attrition_examples(run.bank["customers"], deposits, run.closing_dates, run.settings.thresholds)

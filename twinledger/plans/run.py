@@ -1,20 +1,22 @@
 """What the steps of one run share: its tables, its settings and its dates."""
 
 import logging
-from collections.abc import Sequence
-from datetime import date
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinledger.functions.dates import Dates, taken_on
+from twinledger.functions.dates import Dates
 from twinledger.functions.features import BALANCES
 from twinledger.operators import calendar
 from twinledger.operators.books import Books, account_balances, of_accounts
 from twinledger.operators.features import customer_features, holder_features
 from twinledger.operators.segmentation import published_rows, segment_customers, with_ratios
+from twinledger.plans.dates import BookDates
+from twinledger.session import concurrently
 from twinledger.settings import DEFAULTS, Settings
-from twinledger.sources.bank import Bank
+from twinledger.sources.bank import Bank, Location
 from twinledger.sources.schemas import BALANCE_TABLES, BOOKS
 
 logger = logging.getLogger(__name__)
@@ -30,22 +32,27 @@ class Run:
 
     segmentation_only = False
 
-    def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS):
+    def __init__(self, spark: SparkSession, location: Location, settings: Settings = DEFAULTS):
         self.spark = spark
         self.settings = settings
         self.bank = Bank(spark, location, settings.layout, self.segmentation_only)
+        self.calendar = BookDates(self.bank)
 
     @cached_property
     def as_of(self) -> date | None:
         """The date in the settings, else the earlier of the two books' latest snapshots."""
         chosen = self.settings.as_of
         if chosen is None:
-            self.bank.tables(*BALANCE_TABLES)
-            return min(filter(None, map(self._latest_date, BALANCE_TABLES)), default=None)
-        if self.bank.ledger().where(taken_on([chosen])).isEmpty():
+            return self.calendar.reached_by_both()
+        if not any(self.calendar.was_taken(book, chosen) for book in BOOKS):
             logger.warning("neither book has a snapshot on %s, so every balance is 0", chosen)
         return chosen
 
+    @property
+    def previous_close(self) -> date | None:
+        """The last date on which both books were taken before the as-of date's month."""
+        return self.as_of and self.calendar.last_in_common(self.as_of - timedelta(self.as_of.day))
+
     @cached_property
     def rows_by_date(self) -> dict[str, dict[date, int]]:
         """How many rows each balance table has on each of its dates."""
@@ -53,14 +60,12 @@ class Run:
 
     def dates(self, book: str) -> list[date]:
         """The dates on which a book was taken. Its rows are read only if its folders and footers do not tell."""
-        known = self.bank.footers(f"{book}_balances").dates
-        return list(self.rows_by_date[f"{book}_balances"] if known is None else known)
+        return self.calendar.of_book(book)
 
     @cached_property
     def common_dates(self) -> list[date]:
         """The dates on which both books were taken."""
-        self.bank.tables(*BALANCE_TABLES)
-        return sorted(set.intersection(*(set(self.dates(book)) for book in BOOKS)))
+        return sorted(set.intersection(*map(set, concurrently(self.spark, self.dates, BOOKS))))
 
     @property
     def closing_dates(self) -> list[date]:
@@ -73,7 +78,7 @@ class Run:
 
     def snapshot(self, books: Sequence[str] = BOOKS) -> DataFrame:
         """The ledger rows of the as-of date."""
-        return self.bank.ledger(books).where(taken_on([self.as_of]))
+        return self.bank.ledger(books, [self.as_of])
 
     def balances(self, books: Sequence[str] = BOOKS) -> DataFrame:
         """The account totals of the as-of date."""
@@ -83,11 +88,15 @@ class Run:
         """The register rows of the accounts reported on the as-of date, whatever their amounts."""
         return of_accounts(self.books(books, masters=()).register, self.snapshot(books))
 
-    def books(self, books: Sequence[str] = BOOKS, masters: Sequence[str] = MASTERS) -> Books:
-        """The given books, opened side by side with the master tables that a step needs."""
-        self.bank.tables(*masters, *(f"{book}_accounts" for book in books), *BALANCE_TABLES)
-        products = self.bank["products"] if "products" in masters else None
-        return Books(self.bank.register(books), self.bank.ledger(books), products)
+    def books(
+        self, books: Sequence[str] = BOOKS, masters: Sequence[str] = MASTERS, dates: Dates | None = None
+    ) -> Books:
+        """The given books on `dates`. The master tables that a step needs are opened while the dates are found."""
+        return self._books(books, masters, lambda: self.bank.ledger(books, self._or_as_of(dates)))
+
+    def history(self, books: Sequence[str] = BOOKS, masters: Sequence[str] = MASTERS) -> Books:
+        """The given books on all their dates."""
+        return self._books(books, masters, lambda: self.bank.ledger(books))
 
     def features(self, names: Sequence[str], books: Sequence[str] = BOOKS) -> DataFrame:
         """The named features of everyone in the registers, whether or not the master knows them."""
@@ -96,7 +105,7 @@ class Run:
 
     def base(self, names: Sequence[str], books: Sequence[str] = BOOKS, dates: Dates | None = None) -> DataFrame:
         """The customer master with the named features."""
-        inputs = self.books(books, MASTERS if "num_product_group" in names else ["customers"])
+        inputs = self.books(books, MASTERS if "num_product_group" in names else ["customers"], dates)
         return customer_features(self.bank["customers"], inputs, self._or_as_of(dates), self.settings.thresholds, names)
 
     def valued(self, *names: str) -> DataFrame:
@@ -105,16 +114,18 @@ class Run:
 
     def segments(self, *names: str, dates: Dates | None = None) -> DataFrame:
         """The classified customer master, with the features that the rules read and any further ones."""
-        inputs = self.books()
+        inputs = self.books(dates=dates)
         return segment_customers(self.bank["customers"], inputs, self._or_as_of(dates), self.settings.thresholds, names)
 
     def published(self, dates: Dates | None = None) -> DataFrame:
         """The segments with exactly the published columns."""
-        inputs = self.books()
+        inputs = self.books(dates=dates)
         return published_rows(self.bank["customers"], inputs, self._or_as_of(dates), self.settings.thresholds)
 
-    def _latest_date(self, table: str) -> date | None:
-        return self.bank.footers(table).latest_date or max(self.rows_by_date[table], default=None)
+    def _books(self, books: Sequence[str], masters: Sequence[str], ledger: Callable[[], DataFrame]) -> Books:
+        others = partial(self.bank.tables, *masters, *(f"{book}_accounts" for book in books))
+        balances, _ = concurrently(self.spark, lambda step: step(), [ledger, others])
+        return Books(self.bank.register(books), balances, self.bank["products"] if "products" in masters else None)
 
     def _or_as_of(self, dates: Dates | None) -> Dates:
         return [self.as_of] if dates is None else dates

@@ -50,8 +50,7 @@ def materialize_segments(
     """Run a publishing cycle and read it back: the last month's close, the as-of date, and a rerun of the latter."""
     run = SegmentationRun(spark, location, settings)
     table = segment_table(spark, output_folder(spark, output, "segments"))
-    earlier = [day for day in run.common_dates if day < run.as_of.replace(day=1)]
-    for day in (*earlier[-1:], run.as_of, run.as_of):
+    for day in (*filter(None, [run.previous_close]), run.as_of, run.as_of):
         _publish(run, table, day)
     return table.read().select("as_of_date", "customer_id", VALUE, PRIORITY, LABEL)
 

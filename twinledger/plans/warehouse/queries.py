@@ -5,33 +5,34 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinledger.functions.dates import load_delay, taken_on
+from twinledger.functions.dates import load_delay
 from twinledger.functions.rules import PRIORITY, VALUE
 from twinledger.operators import calendar, cleansing, quality, warehouse
 from twinledger.plans.run import Run, SegmentationRun
 from twinledger.settings import DEFAULTS, Layout, Settings
 from twinledger.sources.bank import Bank
 from twinledger.sources.published import publish, publish_all
-from twinledger.sources.schemas import BALANCE_TABLES, BOOKS, LEDGER, SEGMENTATION_TABLES, TABLES
+from twinledger.sources.schemas import BOOKS, LEDGER, SEGMENTATION_TABLES, TABLES
 from twinledger.sources.scratch import output_folder
 from twinledger.sources.versioned import VersionedTable
 
 
 def scan_bank_tables(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Load the six input tables against their schemas, and count the rows and nulls in each column."""
+    """Load the six input tables against their schemas, and count the rows and nulls in each column.
+
+    The executors check every file first. One with a missing or mistyped column stops the job with its name.
+    """
     tables = Bank(spark, location, settings.layout).tables(*SEGMENTATION_TABLES)
     return reduce(DataFrame.union, map(quality.null_profile, SEGMENTATION_TABLES, tables))
 
 
 def as_of_date(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each book's latest snapshot, and the reporting date that both have reached."""
-    bank = Bank(spark, location, settings.layout, segmentation_only=True)
-
-    def newest_rows(name: str, table: DataFrame) -> DataFrame:
-        known = bank.footers(name).latest_date
-        return table.where(taken_on([known])) if known else table
+    """Each book's latest snapshot, and the reporting date that both have reached.
 
-    return calendar.latest_dates(*map(newest_rows, BALANCE_TABLES, bank.tables(*BALANCE_TABLES)))
+    Of a history that is partitioned by date, only each book's newest partition with rows is opened.
+    """
+    run = SegmentationRun(spark, location, settings)
+    return calendar.latest_dates(*(run.bank.ledger([book], [run.calendar.latest(book)]) for book in BOOKS))
 
 
 def snapshot_slice(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -103,14 +103,17 @@ class FeedPolicy:
 class Layout:
     """How a warehouse stores and names the input tables.
 
-    `format` is a file format that carries its schema, or "table" for a catalog namespace.
-    `tables` maps our table names to the stored ones. `columns` maps, per table, our column names
-    to SQL expressions over the stored ones.
+    `format` is "parquet", "orc", "csv", "json" or another of Spark's file formats, or "table" for a catalog
+    namespace. The rest goes by our table names. `tables` has the stored names, and `columns` maps our column
+    names to SQL expressions over the stored ones. `formats` has the tables that are stored in another way than
+    the rest; a catalog table among files goes by its full name. `options` go to Spark's reader.
     """
 
     format: str = "parquet"
     tables: Mapping[str, str] = field(default_factory=dict)
     columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    formats: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
 
 ProvisionRates = tuple[tuple[int, Decimal], ...]

@@ -1,49 +1,45 @@
 """The bank's input tables, checked against their declared schemas."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import reduce
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from twinledger.functions.dates import Dates
 from twinledger.session import concurrently
 from twinledger.settings import Layout
-from twinledger.sources.files import StoragePath
-from twinledger.sources.footers import Footers, read_footers
-from twinledger.sources.schemas import BOOKS, REPORT_COLUMNS, TABLES, ddl
+from twinledger.sources.declaration import Declaration, SchemaError
+from twinledger.sources.schemas import BOOKS, REPORT_COLUMNS, TABLES
+from twinledger.sources.tables import CatalogTable, FileTable, FrameTable, InputTable
+from twinledger.sources.text import TEXT_FORMATS, read_text_table
 
+# A folder, a catalog namespace, or the tables themselves by name.
+Location = str | Mapping[str, DataFrame]
 
-class SchemaError(ValueError):
-    """An input table is absent or not what it is declared to be."""
+_COLUMNAR_FORMATS = ("parquet", "orc")
 
 
 class Bank:
-    """The tables at one location, each opened on first use.
+    """The tables at one location, each opened on first use and then the same for every step of a run.
 
-    A table's files are listed once and each is checked, so every step of a run sees the same sound input.
     With `segmentation_only`, the columns that only reports and feeds use are neither required nor read.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, layout: Layout | None = None, segmentation_only: bool = False
+        self, spark: SparkSession, location: Location, layout: Layout | None = None, segmentation_only: bool = False
     ):
         self.spark = spark
         self._location = location
         self._layout = layout or Layout()
         self._unused = REPORT_COLUMNS if segmentation_only else frozenset()
+        self._sources: dict[str, InputTable] = {}
         self._opened: dict[str, DataFrame] = {}
-        self._footers: dict[str, Footers] = {}
-        self._checked_feed_files: dict[str, set[str]] = {}
+        self._feeds: dict[str, FileTable] = {}
+        _require_known_columns(self._layout)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            with _naming(name):
-                stored = self._stored(name)
-                self._footers[name] = self._check(name, [] if self._layout.format == "table" else stored.inputFiles())
-                self._opened[name] = self._conform(name, stored)
+            self._opened[name] = self._source(name).read()
         return self._opened[name]
 
     def tables(self, *names: str) -> list[DataFrame]:
@@ -51,76 +47,54 @@ class Bank:
         concurrently(self.spark, self.__getitem__, [name for name in names if name not in self._opened])
         return [self._opened[name] for name in names]
 
-    def footers(self, name: str) -> Footers:
-        """What a table's files tell of its snapshot dates, unless the layout derives those from something else."""
-        self.tables(name)
-        return Footers([]) if "snapshot_date" in self._layout.columns.get(name, {}) else self._footers[name]
+    def balances(self, book: str) -> InputTable:
+        """A book's balance table, of which nothing has to be opened to ask for its partitions."""
+        return self._source(f"{book}_balances")
 
     def register(self, books: Sequence[str] = BOOKS) -> DataFrame:
         """The account rows of the given books, with a `book` column."""
         return self._stack("accounts", books, self.tables(*(f"{book}_accounts" for book in books)))
 
-    def ledger(self, books: Sequence[str] = BOOKS) -> DataFrame:
-        """The balance rows of the given books over all dates, with a `book` column."""
-        return self._stack("balances", books, self.tables(*(f"{book}_balances" for book in books)))
+    def ledger(self, books: Sequence[str] = BOOKS, dates: Dates | None = None) -> DataFrame:
+        """The balance rows of the given books, with a `book` column, on the given dates or else on all."""
+        return self._stack("balances", books, concurrently(self.spark, lambda b: self.balances(b).read(dates), books))
 
     def feed(self, books: Sequence[str], max_batch_bytes: int) -> DataFrame:
         """`ledger` as a stream of the files that arrive in the balance tables."""
-        self._checked_feed_files |= {f"{book}_balances": set() for book in books}
+        feeds = {book: self.balances(book) for book in books}
+        if not all(isinstance(table, FileTable) for table in feeds.values()):
+            raise ValueError("feeds are read from Parquet or ORC files")
+        self._feeds |= feeds
         self.check_feeds()
-        streams = [self._stream(f"{book}_balances", max_batch_bytes) for book in books]
-        return self._stack("balances", books, streams)
+        return self._stack("balances", books, [table.stream(max_batch_bytes) for table in feeds.values()])
 
     def check_feeds(self) -> None:
         """Check the files that have arrived in the opened feeds since this was last done."""
-        for name, checked in self._checked_feed_files.items():
-            with _naming(name):
-                arrived = set(self._stored(name).inputFiles()) - checked
-                self._check(name, sorted(arrived))
-            checked |= arrived
-
-    def _path(self, name: str) -> str:
-        return f"{self._location}/{self._layout.tables.get(name, f'{name}.{self._layout.format}')}"
-
-    def _stored(self, name: str) -> DataFrame:
-        if self._layout.format == "table":
-            return self.spark.table(f"{self._location}.{self._layout.tables.get(name, name)}")
-        # A table whose columns the layout maps is stored under a schema that only its files can tell.
-        schema = None if name in self._layout.columns else ddl(self._declared(name))
-        return self.spark.read.load(self._path(name), self._layout.format, schema)
-
-    def _check(self, name: str, files: Sequence[str]) -> Footers:
-        """Spark would read a column that a file lacks as nulls, so one file of each schema is opened alone."""
-        footers = read_footers(self.spark, files, self._layout.format)
-        options = {} if StoragePath(self.spark, self._path(name)).is_file() else {"basePath": self._path(name)}
-        for example in footers.examples:
-            self._conform(name, self.spark.read.load(unquote(example), self._layout.format, **options), example)
-        return footers
-
-    def _stream(self, name: str, max_batch_bytes: int) -> DataFrame:
-        if self._layout.format == "table":
-            raise ValueError("feeds are read from files, not from catalog tables")
-        path = self._path(name)
-        if StoragePath(self.spark, path).is_file():
-            # Spark streams from a folder or a glob, so a lone file is named by a glob.
-            path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(self._stored(name).schema)
-        return self._conform(name, reader.load(path, self._layout.format, maxBytesPerTrigger=max_batch_bytes))
-
-    def _conform(self, name: str, stored: DataFrame, file: str = "") -> DataFrame:
-        """Keep the declared columns. Nothing is cast unless the layout asks for it."""
-        if mapped := self._layout.columns.get(name):
-            stored = stored.withColumns({column: F.expr(source) for column, source in mapped.items()})
-        found = dict(stored.dtypes)
-        declared = self._declared(name)
-        problems = [
-            f"column {column} is {found.get(column, 'missing')}, expected {kind}"
-            for column, kind in declared.items()
-            if found.get(column) != kind
-        ]
-        if problems:
-            raise SchemaError(f"table {name}: {'; '.join(problems)}{file and f' (in {file})'}")
-        return stored.selectExpr(*declared)
+        for table in self._feeds.values():
+            table.check_arrivals()
+
+    def _source(self, name: str) -> InputTable:
+        return self._sources.get(name) or self._sources.setdefault(name, self._locate(name))
+
+    def _locate(self, name: str) -> InputTable:
+        spark, layout = self.spark, self._layout
+        declaration = Declaration(name, self._declared(name), layout.columns.get(name, {}))
+        if isinstance(self._location, Mapping):
+            if (given := self._location.get(layout.tables.get(name, name))) is None:
+                raise declaration.error(f"not among the tables given: {', '.join(self._location)}")
+            return FrameTable(spark, declaration, lambda: given)
+        kind, options = layout.formats.get(name, layout.format), layout.options.get(name, {})
+        if kind == "table":
+            namespace = f"{self._location}." if layout.format == "table" else ""
+            return CatalogTable(spark, declaration, namespace + layout.tables.get(name, name))
+        path = f"{self._location}/{layout.tables.get(name, f'{name}.{kind}')}"
+        if kind in _COLUMNAR_FORMATS:
+            return FileTable(spark, declaration, path, kind, **options)
+        if kind in TEXT_FORMATS:
+            read = partial(read_text_table, spark, path, kind, declaration.stored_types(), name, **options)
+        else:
+            read = partial(spark.read.load, path, kind, **options)
+        return FrameTable(spark, declaration, read)
 
     def _declared(self, name: str) -> dict[str, str]:
         return {column: kind for column, kind in TABLES[name].items() if column not in self._unused}
@@ -137,9 +111,8 @@ class Bank:
         return reduce(DataFrame.union, map(widen, books, tables))
 
 
-@contextmanager
-def _naming(table: str) -> Iterator[None]:
-    try:
-        yield
-    except AnalysisException as error:
-        raise SchemaError(f"table {table}: {error}") from error
+def _require_known_columns(layout: Layout) -> None:
+    """A misspelt name would leave its column to be read from whatever the source happens to call the same."""
+    for table, columns in layout.columns.items():
+        if unknown := sorted(set(columns) - set(TABLES.get(table, ()))):
+            raise SchemaError(f"table {table}: column {', '.join(unknown)} is mapped, but is not one of its columns")

@@ -1,8 +1,12 @@
 """Paths on whatever file system the Spark session is set up for."""
 
+import os
+import re
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class StoragePath:
@@ -23,11 +27,32 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def is_local(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
+    def resolved(self) -> str:
+        """One spelling for all the ways to name this path: with its scheme, and through mounts and links."""
+        path = self._fs.resolvePath(self._path) if self.exists() else self._fs.makeQualified(self._path)
+        uri = path.toUri()
+        return f"file:{os.path.realpath(uri.getPath())}" if uri.getScheme() == "file" else path.toString()
+
     def children(self) -> list[str]:
         """The names in this folder, sorted; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return self.glob("*")
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a pattern, relative to it and sorted."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        found = self._fs.globStatus(hadoop.Path(f"{literal(self.location)}/{pattern}"))
+        paths = _strings(self.spark, hadoop.FileUtil.stat2Paths(found)) if found else []
+        return sorted("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in paths)
+
+    def tree(self) -> set[str]:
+        """The relative paths of all files and folders below this one."""
+        entries, pattern = set(), "*"
+        while level := self.glob(pattern):
+            entries, pattern = entries | {*level}, f"{pattern}/*"
+        return entries
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -42,7 +67,7 @@ class StoragePath:
     def create_text(self, text: str) -> None:
         """Write a new file that appears whole or not at all."""
         folder, _, name = self.location.rpartition("/")
-        draft = StoragePath(self.spark, f"{folder}/.{name}.draft")
+        draft = StoragePath(self.spark, f"{folder}/.{name}.{uuid4().hex}")
         stream = self._fs.create(draft._path, True)
         try:
             stream.write(text.encode())
@@ -67,11 +92,42 @@ class OwnFolder(StoragePath):
     def __init__(self, parent: StoragePath, prefix: str):
         super().__init__(parent.spark, f"{parent.location}/{prefix}-{uuid4().hex}")
         self.name = self.location.rpartition("/")[2]
+        self._written: set[str] | None = None
+
+    def seal(self) -> None:
+        """Note what this run has written here. Whatever appears later is someone else's, and `remove` spares it."""
+        self._written = self.tree()
 
     def remove(self) -> None:
-        self._fs.delete(self._path, True)
+        others = set() if self._written is None else self.tree() - self._written
+        if not others:
+            self._delete(self)
+            return
+        shelters = {folder for entry in others for folder in PurePosixPath(entry).parents}
+        for entry in map(PurePosixPath, sorted(self._written)):
+            if entry not in shelters and entry.parent in shelters:
+                self._delete(self / str(entry))
 
     def remove_at_exit(self) -> None:
         """Make the folder now and have it removed when the application ends."""
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def _delete(self, part: StoragePath) -> None:
+        self._fs.delete(part._path, True)
+
+
+def literal(path: str) -> str:
+    """A path as a pattern that matches only itself. Spark's readers take every path for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The files behind a DataFrame, sorted."""
+    return sorted(map(unquote, _strings(rows.sparkSession, rows._jdf.inputFiles())))
+
+
+def _strings(spark: SparkSession, java_array) -> list[str]:
+    """The elements as text, in one call to the JVM instead of one for each."""
+    joined = spark._jvm.scala.Predef.genericWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []

@@ -1,10 +1,7 @@
-"""What the footers of a table's files tell, gathered by the executors without reading a row."""
+"""What the footers of a table's files tell of its dates, gathered by the executors without reading a row."""
 
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
-from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.dataset as ds
@@ -12,51 +9,36 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 _FILES_PER_TASK = 200
+_ANSWER_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.orc.aggregatePushdown": "true",
+}
 
 
-@dataclass(frozen=True)
-class Footers:
-    """One example file for each different schema and, if the footers prove them, the snapshot dates or the latest."""
+def footer_session(spark: SparkSession) -> SparkSession:
+    """A twin of the session in which Spark takes counts, minima and maxima from the files' statistics."""
+    twin = spark.newSession()
+    inherited = twin.conf.getAll
+    for name, value in (spark.conf.getAll | _ANSWER_FROM_FOOTERS).items():
+        if inherited.get(name) != value:
+            twin.conf.set(name, value)
+    return twin
 
-    examples: Sequence[str]
-    dates: Sequence[date] | None = None
-    latest_date: date | None = None
 
+def row_group_dates(spark: SparkSession, files: Sequence[str], column: str) -> list[date] | None:
+    """The dates in Parquet files whose row groups each hold one. None if any holds more, or is out of Arrow's reach."""
 
-def read_footers(spark: SparkSession, files: Sequence[str], file_format: str) -> Footers:
-    """Compare the files' footers. A file that Arrow cannot open is an example of its own, for Spark to open."""
-    if len(files) < 2:
-        return Footers(files)
-
-    # Nested, so that they travel with the task and executors need no copy of this package.
-    def date_ranges(path: str, file: ds.Dataset) -> list[tuple]:
-        """The first and last snapshot date in each part of a file that has rows, or nulls if they are unknown."""
-        if folder := re.search(r"/snapshot_date=(\d{4}-\d\d-\d\d)/", path):
-            return [(date.fromisoformat(folder[1]),) * 2] if file.count_rows() else []
-        types = {field.name: field.type for field in file.schema}
-        if file_format != "parquet" or types.get("snapshot_date") != pa.date32():
-            return [(None, None)]
-        groups = (group for fragment in file.get_fragments() for group in fragment.row_groups if group.num_rows)
-        extremes = (group.statistics.get("snapshot_date", {}) for group in groups)
-        return list({(known.get("min"), known.get("max")) for known in extremes})
-
-    def describe(path: str) -> tuple[str, list[tuple]]:
+    # Nested, so that it travels with the task and executors need no copy of this package.
+    def dates_in(path: str) -> list[date | None]:
         try:
-            file = ds.dataset(unquote(path[7:]) if path.startswith("file://") else path, format=file_format)
-            return file.schema.to_string(show_schema_metadata=False), date_ranges(path, file)
+            (file,) = ds.dataset(path.removeprefix("file://"), format="parquet").get_fragments()
+            extremes = [group.statistics.get(column, {}) for group in file.row_groups if group.num_rows]
         except (OSError, ValueError):
-            return path, [(None, None)]
+            return [None]
+        return list({known.get("min") if known.get("min") == known.get("max") else None for known in extremes})
 
     paths = spark.createDataFrame(pa.table({"path": files})).repartition(len(files) // _FILES_PER_TASK + 1)
-    footer = F.udf(describe, "schema string, ranges array<struct<first: date, last: date>>", useArrow=True)("path")
-    kinds = (
-        paths.withColumn("footer", footer)
-        .groupBy("footer.schema")
-        .agg(F.min("path").alias("path"), F.array_distinct(F.flatten(F.collect_set("footer.ranges"))).alias("ranges"))
-        .collect()
-    )
-    examples, ranges = [kind.path for kind in kinds], {tuple(span) for kind in kinds for span in kind.ranges}
-    if (None, None) in ranges:
-        return Footers(examples)
-    lasts = sorted({last for _, last in ranges})
-    return Footers(examples, lasts if all(first == last for first, last in ranges) else None, max(lasts, default=None))
+    found = paths.select(F.explode(F.udf(dates_in, "array<date>", useArrow=True)("path"))).distinct().collect()
+    dates = [day for (day,) in found]
+    return None if None in dates else sorted(dates)

@@ -14,7 +14,7 @@ from twinledger.sources.schemas import Schema, ddl
 
 logger = logging.getLogger(__name__)
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMPLETE = "_COMPLETE"
 _SUPERSEDED = "_superseded"
 
@@ -110,4 +110,4 @@ class DatedTable:
 
 
 def _folder_name(day: date | str | None) -> str:
-    return f"as_of_date={day or _NULL_PARTITION}"
+    return f"as_of_date={day or NULL_PARTITION}"

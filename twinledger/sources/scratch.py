@@ -18,9 +18,13 @@ _RELEASES: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
 
 
 def shared_folder(spark: SparkSession) -> StoragePath:
-    """The folder named by `spark.checkpoint.dir`, else one in the session's warehouse."""
-    location = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return StoragePath(spark, location or f"{spark.conf.get('spark.sql.warehouse.dir')}/twinledger")
+    """The folder named by `spark.checkpoint.dir`, else one in the warehouse, unless a cluster cannot share that."""
+    if location := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return StoragePath(spark, location)
+    folder = StoragePath(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/twinledger")
+    if folder.is_local() and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all executors reach; {folder.location} is local")
+    return folder
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
