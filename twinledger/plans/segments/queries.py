@@ -10,7 +10,9 @@ from twinledger.functions.rules import CLASSIFIERS, DEPOSITS, LABEL, LOANS, PRIO
 from twinledger.operators.segmentation import compare_scenarios, in_action_order, rule_overlap
 from twinledger.plans.run import SegmentationRun
 from twinledger.settings import DEFAULTS, Settings
-from twinledger.sources.schemas import LOAN
+from twinledger.sources.bank import Bank, Location
+from twinledger.sources.declaration import quoted
+from twinledger.sources.schemas import LOAN, SEGMENTATION_TABLES
 from twinledger.sources.scratch import from_cache
 
 # Threshold changes by scenario name. The others are compared with the first.
@@ -22,7 +24,7 @@ SCENARIOS = {
 }
 
 
-def customer_segments(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
+def customer_segments(spark: SparkSession, location: Location, settings: Settings = DEFAULTS) -> DataFrame:
     """The main job: every customer's balances, ratios, classifications and action segment, most urgent first.
 
     `settings` carries the thresholds and, optionally, the as-of date. The classified rows are stored
@@ -31,6 +33,29 @@ def customer_segments(spark: SparkSession, location: str, settings: Settings = D
     return from_cache(SegmentationRun(spark, location, settings).published(), in_action_order)
 
 
+def segment_tables(
+    tables: Mapping[str, DataFrame],
+    column_names: Mapping[str, Mapping[str, str]] | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """`customer_segments` of six tables that the caller has opened, from a database, an export or anywhere else.
+
+    `column_names` has, for each table, the source's name of every column that it calls differently. Names are
+    taken literally; conversions are a matter for the caller, or for `settings.layout`. A column that segmentation
+    needs and that is missing or of another type raises a `SchemaError` before anything is read. All other columns
+    are ignored. The balance tables are read twice: for the as-of date, and with a filter on that date.
+    """
+    layout, renamed = settings.layout, column_names or {}
+    sources = {
+        table: {**layout.columns.get(table, {}), **{ours: quoted(name) for ours, name in names.items()}}
+        for table, names in renamed.items()
+    }
+    layout = replace(layout, columns={**layout.columns, **sources})
+    spark = next((table.sparkSession for table in tables.values()), None) or SparkSession.active()
+    Bank(spark, tables, layout, segmentation_only=True).tables(*SEGMENTATION_TABLES)
+    return customer_segments(spark, tables, replace(settings, layout=layout))
+
+
 def value_segment(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Band every customer by the size of their deposits and loans."""
     return _classified(SegmentationRun(spark, location, settings).valued(), "value_segment", settings, VALUE)
