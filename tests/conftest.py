@@ -16,13 +16,13 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        # The local disk once more, under a scheme that only Spark's own file systems know: see `remote`.
-        "spark.hadoop.fs.viewfs.mounttable.store.linkFallback": "file:///",
         # A zone with daylight saving, so that any dependence on it shows.
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("OFF")
+    # The local disk once more, under a scheme that only Spark's own file systems know: see `support.remote`.
+    session._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.linkFallback", "file:///")
     return session
 
 

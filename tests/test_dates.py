@@ -125,7 +125,7 @@ def test_folders_without_rows_are_no_dates(spark, awkward_bank, tmp_path):
         (tmp_path / f"loan_balances.parquet/snapshot_date={taken}").mkdir()
     pq.write_table(no_rows, tmp_path / f"loan_balances.parquet/snapshot_date={JULY}/part.parquet")
     run = Run(spark, location)
-    assert (run.as_of, run.previous_close) == (TINY_DATE, MAY)
+    assert (run.as_of, run.close_before(run.as_of)) == (TINY_DATE, MAY)
     assert run.dates("loan") == sorted(map(day, AWKWARD_DATES["loan"]))
     assert rows(jobs()["as_of_date"](spark, location)) == [(JULY, TINY_DATE, TINY_DATE)]
 

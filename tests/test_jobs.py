@@ -51,7 +51,7 @@ PAGES = {
 
 
 def folders(path: Path) -> set[str]:
-    return {child.name for child in path.iterdir() if child.is_dir()}
+    return {child.name for child in path.iterdir() if child.is_dir() and child.name != "_superseded"}
 
 
 @pytest.mark.parametrize("page", PAGES)
@@ -114,16 +114,16 @@ def test_publishing_stores_every_column_in_a_folder_per_date(spark, awkward_bank
 
 
 def test_a_backfill_resumes_without_redoing_complete_dates(spark, awkward_bank, tmp_path):
-    with stopping_at(StoragePath, "touch", 3):
+    with stopping_at(StoragePath, "create_text", 3):
         publishing.segment_backfill(spark, awkward_bank, output=tmp_path, dates_per_pass=4)
-    complete, unfinished = (tmp_path / f"segments/as_of_date={day}" for day in ("2024-09-30", "2024-10-31"))
-    kept = data_files(complete)
-    assert kept and not unfinished.exists()
+    table = publishing.segment_table(spark, tmp_path)
+    complete, kept = list(table.current()), table.read().inputFiles()
+    assert len(complete) == 3
 
     resumed = publishing.segment_backfill(spark, awkward_bank, output=tmp_path, dates_per_pass=6)
     assert_matches_spec(resumed, "segment_backfill", awkward_bank)
-    assert data_files(complete) == kept
-    assert data_files(unfinished)
+    assert sorted(table.read(complete).inputFiles()) == sorted(kept)
+    assert [edition.number for edition in table.current().values()] == [1] * 9
 
 
 def test_a_late_refresh_equals_a_full_run_and_a_second_one_changes_nothing(spark, awkward_bank, tmp_path):

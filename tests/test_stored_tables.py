@@ -1,17 +1,13 @@
 """Stored data sets and tables: what a write changes, and what a failed one does not."""
 
-from datetime import date
-
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_files, rows, stopping_at, stored_rows
-from twinledger.sources.files import OwnFolder, StoragePath
-from twinledger.sources.published import DatedTable, publish
+from twinledger.sources.files import StoragePath
+from twinledger.sources.published import publish
 from twinledger.sources.versioned import VersionedTable
 
-MAY, JUNE = date(2025, 5, 31), date(2025, 6, 30)
-
 
 def test_publishing_replaces_its_own_data_sets_and_nothing_else(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
@@ -22,56 +18,19 @@ def test_publishing_replaces_its_own_data_sets_and_nothing_else(spark, tmp_path)
     assert (tmp_path / "theirs" / "notes.txt").exists()
 
 
-def dated(spark, day: date, size: int):
-    return spark.range(size).select(F.lit(day).alias("as_of_date"), "id")
+@pytest.mark.parametrize("stop", ["write", 1, 2])
+def test_a_failed_rerun_leaves_the_earlier_data_set_readable(spark, tmp_path, stop):
+    publish(spark.range(3), str(tmp_path), "ours")
+    failing = spark.range(50).selectExpr("if(id < 49, id, raise_error('lost')) AS id")
+    with pytest.raises(Exception, match="lost") if stop == "write" else stopping_at(StoragePath, "move_to", stop):
+        publish(failing if stop == "write" else spark.range(5), str(tmp_path), "ours")
+    assert spark.read.parquet(str(tmp_path / "ours")).count() == stored_rows(data_files(tmp_path)) == 3
 
 
-@pytest.fixture
-def by_date(spark, tmp_path):
-    table = DatedTable(spark, str(tmp_path), {"as_of_date": "date", "id": "bigint"})
-    table.write(dated(spark, MAY, 1).union(dated(spark, JUNE, 3)), [MAY, JUNE])
-    return table
-
-
-@pytest.mark.parametrize("size", [0, 2])
-def test_a_write_replaces_its_own_date_only(spark, by_date, tmp_path, size):
-    may_files = data_files(tmp_path / f"as_of_date={MAY}")
-    by_date.write(dated(spark, JUNE, size), [JUNE])
-    assert rows(by_date.read()) == [(MAY, 0), *((JUNE, number) for number in range(size))]
-    assert data_files(tmp_path / f"as_of_date={MAY}") == may_files
-    assert spark.read.parquet(str(tmp_path)).count() == 1 + size
-
-
-def test_a_failing_write_leaves_every_date_as_it_was(spark, by_date):
-    before = rows(by_date.read())
-    with pytest.raises(Exception, match="lost"):
-        by_date.write(dated(spark, JUNE, 50).withColumn("id", F.expr("if(id < 49, id, raise_error('lost'))")), [JUNE])
-    assert rows(by_date.read()) == before
-
-
-def test_a_date_is_not_read_until_it_is_marked_complete(spark, by_date):
-    july = date(2025, 7, 31)
-    with stopping_at(StoragePath, "touch", 1):
-        by_date.write(dated(spark, july, 2), [july])
-    assert not by_date.is_complete(july)
-    assert by_date.read().count() == 4
-
-
-@pytest.mark.parametrize(
-    ("owner", "step", "call", "size"),
-    [
-        (StoragePath, "touch", 1, 3),
-        (StoragePath, "move_to", 1, 3),
-        (StoragePath, "move_to", 2, 3),
-        (OwnFolder, "remove", 1, 5),
-    ],
-)
-def test_a_rerun_that_stops_at_any_step_leaves_a_whole_edition(spark, by_date, owner, step, call, size):
-    with stopping_at(owner, step, call):
-        by_date.write(dated(spark, JUNE, 5), [JUNE])
-    assert rows(by_date.read()) == [(MAY, 0), *((JUNE, number) for number in range(size))]
-    by_date.write(by_date.read([JUNE]).where("id < 2"), [JUNE])
-    assert rows(by_date.read()) == [(MAY, 0), (JUNE, 0), (JUNE, 1)]
+def test_a_data_set_can_be_replaced_by_rows_derived_from_it(spark, tmp_path):
+    stored = publish(spark.range(3), str(tmp_path), "ours")
+    assert rows(publish(stored.where("id > 0"), str(tmp_path), "ours")) == [(1,), (2,)]
+    assert spark.read.parquet(str(tmp_path / "_superseded/ours/000001")).count() == 3
 
 
 @pytest.fixture

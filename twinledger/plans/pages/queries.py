@@ -19,10 +19,10 @@ from twinledger.plans.run import Run
 from twinledger.plans.segments.publishing import published_segments
 from twinledger.session import concurrently
 from twinledger.settings import DEFAULTS, Settings
+from twinledger.sources.editions import Editions
 from twinledger.sources.files import StoragePath
 from twinledger.sources.published import publish, publish_all
 from twinledger.sources.scratch import Scratch, output_folder
-from twinledger.sources.versioned import add_record, latest_record
 
 # The figures by which each stored page can be checked against the others and against the ledger.
 CONTROL_TOTALS = {
@@ -62,10 +62,8 @@ def published_report_refresh(
     once all are written. So readers never see pages of different dates.
     """
     run, folder = Run(spark, location, settings), output_folder(spark, output, "report")
-    segments, report = published_segments(run, published or folder), StoragePath(spark, folder) / "report"
-    version = latest_record(report).get("version", 0) + 1
-    edition = report.new_folder(f"v{version}")
-    with Scratch(spark) as scratch:
+    segments = published_segments(run, published or folder)
+    with _report(spark, folder).publishing(as_of=str(run.as_of)) as edition, Scratch(spark) as scratch:
         builders = {
             "portfolio": lambda: portfolio_page(run, segments),
             "profile": lambda: profile_page(run, segments, scratch),
@@ -77,16 +75,12 @@ def published_report_refresh(
             return publish_all(spark, (edition / page).location, builders[page]())
 
         stored = concurrently(spark, store, builders)
-    add_record(report, {"version": version, "folder": edition.name, "as_of": str(run.as_of)})
     return _control_totals(dict(zip(builders, stored, strict=True)), run.as_of)
 
 
 def current_report(spark: SparkSession, output: str) -> str:
     """The folder of the latest complete edition, which has a folder for each page and in it one per data set."""
-    report = StoragePath(spark, output) / "report"
-    if not (record := latest_record(report)):
-        raise FileNotFoundError(f"no report has been stored in {output}")
-    return (report / record["folder"]).location
+    return _report(spark, output).require_current().folder.location
 
 
 def filtered_pages(
@@ -113,6 +107,10 @@ def filtered_page(spark: SparkSession, output: str, filter_name: str, value: int
     return spark.read.parquet(f"{output}/filtered_pages").where(is_chosen)
 
 
+def _report(spark: SparkSession, output: str) -> Editions:
+    return Editions(StoragePath(spark, output) / "report")
+
+
 def _control_totals(pages: Mapping[str, Mapping[str, DataFrame]], as_of: date | None) -> DataFrame:
     totalled = {
         "portfolio": pages["portfolio"]["total"],

@@ -48,10 +48,9 @@ class Run:
             logger.warning("neither book has a snapshot on %s, so every balance is 0", chosen)
         return chosen
 
-    @property
-    def previous_close(self) -> date | None:
-        """The last date on which both books were taken before the as-of date's month."""
-        return self.as_of and self.calendar.last_in_common(self.as_of - timedelta(self.as_of.day))
+    def close_before(self, day: date | None) -> date | None:
+        """The last date on which both books were taken before the month of `day`."""
+        return day and self.calendar.last_in_common(day - timedelta(day.day))
 
     @cached_property
     def rows_by_date(self) -> dict[str, dict[date, int]]:

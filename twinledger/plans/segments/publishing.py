@@ -1,6 +1,7 @@
 """The published segment table, `<output>/segments`, with one folder per as-of date.
 
-Publishing, backfilling and refreshing all maintain the same table, so they can share an output.
+Publishing, backfilling and refreshing all maintain the same table, so they can share an output. Each write
+of a date is a new edition of it; `sources.retention.expire` withdraws the old ones.
 """
 
 from datetime import date
@@ -26,12 +27,21 @@ def segment_table(spark: SparkSession, folder: str) -> DatedTable:
 
 
 def publish_segments(
-    spark: SparkSession, location: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession,
+    location: str,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    catalog_table: str | None = None,
 ) -> DataFrame:
-    """The nightly job: store the as-of date's segments, in place of that date's earlier ones only."""
+    """The nightly job: store the as-of date's segments, in place of that date's earlier ones only.
+
+    With `catalog_table`, the current edition of every date can afterwards be read in SQL under that name.
+    """
     run = SegmentationRun(spark, location, settings)
     table = segment_table(spark, output_folder(spark, output, "segments"))
     _publish(run, table, run.as_of)
+    if catalog_table:
+        table.register(catalog_table)
     return table.read([run.as_of])
 
 
@@ -50,7 +60,7 @@ def materialize_segments(
     """Run a publishing cycle and read it back: the last month's close, the as-of date, and a rerun of the latter."""
     run = SegmentationRun(spark, location, settings)
     table = segment_table(spark, output_folder(spark, output, "segments"))
-    for day in (*filter(None, [run.previous_close]), run.as_of, run.as_of):
+    for day in (*filter(None, [run.close_before(run.as_of)]), run.as_of, run.as_of):
         _publish(run, table, day)
     return table.read().select("as_of_date", "customer_id", VALUE, PRIORITY, LABEL)
 

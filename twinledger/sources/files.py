@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections.abc import Iterable
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 from uuid import uuid4
@@ -127,6 +128,13 @@ def input_files(rows: DataFrame) -> list[str]:
     return sorted(map(unquote, _strings(rows.sparkSession, rows._jdf.inputFiles())))
 
 
+def reads_from(table: DataFrame, paths: Iterable[StoragePath]) -> bool:
+    """Whether a table lies at or below one of the paths, however either is spelt."""
+    homes = tuple(f"{path.resolved()}/" for path in paths if path.exists())
+    files = (StoragePath(table.sparkSession, file) for file in input_files(table)[:1])
+    return any(f"{file.resolved()}/".startswith(homes) for file in files)
+
+
 def _strings(spark: SparkSession, java_array) -> list[str]:
     """The elements as text, in one call to the JVM instead of one for each."""
     joined = spark._jvm.scala.Predef.genericWrapArray(java_array).mkString("\0")

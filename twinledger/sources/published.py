@@ -1,22 +1,24 @@
-"""Plain Parquet outputs, for report tools to read without this library."""
+"""Published outputs: plain Parquet data sets under fixed names, and tables with editions for each date."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from twinledger.functions.dates import Dates, date_literal
 from twinledger.session import concurrently
-from twinledger.sources.files import StoragePath
+from twinledger.sources.editions import Edition, Editions
+from twinledger.sources.files import StoragePath, literal
 from twinledger.sources.schemas import Schema, ddl
+from twinledger.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_COMPLETE = "_COMPLETE"
-_SUPERSEDED = "_superseded"
+SUPERSEDED = "_superseded"
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -24,13 +26,26 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 
 
 def publish(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
-    """Write a data set into `folder` in place of its earlier edition, and return it as stored."""
-    path = f"{folder}/{name}"
-    _claim(StoragePath(rows.sparkSession, folder), name)
-    sized = rows.hint("rebalance", partition_by) if partition_by else rows
-    sized.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
-    logger.info("published %s", path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
+    """Write a data set into `folder` in place of the earlier one, and return it as stored.
+
+    A replacement is written aside and then swapped in, so a rerun that fails leaves the earlier data set, and
+    `rows` may be derived from it. That one is not deleted but kept in `_superseded`.
+    """
+    parent = StoragePath(rows.sparkSession, folder)
+    target = parent / name
+    _claim(parent, name)
+    writer = (rows.hint("rebalance", partition_by) if partition_by else rows).write
+    if target.exists():
+        incoming = parent.new_folder("_incoming")
+        try:
+            writer.parquet(incoming.location, partitionBy=partition_by)
+            _swap_in(incoming, target, parent / SUPERSEDED / name)
+        finally:
+            incoming.remove()
+    else:
+        writer.parquet(target.location, partitionBy=partition_by)
+    logger.info("published %s", target.location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target.location).selectExpr(*rows.columns)
 
 
 def _claim(folder: StoragePath, name: str) -> None:
@@ -42,6 +57,16 @@ def _claim(folder: StoragePath, name: str) -> None:
         claim.touch()
 
 
+def _swap_in(incoming: StoragePath, target: StoragePath, earlier: StoragePath) -> None:
+    kept = earlier / f"{max(map(int, filter(str.isdecimal, earlier.children())), default=0) + 1:06}"
+    target.move_to(kept)
+    try:
+        incoming.move_to(target)
+    except Exception:
+        kept.move_to(target)
+        raise
+
+
 def publish_all(spark: SparkSession, folder: str, data_sets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Publish independent data sets side by side."""
     stored = concurrently(spark, lambda name: publish(data_sets[name], folder, name), data_sets)
@@ -51,8 +76,8 @@ def publish_all(spark: SparkSession, folder: str, data_sets: Mapping[str, DataFr
 class DatedTable:
     """A table with one folder per `as_of_date`, in which a write replaces only its own dates.
 
-    A new edition of a date is built and marked complete aside. The old one then moves to `_superseded`,
-    where `read` finds it until the new one has moved in, and where it stays for a retention policy to clear.
+    A date's folder holds its `Editions`, each plain Parquet with all the columns. No file is ever moved or changed,
+    so a reader who has started on an edition can finish it while the next is published.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: Schema):
@@ -60,54 +85,70 @@ class DatedTable:
         self._root = StoragePath(spark, location)
         self._schema = schema
 
-    def is_complete(self, day: date | None) -> bool:
-        return self._edition(_folder_name(day)) is not None
-
-    def write(self, rows: DataFrame, dates: Sequence[date | None]) -> None:
-        """Replace `dates` with `rows`, which may be derived from the table itself."""
-        incoming = self._root.new_folder("_incoming")
-        try:
-            rows.selectExpr(*self._schema).write.parquet(incoming.location, partitionBy="as_of_date")
-            for name in map(_folder_name, dates):
-                if not (incoming / name).exists():
-                    no_rows(self._spark, self._schema).drop("as_of_date").write.parquet((incoming / name).location)
-                (incoming / name / _COMPLETE).touch()
-                if (self._root / name).exists():
-                    earlier = self._superseded(name)
-                    number = max(map(int, earlier.children()), default=0) + 1
-                    (self._root / name).move_to(earlier / f"{number:06}" / name)
-                (incoming / name).move_to(self._root / name)
-                logger.info("published %s/%s", self._root.location, name)
-        finally:
-            incoming.remove()
+    def editions(self, day: date | None) -> Editions:
+        return Editions(self._root / f"as_of_date={day or NULL_PARTITION}")
 
-    def read(self, dates: Sequence[date | None] | None = None) -> DataFrame:
-        """The rows of the given dates, or of all, each from its latest complete edition."""
-        if dates is None:
-            names = {*self._root.children(), *map(_folder_name, (self._root / _SUPERSEDED).children())}
-        else:
-            names = set(map(_folder_name, dates))
-        by_parent = defaultdict(list)
-        for name in sorted(names):
-            if parent := self._edition(name):
-                by_parent[parent.location].append((parent / name).location)
-        parts = [
-            self._spark.read.schema(ddl(self._schema)).option("basePath", parent).parquet(*folders)
-            for parent, folders in by_parent.items()
-        ]
-        return reduce(DataFrame.union, parts or [no_rows(self._spark, self._schema)]).selectExpr(*self._schema)
-
-    def _edition(self, name: str) -> StoragePath | None:
-        """The parent of a date's latest complete folder."""
-        if (self._root / name / _COMPLETE).exists():
-            return self._root
-        earlier = self._superseded(name)
-        parents = (earlier / number for number in reversed(earlier.children()))
-        return next((parent for parent in parents if (parent / name / _COMPLETE).exists()), None)
-
-    def _superseded(self, name: str) -> StoragePath:
-        return self._root / _SUPERSEDED / name.removeprefix("as_of_date=")
-
-
-def _folder_name(day: date | str | None) -> str:
-    return f"as_of_date={day or NULL_PARTITION}"
+    def is_complete(self, day: date | None) -> bool:
+        return self.editions(day).current() is not None
+
+    def current(self, dates: Dates | None = None) -> dict[date | None, Edition]:
+        """The current edition of each of the given dates that has one, or of all."""
+        editions = {day: self.editions(day).current() for day in (self._days() if dates is None else dates)}
+        return {day: edition for day, edition in editions.items() if edition}
+
+    def write(self, rows: DataFrame, dates: Dates) -> None:
+        """Give each of `dates` a new edition from `rows`, which may be derived from the table itself."""
+        with Scratch(self._spark) as scratch:
+            rows = rows.selectExpr(*self._schema)
+            computed = scratch.stage_partitioned(rows, "as_of_date") if len(dates) > 1 else rows
+
+            def publish_date(day: date | None) -> None:
+                with self.editions(day).publishing() as folder:
+                    computed.where(F.col("as_of_date").eqNullSafe(date_literal(day))).write.parquet(folder.location)
+
+            concurrently(self._spark, publish_date, dates)
+
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        """The rows of the given dates, or of all, each from its current edition."""
+        return self._rows([*self.current(dates).values()])
+
+    def read_editions(self, dates: Dates | None = None) -> DataFrame:
+        """The rows of every edition that has not expired, with its number as `edition`, and `is_current`."""
+        alike: dict[tuple[int, bool], list[Edition]] = {}
+        for day in self._days() if dates is None else dict.fromkeys(dates):
+            stored = self.editions(day).stored()
+            for edition in stored:
+                alike.setdefault((edition.number, edition is stored[-1]), []).append(edition)
+        scans = (
+            self._rows(editions).withColumns({"edition": F.lit(number), "is_current": F.lit(is_current)})
+            for (number, is_current), editions in (alike or {(0, False): []}).items()
+        )
+        return reduce(DataFrame.union, scans)
+
+    def register(self, name: str) -> None:
+        """Point the partitions of a catalog table at the current editions, so that SQL users can read it by name.
+
+        The table is created, as an external one, if the session's catalog lacks it. Each date changes in one step.
+        """
+
+        def run(statement: str, folder: StoragePath) -> None:
+            escaped = folder.resolved().replace("\\", "\\\\").replace("'", "\\'")
+            self._spark.sql(f"{statement} LOCATION '{escaped}'")
+
+        definition = f"({ddl(self._schema)}) USING parquet PARTITIONED BY (as_of_date)"
+        run(f"CREATE TABLE IF NOT EXISTS {name} {definition}", self._root)
+        if dict(self._spark.table(name).dtypes) != self._schema:
+            raise ValueError(f"the catalog's table {name} has other columns than {self._root.location}")
+        for day, edition in self.current(list(filter(None, self._days()))).items():
+            run(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (as_of_date = '{day}')", edition.folder)
+            run(f"ALTER TABLE {name} PARTITION (as_of_date = '{day}') SET", edition.folder)
+
+    def _days(self) -> list[date | None]:
+        folders = self._root.glob(f"as_of_date={{[0-9][0-9][0-9][0-9]-[01][0-9]-[0-3][0-9],{NULL_PARTITION}}}")
+        names = (folder.removeprefix("as_of_date=") for folder in folders)
+        return [None if name == NULL_PARTITION else date.fromisoformat(name) for name in names]
+
+    def _rows(self, editions: Sequence[Edition]) -> DataFrame:
+        if not editions:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(ddl(self._schema)).parquet(*(literal(e.folder.location) for e in editions))

@@ -53,7 +53,7 @@ class VersionedTable:
         self._partition = F.expr(f"coalesce(string({partition_by}), '{OPEN}') AS part")
         self._written: list[OwnFolder] = []
 
-        record = latest_record(self._root)
+        record = _latest_record(self._root)
         if record and record["definition"] != self._definition:
             raise ValueError(f"{location} is defined as {record['definition']}, not as {self._definition}")
         self.version: int = record.get("version", 0)
@@ -63,7 +63,7 @@ class VersionedTable:
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "VersionedTable":
         """The table stored at `location`, for a reader who knows nothing else about it."""
-        record = latest_record(StoragePath(spark, location))
+        record = _latest_record(StoragePath(spark, location))
         if not record:
             raise FileNotFoundError(f"no table has been stored at {location}")
         return cls(spark, location, **record["definition"])
@@ -110,7 +110,7 @@ class VersionedTable:
                 part = child.removeprefix("part=")
                 folders[part] = [*folders.get(part, ()), folder.name]
         record = {"version": version, "definition": self._definition, "stamp": self.stamp | stamp, "folders": folders}
-        add_record(self._root, record)
+        _add_record(self._root, record)
         logger.info("committed version %d of %s", version, self._root.location)
 
         self._remove_superseded()
@@ -155,12 +155,12 @@ class VersionedTable:
         self._written = [folder for folder in self._written if folder.name in in_use]
 
 
-def add_record(root: StoragePath, record: dict) -> None:
+def _add_record(root: StoragePath, record: dict) -> None:
     """Store a record under its `version`, in one step. It fails if another writer has taken that version."""
     (root / f"_versions/{record['version']:012}.json").create_text(json.dumps(record))
 
 
-def latest_record(root: StoragePath) -> dict:
+def _latest_record(root: StoragePath) -> dict:
     """The record with the highest version, or an empty one."""
     records = [name for name in (root / "_versions").children() if name.endswith(".json")]
     return json.loads((root / f"_versions/{records[-1]}").read_text()) if records else {}
