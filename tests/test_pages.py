@@ -16,6 +16,7 @@ from tests.support import (
     configured,
     customer,
     data_files,
+    remote,
     rows,
     stopping_at,
     write_bank,
@@ -26,6 +27,7 @@ from twinledger.plans.pages.queries import current_report, filtered_page, filter
 from twinledger.plans.profile.queries import open_profiles, profile_report
 from twinledger.plans.warehouse.queries import cleanse_bank_tables
 from twinledger.sources.files import StoragePath
+from twinledger.sources.retention import expire
 from twinledger.sql_specs import has_spec
 
 TODAY = "2025-06-30"
@@ -47,6 +49,10 @@ def test_a_report_changes_edition_in_one_step_and_segments_a_date_once(spark, aw
         if has_spec(path.name):
             assert_matches_spec(spark.read.parquet(str(path)), path.name, awkward_bank)
 
+    # The refresh that stopped has left a folder too, which never became an edition.
+    assert [entry[1:] for entry in expire(spark, tmp_path / "report", keep=1)] == [(None, True), (1, True)]
+    assert data_files(tmp_path / "report") == data_files(current_report(spark, tmp_path)) != {}
+
 
 def test_one_filtered_page_is_fetched_from_the_stored_panels(spark, awkward_bank, tmp_path):
     filtered_pages(spark, awkward_bank, output=tmp_path)
@@ -120,6 +126,13 @@ def test_cleansing_tidies_text_drops_repeats_and_then_has_nothing_left_to_do(spa
     assert rows(again, "raw_value", "clean_value") == [(600, 600), (900, 900)]
     closings = spark.read.parquet(str(tmp_path / "once" / "deposit_accounts.parquet")).where("account_no = 'A'")
     assert rows(closings, "customer_id", "close_date") == [(1, date(2026, 1, 1)), (3, None)]
+    assert data_files(bank) == inputs
+
+    once, everything = tmp_path / "once", data_files(tmp_path)
+    (tmp_path / "link").symlink_to(once)
+    for spelling in (once, f"{once}/", f"file://{once}", f"{tmp_path}/twice/../once", tmp_path / "link", remote(once)):
+        with pytest.raises(ValueError, match="input"):
+            cleanse_bank_tables(spark, str(once), output=spelling)
     with pytest.raises(ValueError, match="input"):
         cleanse_bank_tables(spark, bank, output=bank)
-    assert data_files(bank) == inputs
+    assert data_files(tmp_path) == everything

@@ -11,6 +11,7 @@ from twinledger.operators import calendar, cleansing, quality, warehouse
 from twinledger.plans.run import Run, SegmentationRun
 from twinledger.settings import DEFAULTS, Layout, Settings
 from twinledger.sources.bank import Bank
+from twinledger.sources.files import StoragePath, reads_from
 from twinledger.sources.published import publish, publish_all
 from twinledger.sources.schemas import BOOKS, LEDGER, SEGMENTATION_TABLES, TABLES
 from twinledger.sources.scratch import output_folder
@@ -75,9 +76,9 @@ def cleanse_bank_tables(
     `output` then serves as a location for any segmentation, with the default layout.
     """
     raw, folder = Run(spark, location, settings), output_folder(spark, output, "cleansed")
-    if folder.rstrip("/") == str(location).rstrip("/"):
+    targets = [StoragePath(spark, folder) / f"{name}.parquet" for name in SEGMENTATION_TABLES]
+    if any(reads_from(table, targets) for table in raw.bank.tables(*SEGMENTATION_TABLES)):
         raise ValueError("the cleansed tables must not replace their input")
-    raw.bank.tables(*SEGMENTATION_TABLES)
     cleansed = {"customers": cleansing.clean_customers(raw.bank["customers"]), "products": raw.bank["products"]}
     for book in BOOKS:
         cleansed[f"{book}_accounts"] = cleansing.clean_accounts(raw.bank[f"{book}_accounts"])
