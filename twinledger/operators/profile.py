@@ -21,10 +21,14 @@ RADAR_AXES = {
 }
 
 
+def is_match(term: Column) -> Column:
+    """Whether a term equals a customer's id or occurs, literally but in any case, in their name."""
+    return (F.col("customer_id").cast("string") == term) | F.lower("customer_name").contains(F.lower(term))
+
+
 def matching_terms(terms: Sequence[str]) -> Column:
-    """The terms that equal a customer's id or occur, literally but in any case, in their name."""
-    digits, name = F.col("customer_id").cast("string"), F.lower("customer_name")
-    hits = (F.when((digits == term) | name.contains(F.lower(term)), term) for term in map(F.lit, dict.fromkeys(terms)))
+    """The distinct terms that a customer matches."""
+    hits = (F.when(is_match(term), term) for term in map(F.lit, dict.fromkeys(terms)))
     return F.array_compact(F.array(*hits).cast("array<string>"))
 
 

@@ -8,35 +8,69 @@ from pyspark.sql import functions as F
 from twinledger.functions.rules import DEPOSITS, LABEL, LOANS, VALUE
 from twinledger.operators import profile
 from twinledger.operators.books import books_of
+from twinledger.operators.name_index import NameIndex
 from twinledger.operators.segmentation import segment_customers
 from twinledger.plans.run import Run
 from twinledger.session import concurrently
 from twinledger.settings import DEFAULTS, Settings
+from twinledger.sources.bank import Bank
+from twinledger.sources.files import StoragePath
 from twinledger.sources.published import publish_all
 from twinledger.sources.schemas import ACCOUNT
 from twinledger.sources.scratch import Scratch, output_folder, staged, until_delivery
 
 # The search run when no terms are given: an id, a literal percent sign and an accented name.
 SAVED_SEARCH = ("7000000019", "100%", "đravên")
+# What a new index is tried with: those, terms shorter than its grams, punctuation, a phrase, and one that finds nobody.
+TRIAL_SEARCH = (*SAVED_SEARCH, "ẩ", "zv", "h_1", "& partners", "ON BEHALF OF", "no such name")
 # The ids opened when none are given: a very large customer, and one that does not exist.
 SAVED_IDS = (7000000019, -1)
 
 
 def customer_search(
-    spark: SparkSession, location: str, settings: Settings = DEFAULTS, terms: Sequence[str] = SAVED_SEARCH
+    spark: SparkSession,
+    location: str,
+    settings: Settings = DEFAULTS,
+    terms: Sequence[str] = SAVED_SEARCH,
+    indexed: str | None = None,
 ) -> DataFrame:
     """Find customers by exact id or by a fragment of their name, with their value and segment.
 
-    Every name is searched in full; only the customers found are segmented.
+    Every name is searched in full, unless `indexed` names the output of `customer_name_index`, which knows the
+    names as they were when it ran. Only the customers found are segmented.
     """
-    run = Run(spark, location, settings)
-    scratch = until_delivery(spark)
-    found = scratch.stage(profile.search(run.bank["customers"], terms))
+    run, scratch = Run(spark, location, settings), until_delivery(spark)
+    customers = run.bank["customers"]
+    if indexed:
+        customers = customers.join(scratch.stage(search_names(spark, indexed, terms)), "customer_id", "left_semi")
+    found = scratch.stage(customers if indexed else profile.search(customers, terms))
     segments = segment_customers(found, books_of(found, run.books(), scratch), [run.as_of], settings.thresholds)
     term = F.explode(profile.matching_terms(terms)).alias("term")
     return segments.select(term, "customer_id", "customer_name", VALUE, LABEL)
 
 
+def customer_name_index(
+    spark: SparkSession,
+    location: str,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    terms: Sequence[str] = TRIAL_SEARCH,
+) -> DataFrame:
+    """Rebuild the search index of all names and ids in `output/name_index`, and try some terms on it.
+
+    The index does not depend on the terms. Once it is stored, `search_names` answers any others from it alone.
+    """
+    folder = output_folder(spark, output, "profile")
+    customers = Bank(spark, location, settings.layout, segmentation_only=True)["customers"]
+    NameIndex.build(customers, _index_folder(spark, folder))
+    return search_names(spark, folder, terms)
+
+
+def search_names(spark: SparkSession, output: str, terms: Sequence[str]) -> DataFrame:
+    """One row per term and customer whose id it is or whose name holds it, from the stored index alone."""
+    return NameIndex.open(_index_folder(spark, output)).search(terms)
+
+
 def customer_profile(spark: SparkSession, location: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every customer's card: demographics, relationship manager, balances, trends and segments."""
     run = Run(spark, location, settings)
@@ -111,6 +145,10 @@ def find_profiles(spark: SparkSession, page: str, wanted: int | Sequence[int] |
     return {name: rows.join(found, "customer_id", "left_semi") for name, rows in stored.items()}
 
 
+def _index_folder(spark: SparkSession, output: str) -> StoragePath:
+    return StoragePath(spark, output) / "name_index"
+
+
 def _spot_checks(run: Run) -> list[int]:
     customers = run.bank["customers"]
     without_accounts = customers.join(run.bank.register().select("customer_id").distinct(), "customer_id", "left_anti")
