@@ -16,6 +16,7 @@ _MODULES = (
     "plans.risk.queries",
     "plans.care.queries",
     "plans.pages.queries",
+    "plans.crm.queries",
     "plans.history.queries",
     "plans.estimates.queries",
     "plans.predictions.queries",
