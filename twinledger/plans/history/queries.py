@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinledger.functions.features import SUMS
 from twinledger.functions.rules import LOANS
-from twinledger.operators import history
+from twinledger.operators import history, survival
 from twinledger.operators.estimates import dated_baskets
 from twinledger.operators.risk import bad_dates
 from twinledger.plans.run import Run, SegmentationRun
@@ -53,6 +53,29 @@ def segment_outcomes(spark: SparkSession, location: str, settings: Settings = DE
     return history.outcomes(run.segments("have_borrowed", dates=dates), baskets, went_bad, months, bad_group)
 
 
+def relationship_survival(
+    spark: SparkSession, location: str, settings: Settings = DEFAULTS, by: Sequence[str] = ("tier_code",)
+) -> DataFrame:
+    """How long relationships last in each tier: who left in each month of tenure, and the chance of outlasting it.
+
+    Customers who are still with the bank count for as long as they have been. `by` may name other columns
+    of the customer master.
+    """
+    return survival.survival_curves(_spans(SegmentationRun(spark, location, settings), by), by)
+
+
+def leaving_risk(
+    spark: SparkSession,
+    location: str,
+    settings: Settings = DEFAULTS,
+    by: Sequence[str] = ("tier_code",),
+    months: int = 12,
+) -> DataFrame:
+    """Each remaining customer's chance of leaving within a year, going by those of their tier who got as far."""
+    spans = staged(_spans(SegmentationRun(spark, location, settings), by))
+    return survival.leaving_risks(spans, staged(survival.survival_curves(spans, by)), by, months)
+
+
 def history_table(spark: SparkSession, folder: str) -> VersionedTable:
     """Segment spells, partitioned by their end, so that a merge leaves alone those that ended before its dates."""
     return VersionedTable(spark, f"{folder}/segment_history", history.SPELLS, "valid_to")
@@ -75,6 +98,11 @@ def segment_history_merge(
     return table.read()
 
 
+def _spans(run: Run, by: Sequence[str]) -> DataFrame:
+    spans = survival.relationship_spans(run.bank.register(), run.as_of)
+    return run.bank["customers"].select("customer_id", *by).join(spans, "customer_id")
+
+
 def _merge_history(run: Run, table: VersionedTable, closings: Sequence[date]) -> None:
     """Bring the table to the history of the given dates, in one change or none."""
     loads = [[day.isoformat(), *(rows[day] for rows in run.rows_by_date.values())] for day in closings]
