@@ -11,6 +11,7 @@ from tests.support import assert_matches_spec, rows
 from twinledger import Settings
 from twinledger.catalog import jobs
 from twinledger.cli import main
+from twinledger.plans.segments.publishing import segment_table
 from twinledger.sources.bank import Bank
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
@@ -28,8 +29,19 @@ def test_a_search_is_previewed(spark, tiny_bank, capsys):
 
 
 def test_a_job_writes_to_its_output_for_the_given_date(spark, tiny_bank, tmp_path):
-    main(["publish_segments", tiny_bank, "--as-of", "2025-07-31", "--output", str(tmp_path)])
-    assert rows(spark.read.parquet(str(tmp_path / "segments")), "as_of_date") == [(date(2025, 7, 31),)] * 3
+    main(["publish_segments", tiny_bank, "--as-of", "2025-07-31", "--output", str(tmp_path), "--catalog-table", "july"])
+    for stored in (segment_table(spark, tmp_path).read(), spark.table("july")):
+        assert rows(stored, "as_of_date") == [(date(2025, 7, 31),)] * 3
+
+
+def test_an_index_is_built_searched_and_expired(spark, tiny_bank, tmp_path, capsys):
+    for _ in range(2):
+        main(["customer_name_index", tiny_bank, "--output", str(tmp_path)])
+    capsys.readouterr()
+    main(["expire", str(tmp_path), "--keep", "1"])
+    assert capsys.readouterr().out.startswith(f"deleted\t1\t{tmp_path}/name_index/v1-")
+    main(["search_names", str(tmp_path), "3"])
+    assert re.search(r"\| +3\| +3\| +NULL\|", capsys.readouterr().out)
 
 
 def test_a_settings_file_reaches_the_result(spark, tiny_bank, tmp_path):
