@@ -95,8 +95,8 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_spec(result: DataFrame, name: str, bank: str) -> None:
-    answer = run_sql(bank, spec(name))
+def assert_matches_spec(result: DataFrame, name: str, bank: str, *folders: Path) -> None:
+    answer = run_sql(bank, spec(name, *folders))
     columns = [(column, SPARK_TYPES.get(str(kind), str(kind).lower())) for column, kind, *_ in answer.description]
     assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_same_rows(result.collect(), answer.fetchall())

@@ -11,20 +11,20 @@ from pathlib import Path
 
 
 @cache
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+def _files(*folders: Path) -> dict[str, Path]:
+    return {path.stem: path for folder in (Path(__file__).parent, *folders) for path in folder.rglob("*.sql")}
 
 
-def has_spec(name: str) -> bool:
-    return name in _files()
+def has_spec(name: str, *folders: Path) -> bool:
+    return name in _files(*folders)
 
 
-def spec(name: str) -> str:
-    """The named statement together with all that it uses."""
+def spec(name: str, *folders: Path) -> str:
+    """The named statement together with all that it uses. Those in `folders` may build on the library's."""
     parts: dict[str, str] = {}
 
     def include(source: str, alias: str) -> None:
-        text = _files()[source].read_text(encoding="utf-8")
+        text = _files(*folders)[source].read_text(encoding="utf-8")
         for uses in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in map(str.split, uses.split(",")):
                 include(used[0], used[-1])
