@@ -90,6 +90,19 @@ def slices(batches: Iterable[pa.RecordBatch], size: int, *columns: str) -> Itera
         yield pa.concat_batches(pending)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of so many, and a last one with the rest."""
+    pending, room = [], rows
+    for batch in batches:
+        while len(batch) >= room:
+            yield pa.concat_batches([*pending, batch[:room]])
+            batch, pending, room = batch[room:], [], rows
+        pending.append(batch)
+        room -= len(batch)
+    if room < rows:
+        yield pa.concat_batches(pending)
+
+
 def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary column without nulls, and the bounds of its rows in them."""
     column = column.cast(pa.large_binary())
