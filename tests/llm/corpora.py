@@ -45,6 +45,10 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").encode().lower().decode())
 
 
+def terms_of(text: str | None) -> list[str]:
+    return re.findall(r"[0-9a-z\x80-\U0010FFFF]+", (text or "").encode().lower().decode())
+
+
 def shingles(words: list[str], width: int) -> set[tuple]:
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
 

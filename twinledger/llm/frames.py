@@ -56,9 +56,9 @@ def lasting(rows: DataFrame) -> DataFrame:
     return until_delivery(rows.sparkSession, Steps).stage(rows)
 
 
-def whole_text() -> Column:
-    """The column `text`, with null as empty and with replacement characters for bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+def whole_text(column: str = "text") -> Column:
+    """A column of text, with null as empty and with replacement characters for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def keyed(docs: DataFrame, *more: Column) -> DataFrame:
