@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm import test_packing, test_repeated_bytes, test_secret_scan
 from tests.llm.corpora import words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 from twinledger.llm import queries
 from twinledger.sql_specs import spec
 
@@ -20,12 +20,11 @@ def table(location: str, name: str, columns: str) -> list[tuple]:
     return duckdb.connect().read_parquet(f"{location}/{name}.parquet").select(columns).fetchall()
 
 
-@pytest.mark.parametrize("query", [queries.nearest_vectors, queries.near_duplicates])
+@pytest.mark.parametrize(
+    "query", [queries.nearest_vectors, queries.near_duplicates, queries.filter_interactions, queries.ranked_documents]
+)
 def test_a_query_returns_what_its_sql_states(spark, sample, query):
-    connection = duckdb.connect()
-    for name in ("documents", "embeddings"):
-        connection.read_parquet(f"{sample}/{name}.parquet").create_view(name)
-    assert_same_rows(query(spark, sample).collect(), connection.execute(spec(query.__name__)).fetchall())
+    assert_same_rows(query(spark, sample).collect(), run_sql(sample, spec(query.__name__)).fetchall())
 
 
 def test_the_repeated_byte_report_equals_a_count_of_all_windows(spark, small_sample):

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from twinledger.llm import kneser_ney, secret_scan
 from twinledger.llm.decontamination import find_contamination
+from twinledger.llm.filter_audit import audit_filters
 from twinledger.llm.language import identify_languages, train_dictionaries
+from twinledger.llm.lexical_search import rank_documents
 from twinledger.llm.near_duplicates import Similarity, near_duplicate_groups
 from twinledger.llm.packing import pack
 from twinledger.llm.passages import duplicate_passages
@@ -96,3 +98,13 @@ def packing_plan(spark: SparkSession, location: str) -> DataFrame:
     """Where every piece of every document goes in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = token_pieces(read_table(spark, location, "documents"))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def filter_interactions(spark: SparkSession, location: str) -> DataFrame:
+    """What each of the five standard filters removes in every order of them, by language, and what is lost with it."""
+    return audit_filters(read_table(spark, location, "documents"), read_table(spark, location, "labels"))
+
+
+def ranked_documents(spark: SparkSession, location: str) -> DataFrame:
+    """For every benchmark item, the twenty documents with the highest BM25 score."""
+    return rank_documents(read_table(spark, location, "documents"), read_table(spark, location, "benchmark"), k=20)
