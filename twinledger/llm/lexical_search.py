@@ -26,7 +26,7 @@ from twinledger.llm.frames import NULL_ID, Batches, Steps, keyed, lasting, whole
 from twinledger.llm.posting_blocks import Best, BlockedIndex, Query, companions_of
 from twinledger.llm.terms import TERM_PATTERN, counted, term_strings
 
-_SLICE_BYTES = 2**20
+_SLICE_BYTES = 2**19
 _VECTOR = "doc bigint, length bigint, terms array<int>, counts array<int>"
 
 
@@ -58,7 +58,7 @@ class Blocking:
 
     block_size: int = 8
     summary_width: int = 32
-    shard_cells: int = 2**24
+    shard_cells: int = 2**23
     group_terms: int = 2**14
 
 
@@ -101,16 +101,19 @@ class _Search:
         companions = companions_of(self.queries, len(self.weights), self.blocking.summary_width)
         best = [Best(self.k) for _ in self.queries]
         for shard in arrays.gathered(vectors, self.blocking.shard_cells // (len(self.weights) + 1) + 1):
-            rows = pc.list_parent_indices(shard["terms"]).to_numpy()
-            terms, counts = (shard[name].flatten().to_numpy().astype(np.int64) for name in ("terms", "counts"))
-            entries = rows, self.number[terms], self.impacts(counts, shard["length"].to_numpy()[rows])
-            index = BlockedIndex(shard["doc"].to_numpy(), entries, companions, self.weights, self.blocking.block_size)
-            for query, own in zip(self.queries, best, strict=True):
-                index.search(query, own)
+            self._search_shard(shard, companions, best)
         if len(item := arrays.owners([len(own.docs) for own in best])):
             docs, scores = np.concatenate([[own.docs, own.scores] for own in best], axis=1)
             yield pa.record_batch({"item": item, "item_id": self.item_ids.take(item), "doc": docs, "score": scores})
 
+    def _search_shard(self, shard: pa.RecordBatch, companions: np.ndarray, best: Sequence[Best]) -> None:
+        rows = pc.list_parent_indices(shard["terms"]).to_numpy()
+        terms, counts = (shard[name].flatten().to_numpy() for name in ("terms", "counts"))
+        entries = rows, self.number[terms], self.impacts(np.int64(counts), shard["length"].to_numpy()[rows])
+        index = BlockedIndex(shard["doc"].to_numpy(), entries, companions, self.weights, self.blocking.block_size)
+        for query, own in zip(self.queries, best, strict=True):
+            index.search(query, own)
+
 
 def _rank(docs: DataFrame, items: Sequence[Row], k: int, weighting: Weighting, blocking: Blocking) -> DataFrame:
     vocabulary = sorted({term for item in items for term in item.terms})

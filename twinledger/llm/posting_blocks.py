@@ -17,7 +17,7 @@ import numpy as np
 
 from twinledger.llm import arrays
 
-_POSTINGS_AT_ONCE = 2**14
+_POSTINGS_AT_ONCE = 2**13
 
 
 class Query(NamedTuple):
