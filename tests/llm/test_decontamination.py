@@ -1,8 +1,12 @@
 """Benchmark decontamination on questions made up for the test."""
 
+import random
+import re
+from collections import defaultdict
+
 from tests.llm.corpora import Author, documents, with_clashing_columns
 from tests.support import rows
-from twinledger.llm.decontamination import drop_contaminated, find_contamination
+from twinledger.llm.decontamination import NUMBER_WORDS, OPENERS, UNITS, drop_contaminated, find_contamination
 
 QUESTION = (
     "{0} walks {1} {2} to the market, where {3} gives {4} {5} apples. "
@@ -38,6 +42,86 @@ def test_copies_and_consistent_rewrites_are_found_and_others_are_not(spark):
     assert found == [*verbatim, (13, 1, 24, 5), (15, 1, 14, 0), (17, 2, 6, 0), (20, 5, 9, 0)]
 
 
+def test_other_cases_and_values_of_several_words_hide_nothing(spark):
+    question = "{0} has {1} apples and gives {2} of them to {3}. How many apples does {0} have now?"
+    item = question.format("Tom", 12, 5, "Anna")
+    texts = [item.title(), item.replace("How", "how"), question.format("Tom", 30, 9, "Anna").title()]
+    texts.append(question.format("Mary Jane", "forty-two", "twenty-one", "John Smith"))
+    found = find_contamination(documents(spark, list(enumerate(texts))), benchmark(spark, [(1, item)]))
+    assert rows(found, "doc_id", "coverage", "changed_slots") == [(0, 1, 0), (1, 1, 0), (2, 1, 2), (3, 1, 4)]
+
+
+def test_no_item_is_too_short_and_unspaced_scripts_have_words(spark):
+    chinese = "小明有{}个苹果，他给了小红{}个。他还剩几个苹果？"
+    items = [(1, "Who wrote Moby Dick?"), (2, chinese.format(12, 5)), (3, "Why not?")]
+    texts = ["quiz: who wrote moby dick? nobody", "Who wrote Don Quixote?", "WHY NOT", "and why not ask"]
+    texts += [f"请回答{chinese.format(12, 5)}谢谢", chinese.format(30, 7), "小明有一只猫。"]
+    found = find_contamination(documents(spark, list(enumerate(texts))), benchmark(spark, items))
+    assert rows(found, "doc_id", "item_id", "changed_slots") == [(0, 1, 0), (2, 3, 0), (4, 2, 0), (5, 2, 2)]
+
+
+def typed_words(text: str) -> list[tuple[str, str]]:
+    """Each word of a template with its value, for texts whose words are separated by one space or by a full stop."""
+    typed: list[tuple[str, str]] = []
+    for stop, word in re.findall(r"(\.?) ?(\w+)", text):
+        kind, before = word.lower(), typed[-1][0] if typed else None
+        if word.isdigit() or kind in NUMBER_WORDS:
+            kind = "<number>"
+        elif kind in UNITS and before == "<number>":
+            kind = "<unit>"
+        elif word.istitle() and kind not in OPENERS:
+            kind = "<name>"
+        if kind == before and kind in ("<number>", "<name>") and not stop and not word.isdigit():
+            word = f"{typed.pop()[1]} {word}"
+        typed.append((kind, word.lower()))
+    return typed
+
+
+def by_brute_force(text: str, item: str) -> tuple | None:
+    """Every window of the item against every window of the text."""
+    matches = []
+    for mine, theirs in ([*map(typed_words, pair)] for pair in ((text, item), (text.lower(), item.lower()))):
+        width, covered = min(8, len(theirs)), defaultdict(set)
+        for start in range(len(theirs) - width + 1):
+            shape, values = zip(*theirs[start : start + width], strict=True)
+            is_telling = width >= 5 and 2 * sum(kind[0] == "<" for kind in shape) <= width
+            for at in range(len(mine) - width + 1):
+                own_shape, own_values = zip(*mine[at : at + width], strict=True)
+                if own_shape == shape and (is_telling or own_values == values):
+                    covered[at - start] |= {*range(start, start + width)}
+        alignments = []
+        for shift, places in covered.items():
+            slots = {(theirs[at][1], mine[at + shift][1]) for at in places if theirs[at][0][0] == "<"}
+            consistency = min(len({slot[side] for slot in slots}) for side in (0, 1)) / len(slots) if slots else 1
+            if consistency >= 0.8:
+                alignments.append((places, consistency, sum(old != new for old, new in slots)))
+        if alignments:
+            places, consistencies, changes = zip(*alignments, strict=True)
+            if (words := len(set().union(*places))) >= min(13, 0.6 * len(theirs)):
+                matches.append((words / len(theirs), words, min(consistencies), max(changes)))
+    return max(matches, default=None)
+
+
+def test_random_rewrites_against_a_comparison_of_all_windows(spark):
+    draw, kinds = random.Random(1), [["Ann", "Bob", "Cyd"], ["3", "40", "ten", "two"], ["km", "cups"], ["How", "the"]]
+    kinds += [[word] for word in "gives takes apples runs near. far left".split()]
+
+    def rewritten(words: list[str]) -> str:
+        swaps = {old: new for kind in kinds for old, new in zip(kind, draw.sample(kind, len(kind)), strict=True)}
+        swaps, slips = draw.choice([swaps, swaps, {}]), draw.choice([0, 0.05, 0.3])
+        kind_of = {word: kind for kind in kinds for word in kind}
+        words = [draw.choice(kind_of[word]) if draw.random() < slips else swaps.get(word, word) for word in words]
+        return draw.choice([str, str, str.upper])(" ".join(["far", *words[draw.choice([0, 0, 6]) :], "left"]))
+
+    items = [[draw.choice(draw.choice(kinds)) for _ in range(size)] for size in (6, 9, 12, 20, 20, 30, 30, 45)]
+    texts, items = [rewritten(item) for item in items * 20], [" ".join(item) for item in items]
+    compared = ((at, n, by_brute_force(text, item)) for at, text in enumerate(texts) for n, item in enumerate(items))
+    expected = [(at, number, *figures) for at, number, figures in compared if figures]
+    found = find_contamination(documents(spark, list(enumerate(texts))), benchmark(spark, list(enumerate(items))))
+    figures = ("coverage", "matched_words", "slot_consistency", "changed_slots")
+    assert rows(found, "doc_id", "item_id", *figures) == expected and 50 < len(expected) < len(texts)
+
+
 def test_odd_rows_are_reported_once_and_clean_ones_stay(spark):
     long = f"{Author(2).text(50_000)} {'1,' * 20_000} {ORIGINAL}"
     docs = documents(spark, [(1, None), (2, ""), *[(3, "clean"), (3, ORIGINAL)] * 2, (None, long)])

@@ -3,6 +3,9 @@
 Texts become templates, in which those three kinds of word are typed placeholders, the slots. Windows
 of the templates are joined by their hash. A match counts if the document fills the item's slots
 consistently: where the item repeats a value the document repeats one, and the other way round.
+
+Names are known only by their capitals, which a copy may have changed. So every text is compared in two spellings:
+as written, and in lower case, where it has no names. The better match stands.
 """
 
 from dataclasses import dataclass
@@ -29,11 +32,33 @@ UNITS = """
     cent cents dollar dollars euro euros yen
     percent degree degrees
 """.split()
-# Shorter items turn up in any text by chance.
-MIN_ITEM_WORDS = 5
+# Words that are capitalised for opening a sentence or a question, and are no names.
+OPENERS = """
+    a an the this that these those there each every all some it he she they we you his her their its our my your
+    how what which who whom whose when where why is are was were do does did has have had can could would should
+    if then after before while since in on at by for from to with of and but or so as now
+    question problem answer find calculate compute determine solve suppose given let
+""".split()
 
 _BROADCAST_HASHES, _BROADCAST_WINDOWS = 10_000_000, 200_000
-_WORD = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+"
+# A window of fewer words, or one that is mostly slots, fits too much by its template and has to match word for word.
+_TELLING_WORDS = 5
+
+# The scripts that set no spaces, in which each character is a word: Thai, Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_NUMBER_WORD = f"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+_CAPITAL = r"\p{Lu}\p{M}*\p{Ll}"
+_NAME_WORD = f"(?={_CAPITAL})(?!(?i:{'|'.join(OPENERS + NUMBER_WORDS)})(?!{_LETTER})){_LETTER}++"
+# A number or a name of several words, such as "forty-two" or "Mary Jane", counts as one.
+_WORD = "|".join(
+    [
+        f"(?:[0-9]+(?:[.,][0-9]+)*+|{_NUMBER_WORD})(?:[ -]{_NUMBER_WORD})*+",
+        f"{_NAME_WORD}(?:[ -]{_NAME_WORD})*+",
+        f"{_LETTER}+",
+        r"[\p{L}\p{M}]",
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -43,12 +68,14 @@ class Evidence:
     Windows of `window` words that match at the same shift form an alignment. It counts if its slot
     consistency reaches `min_consistency`, where 1 means that the item's values and the document's
     correspond one to one. Such alignments must cover `min_words` of the item or a share of `min_coverage`.
+    An item of under `min_item_words` turns up in any text by chance, and so has to be the whole document.
     """
 
     window: int = 8
     min_consistency: float = 0.8
     min_words: int = 13
     min_coverage: float = 0.6
+    min_item_words: int = 4
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -57,9 +84,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     Columns: `doc_id`, `item_id`, `matched_words`, `coverage`, `slot_consistency`, and `changed_slots`,
     which is 0 for a verbatim copy.
 
-    Punctuation is ignored, and copies in lower or upper case are found. An item shorter than the window
-    must match whole. Null and empty texts, and items under five words, match nothing. Rows that repeat
-    an id and a text count once, and a null id is reported as null. Other columns are ignored.
+    Punctuation is ignored, and copies in any case are found. An item shorter than the window must match whole.
+    Null texts and those without a word match nothing, and an empty table gives no rows. A very long text is read
+    whole, as one array of its words. Rows that repeat an id and a text count once, and a null id is reported as
+    null. Other columns are ignored.
     """
     return _contamination(docs, benchmark, evidence).drop(*KEY)
 
@@ -74,18 +102,18 @@ def words_of(text: Column) -> Column:
 
 
 def template_of(words: Column) -> Column:
-    """The words in lower case, with placeholders for numbers, for units after them, and for capitalised words."""
+    """The words in lower case, with placeholders for numbers, for units after them, and for names."""
 
     def is_number(lowered: Column) -> Column:
         """Words are made of letters or of digits, and digits sort first."""
-        return (lowered < "a") | lowered.isin(NUMBER_WORDS)
+        return (lowered < "a") | F.substring_index(F.substring_index(lowered, " ", 1), "-", 1).isin(NUMBER_WORDS)
 
     def canonical(word: Column, i: Column) -> Column:
         def typed(lowered: Column) -> Column:
             return (
                 F.when(is_number(lowered), NUMBER)
                 .when(lowered.isin(UNITS) & is_number(F.lower(F.get(words, i - 1))), UNIT)
-                .when((word != lowered) & word.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), NAME)
+                .when((word != lowered) & word.rlike(f"^{_CAPITAL}") & ~lowered.isin(OPENERS), NAME)
                 .otherwise(lowered)
             )
 
@@ -94,24 +122,25 @@ def template_of(words: Column) -> Column:
     return F.transform(words, canonical)
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+def _hits(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     """The windows of the documents, each beside the windows of items that have the same template."""
-    item_windows = lasting(_item_windows(benchmark, window))
-    widths = sorted(row.width for row in item_windows.select("width").distinct().collect()) or [window]
-    texts = _with_template(keyed(docs)).withColumn("width", F.explode(F.lit(widths)))
+    item_windows = lasting(_item_windows(benchmark, evidence))
+    kinds = sorted(item_windows.select("width", "is_whole").distinct().collect()) or [(evidence.window, False)]
+    listed = F.array(*(F.struct(F.lit(width).alias("width"), F.lit(whole).alias("is_whole")) for width, whole in kinds))
+    texts = _with_template(keyed(docs)).select("*", F.inline(listed))
     # The hashes alone can be broadcast for a far larger benchmark, and then only matches are ever shuffled.
     hashes = broadcast_if_small(item_windows.select("hash").distinct(), _BROADCAST_HASHES)
     matches = _windows(texts, *KEY, "doc_id").join(hashes, "hash")
-    joined = matches.join(broadcast_if_small(item_windows.drop("width"), _BROADCAST_WINDOWS), "hash")
-    is_verbatim = F.lower(F.array_join("values", " ")) == F.col("item_values")
-    return joined.where(F.col("is_telling") | is_verbatim)
+    joined = matches.join(broadcast_if_small(item_windows.drop("width", "is_whole"), _BROADCAST_WINDOWS), "hash")
+    return joined.where(F.col("is_telling") | (_plain(F.array_join("values", " ")) == F.col("item_values")))
 
 
 def _contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) -> DataFrame:
-    hits = _hits(docs, benchmark, evidence.window)
-    slots = F.zip_with("item_slots", "values", lambda old, new: F.struct(old.alias("old"), F.lower(new).alias("new")))
-    pair = (*KEY, "doc_id", "item_id", "item_tag", "item_words")
-    alignments = hits.groupBy(*pair, (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    hits = _hits(docs, benchmark, evidence)
+    slots = F.zip_with("item_slots", "values", lambda old, new: F.struct(old.alias("old"), _plain(new).alias("new")))
+    pair = (*KEY, "doc_id", "item_id", "item_tag")
+    spelt = (*pair, "is_lowered", "item_words")
+    alignments = hits.groupBy(*spelt, (F.col("at") - F.col("item_at")).alias("shift")).agg(
         _union(F.sequence("item_at", F.col("item_at") + F.col("width") - 1)).alias("covered"),
         _union(F.filter(slots, lambda slot: slot["old"].isNotNull())).alias("slots"),
     )
@@ -119,7 +148,7 @@ def _contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) ->
     consistency = F.coalesce(F.try_divide(distinct_values, F.size("slots")), F.lit(1.0))
     found = (
         alignments.where(consistency >= evidence.min_consistency)
-        .groupBy(*pair)
+        .groupBy(*spelt)
         .agg(
             F.size(_union(F.col("covered"))).alias("matched_words"),
             F.min(consistency).alias("slot_consistency"),
@@ -128,43 +157,55 @@ def _contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence) ->
         .withColumn("coverage", F.col("matched_words") / F.col("item_words"))
         .where((F.col("matched_words") >= evidence.min_words) | (F.col("coverage") >= evidence.min_coverage))
     )
-    return found.select(*KEY, "doc_id", "item_id", "matched_words", "coverage", "slot_consistency", "changed_slots")
+    best = F.max(F.struct("coverage", "matched_words", "slot_consistency", "changed_slots")).alias("best")
+    figures = (f"best.{name}" for name in ("matched_words", "coverage", "slot_consistency", "changed_slots"))
+    return found.groupBy(*pair).agg(best).select(*KEY, "doc_id", "item_id", *figures)
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of every item, as written and in lower case, where names cannot be told from other words."""
-    spellings = F.explode(F.array(whole_text(), F.lower(whole_text())))
+def _item_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     identity = F.col("item_id").cast("bigint"), F.xxhash64(whole_text()).alias("item_tag")
-    items = benchmark.select(*identity, spellings.alias("text"))
-    items = _with_template(items).withColumn("item_words", F.size("words")).where(F.col("item_words") >= MIN_ITEM_WORDS)
-    items = items.withColumn("width", F.least("item_words", F.lit(window)))
-    windows = _windows(items, "item_id", "item_tag", "item_words")
-    slots = F.zip_with("shape", "values", lambda token, value: F.when(token.isin(NUMBER, NAME, UNIT), F.lower(value)))
+    items = _with_template(benchmark.select(*identity, whole_text().alias("text"))).where("size(words) > 0")
+    sizes = {
+        "item_words": F.size("words"),
+        "width": F.least(F.size("words"), F.lit(evidence.window)),
+        "is_whole": F.size(F.split(F.array_join("words", " "), "[ -]")) < evidence.min_item_words,
+    }
+    windows = _windows(items.withColumns(sizes), "item_id", "item_tag", "item_words", "is_whole")
+    slots = F.zip_with("shape", "values", lambda token, value: F.when(token.isin(NUMBER, NAME, UNIT), _plain(value)))
+    is_telling = (F.col("width") >= _TELLING_WORDS) & (2 * F.size(F.array_compact(slots)) <= F.col("width"))
     return windows.select(
         "hash",
         "width",
+        "is_whole",
         "item_id",
         "item_tag",
         "item_words",
         F.col("at").alias("item_at"),
-        F.lower(F.array_join("values", " ")).alias("item_values"),
+        _plain(F.array_join("values", " ")).alias("item_values"),
         slots.alias("item_slots"),
-        # A window that is mostly slots fits any table or list of names, so it has to match word for word.
-        (2 * F.size(F.array_compact(slots)) <= F.col("width")).alias("is_telling"),
+        is_telling.alias("is_telling"),
     ).distinct()
 
 
 def _with_template(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("words", words_of(F.col("text"))).withColumn("template", template_of(F.col("words")))
+    """Each text twice, of which one `is_lowered`, with its `words` and their `template`."""
+    spellings = texts.withColumn("is_lowered", F.explode(F.lit([False, True])))
+    words = words_of(F.expr("if(is_lowered, lower(text), text)"))
+    return spellings.withColumn("words", words).withColumn("template", template_of(F.col("words")))
 
 
 def _windows(texts: DataFrame, *kept: str) -> DataFrame:
     """Every window of `width` words: where it is `at`, its template `shape`, that one's `hash`, and its `values`."""
     last = F.size("template") - F.col("width") + 1
-    starts = texts.withColumn("at", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
+    fits = (last == 1) | (last > 1) & ~F.col("is_whole")
+    starts = texts.withColumn("at", F.explode(F.when(fits, F.sequence(F.lit(1), last))))
     shape, values = (F.slice(name, F.col("at"), F.col("width")) for name in ("template", "words"))
-    described = F.xxhash64(shape).alias("hash"), shape.alias("shape"), values.alias("values")
-    return starts.select(*kept, "width", "at", *described)
+    described = F.xxhash64("is_lowered", "is_whole", shape).alias("hash"), shape.alias("shape"), values.alias("values")
+    return starts.select(*kept, "is_lowered", "width", "at", *described)
+
+
+def _plain(words: Column) -> Column:
+    return F.translate(F.lower(words), "-", " ")
 
 
 def _union(arrays: Column) -> Column:
