@@ -1,16 +1,20 @@
 """The secret scan against Python's regular expressions. Every credential here is made up for the test."""
 
 import base64
+import math
 import random
 import re
 import statistics
+import uuid
 from collections import Counter
+from itertools import pairwise
+from string import ascii_letters, ascii_lowercase, digits
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents
-from twinledger.llm.secret_scan import find_secrets, randomness_tests, redact_secrets
+from twinledger.llm.secret_scan import ALPHABETS, find_secrets, randomness_tests, redact_secrets
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 FORMS = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
@@ -53,6 +57,80 @@ def test_random_strings_are_discovered_and_written_ones_are_not(spark):
     assert not any(found[len(keys) :])
 
 
+def made_up_keys(draw: random.Random) -> dict[str, tuple[str, str]]:
+    """A key of each shape, with what stands before it."""
+
+    def symbols(alphabet: str, count: int) -> str:
+        return "".join(draw.choices(alphabet, k=count))
+
+    return {
+        "short": ("", symbols(ascii_letters + digits, 16)),
+        "prefixed": ("key_", symbols("0123456789ABCDEF", 32)),
+        "grouped": ("", str(uuid.UUID(bytes=draw.randbytes(16), version=4))),
+        "letters": ("", symbols(ascii_lowercase, 32)),
+        "in a path": ("https://example.com/services/incoming/", symbols(ascii_letters + digits, 24)),
+    }
+
+
+def made_up_identifier(draw: random.Random) -> str:
+    words = "get set user account balance report request handler default value index buffer window query max".split()
+    style = draw.choice([("", str), ("", str.title), ("_", str), ("_", str.upper), ("-", str), ("/", str)])
+    return style[0].join(map(style[1], draw.sample(words, draw.randint(3, 6))))
+
+
+def by_battery(text: str, rate: float = 0.05) -> list[tuple]:
+    """The three tests and the weighted step-up procedure, one string at a time."""
+
+    def p_value(value: str) -> float:
+        telling = max(len(value) - 16, 0) if re.fullmatch("[a-z]+|[A-Z]+", value) else len(value)
+        if re.fullmatch("[0-9a-f-]+", value, re.I) and re.search("[0-9]", value) and re.search("[a-f]", value, re.I):
+            value = value.replace("-", "")
+        value = value.replace("-", "+").replace("_", "/")
+        alphabet = next(alphabet for alphabet in ALPHABETS if set(value) <= set(alphabet))
+        n, k = len(value), len(alphabet)
+        chi_squared, variance = sum((value.count(s) - n / k) ** 2 / (n / k) for s in alphabet), 2 / (9 * (k - 1))
+        neighbours = list(pairwise(alphabet.index(symbol) - (k - 1) / 2 for symbol in value))
+        statistic = ((chi_squared / (k - 1)) ** (1 / 3) - 1 + variance) ** 2 / variance
+        statistic += (sum((a < 0) != (b < 0) for a, b in neighbours) - (n - 1) / 2) ** 2 / ((n - 1) / 4)
+        statistic += (sum(a * b for a, b in neighbours) / statistics.pvariance(range(k))) ** 2 / (n - 1)
+        return statistics.NormalDist(math.sqrt(telling + 2)).cdf(math.sqrt(statistic)) if statistic <= 21.1 else 1
+
+    def ratio(value: str) -> float:
+        return p_value(value) / math.log(len(value))
+
+    ranked = []
+    for run in re.finditer("[A-Za-z0-9+/_-]{16,}", text):
+        parts = [*re.compile("[A-Za-z0-9]{16,}").finditer(text, *run.span())] if set("/_-") & set(run[0]) else []
+        if parts and p_value(run[0]) > rate:
+            ranked += [(ratio(part[0]), *part.span()) for part in parts]
+        else:
+            ranked.append((min(ratio(string[0]) for string in (run, *parts)), *run.span()))
+    ranked.sort()
+    weight = statistics.mean(math.log(end - start) for _, start, end in ranked)
+    last = max((rank for rank, row in enumerate(ranked, 1) if row[0] * weight <= rate * rank / len(ranked)), default=0)
+    return sorted((start, "random", end) for _, start, end in ranked[:last])
+
+
+def test_keys_of_every_shape_are_found_behind_prefixes_and_separators(spark):
+    draw = random.Random(5)
+    planted = [(shape, *key) for _ in range(100) for shape, key in made_up_keys(draw).items()]
+    found, caught = spans(spark, [f"{before}{key} ends it" for _, before, key in planted]), Counter()
+    for (shape, before, key), own in zip(planted, found, strict=True):
+        caught[shape] += any(start <= len(before) and end == len(before + key) for start, _, end in own)
+    assert len(caught) == 5 and min(caught.values()) >= 85, caught
+
+
+def test_the_battery_equals_its_definition_and_keeps_to_its_rate_of_false_discoveries(spark):
+    draw, texts = random.Random(6), []
+    for _ in range(150):
+        keys = " ".join(map("".join, draw.sample(list(made_up_keys(draw).values()), draw.randint(0, 5))))
+        texts.append(f"{keys} | {' '.join(made_up_identifier(draw) for _ in range(draw.randint(4, 30)))}")
+    found = spans(spark, texts)
+    assert found == list(map(by_battery, texts))
+    false = [[start > text.index("|") for start, *_ in own] or [False] for text, own in zip(texts, found, strict=True)]
+    assert sum(map(len, found)) > 250 and statistics.mean(map(statistics.fmean, false)) <= 0.05
+
+
 def test_the_scores_of_random_strings_are_about_standard_normal(spark):
     draw = random.Random(3)
     values = spark.createDataFrame([(draw.randbytes(40).hex(),) for _ in range(600)], "value string")

@@ -4,6 +4,7 @@ Three patterns find secrets by their form. A battery of randomness tests finds t
 known form but do not look like anything a person would write.
 """
 
+import math
 from collections.abc import Callable
 from operator import add
 
@@ -21,50 +22,64 @@ PATTERNS = {
 RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
 FALSE_DISCOVERY_RATE = 0.05
-
-_DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# The alphabets of decimal, hex, base 32 and base 36. They are inferred only for strings with a digit,
-# so that a long word is measured against mixed-case letters and digits, which it does not resemble.
-_NARROW_ALPHABETS = (
+MIN_LENGTH = 16
+
+# The letters from the rarest in English to the commonest. In this order written text keeps to one end of an
+# alphabet, which the runs and serial tests see.
+_LETTERS = "zqjxkvbywgpfmucdlhrsnioate"
+_DIGITS, _UPPER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_BASE_62 = _DIGITS + _UPPER + _LETTERS
+# A string is measured against the first of these that has all its symbols: decimal, hex, letters, base 32, 36, 62, 64.
+ALPHABETS = (
     _DIGITS,
-    _DIGITS + _LOWER[:6],
-    _DIGITS + _UPPER[:6],
+    _DIGITS + "abcdef",
+    _DIGITS + "ABCDEF",
+    _LETTERS,
+    _LETTERS.upper(),
     _UPPER + "234567",
-    _DIGITS + _LOWER,
-    _DIGITS + _UPPER,
+    _DIGITS + _LETTERS,
+    _DIGITS + _LETTERS.upper(),
+    _BASE_62,
+    "+/" + _BASE_62,
 )
-_BASE_62 = _DIGITS + _UPPER + _LOWER
-_BASE_64 = _DIGITS + _UPPER + _LOWER + "+/"
-_CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
-# Each symbol of written text is taken to add at least this much to the battery's statistic.
+# Each symbol of written text is taken to add at least this much to the battery's statistic. A word departs less
+# from random letters than other text from its alphabet, so its first letters are taken to add nothing.
 _DRIFT_PER_SYMBOL = 1.0
+_FREE_LETTERS = 16
 # One random string in ten thousand exceeds this: the chi-squared quantile for three degrees of freedom.
 _RANDOM_LIMIT = 21.1
 
 
-def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, min_length: int = MIN_LENGTH) -> DataFrame:
     """For every row: `doc_id` and its `spans`, as `secret_spans` gives them.
 
-    A null or empty text has none. Every row is judged alone, whatever its id and other columns.
+    A null or empty text has none, and a very long one is searched whole. Every row is judged alone, whatever its id
+    and other columns, so repeated rows get the same result. An empty table gives no rows.
     """
-    return docs.select(F.col("doc_id").cast("bigint"), secret_spans(whole_text(), rate).alias("spans"))
+    return docs.select(F.col("doc_id").cast("bigint"), secret_spans(whole_text(), rate, min_length).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, mask: str = "[SECRET]", rate: float = FALSE_DISCOVERY_RATE, min_length: int = MIN_LENGTH
+) -> DataFrame:
     """Every row with all its columns, and one mask in place of each run of overlapping spans. Null stays null."""
 
     def masked(spans: Column) -> Column:
         return F.when(F.size(spans) > 0, _masked(whole_text(), spans, mask)).otherwise(F.col("text"))
 
-    return with_text(docs, bind(secret_spans(whole_text(), rate), masked))
+    return with_text(docs, bind(secret_spans(whole_text(), rate, min_length), masked))
 
 
-def secret_spans(text: Column, rate: float = FALSE_DISCOVERY_RATE) -> Column:
+def secret_spans(text: Column, rate: float = FALSE_DISCOVERY_RATE, min_length: int = MIN_LENGTH) -> Column:
     """The `start`, `kind` and exclusive `end` of the secrets in a text, in code points.
 
     They are ordered by start, then as in `KINDS`, and those of different kinds may overlap. The span
     of an assignment is its value. Random strings are reported unless a pattern found the same span.
     `rate` is the tolerated share of written text among one document's random strings.
+
+    The battery tests every run of at least `min_length` base-64 symbols and, of a run that does not look random,
+    the parts of that length between `/`, `_` and `-`. A lower value tests more, but few symbols tell little:
+    random letters of one case need about 24 to be found as often as not.
     """
 
     def as_spans(found: Column, kind: str) -> Column:
@@ -79,7 +94,7 @@ def secret_spans(text: Column, rate: float = FALSE_DISCOVERY_RATE) -> Column:
         kind = F.array(*map(F.lit, KINDS))[span["order"]]
         return F.struct(span["start"].alias("start"), kind.alias("kind"), span["end"].alias("end"))
 
-    random = as_spans(_discoveries(_matches(text, _CANDIDATE), rate), RANDOM)
+    random = as_spans(_discoveries(_candidates(text, rate, min_length), rate), RANDOM)
     known = F.concat(*map(by_form, PATTERNS))
     spans = bind(known, lambda known: F.concat(known, F.array_except(random, as_spans(known, RANDOM))))
     return F.transform(F.sort_array(spans), named)
@@ -90,17 +105,19 @@ def randomness_tests(value: Column) -> Column:
 
     `uniformity` is the chi-squared of the symbol counts over the inferred alphabet, `runs` counts the
     changes between the alphabet's lower and upper half, and `serial` is the correlation of neighbours.
+    Hyphens between groups of hex digits, as in a UUID, are left out.
     """
 
     def with_alphabet(value: Column) -> Column:
         return bind(_alphabet(value), lambda alphabet: _scores(value, alphabet))
 
-    return bind(F.translate(value, "-_", "+/"), with_alphabet)
+    is_grouped = value.rlike("^(?=.*[0-9])(?=.*[a-fA-F])[0-9a-fA-F-]+$")
+    symbols = F.when(is_grouped, F.translate(value, "-", "")).otherwise(F.translate(value, "-_", "+/"))
+    return bind(symbols, with_alphabet)
 
 
 def _alphabet(value: Column) -> Column:
-    narrow = (F.when(value.rlike(f"^(?=.*[0-9])[{symbols}]+$"), symbols) for symbols in _NARROW_ALPHABETS)
-    return F.coalesce(*narrow, F.when(value.rlike("[+/]"), _BASE_64), F.lit(_BASE_62))
+    return F.coalesce(*(F.when(value.rlike(f"^[{symbols}]+$"), symbols) for symbols in ALPHABETS))
 
 
 def _scores(value: Column, alphabet: Column) -> Column:
@@ -122,24 +139,53 @@ def _scores(value: Column, alphabet: Column) -> Column:
     return bind(F.transform(F.split(value, ""), lambda symbol: F.instr(alphabet, symbol) - centre), from_symbols)
 
 
-def _discoveries(candidates: Column, rate: float) -> Column:
-    """The candidates that the Benjamini-Hochberg procedure, weighted by log length, declares random.
+def _candidates(text: Column, rate: float, min_length: int) -> Column:
+    """The tested runs. One that is not significant by itself gives way to its long parts, if it has any.
+
+    Any other ranks with the best of its parts, so that a prefix can widen a span but never hide it.
+    """
+
+    def whole_or_parts(run: Column) -> Column:
+        def choice(tested: Column) -> Column:
+            is_enough = (tested[0]["p_value"] <= rate) | (F.size(tested) == 1)
+            whole = tested[0].withField("ratio", F.array_min(tested["ratio"]))
+            return F.when(is_enough, F.array(whole)).otherwise(F.slice(tested, 2, F.size(tested)))
+
+        def in_text(part: Column) -> Column:
+            ends = ((part[end] + run["start"]).alias(end) for end in ("start", "end"))
+            return F.struct(*ends, part["value"].alias("value"))
+
+        parts = F.transform(_matches(run["value"], f"[A-Za-z0-9]{{{min_length},}}"), in_text)
+        strings = F.when(run["value"].rlike("[/_-]"), F.array_prepend(parts, run)).otherwise(F.array(run))
+        return bind(F.transform(strings, _tested), choice)
+
+    return F.flatten(F.transform(_matches(text, f"[A-Za-z0-9+/_-]{{{min_length},}}"), whole_or_parts))
+
+
+def _tested(candidate: Column) -> Column:
+    """A `candidate` with its `p_value`, its log length as `weight`, and first of all the `ratio` of the two.
 
     The squared scores add up to a statistic that stays near 3 for a random string and grows with the
     length of a written one. The p-value is the chance of so small a sum in written text of that length.
     """
+    length, is_word = candidate["end"] - candidate["start"], candidate["value"].rlike("^([a-z]+|[A-Z]+)$")
+    telling = F.when(is_word, F.greatest(length - _FREE_LETTERS, F.lit(0))).otherwise(length)
+
+    def p_value(statistic: Column) -> Column:
+        shortfall = F.sqrt(statistic) - F.sqrt(_DRIFT_PER_SYMBOL * telling + 2)
+        return F.when(statistic <= _RANDOM_LIMIT, _normal_cdf(shortfall)).otherwise(1.0)
 
-    def tested(one: Column) -> Column:
-        length = one["end"] - one["start"]
+    def weighed(p: Column) -> Column:
+        fields = {"ratio": p / F.log(length), "weight": F.log(length), "p_value": p, "candidate": candidate}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
 
-        def p_value(statistic: Column) -> Column:
-            shortfall = F.sqrt(statistic) - F.sqrt(_DRIFT_PER_SYMBOL * length + 2)
-            return F.when(statistic <= _RANDOM_LIMIT, _normal_cdf(shortfall)).otherwise(1.0)
+    scores = randomness_tests(candidate["value"])
+    statistic = bind(scores, lambda z: z["uniformity"] ** 2 + z["runs"] ** 2 + z["serial"] ** 2)
+    return bind(bind(statistic, p_value), weighed)
 
-        scores, weight = randomness_tests(one["value"]), F.log(length)
-        statistic = bind(scores, lambda z: z["uniformity"] ** 2 + z["runs"] ** 2 + z["serial"] ** 2)
-        ratio = bind(statistic, p_value) / weight
-        return F.struct(ratio.alias("ratio"), weight.alias("weight"), one.alias("candidate"))
+
+def _discoveries(tested: Column, rate: float) -> Column:
+    """The candidates that the weighted Benjamini-Hochberg procedure declares random."""
 
     def accepted(ranked: Column) -> Column:
         def last_passing(weights: Column) -> Column:
@@ -148,7 +194,7 @@ def _discoveries(candidates: Column, rate: float) -> Column:
 
         return F.slice(ranked["candidate"], 1, bind(_sum(ranked["weight"]), last_passing))
 
-    return bind(F.sort_array(F.transform(candidates, tested)), accepted)
+    return bind(F.sort_array(tested), accepted)
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -202,5 +248,13 @@ def _sum(values: Column) -> Column:
 
 
 def _normal_cdf(z: Column) -> Column:
-    """A logistic approximation, good to about 0.0002."""
-    return 1 / (1 + F.exp(-1.5976 * z - 0.070566 * z**3))
+    """Formula 26.2.17 of Abramowitz and Stegun, good to seven places."""
+
+    def at(z: Column) -> Column:
+        t, series = 1 / (1 + 0.2316419 * F.abs(z)), F.lit(0.0)
+        for coefficient in (1.330274429, -1.821255978, 1.781477937, -0.356563782, 0.319381530):
+            series = (series + coefficient) * t
+        tail = F.exp(-z * z / 2) / math.sqrt(math.tau) * series
+        return F.when(z < 0, tail).otherwise(1 - tail)
+
+    return bind(z, at)
