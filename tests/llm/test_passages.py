@@ -3,11 +3,13 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import Author, documents, in_order, shingles, words_of
-from twinledger.llm.compact_windows import compact_windows
+from twinledger.llm.compact_windows import Windows, compact_windows
 from twinledger.llm.passages import duplicate_passages, remove_duplicate_passages
 
 
@@ -54,6 +56,27 @@ def test_short_passages_at_the_threshold_are_all_found(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_a_teaser_in_the_source_does_not_hide_the_passage_behind_it(spark):
+    author, texts = Author(7), []
+    for _ in range(30):
+        passage = author.words(60)
+        texts += [" ".join([*passage[:15], *author.words(10), *passage]), " ".join([*passage[:30], "0", *passage[31:]])]
+    found = duplicate_passages(documents(spark, list(enumerate(texts)))).where("NOT kept").collect()
+    assert sorted(map(tuple, found)) == [(at, 0, 60, at - 1, 41 / 51, False) for at in range(1, 60, 2)]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_windows_meet_their_best_partner_among_repeated_phrases(seed):
+    author = Author(seed)
+    phrases = [author.text(author.draw.randint(4, 20)) for _ in range(8)]
+    source = " ".join(author.draw.choices(phrases, k=25))
+    copy = " ".join(word for word in author.edited(source, 5).split() if author.draw.random() > 0.01)
+    _, similarity, _ = Windows(pa.array([copy]), 5, 46).compare(Windows(pa.array([source]), 5, 46), 0.8)
+    mine, theirs = ([shingles(w[at : at + 50], 5) for at in range(len(w) - 49)] for w in (copy.split(), source.split()))
+    best = np.array([max(len(one & other) / len(one | other) for other in theirs) for one in mine])
+    assert (similarity <= best).all() and ((similarity >= 0.8) == (best >= 0.8)).all()
+
+
 def test_an_earlier_holder_of_most_of_a_passage_does_not_hide_its_repeat(spark):
     author, texts = Author(2), []
     for _ in range(30):

@@ -5,6 +5,7 @@ that lie in the range and include the node share one min-hash. These compact win
 2021) describe every window of at least w tokens with only about 2 / w entries per token.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ _LOW = np.uint64(2**32 - 1)
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 _WINDOWS_AT_ONCE = 8192
+_CELLS_AT_ONCE = 2**18
 
 
 class CompactWindows(NamedTuple):
@@ -85,29 +87,41 @@ class Windows:
         # Mixed with their row number, values find only their equals in the same row of another column.
         self._own_hash = self.hash + arrays.mix(self.row)
         self._own_tokens = tokens + np.repeat(arrays.mix(np.arange(len(counts))), np.diff(self.bounds))
+        # A token is the first of its kind in the windows that start up to so many places before it.
+        place = np.arange(len(tokens))
+        since = np.maximum(_previous(self._own_tokens) + 1, np.repeat(self.bounds[:-1], np.diff(self.bounds)))
+        self._lead = np.minimum(place - since, width - 1)
+        self._sizes = _covering(place, self._lead, len(tokens))
 
     def compare(self, other: "Windows", least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each window: its partner's start in that row of `other`, their Jaccard similarity, and their equality.
 
-        The partner is an equal window if there is one, and else is aligned on the first shared token.
-        A window of which a share under `least` occurs in the other text at all gets a similarity of 0.
+        The similarity reaches `least` whenever any window's of that row does. The partner is an equal window if there
+        is one, else the one aligned on the first shared token if that suffices, and else the best of all. A window
+        that shares too few tokens with the whole row gets a similarity of 0.
         """
         twin = arrays.positions_in(self._own_hash, other._own_hash)
         is_equal = twin >= 0
         partner, similarity = np.append(other.start, 0)[twin], is_equal.astype(float)
 
         place = arrays.positions_in(self._own_tokens, other._own_tokens)
-        shared, shared_before = np.flatnonzero(place >= 0), arrays.bounds_of(place >= 0)
-        is_close = shared_before[self.start + self.width] - shared_before[self.start] >= max(least * self.width, 1)
-        close = np.flatnonzero(is_close & ~is_equal & (np.diff(other.bounds) >= self.width)[self.row])
+        shared, smallest = np.flatnonzero(place >= 0), np.full(len(self.bounds) - 1, np.iinfo(np.int32).max)
+        np.minimum.at(smallest, other.row, other._sizes[other.start])
+        common = _covering(shared, self._lead[shared], len(place))[self.start]
+        at_most = common / (self._sizes[self.start] + np.maximum(smallest[self.row] - common, 0))
+        close = np.flatnonzero((at_most >= least) & (common > 0) & ~is_equal)
         for tried in np.array_split(close, len(close) // _WINDOWS_AT_ONCE + 1):
             start, row = self.start[tried], self.row[tried]
-            anchor = shared[shared_before[start]]
+            anchor = shared[np.searchsorted(shared, start)]
             aligned = place[anchor] - anchor + start
             partner[tried] = np.clip(aligned, other.bounds[row], other.bounds[row + 1] - self.width)
-            mine, theirs = self._sorted_tokens(start), other._sorted_tokens(partner[tried])
-            union = _distinct(np.sort(np.hstack([mine, theirs]), kind="stable"))
-            similarity[tried] = (_distinct(mine) + _distinct(theirs) - union) / union
+            union = _distinct(np.sort(np.hstack([self._tokens_from(start), other._tokens_from(partner[tried])])))
+            similarity[tried] = (self._sizes[start] + other._sizes[partner[tried]] - union) / union
+
+        short = close[similarity[close] < least]
+        cells = np.cumsum(np.diff(other.bounds)[self.row[short]])
+        for tried in (short[begin:end] for begin, end in pairwise(arrays.run_bounds(cells // _CELLS_AT_ONCE))):
+            partner[tried], similarity[tried] = self._best_partners(other, tried)
         return partner - other.bounds[self.row], similarity, is_equal
 
     def lacking_in(self, other: "Windows", chosen: np.ndarray, count: int) -> np.ndarray:
@@ -119,8 +133,37 @@ class Windows:
             is_least[starts[:, None] + order[:, :count]] = True
         return np.flatnonzero(is_least & is_lacking)
 
-    def _sorted_tokens(self, starts: np.ndarray) -> np.ndarray:
-        return np.sort(self._own_tokens[starts[:, None] + np.arange(self.width)])
+    def _best_partners(self, other: "Windows", windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Slide each window along its whole row of `other`: where it is most similar, and how much."""
+        start, row, salt = self.start[windows], self.row[windows], arrays.mix(~windows)
+        lengths = np.diff(other.bounds)[row]
+        owner, place = arrays.owners(lengths), arrays.ranges(other.bounds[row], lengths)
+        mine = (self._tokens_from(start) + salt[:, None]).ravel()
+        held = np.flatnonzero(arrays.positions_in(other._own_tokens[place] + salt[owner], mine) >= 0)
+        common = _covering(held, other._lead[place[held]], len(place))
+        scores = common / (self._sizes[start][owner] + other._sizes[place] - common)
+        scores[place > other.bounds[row + 1][owner] - self.width] = -1
+        firsts = arrays.bounds_of(lengths)[:-1]
+        highest = np.flatnonzero(scores == np.maximum.reduceat(scores, firsts)[owner])
+        best = highest[np.searchsorted(highest, firsts)]
+        return place[best], scores[best]
+
+    def _tokens_from(self, starts: np.ndarray) -> np.ndarray:
+        return self._own_tokens[starts[:, None] + np.arange(self.width)]
+
+
+def _previous(values: np.ndarray) -> np.ndarray:
+    """For each value, the last earlier position that has the same, or -1."""
+    first, previous = arrays.positions_in(values, values), np.full(len(values), -1)
+    again = np.flatnonzero(first < np.arange(len(values)))
+    again = again[np.argsort(first[again], kind="stable")]
+    previous[again] = np.where(np.diff(first[again], prepend=-1) == 0, np.roll(again, 1), first[again])
+    return previous
+
+
+def _covering(places: np.ndarray, leads: np.ndarray, size: int) -> np.ndarray:
+    """For each position, how many of the places lie on it or at most their lead after it."""
+    return np.cumsum(np.bincount(places - leads, minlength=size + 1) - np.bincount(places + 1, minlength=size + 1))[:-1]
 
 
 def _distinct(sorted_rows: np.ndarray) -> np.ndarray:
