@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -91,6 +92,16 @@ def test_each_language_has_its_own_threshold_and_odd_rows_a_verdict(spark):
     assert all(row.kept == (row.perplexity is not None and row.perplexity < row.threshold) for row in found)
 
 
+def test_training_texts_do_not_move_a_threshold_and_a_very_long_text_is_scored_whole(spark):
+    trusted, unseen = prose(1, 100), [f"{text} new" for text in (*prose(2, 20), " ".join(prose(3, 10_000)))]
+    rows = [*((0, text, "en") for text in trusted), *((1, text, "en") for text in unseen), (2, trusted[0], "xx")]
+    model = kneser_ney.train(documents(spark, list(enumerate(trusted))))
+    found = judge_quality(documents(spark, rows), model, quantile=0.5).collect()
+    median = statistics.median(row.perplexity for row in found if row.doc_id == 1)
+    assert all(row.threshold == pytest.approx(median, rel=1e-3) for row in found if row.lang == "en")
+    assert [row.kept for row in found if row.lang == "xx"] == [True] and len(unseen[-1]) > 2**21
+
+
 def test_empty_tables(spark):
     model = kneser_ney.train(documents(spark, []))
     assert judge_quality(documents(spark, []), model).collect() == []

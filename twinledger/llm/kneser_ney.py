@@ -90,12 +90,16 @@ class Smoothing(NamedTuple):
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The staged counts and rare words by shard, and the broadcast coded words, `Smoothing` and weights by code."""
+    """The staged counts and rare words by shard, and the broadcast coded words, `Smoothing` and weights by code.
+
+    `texts` has the `tag` of every text that the model was trained on.
+    """
 
     counts: DataFrame
     shards: int
     coded: Broadcast
     weights: Broadcast
+    texts: DataFrame
 
 
 def train(docs: DataFrame) -> TrigramModel:
@@ -125,7 +129,8 @@ def train(docs: DataFrame) -> TrigramModel:
         weights = context.broadcast((tuple(smoothing), _coded_weights(words, size, smoothing)))
         rare = lasting(_rare_words(words, tallies, shards))
     counts = counts.select("shard", "data", F.lit(_COUNTS).alias("kind"))
-    return TrigramModel(counts.union(rare.withColumn("kind", F.lit(_RARE_WORDS))), shards, coded, weights)
+    seen = lasting(keyed(docs).select("tag").distinct())
+    return TrigramModel(counts.union(rare.withColumn("kind", F.lit(_RARE_WORDS))), shards, coded, weights, seen)
 
 
 def log_perplexities(docs: DataFrame, model: TrigramModel, passes: int = 4) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from twinledger.llm.frames import KEY, broadcast_if_small, keyed, lasting
 from twinledger.llm.kneser_ney import TrigramModel, log_perplexities
+from twinledger.operators.joins import lookup
 
 # Quantiles are taken over a histogram of log-perplexities with this many bins to the nat.
 _BINS_PER_NAT = 1000
@@ -19,18 +20,24 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def judge_quality(docs: DataFrame, model: TrigramModel, quantile: float = 0.9) -> DataFrame:
     """For every row: `doc_id`, `lang`, `perplexity`, its language's `threshold`, and whether it is `kept`.
 
-    The threshold is the `quantile` of the perplexities of all that language's rows, rounded up by at most
-    a thousandth, and documents below it are kept. So ties stay or go together.
+    The threshold is the `quantile` of the perplexities of all that language's rows whose text the model has not
+    seen, rounded up by at most a thousandth, and documents below it are kept. So ties stay or go together. The texts
+    that it was trained on score far too well to compare with, and count only in a language that has no others.
 
-    A null language is one of its own. A null text or one without words has no perplexity and is not kept.
-    Repeated rows each count and get the same result, and ids may be null. Other columns are ignored.
+    A null language is one of its own. A null text or one without words has no perplexity and is not kept. A very
+    long text is scored whole, in memory of some 40 times its size. Repeated rows each count and get the same result,
+    and ids may be null. An empty table gives no rows. Other columns are ignored.
     """
     rows = keyed(docs, F.col("lang").cast("string")).join(log_perplexities(docs, model), list(KEY), "left")
+    rows = lookup(rows, model.texts.withColumn("seen", F.lit(True)), ["tag"], "left")
     own_bin = F.floor(F.col("log_perplexity") * _BINS_PER_NAT).alias("bin")
-    scored = lasting(rows.select("doc_id", "lang", F.exp("log_perplexity").alias("perplexity"), own_bin))
+    scored = lasting(rows.select("doc_id", "lang", F.exp("log_perplexity").alias("perplexity"), own_bin, "seen"))
 
-    histogram = scored.where("bin IS NOT NULL").groupBy("lang", "bin").count()
+    bins = scored.where("bin IS NOT NULL").groupBy("lang", "bin")
+    histogram = bins.agg(F.count("*").alias("rows"), F.expr("count_if(seen IS NULL) AS unseen"))
     language = Window.partitionBy("lang")
+    has_unseen = F.max("unseen").over(language) > 0
+    histogram = histogram.withColumn("count", F.when(has_unseen, F.col("unseen")).otherwise(F.col("rows")))
     share_so_far = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
     reached = histogram.withColumn("share", share_so_far).where(F.col("share") >= quantile)
     limits = reached.groupBy(F.col("lang").alias("language")).agg(F.min("bin").alias("last_bin"))
