@@ -1,6 +1,9 @@
 """Language identification on held-out text of made-up languages."""
 
+import re
+
 import pytest
+import zstandard
 
 from tests.llm.corpora import Author, documents
 from twinledger.llm.language import drop_unidentified, identify_languages, train_dictionaries
@@ -21,6 +24,33 @@ def test_held_out_texts_of_any_length(spark, dictionaries):
     assert [(row.lang_pred, row.kept) for row in sorted(found.collect())] == [(name, True) for name, _ in texts]
 
 
+def test_winner_and_score_follow_from_compressing_with_every_dictionary(spark, dictionaries):
+    def size(text: str, content: bytes) -> int:
+        search = {"strategy": zstandard.STRATEGY_LAZY, "min_match": 4, "search_log": 3, "write_content_size": False}
+        settings = zstandard.ZstdCompressionParameters(window_log=18, hash_log=17, chain_log=17, **search)
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
+        letters = f" {' '.join(re.findall('[a-zé]+', text.lower()))} ".encode()
+        return sum(len(compress(letters[at : at + 2048] + bytes(64))) for at in range(0, len(letters), 2048))
+
+    texts = [f"{AUTHORS['aa'].text(n)}, 42 {AUTHORS['cc'].text(m).upper()}!" for n in (1, 9, 700) for m in (0, 8, 900)]
+    found = sorted(identify_languages(documents(spark, list(enumerate(texts))), dictionaries).collect())
+    for row, text in zip(found, texts, strict=True):
+        (least, winner), (second, _), _ = sorted((size(text, content), name) for name, content in dictionaries.items())
+        assert (row.lang_pred, row.score) == (winner, 1 - least / second)
+
+
+def test_a_tie_goes_to_the_dictionary_given_first_and_is_not_kept(spark, dictionaries):
+    twins = dict.fromkeys(["zz", "aa"], dictionaries["aa"])
+    assert identify_languages(documents(spark, [(1, AUTHORS["aa"].text(30))]), twins).first()[1:] == ("zz", 0, False)
+
+
+def test_too_many_languages_are_refused_instead_of_thinned(spark):
+    with pytest.raises(ValueError, match="max_languages"):
+        train_dictionaries(documents(spark, [(1, "text", name) for name in AUTHORS]), max_languages=2)
+
+
 def test_the_whole_text_decides(spark, dictionaries):
     docs = documents(spark, [(1, f"{AUTHORS['aa'].text(900)} {AUTHORS['bb'].text(3000)}", "aa")])
     assert identify_languages(docs, dictionaries).first().lang_pred == "bb"

@@ -21,35 +21,34 @@ _TAIL = bytes(64)
 # A long text would soon be its own best dictionary, so it is compressed in pieces of this size.
 _PIECE_BYTES = 2048
 _EXCERPT_CHARS = 512
-_EXCERPTS_IN_ALL = 50_000
 # Every ASCII byte that is no lower-case letter becomes a space.
 _LETTERS_ONLY = bytes(byte if byte >= 128 or chr(byte).islower() else 32 for byte in range(256))
 _VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
-def train_dictionaries(docs: DataFrame, excerpts: int = 256) -> dict[str, bytes]:
+def train_dictionaries(docs: DataFrame, excerpts: int = 256, max_languages: int = 2000) -> dict[str, bytes]:
     """A raw-content zstandard dictionary for every value of `lang`, the most common first.
 
     A dictionary is a bounded sample: the middle 512 characters of `excerpts` documents, picked by a hash of
-    the text, or longer excerpts of a language that has fewer. Beyond 50,000 excerpts in all, every language
-    gets less. Rows without a language or without a letter teach nothing, and equal texts count once.
+    the text, or longer excerpts of a language that has fewer. Every task carries all the dictionaries, so more
+    than `max_languages` raise an error. Rows without a language or without a letter teach nothing, and equal texts
+    count once. An empty table gives no dictionary.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     labelled = labelled.where(F.col("text").rlike(r"\p{L}")).dropna().withColumn("draw", F.xxhash64("text"))
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("draw").alias("texts"))
-    languages = sizes.orderBy(F.desc("rows"), "lang").limit(_EXCERPTS_IN_ALL + 1).toArrow()
-    if len(languages) > _EXCERPTS_IN_ALL:
-        raise ValueError(f"lang has over {_EXCERPTS_IN_ALL} values, too many to be languages")
-    wanted = min(excerpts, _EXCERPTS_IN_ALL // max(len(languages), 1))
+    languages = sizes.orderBy(F.desc("rows"), "lang").limit(max_languages + 1).toArrow()
+    if len(languages) > max_languages:
+        raise ValueError(f"lang has over {max_languages} values; raise max_languages if they are all languages")
 
     # Only about twice as many texts as wanted are drawn, so a common language sends no more rows than a rare one.
     drawn = labelled.join(F.broadcast(docs.sparkSession.createDataFrame(languages)), "lang")
-    drawn = drawn.where(F.shiftrightunsigned("draw", 11) / 2**53 * F.col("texts") < 2 * wanted + 20)
-    length = (wanted * _EXCERPT_CHARS / F.least("texts", F.lit(wanted))).cast("int")
+    drawn = drawn.where(F.shiftrightunsigned("draw", 11) / 2**53 * F.col("texts") < 2 * excerpts + 20)
+    length = (excerpts * _EXCERPT_CHARS / F.least("texts", F.lit(excerpts))).cast("int")
     start = F.greatest((F.length("text") - length) / 2, F.lit(0)).cast("int") + 1
     candidates = drawn.select("lang", "draw", F.substring("text", start, length).alias("excerpt")).distinct()
     size_so_far = F.sum(F.length("excerpt")).over(Window.partitionBy("lang").orderBy("draw"))
-    sample = candidates.withColumn("size", size_so_far).where(F.col("size") <= wanted * _EXCERPT_CHARS)
+    sample = candidates.withColumn("size", size_so_far).where(F.col("size") <= excerpts * _EXCERPT_CHARS)
 
     found = {language: {} for language in languages["lang"].to_pylist()}
     for row in sorted(sample.collect()):
@@ -65,7 +64,8 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     none. A document with a score under `min_margin` still gets its best guess but is not kept.
 
     A null or empty text, one without a letter, and any text when there are no dictionaries is `und`,
-    scores 0 and is not kept. Every row is judged alone, by its text only.
+    scores 0 and is not kept. A very long text is compressed piece by piece. Every row is judged alone, by its text
+    only, so ids and other columns play no part. An empty table gives no rows.
     """
     return _verdicts(docs, dictionaries, min_margin).drop(*KEY)
 
