@@ -37,16 +37,14 @@ class Similarity:
     """When two documents are linked, and how such links are searched for.
 
     Their sets of `shingle_words`-word shingles must have a Jaccard similarity of at least `percent`. A pair
-    is sure to be compared if it agrees on `sure_bands` of the `bands`. With the defaults, a pair at exactly
-    80 percent falls short of that once in 80,000 times, and a pair at 85 percent once in 30 million.
-    A cell holds about `cell_places` documents, and fewer long ones.
+    is compared if it agrees on any of the `bands`. With the defaults, a pair at exactly 80 percent agrees on none
+    about once in 20 million times. A cell holds about `cell_places` documents, and fewer long ones.
     """
 
     shingle_words: int = 5
     percent: int = 80
     bands: int = 32
     band_rows: int = 4
-    sure_bands: int = 3
     cell_places: int = 256
 
 
@@ -56,6 +54,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Words are split at ASCII white space, with A to Z in lower case. A text with too few words has them
     all as one shingle. A null text or one without words has no shingle and is linked with nothing.
     Repeated rows get the same result each. A null id is the lowest only where a group has no other.
+    A very long text is read whole, in memory of some twenty times its size. An empty table gives no rows.
     Other columns are ignored.
     """
     groups = _groups(docs, similarity)
@@ -106,7 +105,7 @@ def _labels(nodes: DataFrame, texts: DataFrame, similarity: Similarity, steps: S
     cells = members.select("leader", "node", "places", F.explode(own_cells).alias("cell"))
     labels = components(_links(*steps.stage_measured(cells, F.sum("places")), texts, similarity), steps)
 
-    unsettled = _unsettled(members.where("cells > 1"), labels, similarity)
+    unsettled = _unsettled(members.where("cells > 1"), labels)
     unsettled, shingles = steps.stage_measured(unsettled, F.sum("n_shingles"))
     if not shingles:
         return labels
@@ -118,21 +117,17 @@ def _labels(nodes: DataFrame, texts: DataFrame, similarity: Similarity, steps: S
 
 
 def _circle_members(nodes: DataFrame) -> DataFrame:
-    """Each `leader` with every `node` of its buckets, itself included, and how many `bands` bring them together."""
+    """Each `leader` with every `node` of its buckets, itself included."""
     member = ["node", "n_shingles", "places"]
     banded = nodes.select(*member, F.explode("bands").alias("band"))
     leader = F.expr("min_by(node, shiftleft(n_shingles, 32) + hash(node)) AS leader")
     buckets = banded.groupBy("band").agg(leader, F.count("*").alias("size")).where("size > 1")
-    return lookup(banded, buckets, ["band"]).groupBy("leader", *member).agg(F.count("*").alias("bands"))
+    return lookup(banded, buckets, ["band"]).select("leader", *member).distinct()
 
 
-def _unsettled(members: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of divided circles that still span several groups, with their group's `label`.
-
-    A node with fewer than `sure_bands` in divided circles has met every sure partner in an undivided one.
-    """
-    nodes = members.groupBy("node").agg(F.sum("bands").alias("bands")).where(F.col("bands") >= similarity.sure_bands)
-    members = members.join(nodes.join(labels, "node", "left").selectExpr("node", "nvl(label, node) AS label"), "node")
+def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of divided circles that still span several groups, with their group's `label`."""
+    members = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = members.groupBy("leader").agg(F.expr("min(label) < max(label) AS is_mixed")).where("is_mixed")
     return lookup(members, mixed, ["leader"], "left_semi")
 
