@@ -34,6 +34,15 @@ def test_each_stage_takes_effect_and_clean_documents_come_through_whole(run):
     assert len(pieces) == len(expected)
 
 
+def test_a_text_of_several_megabytes_passes_every_stage_whole(run):
+    author = Author(1, vocabulary=300)
+    long = author.text(400_000)
+    rows = [(1, f"{long} token=abcdefgh", "a"), (2, f"{long} and more", "a"), (3, author.text(200), "a")]
+    pieces = sorted((row.piece, row.ids) for row in run(rows, [(1, author.text(20))]) if row.doc_id < 3)
+    tokenizer, _ = both_encoders()
+    assert tokenizer.decode(unpacked(b"".join(ids for _, ids in pieces))[:-1]) == f"{long} token=[SECRET]"
+
+
 def test_bytes_that_are_not_utf8_stop_no_stage(spark, small_sample):
     # The text is deliberately corrupted.
     docs = documents(spark, [(1, Author(1).text(100), "a")])

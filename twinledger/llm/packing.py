@@ -35,7 +35,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Offsets are gapless from 0. Repeated rows are placed once each. Which of two equally long pieces goes
     where depends on how the input is partitioned; the lengths in each sequence do not. A piece whose
     length is null, below 1 or above the capacity fits nowhere, and has nulls. Input columns with the
-    names of the two results are replaced.
+    names of the two results are replaced. An empty table gives no rows.
     """
     spark = pieces.sparkSession
     whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), F.col("length").cast("bigint"))

@@ -38,6 +38,8 @@ def token_pieces(
     one of the `tokenizers` library, by default the byte-level BPE in the folder that TOKENIZER_DIR names.
 
     A null or empty text is the end id alone. Rows with null or repeated ids are encoded like any other.
+    A very long text is encoded whole, in memory of some 40 times its size. An empty table gives no rows.
+    Other columns are ignored.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
