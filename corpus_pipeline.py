@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences: filter, deduplicate, decontaminate, redact and pack."""
+"""From raw documents to packed training sequences: filter, deduplicate, decontaminate, redact and pack.
+
+Every stage takes very long texts whole, accepts null ids, and turns an empty table into an empty one. All but the
+last keep whatever columns they are given, under any names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,27 +19,40 @@ from twinledger.sources.scratch import until_delivery
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop the documents that fit none of them clearly."""
+    """Learn the languages from the documents' own labels, and drop the documents that fit none of them clearly.
+
+    Null and empty texts go, and so do those for which two languages tie. Repeated rows stay or go together.
+    """
     return drop_unidentified(docs, train_dictionaries(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by 80 percent similarity of five-word shingles."""
+    """Keep the first document of each group linked by 80 percent similarity of five-word shingles.
+
+    Of repeated rows one stays, and of different texts under one id the one with the lower hash. Null and empty
+    texts are linked with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the table `benchmark`, even with other values in it."""
+    """Drop the documents that contain an item of the table `benchmark`, even with other values in it.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials and random strings with a mask."""
+    """Replace credentials and random strings with a mask. Every row stays, and a null or empty text as it is."""
     return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its token ids and its place in a sequence of 2048."""
+    """Every piece of every document with its token ids and its place in a sequence of 2048.
+
+    A null or empty text is one end mark, and a repeated row is packed as often as it comes.
+    """
     return pack(token_pieces(docs))
 
 
