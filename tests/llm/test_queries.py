@@ -33,7 +33,10 @@ def test_the_repeated_byte_report_equals_a_count_of_all_windows(spark, small_sam
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in counted
     ]
-    assert_same_rows(queries.repeated_byte_report(spark, small_sample).collect(), expected)
+    found = queries.repeated_byte_report(spark, small_sample).collect()
+    assert_same_rows((row[:5] for row in found), expected)
+    shown = [(doc_id, bool(spans), spans, kept.decode(errors="replace")) for doc_id, _, spans, kept in counted]
+    assert_same_rows(((row.doc_id, *row[5:]) for row in found), shown)
 
 
 def test_every_repeat_of_fifty_words_lies_in_a_shared_passage(spark, sample):
@@ -58,6 +61,14 @@ def test_the_secret_report_digests_the_spans_of_the_patterns(spark, sample):
     assert_same_rows((row[:5] for row in queries.secret_report(spark, sample).collect()), expected)
 
 
+def test_the_battery_takes_hardly_any_word_of_the_samples_for_a_secret(spark, large_sample):
+    texts = dict(table(large_sample, "documents", "doc_id, text"))
+    found = queries.secret_report(spark, large_sample).select("doc_id", "spans").collect()
+    spans = [(doc_id, *place) for doc_id, listed in found for place in re.findall(r"random:(\d+):(\d+)", listed)]
+    words = {doc_id for doc_id, a, b in spans if re.fullmatch("[A-Za-z][a-z]+", texts[doc_id][int(a) : int(b)])}
+    assert len(words) <= len(texts) / 1000
+
+
 def test_exactly_the_documents_with_a_benchmark_item_are_reported(spark, sample):
     def plain(text: str) -> str:
         return " ".join(re.findall(r"\w+", text.lower()))

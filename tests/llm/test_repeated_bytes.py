@@ -50,6 +50,7 @@ def test_crowded_buckets_are_divided_without_losing_a_window(spark):
     author = Author(2, letters="abc", vocabulary=40)
     passage = Author(3).text(25)
     rows = [(number, f"{author.text(12)} {passage} {author.text(12)}") for number in range(150)]
+    rows += rows[:5]
     assert removed(spark, rows, 45, bucket_bytes=300) == by_brute_force(rows, 45)
 
 
@@ -60,6 +61,12 @@ def test_short_windows_over_a_small_alphabet(spark, window):
     assert removed(spark, rows, window) == by_brute_force(rows, window)
 
 
+def test_every_span_comes_from_the_sort(spark, monkeypatch):
+    monkeypatch.setattr("twinledger.llm.repeated_bytes.equal_suffixes", lambda data, starts, *_: starts[:0])
+    text = Author(4).text(200)
+    assert [spans for _, _, spans, _ in removed(spark, [(1, text), (2, text)], 400)] == [[], []]
+
+
 def test_an_empty_table(spark):
     assert removed(spark, [], 400) == []
 

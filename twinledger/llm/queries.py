@@ -84,13 +84,16 @@ def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
 
 
 def repeated_byte_report(spark: SparkSession, location: str) -> DataFrame:
-    """How much of every document lies in repeated strings of 400 bytes, with a digest of what is left."""
+    """How much of every document lies in repeated strings of 400 bytes, where, and the `text` that is left."""
     return remove_repeated_bytes(read_table(spark, location, "documents")).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "size(spans) > 0 AS has_repeats",
+        "spans AS removed_spans",
+        "make_valid_utf8(string(kept)) AS text",
     )
 
 

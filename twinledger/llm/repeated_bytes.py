@@ -6,12 +6,12 @@ are still undivided at that depth are exactly the repeated windows.
 A corpus has a suffix for every byte, far too many to shuffle. So the leading digit, by which suffixes are
 dealt to buckets, is their window's minimizer: the least hash of the long grams in it. Equal windows have
 the same one, and so do long runs of neighbouring suffixes, which therefore travel together as one slice of
-text. A run alone in its bucket is finished, and identical runs enter the sort once. A bucket too large for
-a task is dealt again by the minimizer of longer grams, and in the end by a hash of the whole window.
+text. A run alone in its bucket is finished. Identical runs enter the sort once, with their number, and what it
+finds in them holds for each. A bucket too large for a task is dealt again by the minimizer of longer grams, and in
+the end by a hash of the whole window.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -31,7 +31,7 @@ _SHARD_BYTES = 2**20
 _LONGEST_RUN = 1024
 _BYTE_HASHES = arrays.mix(arrays.odd_constants(256))
 _VARIANT = ("key", "digest_low", "digest_high")
-_RUN = dict.fromkeys((*_VARIANT, *KEY), "bigint") | dict.fromkeys(("origin", "start", "length"), "int")
+_RUN = dict.fromkeys((*_VARIANT, *KEY), "bigint") | dict.fromkeys(("start", "length"), "int")
 _SPAN = "doc bigint, tag bigint, start int, end int"
 _RESULT = ["doc_id", "n_bytes", "spans", "kept"]
 
@@ -44,24 +44,28 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, bucket_bytes: int
     ranges, with an exclusive end; they may cut a character. No bucket of the sort exceeds `bucket_bytes`.
 
     A null text is empty, and one shorter than the window stays whole. Ids play no part, so they may be null
-    or repeated: a row that is repeated is a copy like any other. Other columns are ignored.
+    or repeated: a row that is repeated is a copy like any other. A very long text is read whole, in memory of some
+    25 times its size. An empty table gives no rows. Other columns are ignored.
     """
     texts = keyed(docs).withColumn("bytes", F.col("text").cast("binary"))
     with Steps(docs.sparkSession) as steps:
-        pieces = texts.select(*KEY, F.lit(0).alias("origin"), "bytes")
-        spans = reduce(DataFrame.union, _repeated_spans(pieces, window, bucket_bytes, steps))
+        spans = _repeated_spans(texts.select(*KEY, "bytes"), window, max(window * 5 // 8, 1), bucket_bytes, steps)
         spans = lasting(spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")))
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
     return texts.join(spans, list(KEY), "left").select("doc_id", "bytes", "spans").mapInArrow(_cut_out, schema)
 
 
-def equal_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int) -> np.ndarray:
+def equal_suffixes(
+    data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int, has_copies: np.ndarray | None = None
+) -> np.ndarray:
     """Those suffixes, given in order of their groups, that another of the group equals through `depth` bytes.
 
     Each pass reads the next eight bytes as one digit, orders the groups in which it differs, divides them,
-    and lets go of the suffixes that are left alone.
+    and lets go of the suffixes that are left alone. One that starts where the data `has_copies` stands for several,
+    and so is a group even then.
     """
-    digits = arrays.eight_bytes(data)
+    digits, settled = arrays.eight_bytes(data), []
+    has_copies = np.zeros(len(data), bool) if has_copies is None else has_copies
     opens = np.append(True, groups[1:] != groups[:-1])[: len(starts)]
     for done in range(0, depth, 8):
         digit = digits[done:][starts].byteswap() >> 8 * max(done + 8 - depth, 0)
@@ -74,36 +78,34 @@ def equal_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, dep
         starts[mixed], digit[mixed] = starts[order], digit[order]
         opens[1:] |= digit[1:] != digit[:-1]
         in_company = ~(opens & np.append(opens[1:], True))
-        starts, opens = starts[in_company], opens[in_company]
-    return starts
-
-
-def _repeated_spans(pieces: DataFrame, window: int, bucket_bytes: int, steps: Steps) -> Iterator[DataFrame]:
-    """Overlapping spans that together cover the repeated windows of the pieces, which start at `origin`."""
-    grams = max(window * 5 // 8, 1)
-    size = total_bytes(pieces, "bytes")
-    while True:
-        cut = partial(_runs, window=window, grams=grams)
-        runs = steps.stage(repeated_records(pieces, [*KEY, "origin"], cut, _RUN, 2 * size // grams))
-        first = F.min(F.struct(*KEY, "origin", "start", "length")).alias("first")
-        variants = runs.groupBy(*_VARIANT).agg(F.count("*").alias("copies"), first)
-        variants = steps.stage(variants.select(*_VARIANT, "copies", "first.*"))
-        copied = runs.join(variants.where("copies > 1"), list(_VARIANT), "left_semi")
-        yield copied.selectExpr(*KEY, "start", "start + length AS end")
-
-        is_crowded = (F.sum("length") > bucket_bytes) & F.lit(grams > 1)
-        buckets = variants.groupBy("key").agg(F.count("*").alias("variants"), is_crowded.alias("is_crowded"))
-        wanted = lookup(variants, buckets.where("variants > 1"), ["key"])
-        fetched = pieces.join(wanted, [*KEY, "origin"]).selectExpr(
-            "key", "is_crowded", *KEY, "start AS origin", "substring(bytes, start - origin + 1, length) AS bytes"
-        )
-        fetched, in_all = steps.stage_measured(fetched.distinct(), F.sum(F.length("bytes")))
-        shards = fetched.where("NOT is_crowded").groupBy(F.pmod(F.xxhash64("key"), F.lit(in_all // _SHARD_BYTES + 1)))
-        yield shards.applyInArrow(lambda runs: _sort_buckets(runs, window), _SPAN)
-
-        pieces, grams = fetched.where("is_crowded").select(*KEY, "origin", "bytes"), max(grams // 12, 1)
-        if not (size := total_bytes(pieces, "bytes")):
-            return
+        alone, starts, opens = starts[~in_company], starts[in_company], opens[in_company]
+        settled.append(alone[has_copies[alone]])
+    return np.concatenate([starts, *settled])
+
+
+def _repeated_spans(pieces: DataFrame, window: int, grams: int, bucket_bytes: int, steps: Steps) -> DataFrame:
+    """Overlapping spans that together cover the repeated windows of the pieces, as the sort finds them."""
+    cut, expected = partial(_runs, window=window, grams=grams), 2 * total_bytes(pieces, "bytes") // grams
+    runs = steps.stage(repeated_records(pieces, KEY, cut, _RUN, expected))
+    first = F.min(F.struct(*KEY, "start", "length")).alias("first")
+    variants = runs.groupBy(*_VARIANT).agg(F.count("*").alias("copies"), first)
+    variants = steps.stage(variants.select(*_VARIANT, "copies", "first.*"))
+
+    # From here on a run is a piece of its own, keyed by its digest.
+    is_crowded = ((F.sum("length") > bucket_bytes) & F.lit(grams > 1)).alias("is_crowded")
+    wanted = lookup(variants, variants.groupBy("key").agg(is_crowded), ["key"])
+    piece = ("digest_low AS doc", "digest_high AS tag", "substring(bytes, start + 1, length) AS bytes")
+    fetched = pieces.join(wanted, list(KEY)).selectExpr("key", "is_crowded", "copies", *piece)
+    fetched, in_all = steps.stage_measured(fetched.distinct(), F.sum(F.length("bytes")))
+    shards = fetched.where("NOT is_crowded").groupBy(F.pmod(F.xxhash64("key"), F.lit(in_all // _SHARD_BYTES + 1)))
+    found = shards.applyInArrow(lambda runs: _sort_buckets(runs, window), _SPAN)
+    if not (crowded := fetched.where("is_crowded")).isEmpty():
+        again = crowded.union(crowded.where("copies > 1")).select(*KEY, "bytes")
+        found = found.union(_repeated_spans(again, window, max(grams // 12, 1), bucket_bytes, steps))
+
+    in_runs = steps.stage(found.toDF("digest_low", "digest_high", "first", "last"))
+    placed = runs.join(in_runs, ["digest_low", "digest_high"])
+    return placed.selectExpr(*KEY, "start + first AS start", "start + last AS end")
 
 
 def _runs(batches: Batches, window: int, grams: int) -> Batches:
@@ -133,8 +135,7 @@ def _runs(batches: Batches, window: int, grams: int) -> Batches:
 
         raw = data.tobytes()
         digests = b"".join(xxhash.xxh3_128_digest(raw[a:b]) for a, b in zip(start.tolist(), end.tolist(), strict=True))
-        place = batch.select([*KEY, "origin"]).take(row)
-        in_text = start - bounds[row] + place["origin"].to_numpy()
+        place, in_text = batch.select(list(KEY)).take(row), start - bounds[row]
         variant = least[start].view(np.int64), *np.frombuffer(digests, np.int64).reshape(-1, 2).T
         yield pa.record_batch([*variant, *place.columns, np.int32(in_text), np.int32(end - start)], list(_RUN))
 
@@ -144,13 +145,13 @@ def _sort_buckets(runs: pa.Table, window: int) -> pa.Table:
     data, bounds = arrays.joined_bytes(runs["bytes"].combine_chunks())
     counts = arrays.window_counts(bounds, window)
     buckets = np.repeat(runs["key"].to_numpy(), counts)
-    repeated = np.zeros(len(data), bool)
-    repeated[equal_suffixes(data, arrays.ranges(bounds[:-1], counts), buckets, window)] = True
+    repeated, has_copies = np.zeros(len(data), bool), np.repeat(runs["copies"].to_numpy() > 1, np.diff(bounds))
+    repeated[equal_suffixes(data, arrays.ranges(bounds[:-1], counts), buckets, window, has_copies)] = True
 
     starts = np.flatnonzero(repeated)
     row = np.searchsorted(bounds, starts, "right") - 1
     stretches = arrays.run_bounds(row, starts - np.arange(len(starts)))
-    in_text = np.int32(starts - bounds[row] + runs["origin"].to_numpy()[row])
+    in_text = np.int32(starts - bounds[row])
     spans = runs.select(list(KEY)).take(row[stretches[:-1]]).append_column("start", [in_text[stretches[:-1]]])
     return spans.append_column("end", [in_text[stretches[1:] - 1] + window])
 
