@@ -102,10 +102,11 @@ class TrigramModel:
     texts: DataFrame
 
 
-def train(docs: DataFrame) -> TrigramModel:
+def train(docs: DataFrame, passes: int = 4) -> TrigramModel:
     """Count every trigram of every text. Words are split at ASCII white space, with A to Z in lower case.
 
     Every word keeps its own counts, however many there are. Only words that occur in no text are unknown.
+    The shards are put together in so many `passes`, one after the other, which divides the disk space needed.
     """
     context, texts = docs.sparkSession.sparkContext, keyed(docs).select("text")
     with Steps(docs.sparkSession) as steps:
@@ -119,7 +120,11 @@ def train(docs: DataFrame) -> TrigramModel:
     by_context = texts.mapInArrow(partial(_count_trigrams, coded=coded, shards=shards), _PACKED)
     by_pair = stream_groups(by_context, ["shard"], [], partial(_profile_contexts, shards=shards), _PACKED)
     schema = f"{_PACKED}, trigram_spectrum array<bigint>, pair_spectrum array<bigint>"
-    counts = lasting(stream_groups(by_pair, ["shard"], [], _assemble_shard, schema))
+    with Steps(docs.sparkSession) as steps:
+        by_pair = steps.stage(by_pair)
+        shares = (by_pair.where(F.col("shard") % passes == share) for share in range(passes))
+        assembled = (lasting(stream_groups(share, ["shard"], [], _assemble_shard, schema)) for share in shares)
+        counts = reduce(DataFrame.union, assembled)
 
     schema = ", ".join(f"{name} bigint" for name in ("shard", "word", *_TALLIES))
     tallies = counts.select("shard", "data").mapInArrow(_tally, schema)
@@ -136,7 +141,8 @@ def train(docs: DataFrame) -> TrigramModel:
 def log_perplexities(docs: DataFrame, model: TrigramModel, passes: int = 4) -> DataFrame:
     """The key of every document that has a word, and its `log_perplexity` over all its words and its end.
 
-    The documents are scored in so many `passes`, one after the other, which divides the disk space needed.
+    The shards are asked in so many `passes`, one after the other, which divides the disk space needed. Each pass
+    reads all texts, but shuffles only its own shards and the tokens that belong there.
     """
     spark, texts = docs.sparkSession, keyed(docs).select(*KEY, "text")
     loads = texts.sample(_LOAD_SAMPLE, seed=0).mapInArrow(partial(_loads, **_shipped(model)), "shard bigint, n bigint")
@@ -144,19 +150,20 @@ def log_perplexities(docs: DataFrame, model: TrigramModel, passes: int = 4) -> D
     for shard, tokens in loads.groupBy("shard").sum("n").collect():
         copies[shard] += int(tokens / _LOAD_SAMPLE) // _TASK_TOKENS
     tasks = spark.createDataFrame(pa.table({"shard": arrays.owners(copies), "task": np.arange(copies.sum())}))
-    counts = model.counts.join(broadcast_if_small(tasks), "shard").select("task", "kind", "data")
+    counts = model.counts.join(broadcast_if_small(tasks), "shard")
 
     ask = partial(_requests, copies=spark.sparkContext.broadcast(copies), **_shipped(model))
     answer = partial(_answers, weights=model.weights)
     with Steps(spark) as steps:
 
         def score(share: int) -> DataFrame:
-            own = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(passes)) == share)
-            joined = counts.union(own.mapInArrow(ask, "task bigint, kind bigint, data binary"))
-            sums = stream_groups(joined, ["task"], ["kind"], answer, "doc long, tag long, loss long, n long")
-            return steps.stage(sums.groupBy(*KEY).agg((F.sum("loss") / F.sum("n") / _NAT).alias("log_perplexity")))
+            own = counts.where(F.col("shard") % passes == share).select("task", "kind", "data")
+            asked = texts.mapInArrow(partial(ask, share=share, passes=passes), "task bigint, kind bigint, data binary")
+            sums = stream_groups(own.union(asked), ["task"], ["kind"], answer, "doc long, tag long, loss long, n long")
+            return steps.stage(sums.groupBy(*KEY).agg(F.sum("loss").alias("loss"), F.sum("n").alias("n")))
 
-        return lasting(reduce(DataFrame.union, map(score, range(passes))))
+        totals = reduce(DataFrame.union, map(score, range(passes))).groupBy(*KEY)
+        return lasting(totals.agg((F.sum("loss") / F.sum("n") / _NAT).alias("log_perplexity")))
 
 
 def discounts(spectrum: np.ndarray) -> np.ndarray:
@@ -401,12 +408,14 @@ def _loads(batches: Batches, coded: Broadcast, shards: int) -> Batches:
     yield pa.record_batch({"shard": np.flatnonzero(loads), "n": loads[loads > 0]})
 
 
-def _requests(batches: Batches, coded: Broadcast, shards: int, copies: Broadcast) -> Batches:
-    """Each block's tokens, in runs by document, for a copy of their shard."""
+def _requests(batches: Batches, coded: Broadcast, shards: int, copies: Broadcast, share: int, passes: int) -> Batches:
+    """Each block's tokens for one share of the shards, in runs by document, for a copy of their shard."""
     words, first_task = pd.Index(coded.value), arrays.bounds_of(copies.value)
     for batch in arrays.slices(batches, _BLOCK_BYTES, "text"):
         doc, tag = (batch[name].to_numpy() for name in KEY)
         row, trigrams, shard = _questions(batch["text"], words, shards)
+        due = np.flatnonzero(shard % passes == share)
+        row, trigrams, shard = row[due], trigrams.take(due, axis=1), shard[due]
         copy = (arrays.mix(doc ^ tag) >> 33).view(np.int64)[row] % copies.value[shard]
         for task, own in arrays.by_shard(first_task[shard] + copy):
             runs, (codes, hashes) = arrays.run_bounds(row[own]), _split(trigrams.take(own, axis=1))
