@@ -23,7 +23,6 @@ _PIECE_BYTES = 2048
 _EXCERPT_CHARS = 512
 # Every ASCII byte that is no lower-case letter becomes a space.
 _LETTERS_ONLY = bytes(byte if byte >= 128 or chr(byte).islower() else 32 for byte in range(256))
-_VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
 def train_dictionaries(docs: DataFrame, excerpts: int = 256, max_languages: int = 2000) -> dict[str, bytes]:
