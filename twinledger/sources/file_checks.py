@@ -92,6 +92,8 @@ class CheckedFiles:
         needed = self._declaration.inputs(stored)
         fields = StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in needed.items()))
         defaults = [(field, value) for field in fields if (value := _outlandish(field.dataType))]
+        if not defaults:
+            return None
         schema = StructType([StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": value}) for f, value in defaults])
         gaps = self._load(paths, schema=schema).where(" OR ".join(f"{quoted(f.name)} = {v}" for f, v in defaults))
         file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
