@@ -36,7 +36,8 @@ TODAY = "2025-06-30"
 def test_a_report_changes_edition_in_one_step_and_segments_a_date_once(spark, awkward_bank, tmp_path):
     published_report_refresh(spark, awkward_bank, Settings(as_of=date(2025, 5, 31)), tmp_path)
     may_edition = current_report(spark, tmp_path)
-    with stopping_at(StoragePath, "create_text", 1):
+    # The first record publishes the segments, and the second would publish the report.
+    with stopping_at(StoragePath, "create_text", 2):
         published_report_refresh(spark, awkward_bank, output=tmp_path)
     assert current_report(spark, tmp_path) == may_edition
 
