@@ -47,7 +47,9 @@ _TELLING_WORDS = 5
 # The scripts that set no spaces, in which each character is a word: Thai, Lao, Burmese, Khmer, kana and Han.
 _UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 _LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
-_NUMBER_WORD = f"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+# Looking at the first letters spares most places in a text the comparison with every number word.
+_NUMBER_START = "".join(f"[{''.join(sorted({word[at] for word in NUMBER_WORDS}))}]" for at in range(3))
+_NUMBER_WORD = f"(?i:(?={_NUMBER_START})(?:{'|'.join(NUMBER_WORDS)}))(?!{_LETTER})"
 _CAPITAL = r"\p{Lu}\p{M}*\p{Ll}"
 _NAME_WORD = f"(?={_CAPITAL})(?!(?i:{'|'.join(OPENERS + NUMBER_WORDS)})(?!{_LETTER})){_LETTER}++"
 # A number or a name of several words, such as "forty-two" or "Mary Jane", counts as one.
