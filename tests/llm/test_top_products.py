@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import with_clashing_columns
+from twinledger.llm import top_products as top_products_module
 from twinledger.llm.top_products import prune, quantised, top_products
 
 
@@ -35,6 +36,21 @@ def test_vectors_of_all_lengths_with_a_crowd_of_ties(spark, sizes):
     assert search(spark, queries, rows, **sizes) == by_brute_force(queries, rows, 5)
 
 
+def test_tiles_that_no_query_visits_get_no_candidates(spark, monkeypatch):
+    offered, search_tile = spark.sparkContext.accumulator(0), top_products_module._search_tile
+
+    def counting(queries, candidates, k):
+        offered.add(len(candidates))
+        return search_tile(queries, candidates, k)
+
+    monkeypatch.setattr(top_products_module, "_search_tile", counting)
+    rows = [(number, [int(1.03**number) + 20, number % 7]) for number in range(600)]
+    # Only the last query has to look beyond the longest vectors.
+    queries = [*rows[::6], (-1, [-1, 0])]
+    assert search(spark, queries, rows, bucket_size=30, block_size=10) == by_brute_force(queries, rows, 5)
+    assert len(rows) < offered.value < 2 * len(rows)
+
+
 def test_negative_scores_and_buckets_smaller_than_k(spark):
     rows = [(number, [number, 1]) for number in range(1, 30)]
     assert search(spark, [(0, [-3, -1])], rows, bucket_size=2) == by_brute_force([(0, [-3, -1])], rows, 5)

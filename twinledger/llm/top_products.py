@@ -50,38 +50,47 @@ def top_products(
     Rows with a null id, vector or component take no part, and repeated rows count once. Different vectors
     under one id are searched separately. Shorter vectors are padded with zeros. Scores are exact, except
     that one beyond the range of a bigint is clamped to it. Without candidates, a query has no rows.
+    Other columns are ignored.
     """
     queries, candidates = lasting(_with_norms(queries)), lasting(_with_norms(candidates))
     blocks = max(1, math.ceil(queries.count() / block_size))
     queries = queries.withColumnRenamed("vec_id", "query_id").withColumn("query_tag", F.xxhash64("vector"))
     queries = queries.withColumn("block", F.pmod(F.hash(*_QUERY), F.lit(blocks)))
 
-    # There are under a thousand classes. at_least[c] vectors are in class c or a longer one.
-    own_class = _length_class(F.col("norm"))
-    sizes = dict(candidates.groupBy(own_class).count().collect())
-    top = max(sizes, default=0) + 1
-    at_least = F.lit(np.cumsum([sizes.get(number, 0) for number in range(top, -1, -1)])[::-1].tolist())
-    longer = at_least[own_class + 1]
-    place = longer + F.pmod(F.xxhash64("vec_id", "vector"), at_least[own_class] - longer)
+    place, at_least = _places(candidates, _length_class(F.col("norm")), F.xxhash64("vec_id", "vector"))
     buckets = candidates.withColumn("bucket", F.floor(place / bucket_size))
-    buckets = buckets.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
-    def search(visits: DataFrame, visited: Column) -> DataFrame:
-        tiles = visits.groupBy("bucket", "block").cogroup(buckets.where(visited).groupBy("bucket", "block"))
+    def search(visits: DataFrame) -> DataFrame:
+        offered = buckets.join(lasting(visits.select("bucket", "block").distinct()), "bucket")
+        tiles = visits.groupBy("bucket", "block").cogroup(offered.groupBy("bucket", "block"))
         schema = ", ".join(f"{name} bigint" for name in _FOUND)
         return tiles.applyInArrow(lambda asked, offered: _search_tile(asked, offered, k), schema)
 
-    opening = queries.withColumns({"bar": F.lit(-math.inf), "bucket": F.lit(0).cast("bigint")})
-    first = lasting(_best(search(opening, F.col("bucket") == 0), k))
+    first = lasting(_best(search(queries.withColumns({"bar": F.lit(-math.inf), "bucket": F.lit(0).cast("bigint")})), k))
     bars = first.where(F.col("rank") == k).select(*_QUERY, F.col("score").cast("double").alias("bar"))
-    primed = queries.join(bars, list(_QUERY), "left").fillna({"bar": -math.inf})
-    shortest = F.coalesce(F.try_divide("bar", F.col("norm") * (1 + _SLACK)), F.lit(0.0))
-    last_bucket = F.floor((at_least[F.least(_length_class(shortest), F.lit(top))] - 1) / bucket_size)
-    visits = primed.withColumn("bucket", F.explode(F.when(last_bucket >= 1, F.sequence(F.lit(1), last_bucket))))
-    found = first.drop("rank").unionByName(search(visits, F.col("bucket") > 0))
+    primed = lasting(queries.join(bars, list(_QUERY), "left").fillna({"bar": -math.inf}))
+
+    # Queries that have to go equally far down share a block, so that short vectors are sent to few blocks.
+    shortest = _length_class(F.coalesce(F.try_divide("bar", F.col("norm") * (1 + _SLACK)), F.lit(0.0)))
+    block = F.floor(_places(primed, shortest, F.xxhash64(*_QUERY))[0] / block_size)
+    last_bucket = F.floor((F.zeroifnull(F.get(at_least, shortest)) - 1) / bucket_size)
+    bucket = F.explode(F.when(last_bucket >= 1, F.sequence(F.lit(1), last_bucket)))
+    found = first.drop("rank").unionByName(search(primed.withColumn("block", block).withColumn("bucket", bucket)))
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
 
+def _places(rows: DataFrame, own_class: Column, draw: Column) -> tuple[Column, Column]:
+    """About each row's place by falling class, without a sort; and by class, how many rows have it or a higher one.
+
+    There are under a thousand classes.
+    """
+    sizes = dict(rows.groupBy(own_class).count().collect())
+    from_the_top = [sizes.get(number, 0) for number in range(max(sizes, default=0) + 1, -1, -1)]
+    at_least = F.lit(np.cumsum(from_the_top)[::-1].tolist())
+    higher = at_least[own_class + 1]
+    return higher + F.pmod(draw, at_least[own_class] - higher), at_least
+
+
 def _with_norms(vectors: DataFrame) -> DataFrame:
     whole = vectors.selectExpr("CAST(vec_id AS bigint)", "CAST(vector AS array<bigint>)")
     whole = whole.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)").distinct()
