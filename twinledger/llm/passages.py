@@ -15,9 +15,11 @@ are not yet known to be duplicated. Each pass reads only the documents that are
 
 import math
 import re
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -94,7 +96,8 @@ def duplicate_passages(docs: DataFrame, resemblance: Resemblance = Resemblance()
 
     Words are split at ASCII white space, with A to Z in lower case. Documents are ordered by id, with null
     last. Null, empty and short texts have no passage, nor does repetition within one document make one.
-    Rows that repeat an id and a text are one document. Other columns are ignored.
+    Rows that repeat an id and a text are one document. A very long text is signed whole, in memory of some 40 times
+    its size, and verified in parts. An empty table gives no rows. Other columns are ignored.
     """
     return _passages(docs, resemblance).selectExpr(
         f"nullif(doc, {NULL_ID}) AS doc_id",
@@ -116,17 +119,50 @@ def remove_duplicate_passages(docs: DataFrame, resemblance: Resemblance = Resemb
 
 
 def _passages(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
-    texts = keyed(docs).select(*KEY, "text")
-    with Steps(docs.sparkSession) as steps:
-        verified = _compared(_banded_candidates(texts, resemblance, steps), texts, resemblance, steps)
-        verified, unmatched = steps.stage_measured(verified, F.sum(F.size("unmatched_keys")))
+    """The passes come to an end, as each leaves its earliest windows behind. Each frees the one before it."""
+    spark, texts = docs.sparkSession, keyed(docs).select(*KEY, "text")
+    with ExitStack() as latest:
+        found = _first_pass(texts, resemblance, latest.enter_context(Steps(spark)))
+        while True:
+            with latest.pop_all():
+                if (further := _next_pass(found, resemblance, latest.enter_context(Steps(spark)))) is None:
+                    return lasting(found.passages)
+            found = further
+
+
+class _Progress(NamedTuple):
+    """The staged `passages` so far, the `leads` that may add to them, and `texts` that include the leads' holders."""
+
+    passages: DataFrame
+    leads: DataFrame
+    texts: DataFrame
 
+
+def _first_pass(texts: DataFrame, resemblance: Resemblance, results: Steps) -> _Progress:
+    with Steps(texts.sparkSession) as steps:
+        verified = _compared(_banded_candidates(texts, resemblance, steps), texts, resemblance, steps)
         rest = verified.select(*KEY, "unmatched_starts", "unmatched_keys")
+        unmatched = rest.agg(F.sum(F.size("unmatched_starts"))).first()[0] or 0
         equal = steps.stage(repeated_records(rest, rest.columns, _unmatched_windows, _SIGNED, unmatched))
         equal = _beside_first(equal).where("doc <> source_doc OR tag <> source_tag").drop("is_last")
         matches = _matches(verified).unionByName(equal.withColumn("similarity", F.lit(1.0)))
-        passages = steps.stage(_merged(_spans(matches, resemblance.words)))
-        return lasting(_following_leads(passages, verified, texts, resemblance, steps))
+        passages = results.stage(_merged(_spans(matches, resemblance.words)))
+        return _Progress(passages, results.stage(_shared_leads(verified)), texts)
+
+
+def _next_pass(found: _Progress, resemblance: Resemblance, results: Steps) -> _Progress | None:
+    """What following the leads adds, or None if none of them can add anything."""
+    with Steps(found.texts.sparkSession) as steps:
+        leads = _held_by_several(_promising(found.leads, found.passages, resemblance))
+        leads, count = steps.stage_measured(leads, F.count("*"))
+        if not count:
+            return None
+        holders = broadcast_if_small(leads.select(*KEY).distinct())
+        texts = results.stage(found.texts.join(holders, list(KEY), "left_semi"))
+        candidates = steps.stage(_candidates(_neighbours(_beside_earliest(leads)), resemblance.width))
+        verified = _compared(candidates, texts, resemblance, steps, "unmatched_starts", "unmatched_keys")
+        passages = results.stage(_merged(found.passages.unionByName(_spans(_matches(verified), resemblance.words))))
+        return _Progress(passages, results.stage(_shared_leads(verified)), texts)
 
 
 def _banded_candidates(texts: DataFrame, resemblance: Resemblance, steps: Steps) -> DataFrame:
@@ -145,31 +181,22 @@ def _banded_candidates(texts: DataFrame, resemblance: Resemblance, steps: Steps)
         return steps.stage(_candidates(_joined(reduce(DataFrame.union, found)), resemblance.width))
 
 
-def _compared(candidates: DataFrame, texts: DataFrame, resemblance: Resemblance, steps: Steps) -> DataFrame:
-    """What `_verify` makes of the intervals and the sources beside them."""
-    excerpts = steps.stage(_excerpts(texts, candidates, resemblance.words))
-    pairs = candidates.join(excerpts.toDF(*_SOURCE, "source_text"), list(_SOURCE)).join(excerpts, list(_INTERVAL))
-    return pairs.mapInArrow(partial(_verify, resemblance=resemblance), _VERIFIED)
+def _compared(
+    candidates: DataFrame, texts: DataFrame, resemblance: Resemblance, steps: Steps, *unwanted: str
+) -> DataFrame:
+    """What `_verify` makes of the intervals and the sources beside them, staged without the `unwanted` columns."""
+    with Steps(texts.sparkSession) as own:
+        excerpts = own.stage(_excerpts(texts, candidates, resemblance.words))
+        pairs = candidates.join(excerpts.toDF(*_SOURCE, "source_text"), list(_SOURCE)).join(excerpts, list(_INTERVAL))
+        return steps.stage(pairs.mapInArrow(partial(_verify, resemblance=resemblance), _VERIFIED).drop(*unwanted))
 
 
 def _matches(verified: DataFrame) -> DataFrame:
     return verified.select(*KEY, "source_doc", "source_tag", F.inline("matches"))
 
 
-def _following_leads(
-    passages: DataFrame, verified: DataFrame, texts: DataFrame, resemblance: Resemblance, steps: Steps
-) -> DataFrame:
-    """The passages with what further passes add. Those come to an end, as each leaves its earliest windows behind."""
-    while True:
-        leads = steps.stage(_held_by_several(verified.select(*KEY, F.inline("leads"))))
-        leads, count = steps.stage_measured(_held_by_several(_promising(leads, passages, resemblance)), F.count("*"))
-        if not count:
-            return passages
-        texts = steps.stage(texts.join(broadcast_if_small(leads.select(*KEY).distinct()), list(KEY), "left_semi"))
-        candidates = steps.stage(_candidates(_neighbours(_beside_earliest(leads)), resemblance.width))
-        verified = _compared(candidates, texts, resemblance, steps)
-        verified = steps.stage(verified.drop("unmatched_starts", "unmatched_keys"))
-        passages = steps.stage(_merged(passages.unionByName(_spans(_matches(verified), resemblance.words))))
+def _shared_leads(verified: DataFrame) -> DataFrame:
+    return _held_by_several(verified.select(*KEY, F.inline("leads")))
 
 
 def _held_by_several(leads: DataFrame) -> DataFrame:
