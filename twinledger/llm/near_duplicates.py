@@ -102,7 +102,7 @@ def _labels(nodes: DataFrame, texts: DataFrame, similarity: Similarity, steps: S
     circles = members.groupBy("leader").agg(_cell_count(F.col("places"), similarity).alias("cells"))
     members = lookup(members, circles, ["leader"])
     own_cells = F.when(F.col("node") == F.col("leader"), _all_of("cells")).otherwise(F.array(_one_of("cells")))
-    cells = members.select("leader", "node", "places", F.explode(own_cells).alias("cell"))
+    cells = members.select("leader", "node", F.col("node").alias("label"), "places", F.explode(own_cells).alias("cell"))
     labels = components(_links(*steps.stage_measured(cells, F.sum("places")), texts, similarity), steps)
 
     unsettled = _unsettled(members.where("cells > 1"), labels)
@@ -153,7 +153,7 @@ def _stray_cells(members: DataFrame, similarity: Similarity) -> DataFrame:
     line = F.transform(_all_of("columns"), lambda column: _one_of("lines") * F.col("columns") + column)
     own_cells = F.when(F.col("label") == F.col("largest"), column).otherwise(F.array_union(column, line))
     members = lookup(members, circles.where("lines > 0"), ["leader"])
-    return members.select("leader", "node", "places", F.explode(own_cells).alias("cell"))
+    return members.select("leader", "node", "label", "places", F.explode(own_cells).alias("cell"))
 
 
 def _cell_count(places: Column, similarity: Similarity) -> Column:
@@ -169,7 +169,7 @@ def _all_of(count: str) -> Column:
 
 
 def _links(cells: DataFrame, places: int, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links `a`, `b` that connect the nodes of each cell as their full sets do. Small cells share a shard."""
+    """Links `a`, `b` between the labels that the full sets of each cell connect. Small cells share a shard."""
     shard = F.pmod(F.xxhash64("leader", "cell"), F.lit(places // _PLACES_PER_SHARD + 1))
     shards = cells.join(texts, "node").groupBy(shard)
     return shards.applyInArrow(lambda rows: _verify(rows, similarity), "a bigint, b bigint")
@@ -195,9 +195,9 @@ def _shingles(batches: Batches, width: int) -> Batches:
 def _verify(rows: pa.Table, similarity: Similarity) -> pa.Table:
     rows = rows.sort_by([("leader", "ascending"), ("cell", "ascending"), ("node", "ascending")])
     shingles, bounds = shingle_sets(rows["text"].combine_chunks(), similarity.shingle_words)
-    nodes, sizes, firsts = rows["node"].to_numpy(), np.diff(bounds), np.arange(len(rows))
+    labels, sizes, firsts = rows["label"].to_numpy(), np.diff(bounds), np.arange(len(rows))
     for start, end in pairwise(arrays.run_bounds(rows["leader"].to_numpy(), rows["cell"].to_numpy())):
         cell = shingles[bounds[start] : bounds[end]]
         firsts[start:end] = start + linked_groups(cell, sizes[start:end], similarity.percent)
-    is_linked = nodes != nodes[firsts]
-    return pa.table({"a": nodes[firsts][is_linked], "b": nodes[is_linked]})
+    a, b = np.unique(np.stack([labels[firsts], labels])[:, labels != labels[firsts]], axis=1)
+    return pa.table({"a": a, "b": b})
