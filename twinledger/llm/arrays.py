@@ -68,11 +68,37 @@ def positions_in(values: np.ndarray, table: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(values), pa.array(table)).fill_null(-1).to_numpy().astype(np.int64)
 
 
+def hash_positions(values: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """`positions_in` for unsigned 64-bit hashes, in a fraction of the time.
+
+    The first entry to claim a slot answers for its value. The entries that lost try again with other slots.
+    """
+    found, multiplier = np.full(len(values), -1), np.array([GOLDEN])
+    asking, entries, claims = np.arange(len(values)), np.arange(len(table), dtype=np.int32), table
+    while len(asking) and len(entries):
+        bits = (4 * len(entries)).bit_length()
+        slots, claimed = np.full(2**bits, len(table), np.int32), (claims * multiplier >> 64 - bits).view(np.int64)
+        np.minimum.at(slots, claimed, entries)
+        owner = slots.take((values * multiplier >> 64 - bits).view(np.int64))
+        is_taken, is_same = owner < len(table), table.take(owner, mode="clip") == values
+        found[asking] = np.where(is_taken & is_same, owner, -1)
+        again, lost = np.flatnonzero(is_taken & ~is_same), np.flatnonzero(table.take(slots.take(claimed)) != claims)
+        asking, values, entries, claims = asking[again], values[again], entries[lost], claims[lost]
+        multiplier = mix(multiplier) | np.uint64(1)
+    return found
+
+
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """A list column from its values and the bounds of its rows."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column with the bytes of each row's values, which Spark moves whole instead of value by value."""
+    buffers = [None, pa.py_buffer(np.int32(bounds * values.itemsize)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int, *columns: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about `size` bytes in the given columns. A row is never cut."""
     pending, filled = [], 0

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from twinledger.llm import arrays
 
@@ -50,15 +51,18 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> Compa
 
     All trees are built together, from the top and a level at a time. The upper halves of the hashes count.
     """
-    ranks = np.append(hashes & ~_LOW | np.arange(len(hashes), dtype=np.uint64) * _SCRAMBLE & _LOW, _LOW)
-    spans, nodes = np.stack([bounds[:-1], bounds[1:]], axis=1), [np.zeros((0, 3), np.int64)]
-    while len(spans := spans[spans[:, 1] - spans[:, 0] >= width]):
-        least = np.minimum.reduceat(ranks[: spans[-1, 1] + 1], spans.ravel())[::2]
-        left, centre, right = spans[:, 0], (least * _UNSCRAMBLE & _LOW).view(np.int64), spans[:, 1]
-        nodes.append(np.stack([left, centre, right], axis=1))
-        spans = np.stack([left, centre, centre + 1, right], axis=1).reshape(-1, 2)
-    found = np.concatenate(nodes)
-    return CompactWindows(*found[np.argsort(found[:, 1], kind="stable")].T)
+    ranks = np.append(hashes, _LOW).astype("<u8", copy=False)
+    ranks.view("<u4")[::2] = np.arange(len(ranks), dtype=np.uint32) * np.uint32(_SCRAMBLE)
+    left, right, nodes = bounds[:-1], bounds[1:], [np.zeros((3, 0), np.int64)]
+    while len(wide := np.flatnonzero(right - left >= width)):
+        left, right = left[wide], right[wide]
+        least = np.minimum.reduceat(ranks[: right[-1] + 1], _interleaved(left, right))[::2]
+        centre = (least * _UNSCRAMBLE & _LOW).view(np.int64)
+        nodes.append((left, centre, right))
+        left, right = _interleaved(left, centre + 1), _interleaved(centre, right)
+    left, centre, right = map(np.concatenate, zip(*nodes, strict=True))
+    order = np.argsort(centre, kind="stable")
+    return CompactWindows(left[order], centre[order], right[order])
 
 
 def signatures(tokens: np.ndarray, bounds: np.ndarray, width: int, multipliers: np.ndarray) -> Stretches:
@@ -100,11 +104,11 @@ class Windows:
         is one, else the one aligned on the first shared token if that suffices, and else the best of all. A window
         that shares too few tokens with the whole row gets a similarity of 0.
         """
-        twin = arrays.positions_in(self._own_hash, other._own_hash)
+        twin = arrays.hash_positions(self._own_hash, other._own_hash)
         is_equal = twin >= 0
         partner, similarity = np.append(other.start, 0)[twin], is_equal.astype(float)
 
-        place = arrays.positions_in(self._own_tokens, other._own_tokens)
+        place = arrays.hash_positions(self._own_tokens, other._own_tokens)
         shared, smallest = np.flatnonzero(place >= 0), np.full(len(self.bounds) - 1, np.iinfo(np.int32).max)
         np.minimum.at(smallest, other.row, other._sizes[other.start])
         common = _covering(shared, self._lead[shared], len(place))[self.start]
@@ -126,12 +130,15 @@ class Windows:
 
     def lacking_in(self, other: "Windows", chosen: np.ndarray, count: int) -> np.ndarray:
         """Where the tokens are that, in any chosen window, are among the `count` least of those that `other` lacks."""
-        is_lacking = arrays.positions_in(self._own_tokens, other._own_tokens) < 0
-        ranks, is_least = np.where(is_lacking, self.tokens, np.iinfo(np.uint64).max), np.zeros_like(is_lacking)
+        is_lacking = arrays.hash_positions(self._own_tokens, other._own_tokens) < 0
+        ranks = np.where(is_lacking, self.tokens >> 32, _LOW).astype(np.uint32)
+        # Each window admits the ranks up to its bar, which is noted at its last token and then spread over the others.
+        bars = np.full(len(ranks) + self.width - 1, -1)
         for starts in np.array_split(self.start[chosen], np.count_nonzero(chosen) // _WINDOWS_AT_ONCE + 1):
-            order = np.argpartition(ranks[starts[:, None] + np.arange(self.width)], count - 1)
-            is_least[starts[:, None] + order[:, :count]] = True
-        return np.flatnonzero(is_least & is_lacking)
+            bars[starts + self.width - 1] = np.sort(_rows_from(ranks, starts, self.width))[:, count - 1]
+        for step in arrays.doubling_steps(self.width):
+            bars = np.maximum(bars[:-step], bars[step:])
+        return np.flatnonzero(is_lacking & (ranks <= bars))
 
     def _best_partners(self, other: "Windows", windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Slide each window along its whole row of `other`: where it is most similar, and how much."""
@@ -139,7 +146,7 @@ class Windows:
         lengths = np.diff(other.bounds)[row]
         owner, place = arrays.owners(lengths), arrays.ranges(other.bounds[row], lengths)
         mine = (self._tokens_from(start) + salt[:, None]).ravel()
-        held = np.flatnonzero(arrays.positions_in(other._own_tokens[place] + salt[owner], mine) >= 0)
+        held = np.flatnonzero(arrays.hash_positions(other._own_tokens[place] + salt[owner], mine) >= 0)
         common = _covering(held, other._lead[place[held]], len(place))
         scores = common / (self._sizes[start][owner] + other._sizes[place] - common)
         scores[place > other.bounds[row + 1][owner] - self.width] = -1
@@ -149,12 +156,22 @@ class Windows:
         return place[best], scores[best]
 
     def _tokens_from(self, starts: np.ndarray) -> np.ndarray:
-        return self._own_tokens[starts[:, None] + np.arange(self.width)]
+        return _rows_from(self._own_tokens, starts, self.width)
+
+
+def _rows_from(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    return sliding_window_view(values, width)[starts] if len(starts) else np.zeros((0, width), values.dtype)
+
+
+def _interleaved(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
+    both = np.empty(2 * len(even), even.dtype)
+    both[::2], both[1::2] = even, odd
+    return both
 
 
 def _previous(values: np.ndarray) -> np.ndarray:
     """For each value, the last earlier position that has the same, or -1."""
-    first, previous = arrays.positions_in(values, values), np.full(len(values), -1)
+    first, previous = arrays.hash_positions(values, values), np.full(len(values), -1)
     again = np.flatnonzero(first < np.arange(len(values)))
     again = again[np.argsort(first[again], kind="stable")]
     previous[again] = np.where(np.diff(first[again], prepend=-1) == 0, np.roll(again, 1), first[again])
