@@ -125,6 +125,26 @@ def test_odd_rows_and_removal(spark):
     assert in_order(shortened.select("doc_id", "text").collect()) == in_order(expected)
 
 
+def test_different_texts_under_one_id_stay_apart_when_nothing_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("twinledger.llm.passages._BROADCAST_ROWS", 0)
+    author = Author(8)
+    passage, other = author.text(60), author.text(60)
+    shortened = remove_duplicate_passages(documents(spark, [(-3, passage), (2, passage), (2, other), (4, other)]))
+    expected = [(-3, passage), (2, ""), (2, other), (4, "")]
+    assert in_order(shortened.select("doc_id", "text").collect()) == in_order(expected)
+
+
+def test_leads_are_the_least_tokens_of_each_chosen_window_that_the_source_lacks():
+    author = Author(9)
+    source = author.text(400)
+    mine, theirs = (Windows(pa.array([text]), 5, 46) for text in (author.edited(source, 12), source))
+    chosen, known, expected = np.arange(len(mine.start)) % 90 < 20, set(theirs.tokens), set()
+    for start in mine.start[chosen]:
+        lacking = sorted((mine.tokens[at], at) for at in range(start, start + 46) if mine.tokens[at] not in known)
+        expected.update(at for _, at in lacking[:6])
+    assert mine.lacking_in(theirs, chosen, 6).tolist() == sorted(expected) != []
+
+
 def test_an_empty_table(spark):
     assert duplicate_passages(documents(spark, [])).collect() == []
 

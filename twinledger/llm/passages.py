@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from twinledger.llm import arrays
 from twinledger.llm.compact_windows import Windows, shingle_tokens, signatures
+from twinledger.llm.first_holders import INTERVAL, SOURCE, Pairs, beside_first_holders
 from twinledger.llm.frames import (
     KEY,
     NULL_ID,
@@ -41,7 +42,6 @@ from twinledger.llm.frames import (
     total_bytes,
     with_text,
 )
-from twinledger.llm.repeats import repeated_records
 from twinledger.operators.joins import lookup
 
 _SLICE_BYTES = 2**19
@@ -49,17 +49,17 @@ _BYTES_PER_WORD = 6
 _WORD = re.compile(r"\S+", re.ASCII)
 # Intervals of two documents are verified together if they lie within so many words, at about the same shift.
 _NEARBY_WORDS, _NEARBY_SHIFT = 1024, 128
-# A pass gets past so many holders of each lead. More mean fewer passes and more comparisons in each.
+# A pass gets past up to so many holders of each lead. The early passes, which have the most leads, take fewer.
 _SOURCES_PER_PASS = 16
 # So many bands are shuffled at a time, which bounds the disk space needed. The results do not depend on it.
-_BANDS_AT_ONCE = 4
-_INTERVAL = (*KEY, "first", "last")
-_SOURCE = tuple(f"source_{name}" for name in _INTERVAL)
-_SIGNED = {"key": "bigint", "doc": "bigint", "tag": "bigint", "first": "int", "last": "int"}
+_BANDS_AT_ONCE = 5
+# Up to so many candidates or leads are broadcast to the texts, in about 100 bytes each. More are joined by shuffle.
+_BROADCAST_ROWS = 100_000
+_PAIRS = ", ".join(f"{name} bigint" for name in INTERVAL + SOURCE)
 _VERIFIED = """doc bigint, tag bigint, source_doc bigint, source_tag bigint,
     matches array<struct<first: int, last: int, source_first: int, source_last: int, similarity: double>>,
-    leads array<struct<key: bigint, first: int, last: int>>,
-    unmatched_starts array<int>, unmatched_keys array<bigint>"""
+    leads array<struct<key: bigint, first: bigint, last: bigint>>,
+    unmatched_starts binary, unmatched_keys binary"""
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,7 @@ def duplicate_passages(docs: DataFrame, resemblance: Resemblance = Resemblance()
     Rows that repeat an id and a text are one document. A very long text is signed whole, in memory of some 40 times
     its size, and verified in parts. An empty table gives no rows. Other columns are ignored.
     """
-    return _passages(docs, resemblance).selectExpr(
+    return _passages(docs, _repeated_ids(docs), resemblance).selectExpr(
         f"nullif(doc, {NULL_ID}) AS doc_id",
         "start_word",
         "end_word",
@@ -111,23 +111,40 @@ def duplicate_passages(docs: DataFrame, resemblance: Resemblance = Resemblance()
 
 def remove_duplicate_passages(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """Every row with all its columns, less the passages that are not kept and the white space after them."""
-    removed = _passages(docs, resemblance).where("NOT kept").groupBy(*KEY)
+    repeated = _repeated_ids(docs)
+    removed = _passages(docs, repeated, resemblance).where("NOT kept").groupBy(*KEY)
     cuts = removed.agg(F.flatten(F.sort_array(F.collect_list(F.array("start_word", "end_word")))).alias("cuts"))
     shortened = F.arrow_udf(_without_words, "string")("row.text", "cuts")
-    rows = lookup(keyed_rows(docs), cuts, KEY, "left").select(F.col("row").withField("text", shortened).alias("row"))
+    rows = keyed_rows(docs).join(repeated, "doc", "left").withColumn("tag", F.expr("if(is_repeated, tag, 0)"))
+    rows = lookup(rows, cuts, KEY, "left").select(F.col("row").withField("text", shortened).alias("row"))
     return with_text(rows.select("row.*"), F.col("text"))
 
 
-def _passages(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _repeated_ids(docs: DataFrame) -> DataFrame:
+    """The ids of several rows. Only these need their text's hash as a `tag`. The others take 0, which packs away."""
+    counts = keyed(docs).groupBy("doc").agg((F.count("*") > 1).alias("is_repeated"))
+    return broadcast_if_small(lasting(counts.where("is_repeated")))
+
+
+def _distinct_texts(docs: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+    rows = keyed(docs).select(*KEY, "text")
+    alone = rows.withColumn("tag", F.lit(0).cast("bigint"))
+    if repeated_ids.isEmpty():
+        return alone
+    several = lasting(rows.join(repeated_ids, "doc", "left_semi").distinct())
+    return alone.join(repeated_ids, "doc", "left_anti").union(several)
+
+
+def _passages(docs: DataFrame, repeated_ids: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The passes come to an end, as each leaves its earliest windows behind. Each frees the one before it."""
-    spark, texts = docs.sparkSession, keyed(docs).select(*KEY, "text")
+    spark, texts = docs.sparkSession, _distinct_texts(docs, repeated_ids)
     with ExitStack() as latest:
-        found = _first_pass(texts, resemblance, latest.enter_context(Steps(spark)))
-        while True:
+        found, sources = _first_pass(texts, resemblance, latest.enter_context(Steps(spark))), 1
+        while found.lead_count:
+            sources = min(2 * sources, _SOURCES_PER_PASS)
             with latest.pop_all():
-                if (further := _next_pass(found, resemblance, latest.enter_context(Steps(spark)))) is None:
-                    return lasting(found.passages)
-            found = further
+                found = _next_pass(found, sources, resemblance, latest.enter_context(Steps(spark)))
+        return lasting(found.passages)
 
 
 class _Progress(NamedTuple):
@@ -135,108 +152,93 @@ class _Progress(NamedTuple):
 
     passages: DataFrame
     leads: DataFrame
+    lead_count: int
     texts: DataFrame
 
 
 def _first_pass(texts: DataFrame, resemblance: Resemblance, results: Steps) -> _Progress:
     with Steps(texts.sparkSession) as steps:
-        verified = _compared(_banded_candidates(texts, resemblance, steps), texts, resemblance, steps)
-        rest = verified.select(*KEY, "unmatched_starts", "unmatched_keys")
-        unmatched = rest.agg(F.sum(F.size("unmatched_starts"))).first()[0] or 0
-        equal = steps.stage(repeated_records(rest, rest.columns, _unmatched_windows, _SIGNED, unmatched))
-        equal = _beside_first(equal).where("doc <> source_doc OR tag <> source_tag").drop("is_last")
+        verified, unmatched = _compared(_banded_neighbours(texts, resemblance, steps), texts, resemblance, steps)
+        rest = verified.where("length(unmatched_keys) > 0").select(*KEY, "unmatched_starts", "unmatched_keys")
+        equal = steps.stage(beside_first_holders(rest, rest.columns, _unmatched_windows, unmatched, _runs, _PAIRS))
         matches = _matches(verified).unionByName(equal.withColumn("similarity", F.lit(1.0)))
-        passages = results.stage(_merged(_spans(matches, resemblance.words)))
-        return _Progress(passages, results.stage(_shared_leads(verified)), texts)
-
-
-def _next_pass(found: _Progress, resemblance: Resemblance, results: Steps) -> _Progress | None:
-    """What following the leads adds, or None if none of them can add anything."""
-    with Steps(found.texts.sparkSession) as steps:
-        leads = _held_by_several(_promising(found.leads, found.passages, resemblance))
-        leads, count = steps.stage_measured(leads, F.count("*"))
-        if not count:
-            return None
-        holders = broadcast_if_small(leads.select(*KEY).distinct())
-        texts = results.stage(found.texts.join(holders, list(KEY), "left_semi"))
-        candidates = steps.stage(_candidates(_neighbours(_beside_earliest(leads)), resemblance.width))
-        verified = _compared(candidates, texts, resemblance, steps, "unmatched_starts", "unmatched_keys")
-        passages = results.stage(_merged(found.passages.unionByName(_spans(_matches(verified), resemblance.words))))
-        return _Progress(passages, results.stage(_shared_leads(verified)), texts)
-
-
-def _banded_candidates(texts: DataFrame, resemblance: Resemblance, steps: Steps) -> DataFrame:
-    """The staged candidates of all bands, which are searched a few at a time."""
+        return _progress(_spans(matches, resemblance.words), verified, texts, resemblance, results)
+
+
+def _next_pass(found: _Progress, sources: int, resemblance: Resemblance, results: Steps) -> _Progress:
+    """What following each lead to its earliest few `sources` adds."""
+    holders = found.leads.select(*KEY).distinct()
+    holders = F.broadcast(holders) if found.lead_count <= _BROADCAST_ROWS else broadcast_if_small(holders)
+    texts = results.stage(found.texts.join(holders, list(KEY), "left_semi"))
+    with Steps(texts.sparkSession) as steps:
+        verified, _ = _compared(_neighbours(_beside_earliest(found.leads, sources)), texts, resemblance, steps)
+        spans = found.passages.unionByName(_spans(_matches(verified), resemblance.words))
+        return _progress(spans, verified, texts, resemblance, results)
+
+
+def _progress(
+    spans: DataFrame, verified: DataFrame, texts: DataFrame, resemblance: Resemblance, results: Steps
+) -> _Progress:
+    passages = results.stage(_merged(spans))
+    leads = _promising(verified.select(*KEY, F.inline("leads")), passages, resemblance)
+    return _Progress(passages, *results.stage_measured(leads, F.count("*")), texts)
+
+
+def _banded_neighbours(texts: DataFrame, resemblance: Resemblance, steps: Steps) -> DataFrame:
+    """The pairs of intervals that agree on any band. The bands are searched a few at a time."""
     words = total_bytes(texts, "text") // _BYTES_PER_WORD
     hashes = arrays.odd_constants(resemblance.bands * resemblance.band_hashes).reshape(resemblance.bands, -1)
-    with Steps(texts.sparkSession) as parts:
 
-        def search(bands: np.ndarray) -> DataFrame:
-            sign = partial(_sign, resemblance=resemblance, bands=bands)
-            shared = repeated_records(texts, KEY, sign, _SIGNED, 2 * words * bands.size // resemblance.width)
-            with Steps(texts.sparkSession) as own:
-                return parts.stage(_neighbours(_beside_first(own.stage(shared))))
+    def search(bands: np.ndarray) -> DataFrame:
+        sign = partial(_sign, resemblance=resemblance, bands=bands)
+        expected, schema = 2 * words * bands.size // resemblance.width, f"{_PAIRS}, block bigint, shift bigint"
+        return steps.stage(beside_first_holders(texts, KEY, sign, expected, _nearby, schema))
 
-        found = map(search, np.array_split(hashes, math.ceil(resemblance.bands / _BANDS_AT_ONCE)))
-        return steps.stage(_candidates(_joined(reduce(DataFrame.union, found)), resemblance.width))
+    found = reduce(DataFrame.union, map(search, np.array_split(hashes, math.ceil(resemblance.bands / _BANDS_AT_ONCE))))
+    return _joined(found.withColumns({"first_seed": F.col("first"), "last_seed": F.col("last")}))
 
 
-def _compared(
-    candidates: DataFrame, texts: DataFrame, resemblance: Resemblance, steps: Steps, *unwanted: str
-) -> DataFrame:
-    """What `_verify` makes of the intervals and the sources beside them, staged without the `unwanted` columns."""
+def _compared(neighbours: DataFrame, texts: DataFrame, resemblance: Resemblance, steps: Steps) -> tuple[DataFrame, int]:
+    """What `_verify` makes of the intervals and the sources beside them, staged, and how many windows are unmatched."""
     with Steps(texts.sparkSession) as own:
-        excerpts = own.stage(_excerpts(texts, candidates, resemblance.words))
-        pairs = candidates.join(excerpts.toDF(*_SOURCE, "source_text"), list(_SOURCE)).join(excerpts, list(_INTERVAL))
-        return steps.stage(pairs.mapInArrow(partial(_verify, resemblance=resemblance), _VERIFIED).drop(*unwanted))
+        candidates, count = own.stage_measured(_candidates(neighbours, resemblance.width), F.count("*"))
+        excerpts = own.stage(_excerpts(texts, candidates, count, resemblance.words))
+        pairs = candidates.join(excerpts.toDF(*SOURCE, "source_text"), list(SOURCE)).join(excerpts, list(INTERVAL))
+        verified = pairs.mapInArrow(partial(_verify, resemblance=resemblance), _VERIFIED)
+        return steps.stage_measured(verified, F.expr("sum(length(unmatched_keys) div 8)"))
 
 
 def _matches(verified: DataFrame) -> DataFrame:
     return verified.select(*KEY, "source_doc", "source_tag", F.inline("matches"))
 
 
-def _shared_leads(verified: DataFrame) -> DataFrame:
-    return _held_by_several(verified.select(*KEY, F.inline("leads")))
-
-
-def _held_by_several(leads: DataFrame) -> DataFrame:
-    holder = F.xxhash64(*KEY)
-    keys = leads.groupBy("key").agg((F.min(holder) < F.max(holder)).alias("is_shared")).where("is_shared")
-    return lookup(leads, keys, ["key"], "left_semi")
-
-
 def _promising(leads: DataFrame, passages: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The leads that reach beyond the copies found so far, and the earlier ones that could be their sources."""
+    """The leads that reach beyond the copies found so far (`is_open`), and the earlier ones that could be sources."""
     blocks = F.sequence(*(F.floor(F.col(name) / _NEARBY_WORDS) for name in ("start_word", "end_word")))
-    copies = passages.where("NOT kept").select(F.struct(*KEY), F.explode(blocks), "start_word", "end_word")
-    copies = copies.toDF("holder", "block", "start_word", "end_word")
-    is_near = (F.struct(*KEY) == F.col("holder")) & (F.floor(F.col("first") / _NEARBY_WORDS) == F.col("block"))
+    copies = passages.where("NOT kept").select(*KEY, F.explode(blocks), "start_word", "end_word")
+    copies = copies.toDF("copy_doc", "copy_tag", "block", "start_word", "end_word")
+    is_near = F.expr(f"doc = copy_doc AND tag = copy_tag AND first div {_NEARBY_WORDS} = block")
     is_inside = F.expr(f"first >= start_word AND last + {resemblance.words} <= end_word")
-    uncovered = leads.join(copies, is_near & is_inside, "left_anti")
-    latest = uncovered.groupBy("key").agg(F.max("doc").alias("latest"))
-    return lookup(leads, latest, ["key"]).where("doc <= latest").drop("latest")
+    leads = leads.join(copies, is_near & is_inside, "left").select(*leads.columns, F.isnull("block").alias("is_open"))
+    latest = F.max(F.when(F.col("is_open"), F.col("doc")))
+    has_source = (F.min("doc") < latest) | (F.min("tag") < F.max("tag"))
+    keys = leads.groupBy("key").agg(F.when(has_source, latest).alias("latest")).where("latest IS NOT NULL")
+    return lookup(leads, keys, ["key"]).where("doc <= latest").drop("latest")
 
 
-def _beside_first(signed: DataFrame) -> DataFrame:
-    firsts = signed.groupBy("key").agg(F.min(F.struct(*_INTERVAL)).alias("source"))
-    return _beside(signed, firsts.withColumn("is_last", F.lit(True)))
-
-
-def _beside_earliest(leads: DataFrame) -> DataFrame:
-    ranked = leads.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(*_INTERVAL)))
-    source, is_last = F.struct(*_INTERVAL).alias("source"), (F.col("rank") == _SOURCES_PER_PASS).alias("is_last")
-    return _beside(leads, ranked.where(F.col("rank") <= _SOURCES_PER_PASS).select("key", source, is_last))
-
-
-def _beside(signed: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each interval beside the sources of its key that start before it. The one that `is_last` divides the rest."""
-    later = lookup(signed, sources, ["key"]).where(F.struct(*KEY, "first") > F.col("source").dropFields("last"))
-    return later.select(*_INTERVAL, "source.*", "is_last").toDF(*_INTERVAL, *_SOURCE, "is_last")
+def _beside_earliest(leads: DataFrame, count: int) -> DataFrame:
+    """Each open lead beside the earliest few before it. The one that `is_last` divides the rest, and so meets all."""
+    ranked = leads.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(*INTERVAL)))
+    source, is_last = F.struct(*INTERVAL).alias("source"), (F.col("rank") == count).alias("is_last")
+    sources = ranked.where(F.col("rank") <= count).select("key", source, is_last)
+    later = lookup(leads, sources, ["key"]).where(F.struct(*KEY, "first") > F.col("source").dropFields("last"))
+    meeting = later.where("is_open OR is_last")
+    return meeting.select(*INTERVAL, "source.*", "is_last").toDF(*INTERVAL, *SOURCE, "is_last")
 
 
 def _neighbours(seeds: DataFrame) -> DataFrame:
     """Pairs of intervals, joined over all hashes into one for each `block` and `shift` of two documents."""
-    shift = F.round((F.col("source_first") - F.col("first")) / _NEARBY_SHIFT)
+    shift = F.floor((F.col("source_first") - F.col("first")) / _NEARBY_SHIFT + 0.5)
     seeded = {f"{name}_seed": F.when(F.col("is_last"), F.col(name)) for name in ("first", "last")}
     return _joined(seeds.withColumns({"block": F.floor(F.col("first") / _NEARBY_WORDS), "shift": shift} | seeded))
 
@@ -251,21 +253,22 @@ def _candidates(neighbours: DataFrame, width: int) -> DataFrame:
     """The joined pairs of intervals, widened by a window on either side."""
     firsts = {name: F.greatest(F.col(name) - width, F.lit(0)) for name in ("first", "source_first")}
     lasts = {name: F.col(name) + width for name in ("last", "source_last")}
-    return neighbours.withColumns(firsts | lasts).select(*_INTERVAL, *_SOURCE, "first_seed", "last_seed").fillna(-1)
+    return neighbours.withColumns(firsts | lasts).select(*INTERVAL, *SOURCE, "first_seed", "last_seed").fillna(-1)
 
 
-def _excerpts(texts: DataFrame, candidates: DataFrame, words: int) -> DataFrame:
-    """The `text` of the windows in every distinct interval on either side of the candidates."""
-    intervals = candidates.select(*_INTERVAL).union(candidates.select(*_SOURCE))
+def _excerpts(texts: DataFrame, candidates: DataFrame, count: int, words: int) -> DataFrame:
+    """The `text` of the windows in every distinct interval on either side of the `count` candidates."""
+    intervals = candidates.select(*INTERVAL).union(candidates.select(*SOURCE))
     wanted = intervals.groupBy(*KEY).agg(F.collect_set(F.array("first", "last")).alias("wanted"))
-    schema = "doc bigint, tag bigint, first int, last int, text string"
-    return lookup(texts, wanted, KEY).mapInArrow(partial(_cut_excerpts, words=words), schema).distinct()
+    asked = texts.join(F.broadcast(wanted), list(KEY)) if count <= _BROADCAST_ROWS else lookup(texts, wanted, KEY)
+    schema = "doc bigint, tag bigint, first bigint, last bigint, text string"
+    return asked.mapInArrow(partial(_cut_excerpts, words=words), schema)
 
 
 def _spans(matches: DataFrame, words: int) -> DataFrame:
     """Both sides of the matches as stretches of words, of which the sources are `kept`."""
-    copies = matches.selectExpr(*_INTERVAL, "source_doc", "similarity", "false AS kept")
-    sources = matches.selectExpr(*_SOURCE, "source_doc", "similarity", "true")
+    copies = matches.selectExpr(*INTERVAL, "source_doc", "similarity", "false AS kept")
+    sources = matches.selectExpr(*SOURCE, "source_doc", "similarity", "true")
     extent = {"start_word": F.col("first"), "end_word": F.col("last") + words}
     return copies.union(sources).withColumns(extent).drop("first", "last")
 
@@ -289,7 +292,40 @@ def _sign(batches: Batches, resemblance: Resemblance, bands: np.ndarray) -> Batc
             first, last, key = signatures(tokens, bounds, resemblance.width, multipliers)
             row = np.searchsorted(bounds, first, "right") - 1
             places = np.int32(first - bounds[row]), np.int32(last - bounds[row])
-            yield pa.record_batch([key, *batch.select(list(KEY)).take(row).columns, *places], list(_SIGNED))
+            yield pa.record_batch([key, *batch.select(list(KEY)).take(row).columns, *places], ["key", *INTERVAL])
+
+
+def _nearby(pairs: Pairs) -> pa.RecordBatch:
+    """What `_neighbours` does, for the pairs that one task has."""
+    shift = (pairs["source_first"] - pairs["first"] + _NEARBY_SHIFT // 2) // _NEARBY_SHIFT
+    return _spanning(_arranged(pairs | {"block": pairs["first"] // _NEARBY_WORDS, "shift": shift}))
+
+
+def _runs(pairs: Pairs) -> pa.RecordBatch:
+    """Pairs of equal windows in different documents, with those that follow each other on both sides as one."""
+    is_other = (pairs["doc"] != pairs["source_doc"]) | (pairs["tag"] != pairs["source_tag"])
+    pairs = {name: column[is_other] for name, column in pairs.items()}
+    pairs = _arranged(pairs | {"shift": pairs["source_first"] - pairs["first"]})
+    run = np.cumsum(np.abs(np.diff(pairs["first"], prepend=0)) > 1)
+    return _spanning(pairs | {"run": run}).select(INTERVAL + SOURCE)
+
+
+def _arranged(pairs: Pairs) -> Pairs:
+    """The pairs, with those that differ only in their extents together and in the order of their starts."""
+    group = reduce(lambda mixed, column: arrays.mix(mixed + column).view(np.int64), _identity(pairs), 0)
+    order = np.argsort((group >> 1) + pairs["first"])
+    return {name: column[order] for name, column in pairs.items()}
+
+
+def _spanning(pairs: Pairs) -> pa.RecordBatch:
+    """One pair that spans each series of pairs that differ only in their extents."""
+    starts = arrays.run_bounds(*_identity(pairs))[:-1]
+    ends = {name: np.maximum if name.endswith("last") else np.minimum for name in pairs}
+    return pa.record_batch({name: ends[name].reduceat(column, starts) for name, column in pairs.items()})
+
+
+def _identity(pairs: Pairs) -> list[np.ndarray]:
+    return [column for name, column in pairs.items() if not name.endswith(("first", "last"))]
 
 
 def _cut_excerpts(batches: Batches, words: int) -> Batches:
@@ -303,13 +339,13 @@ def _cut_excerpts(batches: Batches, words: int) -> Batches:
         for low, high in pairwise(arrays.run_bounds(np.cumsum(end - begin) // _SLICE_BYTES)):
             excerpts = pa.array((data[a:b].tobytes() for a, b in zip(begin[low:high], end[low:high])), pa.string())
             place = batch.select(list(KEY)).take(rows[low:high])
-            yield pa.record_batch([*place.columns, *intervals[low:high].T, excerpts], [*_INTERVAL, "text"])
+            yield pa.record_batch([*place.columns, *intervals[low:high].T, excerpts], [*INTERVAL, "text"])
 
 
 def _verify(batches: Batches, resemblance: Resemblance) -> Batches:
     """For each candidate, its stretches of similar windows, and the leads and hashes of seeded ones with no equal."""
     for batch in arrays.slices(batches, _SLICE_BYTES, "text", "source_text"):
-        given = {name: batch[name].to_numpy() for name in (*_INTERVAL, *_SOURCE, "first_seed", "last_seed")}
+        given = {name: batch[name].to_numpy() for name in (*INTERVAL, *SOURCE, "first_seed", "last_seed")}
         mine = Windows(batch["text"], resemblance.shingle_words, resemblance.width)
         theirs = Windows(batch["source_text"], resemblance.shingle_words, resemblance.width)
         partner, similarity, is_equal = mine.compare(theirs, resemblance.similarity)
@@ -333,8 +369,8 @@ def _verify(batches: Batches, resemblance: Resemblance) -> Batches:
             | {
                 "matches": arrays.lists(matches, np.searchsorted(row[found[opening]], row_numbers)),
                 "leads": _leads(given, mine, mine.lacking_in(theirs, unmatched, resemblance.prefix)),
-                "unmatched_starts": arrays.lists(start[unmatched], unmatched_bounds),
-                "unmatched_keys": arrays.lists(mine.hash[unmatched].view(np.int64), unmatched_bounds),
+                "unmatched_starts": arrays.blobs(start[unmatched], unmatched_bounds),
+                "unmatched_keys": arrays.blobs(mine.hash[unmatched], unmatched_bounds),
             }
         )
 
@@ -345,15 +381,15 @@ def _leads(given: dict[str, np.ndarray], mine: Windows, places: np.ndarray) -> p
     key = mine.tokens[places] + arrays.mix(given["source_doc"] ^ given["source_tag"])[row]
     at = places - mine.bounds[row] + given["first"][row]
     first, last = np.maximum(at - mine.width + 1, given["first_seed"][row]), np.minimum(at, given["last_seed"][row])
-    fields = {"key": key.view(np.int64), "first": np.int32(first), "last": np.int32(last)}
+    fields = {"key": key.view(np.int64), "first": first, "last": last}
     return arrays.lists(pa.record_batch(fields).to_struct_array(), np.searchsorted(places, mine.bounds))
 
 
 def _unmatched_windows(batches: Batches) -> Batches:
     for batch in batches:
-        place = batch.select(list(KEY)).take(pc.list_parent_indices(batch["unmatched_keys"]))
-        starts = batch["unmatched_starts"].flatten()
-        yield pa.record_batch([batch["unmatched_keys"].flatten(), *place.columns, starts, starts], list(_SIGNED))
+        (keys, bounds), (starts, _) = (arrays.joined_bytes(batch[f"unmatched_{name}"]) for name in ("keys", "starts"))
+        place, starts = batch.select(list(KEY)).take(arrays.owners(np.diff(bounds) // 8)), starts.view(np.int32)
+        yield pa.record_batch([keys.view(np.int64), *place.columns, starts, starts], ["key", *INTERVAL])
 
 
 def _without_words(texts: pa.Array, cuts: pa.Array) -> pa.Array:
