@@ -49,7 +49,7 @@ _BYTES_PER_WORD = 6
 _WORD = re.compile(r"\S+", re.ASCII)
 # Intervals of two documents are verified together if they lie within so many words, at about the same shift.
 _NEARBY_WORDS, _NEARBY_SHIFT = 1024, 128
-# A pass gets past up to so many holders of each lead. The early passes, which have the most leads, take fewer.
+# A pass gets past so many holders of each lead. More mean fewer passes and more comparisons in each.
 _SOURCES_PER_PASS = 16
 # So many bands are shuffled at a time, which bounds the disk space needed. The results do not depend on it.
 _BANDS_AT_ONCE = 5
@@ -101,8 +101,8 @@ def duplicate_passages(docs: DataFrame, resemblance: Resemblance = Resemblance()
     """
     return _passages(docs, _repeated_ids(docs), resemblance).selectExpr(
         f"nullif(doc, {NULL_ID}) AS doc_id",
-        "start_word",
-        "end_word",
+        "int(start_word) AS start_word",
+        "int(end_word) AS end_word",
         f"nullif(source_doc, {NULL_ID}) AS source_doc_id",
         "similarity",
         "kept",
@@ -139,11 +139,10 @@ def _passages(docs: DataFrame, repeated_ids: DataFrame, resemblance: Resemblance
     """The passes come to an end, as each leaves its earliest windows behind. Each frees the one before it."""
     spark, texts = docs.sparkSession, _distinct_texts(docs, repeated_ids)
     with ExitStack() as latest:
-        found, sources = _first_pass(texts, resemblance, latest.enter_context(Steps(spark))), 1
+        found = _first_pass(texts, resemblance, latest.enter_context(Steps(spark)))
         while found.lead_count:
-            sources = min(2 * sources, _SOURCES_PER_PASS)
             with latest.pop_all():
-                found = _next_pass(found, sources, resemblance, latest.enter_context(Steps(spark)))
+                found = _next_pass(found, resemblance, latest.enter_context(Steps(spark)))
         return lasting(found.passages)
 
 
@@ -165,13 +164,13 @@ def _first_pass(texts: DataFrame, resemblance: Resemblance, results: Steps) -> _
         return _progress(_spans(matches, resemblance.words), verified, texts, resemblance, results)
 
 
-def _next_pass(found: _Progress, sources: int, resemblance: Resemblance, results: Steps) -> _Progress:
-    """What following each lead to its earliest few `sources` adds."""
+def _next_pass(found: _Progress, resemblance: Resemblance, results: Steps) -> _Progress:
+    """What following the leads adds."""
     holders = found.leads.select(*KEY).distinct()
     holders = F.broadcast(holders) if found.lead_count <= _BROADCAST_ROWS else broadcast_if_small(holders)
     texts = results.stage(found.texts.join(holders, list(KEY), "left_semi"))
     with Steps(texts.sparkSession) as steps:
-        verified, _ = _compared(_neighbours(_beside_earliest(found.leads, sources)), texts, resemblance, steps)
+        verified, _ = _compared(_neighbours(_beside_earliest(found.leads)), texts, resemblance, steps)
         spans = found.passages.unionByName(_spans(_matches(verified), resemblance.words))
         return _progress(spans, verified, texts, resemblance, results)
 
@@ -226,11 +225,11 @@ def _promising(leads: DataFrame, passages: DataFrame, resemblance: Resemblance)
     return lookup(leads, keys, ["key"]).where("doc <= latest").drop("latest")
 
 
-def _beside_earliest(leads: DataFrame, count: int) -> DataFrame:
+def _beside_earliest(leads: DataFrame) -> DataFrame:
     """Each open lead beside the earliest few before it. The one that `is_last` divides the rest, and so meets all."""
     ranked = leads.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(*INTERVAL)))
-    source, is_last = F.struct(*INTERVAL).alias("source"), (F.col("rank") == count).alias("is_last")
-    sources = ranked.where(F.col("rank") <= count).select("key", source, is_last)
+    source, is_last = F.struct(*INTERVAL).alias("source"), (F.col("rank") == _SOURCES_PER_PASS).alias("is_last")
+    sources = ranked.where(F.col("rank") <= _SOURCES_PER_PASS).select("key", source, is_last)
     later = lookup(leads, sources, ["key"]).where(F.struct(*KEY, "first") > F.col("source").dropFields("last"))
     meeting = later.where("is_open OR is_last")
     return meeting.select(*INTERVAL, "source.*", "is_last").toDF(*INTERVAL, *SOURCE, "is_last")
