@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from tests.llm import test_packing, test_repeated_bytes, test_secret_scan
-from tests.llm.corpora import words_of
+from tests.llm.corpora import documents, words_of
 from tests.support import assert_same_rows, run_sql
 from twinledger.llm import queries
 from twinledger.sql_specs import spec
@@ -55,12 +55,28 @@ def test_every_repeat_of_fifty_words_lies_in_a_shared_passage(spark, sample):
 def test_the_secret_report_digests_the_spans_of_the_patterns(spark, sample):
     expected = []
     for doc_id, text in table(sample, "documents", "doc_id, text"):
-        listed = ",".join(f"{kind}:{start}:{end}" for start, kind, end in test_secret_scan.by_regex(text))
+        matches = test_secret_scan.by_regex(text, whole_matches=True)
+        listed = ",".join(f"{kind}:{start}:{end}" for start, kind, end in matches)
         counts = (listed.count(kind) for kind in ("assign", "access", "hex"))
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
     assert_same_rows((row[:5] for row in queries.secret_report(spark, sample).collect()), expected)
 
 
+def test_the_secret_report_places_an_assignment_at_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("😀 my_Token = 'abcdef'", (1, 0, 0), "assign:5:20"),
+        (f"api_key:AKIA{'Z' * 16} passwd=short", (1, 1, 0), "assign:0:28,access:8:28"),
+        (f"{'0' * 23}apikey={'f' * 24}", (1, 0, 2), "hex:0:24,assign:23:54,hex:30:54"),
+        (None, (0, 0, 0), ""),
+    ]
+    documents(spark, [(n, case[0]) for n, case in enumerate(cases)]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (n, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed) for n, (_, counts, listed) in enumerate(cases)
+    ]
+    assert_same_rows((row[:6] for row in queries.secret_report(spark, str(tmp_path)).collect()), expected)
+
+
 def test_the_battery_takes_hardly_any_word_of_the_samples_for_a_secret(spark, large_sample):
     texts = dict(table(large_sample, "documents", "doc_id, text"))
     found = queries.secret_report(spark, large_sample).select("doc_id", "spans").collect()

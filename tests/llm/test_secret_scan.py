@@ -20,9 +20,9 @@ ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 FORMS = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
 
 
-def by_regex(text: str | None) -> list[tuple]:
+def by_regex(text: str | None, whole_matches: bool = False) -> list[tuple]:
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_matches else group), order, kind, match.end(group))
         for order, (kind, pattern, group, least) in enumerate(FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
