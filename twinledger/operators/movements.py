@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.dates import date_array, taken_on
 from twinledger.functions.money import total
+from twinledger.operators.division import Division
 from twinledger.sources.schemas import ACCOUNT
 
 
@@ -16,21 +17,28 @@ def account_steps(ledger: DataFrame, dates: Sequence[date]) -> DataFrame:
 
     `from_balance`, `from_group`, `to_balance` and `to_group` are null on a date without rows. Each
     ledger row is sent to the step that it ends and the step that it starts, so a single
-    aggregation lines them up, with no self-join and no sort.
+    aggregation lines them up, with no self-join and no sort. A larger ledger takes more tasks, not larger ones.
     """
     calendar = date_array(dates)
     position = F.array_position(calendar, F.col("snapshot_date")).cast("int")
     step = F.col("step")
     sides = {"from": position == step, "to": position > step}
-    return (
-        ledger.where(taken_on(dates))
-        .withColumn("step", F.explode(F.array(position - 1, position)))
-        .where(step.between(1, len(dates) - 1))
-        .groupBy("step", *ACCOUNT)
-        .agg(
-            *(F.sum(F.when(on, F.zeroifnull("balance"))).alias(f"{side}_balance") for side, on in sides.items()),
-            *(F.max(F.when(on, F.zeroifnull("debt_group"))).alias(f"{side}_group") for side, on in sides.items()),
+
+    def lined_up(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("step", F.explode(F.array(position - 1, position)))
+            .where(step.between(1, len(dates) - 1))
+            .groupBy("step", *ACCOUNT)
+            .agg(
+                *(F.sum(F.when(on, F.zeroifnull("balance"))).alias(f"{side}_balance") for side, on in sides.items()),
+                *(F.max(F.when(on, F.zeroifnull("debt_group"))).alias(f"{side}_group") for side, on in sides.items()),
+            )
         )
+
+    taken = ledger.where(taken_on(dates))
+    return (
+        Division(taken, "account_no", times=len(sides))
+        .aggregate(taken, lined_up)
         .withColumns({"from_date": F.get(calendar, step - 1), "to_date": F.get(calendar, step)})
         .drop("step")
     )
