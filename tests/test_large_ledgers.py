@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_matches_spec
+from tests.support import assert_matches_spec, assert_same_rows
 from tests.test_plans import explained
 from twinledger.catalog import jobs
+from twinledger.operators.books import account_balances
 from twinledger.operators.division import Division
+from twinledger.sources.bank import Bank
 
 
 @pytest.fixture
@@ -43,3 +45,11 @@ def test_more_rows_take_more_tasks_and_a_heavy_key_fills_none(spark, small_tasks
 
 def test_heavy_accounts_leave_the_bridge_as_it_is(spark, awkward_bank, small_tasks):
     assert_matches_spec(jobs()["deposit_flow_bridge"](spark, awkward_bank), "deposit_flow_bridge", awkward_bank)
+
+
+def test_the_totals_of_a_history_are_taken_after_it_is_divided(spark, awkward_bank, request):
+    ledger = Bank(spark, awkward_bank).ledger()
+    totals = account_balances(ledger)
+    assert shuffle_keys(totals) == [["account_no"]]
+    request.getfixturevalue("small_tasks")
+    assert_same_rows(account_balances(ledger).collect(), totals.collect())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from twinledger.functions.dates import Dates, taken_on
 from twinledger.functions.money import total
+from twinledger.operators.division import Division
 from twinledger.operators.joins import hot_keys, lookup, salted_lookup
 from twinledger.sources.schemas import ACCOUNT, AMOUNTS
 from twinledger.sources.scratch import Scratch
@@ -24,13 +25,20 @@ def account_balances(ledger: DataFrame, dates: Dates | None = None) -> DataFrame
     """One row per account and date: its summed amounts and highest debt group, nulls as 0.
 
     The ledger is always reduced like this before a join, so that a pooled account's many lines are
-    combined by the tasks that read them.
+    combined by the tasks that read them. A history of several dates is divided by account number among
+    tasks of a bounded size.
     """
-    rows = ledger if dates is None else ledger.where(taken_on(dates))
-    return rows.groupBy("snapshot_date", *ACCOUNT).agg(
-        *(total(amount).alias(amount) for amount in AMOUNTS),
-        F.expr("max(coalesce(debt_group, 0)) AS debt_group"),
-    )
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("snapshot_date", *ACCOUNT).agg(
+            *(total(amount).alias(amount) for amount in AMOUNTS),
+            F.expr("max(coalesce(debt_group, 0)) AS debt_group"),
+        )
+
+    taken = ledger if dates is None else ledger.where(taken_on(dates))
+    if dates is not None and len(dates) <= 1:
+        return totals(taken)
+    return Division(taken, "account_no").aggregate(taken, totals)
 
 
 def with_history(holders: DataFrame, history: DataFrame, register: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ class Run:
 
     def balances(self, books: Sequence[str] = BOOKS) -> DataFrame:
         """The account totals of the as-of date."""
-        return account_balances(self.snapshot(books))
+        return account_balances(self.snapshot(books), [self.as_of])
 
     def reported(self, books: Sequence[str] = BOOKS) -> DataFrame:
         """The register rows of the accounts reported on the as-of date, whatever their amounts."""
