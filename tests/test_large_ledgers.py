@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import assert_matches_spec, assert_same_rows
+from tests.support import assert_matches_spec, assert_same_rows, configured
 from tests.test_plans import explained
 from twinledger.catalog import jobs
 from twinledger.operators.books import account_balances
 from twinledger.operators.division import Division
 from twinledger.sources.bank import Bank
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture
 def small_tasks(monkeypatch) -> None:
@@ -53,3 +55,16 @@ def test_the_totals_of_a_history_are_taken_after_it_is_divided(spark, awkward_ba
     assert shuffle_keys(totals) == [["account_no"]]
     request.getfixturevalue("small_tasks")
     assert_same_rows(account_balances(ledger).collect(), totals.collect())
+
+
+def test_outcomes_shuffle_a_history_only_to_its_accounts_and_their_holders(spark, awkward_bank):
+    with configured(spark, NO_BROADCAST):
+        keys = shuffle_keys(jobs()["segment_outcomes"](spark, awkward_bank))
+    assert ["account_no"] in keys
+    by_date = [own for own in keys if {"snapshot_date", "as_of_date"} & {*own}]
+    assert by_date == [["as_of_date", "final_segmentation_priority", "to_date"]]
+
+
+def test_heavy_accounts_and_customers_leave_the_outcomes_as_they_are(spark, awkward_bank, small_tasks):
+    with configured(spark, NO_BROADCAST):
+        assert_matches_spec(jobs()["segment_outcomes"](spark, awkward_bank), "segment_outcomes", awkward_bank)

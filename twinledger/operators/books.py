@@ -43,7 +43,11 @@ def account_balances(ledger: DataFrame, dates: Dates | None = None) -> DataFrame
 
 def with_history(holders: DataFrame, history: DataFrame, register: DataFrame) -> DataFrame:
     """Pair `holders`, which has one row per account and holder of `register`, with their accounts' dates."""
-    return salted_lookup(holders, history, ACCOUNT, hot_keys(register, ACCOUNT), spread_by="customer_id")
+    if hot := hot_keys(register, ACCOUNT):
+        return salted_lookup(holders, history, ACCOUNT, hot, spread_by="customer_id")
+    # An equality would make the book a join key, and a history divided by account number would be shuffled again.
+    paired = holders.join(history.withColumnRenamed("book", "its_book"), "account_no")
+    return paired.where("book BETWEEN its_book AND its_book").drop("its_book")
 
 
 def of_accounts(rows: DataFrame, others: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Per-customer features of both books, from one join of accounts to balances and one aggregation.
 
-Every aggregate has a bounded size and combines before the shuffle, so a customer with a third of all
+Every aggregate has a bounded size, and a large customer's combine before the shuffle, so one with a third of all
 accounts costs no more than their rows. Only the steps that the requested features need are planned.
 """
 
@@ -20,6 +20,7 @@ from twinledger.functions.features import (
 )
 from twinledger.operators import breadth
 from twinledger.operators.books import Books, account_balances, with_history
+from twinledger.operators.division import Division
 from twinledger.operators.joins import lookup
 from twinledger.settings import Thresholds
 from twinledger.sources.schemas import ACCOUNT
@@ -80,20 +81,27 @@ class _RollUp:
         """Register and snapshot features are rolled up apart, so that accounts need not be repeated per date.
 
         Both reach the master as one row per customer, which only then is expanded to the dates. The result
-        is thus already divided by customer for any window over their history.
+        is thus already divided by customer for any window over their history. The balances move twice in all: to
+        their account, and to its holders.
         """
         names = set(self._names)
         if "worst_debt_group" in names:
             names |= {"num_loan_accounts", "num_historical_loan_accounts"}
+        by_customer = Division(self._register, "customer_id", times=len(self._dates))
         gathered, picks = customers, []
         if static := sorted(names & FROM_REGISTER):
             each = F.array(*(F.struct(*_named(register_features(*dated), static)) for dated in enumerate(self._dates)))
-            per_customer = self._accounts.groupBy("customer_id").agg(each.alias("by_position"))
+            per_customer = by_customer.aggregate(
+                self._accounts, lambda rows: rows.groupBy("customer_id").agg(each.alias("by_position"))
+            )
             gathered = gathered.join(per_customer, "customer_id", "left")
             picks += [f"by_position[position].{name} AS {name}" for name in static]
         if moving := sorted(names - FROM_REGISTER):
             reported = with_history(self._accounts, self._balances, self._register)
-            per_date = reported.groupBy("customer_id", "snapshot_date").agg(*_named(self._snapshot_features, moving))
+            features = _named(self._snapshot_features, moving)
+            per_date = by_customer.aggregate(
+                reported, lambda rows: rows.groupBy("customer_id", "snapshot_date").agg(*features)
+            )
             entries = F.map_from_entries(F.collect_list(F.struct("snapshot_date", F.struct(*moving))))
             per_customer = per_date.groupBy("customer_id").agg(entries.alias("by_date"))
             gathered = gathered.join(per_customer, "customer_id", "left")

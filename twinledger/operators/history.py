@@ -71,15 +71,19 @@ def mix_projection(transitions: DataFrame, steps: int) -> DataFrame:
 def outcomes(segments: DataFrame, baskets: DataFrame, bad_dates: DataFrame, steps: int, bad_group: int) -> DataFrame:
     """Per date and segment: who went bad, withdrew over half their deposits or took a product within `steps` dates.
 
-    `baskets` has the holdings by customer and date, and `bad_dates` each customer's dates in bad debt.
+    `baskets` has the holdings by customer and date, and `bad_dates` each customer's dates in bad debt. Both are
+    joined by customer alone, so that segments which are divided by customer do not move.
     """
-    held = baskets.withColumnRenamed("snapshot_date", "as_of_date")
+    by_date = F.map_from_entries(F.collect_list(F.struct("snapshot_date", "basket")))
+    held = baskets.groupBy("customer_id").agg(by_date.alias("baskets"))
+    # Side by side they have no division of their own, and so take that of the segments.
+    events = held.join(bad_dates, "customer_id", "full")
     later = {name: F.lead(column, steps).over(timeline()) for name, column in _LATER.items()}
     is_sound = F.expr(f"have_borrowed = 1 AND worst_debt_group < {bad_group}")
     goes_bad = F.expr("exists(bad_dates, day -> day > as_of_date AND day <= to_date)")
     return (
-        segments.join(bad_dates, "customer_id", "left")
-        .join(held, ["customer_id", "as_of_date"], "left")
+        segments.join(events, "customer_id", "left")
+        .withColumn("basket", F.expr("baskets[as_of_date]"))
         .withColumns(later)
         .where("to_date IS NOT NULL")
         .groupBy(F.col("as_of_date").alias("from_date"), PRIORITY, "to_date")
