@@ -1,9 +1,11 @@
 """What keeps the memory of a task and the bytes shuffled in proportion when a ledger is large."""
 
 import re
+from datetime import date
+from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.support import assert_matches_spec, assert_same_rows, configured
 from tests.test_plans import explained
@@ -11,6 +13,7 @@ from twinledger.catalog import jobs
 from twinledger.operators.books import account_balances
 from twinledger.operators.division import Division
 from twinledger.sources.bank import Bank
+from twinledger.sources.published import DatedTable
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -68,3 +71,18 @@ def test_outcomes_shuffle_a_history_only_to_its_accounts_and_their_holders(spark
 def test_heavy_accounts_and_customers_leave_the_outcomes_as_they_are(spark, awkward_bank, small_tasks):
     with configured(spark, NO_BROADCAST):
         assert_matches_spec(jobs()["segment_outcomes"](spark, awkward_bank), "segment_outcomes", awkward_bank)
+
+
+def test_several_dates_are_published_from_one_write(spark, tmp_path):
+    may, june, july, august = (date(2025, month, 28) for month in (5, 6, 7, 8))
+    wanted = [(may, 1), (may, 2), (june, 3), (None, 4)]
+    rows = spark.createDataFrame([*wanted, (august, 5)], "as_of_date date, id bigint")
+    table = DatedTable(spark, str(tmp_path), dict(rows.dtypes))
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        table.write(rows, [may, june, None])
+    assert write.call_count == 1
+
+    table.write(table.read(), [june, july])
+    assert_same_rows(table.read().collect(), wanted)
+    assert table.is_complete(july)
+    assert len(list(tmp_path.iterdir())) == len(table.current()) == 4

@@ -1,6 +1,6 @@
-"""Publishing without moving or overwriting anything, which works the same on object stores.
+"""Publishing without moving or overwriting anything published, which works the same on object stores.
 
-    <folder>/v1-<id>/               an edition, written in place under a name that nobody knows yet
+    <folder>/v1-<id>/               an edition, put in place under a name that nobody knows yet
     <folder>/v2-<id>/
     <folder>/_editions/000001.json  the one small file that publishes it, by naming its folder
     <folder>/_editions/000001.expired

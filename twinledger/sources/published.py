@@ -13,7 +13,6 @@ from twinledger.session import concurrently
 from twinledger.sources.editions import Edition, Editions
 from twinledger.sources.files import StoragePath, literal
 from twinledger.sources.schemas import Schema, ddl
-from twinledger.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -76,8 +75,8 @@ def publish_all(spark: SparkSession, folder: str, data_sets: Mapping[str, DataFr
 class DatedTable:
     """A table with one folder per `as_of_date`, in which a write replaces only its own dates.
 
-    A date's folder holds its `Editions`, each plain Parquet with all the columns. No file is ever moved or changed,
-    so a reader who has started on an edition can finish it while the next is published.
+    A date's folder holds its `Editions`, each plain Parquet with all the columns. No published file is ever moved or
+    changed, so a reader who has started on an edition can finish it while the next is published.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: Schema):
@@ -97,16 +96,32 @@ class DatedTable:
         return {day: edition for day, edition in editions.items() if edition}
 
     def write(self, rows: DataFrame, dates: Dates) -> None:
-        """Give each of `dates` a new edition from `rows`, which may be derived from the table itself."""
-        with Scratch(self._spark) as scratch:
-            rows = rows.selectExpr(*self._schema)
-            computed = scratch.stage_partitioned(rows, "as_of_date") if len(dates) > 1 else rows
+        """Give each of `dates` a new edition from `rows`, which may be derived from the table itself.
 
-            def publish_date(day: date | None) -> None:
-                with self.editions(day).publishing() as folder:
-                    computed.where(F.col("as_of_date").eqNullSafe(date_literal(day))).write.parquet(folder.location)
+        Several dates are written once, side by side. Each date's folder then takes the name of its edition before
+        that is recorded, so no reader depends on the renaming being one step.
+        """
+        rows, incoming = rows.selectExpr(*self._schema), self._root.new_folder("_incoming")
+        days = list(dict.fromkeys(dates))
+
+        def publish_date(day: date | None) -> None:
+            written = incoming / f"edition_of={day or NULL_PARTITION}"
+            with self.editions(day).publishing() as folder:
+                if len(days) == 1:
+                    rows.where(F.col("as_of_date").eqNullSafe(date_literal(day))).write.parquet(folder.location)
+                elif written.exists():
+                    (written / "_SUCCESS").touch()
+                    written.move_to(folder)
+                else:
+                    no_rows(self._spark, self._schema).write.parquet(folder.location)
 
-            concurrently(self._spark, publish_date, dates)
+        try:
+            if len(days) > 1:
+                dated = rows.withColumn("edition_of", F.col("as_of_date"))
+                dated.write.parquet(incoming.location, partitionBy="edition_of")
+            concurrently(self._spark, publish_date, days)
+        finally:
+            incoming.remove()
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The rows of the given dates, or of all, each from its current edition."""
