@@ -12,8 +12,10 @@ from tests.test_plans import explained
 from twinledger.catalog import jobs
 from twinledger.operators.books import account_balances
 from twinledger.operators.division import Division
+from twinledger.plans.warehouse.queries import line_table, merge_delivery
 from twinledger.sources.bank import Bank
 from twinledger.sources.published import DatedTable
+from twinledger.sources.versioned import VersionedTable
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -86,3 +88,23 @@ def test_several_dates_are_published_from_one_write(spark, tmp_path):
     assert_same_rows(table.read().collect(), wanted)
     assert table.is_complete(july)
     assert len(list(tmp_path.iterdir())) == len(table.current()) == 4
+
+
+def test_a_delivery_is_shuffled_once_on_its_way_into_the_table(spark, awkward_bank, tmp_path):
+    with mock.patch.object(DataFrameWriter, "__init__", autospec=True, side_effect=DataFrameWriter.__init__) as writer:
+        merge_delivery(line_table(spark, tmp_path), Bank(spark, awkward_bank).ledger())
+    assert shuffle_keys(writer.call_args.args[1]) == [["snapshot_date", "account_no", "line_no"]]
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_reading_shuffles_only_rivals_and_is_right_however_full_the_filter(spark, tmp_path, monkeypatch, words):
+    monkeypatch.setattr("twinledger.sources.versioned._SIEVE_WORDS", words)
+    table = VersionedTable(spark, str(tmp_path), {"id": "bigint", "value": "bigint"}, "id % 2", ["id"], ["value"])
+    firsts = dict.fromkeys([None, *range(300)], 5)
+    changes = {None: 6} | {key: key % 9 for key in range(200, 400)}
+    for values in (firsts, changes):
+        table.commit(spark.createDataFrame(list(values.items()), "id bigint, value bigint"))
+    with configured(spark, NO_BROADCAST):
+        assert set(re.findall(r"\w+Join", explained(table.read(), "simple"))) == {"BroadcastHashJoin"}
+        expected = [(key, max(firsts.get(key, 0), changes.get(key, 0))) for key in firsts | changes]
+        assert_same_rows(table.read().collect(), expected)

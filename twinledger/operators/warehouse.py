@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinledger.functions.money import total
+from twinledger.operators.division import task_count
 from twinledger.operators.joins import lookup
 from twinledger.sources.schemas import ACCOUNT, AMOUNTS
 
@@ -39,8 +40,13 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def current_versions(ledger: DataFrame) -> DataFrame:
-    """One whole row per line and date: the last loaded, and among those the greatest."""
-    return newest(ledger, LINE, VERSION)
+    """One whole row per line and date: the last loaded, and among those the greatest.
+
+    Few lines come twice, so the rows are divided before they are compared. Each task gets a range of
+    a bounded size, in the order of the dates.
+    """
+    tasks = task_count(ledger.sparkSession, ledger.count())
+    return newest(ledger.repartitionByRange(tasks, "snapshot_date", "account_no", "line_no"), LINE, VERSION)
 
 
 def restatement_summary(received: DataFrame, stored: DataFrame) -> DataFrame:

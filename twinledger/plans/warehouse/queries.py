@@ -124,7 +124,7 @@ def line_table(spark: SparkSession, folder: str) -> VersionedTable:
 
 def merge_delivery(table: VersionedTable, delivery: DataFrame) -> None:
     """Insert new lines, replace older versions and ignore stale ones. Only the delivered lines are written."""
-    table.commit(warehouse.current_versions(delivery))
+    table.commit(warehouse.current_versions(delivery), rebalance=False)
 
 
 def balance_restatement_merge(

@@ -4,7 +4,7 @@ import json
 import logging
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinledger.sources.files import OwnFolder, StoragePath
@@ -16,6 +16,8 @@ logger = logging.getLogger(__name__)
 # The partition of rows whose partition value is null. It sorts after every date.
 OPEN = "open"
 _REMOVED = "is_removed"
+# The Bloom filter of the changed keys has up to so many words. A fuller one lets more rows into the comparison.
+_SIEVE_WORDS = 2**20
 
 
 def hash_bucket(buckets: int, *keys: str) -> str:
@@ -33,7 +35,7 @@ class VersionedTable:
 
     A table with `keys`, which must settle the partition, shows one row for each: the greatest by
     `newest_by`, nulls lowest, and of equals the last committed. So a change writes only the rows that it
-    brings. Reading compares just their keys, until `compact` folds them in.
+    brings. Until `compact` folds them in, reading shuffles only those and the rows that may have their keys.
     """
 
     def __init__(
@@ -85,23 +87,32 @@ class VersionedTable:
         changes = self._scan(later)
         if not self._keys:
             return self._visible(firsts.union(changes))
-        changed_keys = changes.select(F.struct(*self._keys).alias("changed_key"))
-        is_changed = F.struct(*self._keys) == F.col("changed_key")
-        newest_first = Window.partitionBy(*self._keys).orderBy(*map(F.desc, [*self._newest_by, "version"]))
-        rivals = firsts.join(changed_keys, is_changed, "left_semi").union(changes)
-        winners = rivals.withColumn("rank", F.row_number().over(newest_first)).where("rank = 1").drop("rank")
-        return self._visible(firsts.join(changed_keys, is_changed, "left_anti").union(winners))
+        word, bits = _sieve_place(self._keys)
+        sieve = changes.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+        sifted = firsts.join(F.broadcast(sieve), word == F.col("sieve_word"), "left")
+        is_suspect = F.col("sieve_bits").bitwiseAND(bits).eqNullSafe(bits)
+        suspects = sifted.where(is_suspect).select(*firsts.columns, F.lit(False).alias("is_change"))
+
+        same_key = Window.partitionBy(*self._keys)
+        rank = F.row_number().over(same_key.orderBy(*map(F.desc, [*self._newest_by, "version"])))
+        rivals = suspects.union(changes.withColumn("is_change", F.lit(True)))
+        winners = rivals.withColumn("wins", (rank == 1) | ~F.max("is_change").over(same_key)).where("wins")
+        return self._visible(sifted.where(~is_suspect)).union(self._visible(winners))
 
     def last_added(self) -> DataFrame:
         """The rows that the latest change brought."""
         lasts = [(folders[-1], part) for part, folders in self._folders.items()]
         return self._visible(self._scan([last for last in lasts if last[0].startswith(f"v{self.version}-")]))
 
-    def commit(self, rows: DataFrame, replacing: Collection[str] = (), **stamp) -> None:
-        """Drop the partitions in `replacing`, add `rows`, at most one to a key, and update the stamp, as one change."""
+    def commit(self, rows: DataFrame, replacing: Collection[str] = (), rebalance: bool = True, **stamp) -> None:
+        """Drop the partitions in `replacing`, add `rows`, at most one to a key, and update the stamp, as one change.
+
+        Rows that already lie in the order of the partitions make files of a good size without a `rebalance`.
+        """
         version = self.version + 1
         folder = self._root.new_folder(f"v{version}")
-        sized = rows.select(*self._schema, *{_REMOVED} & {*rows.columns}, self._partition).hint("rebalance", "part")
+        stored = rows.select(*self._schema, *{_REMOVED} & {*rows.columns}, self._partition)
+        sized = stored.hint("rebalance", "part") if rebalance else stored
         sized.write.parquet(folder.location, partitionBy="part")
 
         folders = {part: names for part, names in self._folders.items() if part not in replacing}
@@ -155,6 +166,13 @@ class VersionedTable:
         self._written = [folder for folder in self._written if folder.name in in_use]
 
 
+def _sieve_place(keys: Sequence[str]) -> tuple[Column, Column]:
+    """The word of the Bloom filter that a row's key falls in, and its three bits there."""
+    key_hash = f"xxhash64({', '.join(keys)})"
+    bits = (f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (40, 46, 52))
+    return F.expr(f"pmod({key_hash}, {_SIEVE_WORDS})"), F.expr(" | ".join(bits))
+
+
 def _add_record(root: StoragePath, record: dict) -> None:
     """Store a record under its `version`, in one step. It fails if another writer has taken that version."""
     (root / f"_versions/{record['version']:012}.json").create_text(json.dumps(record))
