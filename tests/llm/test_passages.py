@@ -1,6 +1,7 @@
 """Duplicate passages against a comparison of all windows."""
 
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import Author, documents, in_order, shingles, words_of
 from twinledger.llm.compact_windows import Windows, compact_windows
-from twinledger.llm.passages import duplicate_passages, remove_duplicate_passages
+from twinledger.llm.passages import _next_pass, duplicate_passages, remove_duplicate_passages
 
 
 def duplicated_words(rows: list[tuple], least: float) -> set[tuple]:
@@ -112,6 +113,41 @@ def test_a_passage_is_followed_as_it_drifts_away_from_its_first_version(spark):
     assert len(found) >= 0.99 * len(near)
 
 
+def test_short_lines_of_boilerplate_cost_no_further_pass(spark):
+    author = Author(10)
+    lines, passage = [author.text(14) for _ in range(5)], author.text(60)
+    texts = [" ".join([author.text(30), *author.draw.sample(lines, 2), author.text(30)]) for _ in range(300)]
+    with mock.patch("twinledger.llm.passages._next_pass", wraps=_next_pass) as next_pass:
+        found = duplicate_passages(documents(spark, list(enumerate([*texts, passage, passage])))).collect()
+    assert sorted(map(tuple, found)) == [(300, 0, 60, 300, 1.0, True), (301, 0, 60, 300, 1.0, False)]
+    assert next_pass.call_count == 0
+
+
+def test_a_large_family_of_edited_versions_is_settled_in_a_few_passes(spark):
+    author = Author(12)
+    base, draw = author.words(60), author.draw
+    versions = [[word if draw.random() > 0.04 else draw.choice("0123456789") for word in base] for _ in range(200)]
+    rows = list(enumerate(map(" ".join, versions)))
+    with mock.patch("twinledger.llm.passages._next_pass", wraps=_next_pass) as next_pass:
+        found = removed_words(duplicate_passages(documents(spark, rows)).collect())
+    assert found == duplicated_words(rows, 0.8)
+    assert next_pass.call_count <= 3
+
+
+def test_hidden_near_repeats_are_found_deep_in_long_texts_and_beside_a_repeated_word(spark):
+    author, parts, pairs = Author(11), [], []
+    for number in range(20):
+        passage, before = author.words(50), 960 + 5 * number
+        parts += [f"{author.text(20)} {' '.join(passage[at : at + 43])} {author.text(20)}" for at in (0, 3, 6)]
+        pairs += [" ".join([*author.words(before), *words]) for words in (passage, [*passage[:48], *author.words(2)])]
+        # Twelve shingles of the copy are new, but only five distinct ones.
+        passage = author.words(36) + [f"a{number}"] * 14
+        parts += [f"{author.text(20)} {' '.join(passage[at : at + 30])} {author.text(20)}" for at in (0, 3, 6)]
+        pairs += [" ".join(passage), " ".join(passage[:38] + [f"b{number}"] * 12)]
+    rows = list(enumerate(parts + pairs))
+    assert removed_words(duplicate_passages(documents(spark, rows)).collect()) == duplicated_words(rows, 0.8)
+
+
 def test_odd_rows_and_removal(spark):
     author = Author(3)
     passage, alone, long = author.text(60), author.text(70), author.text(30_000)
