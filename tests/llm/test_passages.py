@@ -1,7 +1,9 @@
 """Duplicate passages against a comparison of all windows."""
 
 from collections import defaultdict
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import Author, documents, in_order, shingles, words_of
 from twinledger.llm.compact_windows import Windows, compact_windows
-from twinledger.llm.passages import _next_pass, duplicate_passages, remove_duplicate_passages
+from twinledger.llm.frames import Steps
+from twinledger.llm.passages import _contents, _next_pass, _placed_keys, duplicate_passages, remove_duplicate_passages
 
 
 def duplicated_words(rows: list[tuple], least: float) -> set[tuple]:
@@ -123,6 +126,39 @@ def test_short_lines_of_boilerplate_cost_no_further_pass(spark):
     assert next_pass.call_count == 0
 
 
+def test_unmatched_windows_are_staged_in_one_hash_a_word(spark, monkeypatch):
+    author, bytes_per_word, stage = Author(13), [], Steps.stage
+
+    def measured(steps, rows):
+        staged = stage(steps, rows)
+        if "unmatched" in rows.columns and not bytes_per_word:
+            unmatched = staged.select("unmatched").collect()
+            words = sum(len({at for first, last in runs for at in range(first, last + 50)}) for (runs,) in unmatched)
+            bytes_per_word.append(sum(Path(urlparse(name).path).stat().st_size for name in staged.inputFiles()) / words)
+        return staged
+
+    monkeypatch.setattr(Steps, "stage", measured)
+    lines = [author.text(20) for _ in range(20)]
+    texts = [" ".join(f"{line} {author.text(20)}" for line in lines) for _ in range(200)]
+    assert duplicate_passages(documents(spark, list(enumerate(texts)))).collect() == []
+    assert bytes_per_word[0] < 10
+
+
+@given(st.sets(st.integers(0, 3 * 151 - 1), max_size=12))
+def test_unmatched_windows_and_their_tokens_are_each_recovered_once(numbers):
+    author, firsts = Author(14), np.array([0, 700, 3])
+    mine = Windows(pa.array([author.text(200) for _ in firsts]), 5, 46)
+    chosen = np.isin(np.arange(len(mine.start)), [number + more for number in numbers for more in (0, 1)])
+    batch = pa.record_batch({"doc": [0, 1, 2], "tag": [0, 0, 0]} | _contents(firsts, mine, chosen))
+    places = mine.places_in(chosen)
+    for length, starts, keys in ((46, mine.start[chosen], mine.hash[chosen]), (1, places, mine.tokens[places])):
+        (found,) = _placed_keys([batch], 46, length)
+        row = np.searchsorted(mine.bounds, starts, "right") - 1
+        assert found["key"].to_pylist() == keys.view(np.int64).tolist()
+        assert found["doc"].to_pylist() == row.tolist()
+        assert found["first"].to_pylist() == (starts - mine.bounds[row] + firsts[row]).tolist()
+
+
 def test_a_large_family_of_edited_versions_is_settled_in_a_few_passes(spark):
     author = Author(12)
     base, draw = author.words(60), author.draw
