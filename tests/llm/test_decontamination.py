@@ -4,9 +4,19 @@ import random
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpora import Author, documents, with_clashing_columns
 from tests.support import rows
-from twinledger.llm.decontamination import NUMBER_WORDS, OPENERS, UNITS, drop_contaminated, find_contamination
+from twinledger.llm.decontamination import (
+    NUMBER_WORDS,
+    OPENERS,
+    UNITS,
+    drop_contaminated,
+    find_contamination,
+    template_of,
+    words_of,
+)
 
 QUESTION = (
     "{0} walks {1} {2} to the market, where {3} gives {4} {5} apples. "
@@ -60,6 +70,25 @@ def test_no_item_is_too_short_and_unspaced_scripts_have_words(spark):
     assert rows(found, "doc_id", "item_id", "changed_slots") == [(0, 1, 0), (2, 3, 0), (4, 2, 0), (5, 2, 2)]
 
 
+def test_templates_are_made_without_lowering_each_word_on_its_own(spark, capsys):
+    expected = {
+        "": "",
+        " ,.\n": "",
+        "miles 3 Miles miles, 4\n5,5.0 m. mm": "miles <number> <unit> miles <number> <number> <unit> mm",
+        "tense Forty-two 7\u212am oNE kilo": "tense <number> <number> <unit> <number> kilo",
+        "ten milestones": "<number> milestones",
+        "The Mary Jane met Émile. How iPhone NASA": "the <name> met <name> how iphone nasa",
+        "caféœuf tené abc小明 ℂat ΟΔΟΣ ΣΑ": "caféœuf tené abc 小 明 ℂat οδος σα",
+        "<number>\nkm $1 \\": "number km <number>",
+    }
+    texts = spark.createDataFrame([(text,) for text in expected], "text string")
+    templates = texts.select("text", template_of(words_of(F.col("text"))).alias("template"))
+    assert dict(templates.collect()) == {text: template.split() for text, template in expected.items()}
+    templates.explain()
+    plan = capsys.readouterr().out
+    assert "lower(" in plan and "lower(lambda" not in plan
+
+
 def typed_words(text: str) -> list[tuple[str, str]]:
     """Each word of a template with its value, for texts whose words are separated by one space or by a full stop."""
     typed: list[tuple[str, str]] = []
